@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.functions.addresses import HAS_UNIT
-from doorplate.operators.corrections import CERTIFICATE_TARGETS, SALE_TARGETS, correct, respell, versions
+from doorplate.operators.corrections import (
+    CERTIFICATE_TARGETS,
+    SALE_TARGETS,
+    correct,
+    load_corrections,
+    load_dictionary,
+    respell,
+    versions,
+)
 from doorplate.operators.joins import lookup
 from doorplate.operators.matching import KEY_GROUP, Matcher, compiled_for_many_keys
 from doorplate.rules.book import FIRST_CORRECTED_RULE, STANDARD_RULES
@@ -39,18 +47,31 @@ class Edits:
     corrections: DataFrame | None = None
     first_corrected_rule: int = FIRST_CORRECTED_RULE
 
+    @classmethod
+    def load(cls, raw_dictionary: DataFrame | None, raw_corrections: DataFrame | None) -> Edits:
+        """Raises ValueError if either list holds an invalid pattern."""
+        return cls(
+            None if raw_dictionary is None else load_dictionary(raw_dictionary),
+            None if raw_corrections is None else load_corrections(raw_corrections),
+        )
+
 
 @dataclass(frozen=True)
 class Matches:
     """Hits of rules on sales, each naming a key group of certificates. Jobs that need no pairs can stop here."""
 
     hits: DataFrame
+    sales: DataFrame
     certificates: DataFrame
     matcher: Matcher
 
     def where(self, condition: Column) -> Matches:
         return replace(self, hits=self.hits.where(condition))
 
+    def unmatched(self) -> DataFrame:
+        """The uncorrected address columns of the sales without a hit."""
+        return self.sales.join(self.hits, "transaction_uid", "left_anti")
+
     def members(self) -> DataFrame:
         """The certificates of the key groups that were hit."""
         groups = self.hits.select(*KEY_GROUP).distinct().hint("merge")
@@ -69,13 +90,14 @@ def match(
 ) -> Matches:
     """Find the first tier that accepts any certificate for each cleaned sale."""
     matcher = Matcher(rules)
-    pending, certificates = _prepare(sales, certificates, matcher.rules, edits)
-    found = []
+    sales, certificates = _prepare(sales, certificates, matcher.rules, edits)
+    pending, found = sales, []
     with compiled_for_many_keys(sales.sparkSession):
         for batch in split_into_passes(matcher.rules):
             found.append(materialize(lowest_tier(matcher.hits(pending, certificates, batch))))
             pending = pending.join(found[-1], "transaction_uid", "left_anti")
-    return Matches(reduce(DataFrame.unionByName, found), certificates, matcher)
+    originals = sales if edits.corrections is None else sales.where("from_rule IS NULL")
+    return Matches(reduce(DataFrame.unionByName, found), originals, certificates, matcher)
 
 
 def match_all_tiers(sales: DataFrame, certificates: DataFrame, rules: Iterable[Rule]) -> Matches:
@@ -83,7 +105,7 @@ def match_all_tiers(sales: DataFrame, certificates: DataFrame, rules: Iterable[R
     matcher = Matcher(rules)
     sales, certificates = _prepare(sales, certificates, matcher.rules, Edits())
     with compiled_for_many_keys(sales.sparkSession):
-        return Matches(materialize(matcher.hits(sales, certificates)), certificates, matcher)
+        return Matches(materialize(matcher.hits(sales, certificates)), sales, certificates, matcher)
 
 
 def link(

@@ -35,11 +35,16 @@ def _check_patterns(edits: DataFrame, column: str, list_name: str) -> None:
         raise ValueError(f"Invalid pattern in the {list_name}: {error.getMessageParameters()['value']}") from error
 
 
-def load_dictionary(raw_dictionary: DataFrame) -> DataFrame:
-    """Trim the dictionary's entries and drop those without a postcode. Raises ValueError on an invalid pattern."""
-    entries = raw_dictionary.where("postcode IS NOT NULL").selectExpr(
+def trim_dictionary(raw_dictionary: DataFrame) -> DataFrame:
+    """The entries that have a postcode, without padding."""
+    return raw_dictionary.where("postcode IS NOT NULL").selectExpr(
         "entry_id", *(f"{trimmed(name)} AS {name}" for name in ("postcode", "add1", "street"))
     )
+
+
+def load_dictionary(raw_dictionary: DataFrame) -> DataFrame:
+    """The trimmed dictionary. Raises ValueError on an invalid pattern."""
+    entries = trim_dictionary(raw_dictionary)
     _check_patterns(entries, "add1", "address dictionary")
     return entries
 

@@ -56,14 +56,15 @@ class QualityBounds:
         return ~reduce(operator.or_, self.violations().values()).eqNullSafe(True)
 
 
+def with_ratios(choices: DataFrame) -> DataFrame:
+    """Add ``priceper``, the price per square metre, and ``floorper``, the area per room."""
+    paid, area, rooms = F.col("price"), F.col("tfarea"), F.col("numberrooms")
+    return choices.withColumns({"priceper": ratio(paid, area), "floorper": ratio(area, rooms)})
+
+
 def measure(choices: DataFrame) -> DataFrame:
-    """The sales that got a certificate, with ``priceper`` per square metre and ``floorper``, the area per room."""
-    price, area, rooms = F.col("price"), F.col("tfarea"), F.col("numberrooms")
-    return (
-        choices.where("certificate_id IS NOT NULL")
-        .withColumns({"priceper": ratio(price, area), "floorper": ratio(area, rooms)})
-        .select(*PRICED_COLUMNS)
-    )
+    """The sales that got a certificate, with their ratios, before any quality filter."""
+    return with_ratios(choices.where("certificate_id IS NOT NULL")).select(*PRICED_COLUMNS)
 
 
 def price(choices: DataFrame, bounds: QualityBounds = QualityBounds()) -> DataFrame:

@@ -87,14 +87,14 @@ NO_NUMBER_PAIR = negated(matches(ADD, f"{DIGIT},{SPACE}{DIGIT}"))
 NO_LETTERED_NUMBER = negated(matches(ADD1, f"{DIGIT}[A-T]"))
 
 # When a unit name is vague enough for the certificate of the whole building to describe it.
-WHOLE_BUILDING_CASES = (
-    {"sale": [equals(SAON, "FLAT")]},
-    {"sale": [equals(SAON, "APARTMENT")], "certificate": [CERTIFIED_FLAT]},
-    {
+WHOLE_BUILDING_CASES = {
+    "flat": {"sale": [equals(SAON, "FLAT")]},
+    "apartment": {"sale": [equals(SAON, "APARTMENT")], "certificate": [CERTIFIED_FLAT]},
+    "house": {
         "sale": [SOLD_HOUSE, negated(matches(SAON, f"{DIGIT}|FLOOR|UPPER|BASEMENT|LOWER|FLAT"))],
         "certificate": [CERTIFIED_HOUSE],
     },
-)
+}
 
 
 def _only_a_name(text: str) -> str:
@@ -302,7 +302,7 @@ UNITS = _stage(
     _rule(131, 121, key(SAON, PAON), key(ADD1), sale=[NAMED_BUILDING]),
     _rule(132, 121, key(BARE_SAON, COMMA, BARE_PAON), key(ADD, drop="-./")),
     *(_rule(133, 121, key(BARE_PAON, COMMA, BARE_STREET), key(ADD, drop="-./"), **guards)
-      for guards in WHOLE_BUILDING_CASES),
+      for guards in WHOLE_BUILDING_CASES.values()),
     _rule(134, 122, key(APARTMENT_NO, PAON_HEAD, COMMA, STREET), key(ADD, drop="-'./"),
           sale=[TWO_PART_PAON, SOLD_FLAT], certificate=[CERTIFIED_FLAT]),
     _rule(135, 123, key(BARE_SAON, COMMA, BARE_PAON), key(ADD1, COMMA, ADD2, drop="'./")),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +34,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_tuning: dict[tuple[SparkSession, str], list[str]] = {}
+_tuning_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results in any other session."""
@@ -75,7 +79,7 @@ def materialize_sized(frame: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
@@ -88,13 +92,18 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 @contextmanager
 def tuned(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Change a performance setting for the actions in the block, then restore it."""
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, value)
+    """Change a performance setting for the actions in the block. The last of overlapping blocks restores it."""
+    with _tuning_lock:
+        originals = _tuning.setdefault((spark, setting), [])
+        originals.append(spark.conf.get(setting))
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, previous)
+        with _tuning_lock:
+            spark.conf.set(setting, originals.pop())
+            if not originals:
+                del _tuning[spark, setting]
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorplate.session import new_workspace
+from doorplate.session import concurrently, new_workspace
 from doorplate.sources.files import Files
 
 DELETED = "_deleted"
@@ -75,6 +75,14 @@ class Store:
         self._commit(name, version, manifest)
         return self._read(name, manifest)
 
+    def write_all(self, tables: Mapping[str, DataFrame], tag: str | None = None) -> list[DataFrame]:
+        """Replace several tables side by side."""
+        return concurrently(self.spark, *(partial(self.write, name, rows, tag) for name, rows in tables.items()))
+
+    def write_missing(self, tables: Mapping[str, DataFrame]) -> None:
+        """Create those of the tables that do not exist yet, and leave the others as they are."""
+        self.write_all({name: rows for name, rows in tables.items() if not self.exists(name)})
+
     def append(self, name: str, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows to an unpartitioned table, creating it if need be."""
         manifest = self._manifest(name) or _Manifest(schema=rows.schema.jsonValue())
