@@ -43,8 +43,10 @@ def value_by_comparables(
 
     sorted_sales = sorted_slices(tiles(radius), [*_TILE, "priceper", "day"])
 
+    # Each use gets columns of its own, since the two sides of a cogroup may not share any.
     def sliced() -> DataFrame:
-        return sorted_sales.selectExpr(*_TILE, *_REQUEST, "priceper", f"_position DIV {slice_rows} AS slice")
+        columns = (f"{name} AS {name}" for name in [*_TILE, *_REQUEST, "priceper"])
+        return sorted_sales.selectExpr(*columns, f"_position DIV {slice_rows} AS slice")
 
     def search(requests: DataFrame) -> DataFrame:
         answers = requests.selectExpr("*", "bigint(NULL) AS found", "double(NULL) AS picked").schema

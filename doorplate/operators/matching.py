@@ -89,16 +89,17 @@ def rules_hitting(pairs: DataFrame, sales: DataFrame, certificates: DataFrame, r
     certificate_sides = list(dict.fromkeys(map(_certificate_side, rules)))
     records = lookup(pairs, sales.selectExpr("transaction_uid", "struct(*) AS sale"), ["transaction_uid"], "inner")
     records = lookup(records, certificates, ["certificate_id"], "inner")
-    records = with_keys(records, certificate_sides, [*pairs.columns, "sale"]).selectExpr(
-        *pairs.columns, "keys AS theirs", *(f"sale.{name}" for name in sales.columns if name not in pairs.columns)
-    )
-    ours = _numbers(sale_sides.index(_sale_side(rule)) for rule in rules)
-    theirs = _numbers(certificate_sides.index(_certificate_side(rule)) for rule in rules)
-    numbers = _numbers((rule.number for rule in rules), "bigint")
-    return with_keys(records, sale_sides, [*pairs.columns, "theirs"]).selectExpr(
+    records = with_keys(records, certificate_sides, [*pairs.columns, "postcode", "sale"]).selectExpr(
         *pairs.columns,
-        f"array_distinct(filter({numbers}, (_, slot) -> keys[{ours}[slot]] = theirs[{theirs}[slot]])) AS rule_nos",
+        "if(postcode = sale.postcode, keys, NULL) AS theirs",
+        *(f"sale.{name}" for name in sales.columns if name not in pairs.columns),
     )
+    our_key = f"pair.keys[{_numbers(sale_sides.index(_sale_side(rule)) for rule in rules)}[slot]]"
+    their_key = f"pair.theirs[{_numbers(certificate_sides.index(_certificate_side(rule)) for rule in rules)}[slot]]"
+    accepting = f"filter({_numbers((rule.number for rule in rules), 'bigint')}, (_, slot) -> {our_key} = {their_key})"
+    # Binding both arrays to ``pair`` keeps the optimizer from building them anew for every rule.
+    rule_nos = f"array_distinct(transform(array(struct(keys, theirs)), pair -> {accepting})[0]) AS rule_nos"
+    return with_keys(records, sale_sides, [*pairs.columns, "theirs"]).selectExpr(*pairs.columns, rule_nos)
 
 
 class Matcher:

@@ -52,8 +52,9 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 
 def current_certificates(raw_certificates: DataFrame) -> DataFrame:
     """Each delivered certificate once, in the layout that also takes archived ones."""
+    others = (name for name in CERTIFICATE_FIELDS if name != "postcode")
     return raw_certificates.selectExpr(
-        "'current' AS origin", "string(certificate_id) AS record_id", *CERTIFICATE_FIELDS
+        "'current' AS origin", "string(certificate_id) AS record_id", "postcode", *others
     ).distinct()
 
 

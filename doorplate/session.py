@@ -34,6 +34,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a single machine: a throughput collector that reuses a fixed young generation, and room for generated code.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC -Xmn1g "
+    "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+)
+
 _tuning: dict[tuple[SparkSession, str], list[str]] = {}
 _tuning_lock = threading.Lock()
 
