@@ -88,13 +88,13 @@ def clusters(all_tiers: Matches) -> DataFrame:
     No pairs are formed. Each key group is represented by its smallest certificate, its anchor. A record has at most
     one anchor per rule and ties these together, so the components are found among the anchors alone.
     """
-    members = all_tiers.members()
+    members = materialize(all_tiers.members())
     anchors = members.groupBy(*KEY_GROUP).agg(F.min("certificate_id").alias("anchor"))
     keyed = all_tiers.hits.selectExpr("'sale' AS side", "transaction_uid AS record_id", *KEY_GROUP).unionByName(
         members.selectExpr("'certificate' AS side", "string(certificate_id) AS record_id", *KEY_GROUP)
     )
     records = materialize(
-        lookup(keyed, anchors.hint("merge"), KEY_GROUP, "inner")
+        lookup(keyed, anchors, KEY_GROUP, "inner")
         .groupBy("record_id", "side")
         .agg(F.min("anchor").alias("node"), F.collect_set("anchor").alias("anchors"))
     )

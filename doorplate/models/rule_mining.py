@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from doorplate.analytics.rule_sets import verdicts
-from doorplate.operators.cascade import CERTIFICATE_ADDRESS, match, match_all_tiers, routed
-from doorplate.operators.matching import compiled_for_many_keys, rules_hitting
+from doorplate.operators.cascade import CERTIFICATE_ADDRESS, match, routed
+from doorplate.operators.rule_keys import compiled_for_many_keys, rules_hitting
 from doorplate.rules.model import Rule
 from doorplate.rules.table import rule_from_row
 from doorplate.session import materialize, materialize_all, small_frame
@@ -71,7 +71,7 @@ def discover(
     first_id = max((rule.number for rule in rules), default=0) + 1
     rows = candidate_rows(first_id, max((rule.tier for rule in rules), default=0) + 1)
     candidates = [rule_from_row(row) for row in rows]
-    sales, certificates = materialize_all(routed(sales), certificates.select(*CERTIFICATE_ADDRESS))
+    sales, certificates = materialize_all(routed(sales), certificates.select("certificate_id", *CERTIFICATE_ADDRESS))
 
     judged = rules_hitting(verdicts(reviews).where("label IS NOT NULL"), sales, certificates, [*rules, *candidates])
     with compiled_for_many_keys(spark):
@@ -87,8 +87,8 @@ def discover(
         )
     proposals = [candidates[row.rule_id - first_id] for row in one_row_per_proposal.collect()]
 
-    unlinked = sales.join(match(sales, certificates, rules).hits, "transaction_uid", "left_anti")
-    hits = match_all_tiers(unlinked, certificates, proposals).hits
+    unlinked = match(sales, certificates, rules).unmatched()
+    hits = match(unlinked, certificates, proposals, all_tiers=True).hits
     gains = hits.groupBy(F.col("rule_no").alias("rule_id")).agg(F.count("*").alias("added_sales"))
     rank = F.row_number().over(Window.orderBy(F.desc("added_sales"), F.desc("hit_precision"), "rule_id"))
     described = small_frame(spark, rows, SCHEMAS["match_rules"]).join(one_row_per_proposal, "rule_id")

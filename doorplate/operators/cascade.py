@@ -1,42 +1,43 @@
 """Link sales to certificates by a prioritised cascade of exact rules.
 
 A sale keeps all pairs of the first tier that accepts any, and certificates are never used up. No sale's result
-depends on another's, so the cascade needs no join per rule. It finds every rule that hits a sale, keeps the lowest
-tier, and only then forms pairs: a loose rule that loses never multiplies rows.
+depends on another's, so the cascade needs no join per rule. It finds every rule that hits a distinct sale address,
+keeps the lowest tier, and only then forms pairs: a loose rule that loses never multiplies rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.functions.addresses import HAS_UNIT
 from doorplate.operators.corrections import (
     CERTIFICATE_TARGETS,
     SALE_TARGETS,
-    correct,
     load_corrections,
     load_dictionary,
     respell,
     versions,
 )
 from doorplate.operators.joins import lookup
-from doorplate.operators.matching import KEY_GROUP, Matcher, compiled_for_many_keys
+from doorplate.operators.matching import KEY_GROUP, Matcher, fingerprint
+from doorplate.operators.rule_keys import compiled_for_many_keys
 from doorplate.rules.book import FIRST_CORRECTED_RULE, STANDARD_RULES
 from doorplate.rules.model import ONE_SECOND_LINE, REGISTERED_WITH_UNIT, RESPELLED_ADD1, Rule
-from doorplate.session import materialize, materialize_all
+from doorplate.session import materialize, materialize_all, materialize_sized
 
 # The leading rules settle most sales, so a short first pass spares those sales the keys of all the others.
 FIRST_PASS_RULES = 40
 LATER_PASS_RULES = 256
 
-SALE_ADDRESS = ["transaction_uid", "postcode", "propertytype", "saon", "paon", "street", "locality", "towncity"]
-CERTIFICATE_ADDRESS = ["certificate_id", "postcode", "propertytype", "add", "add1", "add2", "add3"]
+SALE_ADDRESS = ["postcode", "propertytype", "saon", "paon", "street", "locality", "towncity"]
+CERTIFICATE_ADDRESS = ["postcode", "propertytype", "add", "add1", "add2", "add3"]
+_ADDRESS_ID = ["address_high", "address_low"]
 
 
 @dataclass(frozen=True)
@@ -56,56 +57,68 @@ class Edits:
         )
 
 
+@dataclass(frozen=True)
+class _Pass:
+    matcher: Matcher
+    address_hits: DataFrame
+    certificate_values: DataFrame
+
+
 @dataclass(frozen=True)
 class Matches:
-    """Hits of rules on sales, each naming a key group of certificates. Jobs that need no pairs can stop here."""
+    """Which rules hit which sales, in a size linear in the input. Only ``links`` forms pairs."""
 
-    hits: DataFrame
+    rules: Sequence[Rule]
     sales: DataFrame
     certificates: DataFrame
-    matcher: Matcher
+    _passes: Sequence[_Pass]
 
-    def where(self, condition: Column) -> Matches:
-        return replace(self, hits=self.hits.where(condition))
+    @property
+    def hits(self) -> DataFrame:
+        """One row per sale and rule: transaction_uid, tier and the key group of certificates that the rule accepts."""
+        return self._per_sale(_union(step.address_hits for step in self._passes), ["tier", *KEY_GROUP])
 
     def unmatched(self) -> DataFrame:
         """The uncorrected address columns of the sales without a hit."""
-        return self.sales.join(self.hits, "transaction_uid", "left_anti")
+        return _without_hits(self.sales, self._passes)
 
     def members(self) -> DataFrame:
         """The certificates of the key groups that were hit."""
-        groups = self.hits.select(*KEY_GROUP).distinct().hint("merge")
-        members = lookup(self.matcher.members(self.hits, self.certificates), groups, KEY_GROUP, "left_semi")
-        with compiled_for_many_keys(self.hits.sparkSession):
-            return materialize(members.select(*KEY_GROUP, "certificate_id"))
+        return _union(
+            step.matcher.with_certificates(step.address_hits.select("slot", *KEY_GROUP).distinct(), step.certificate_values)
+            for step in self._passes
+        ).select(*KEY_GROUP, "certificate_id")
 
     def links(self) -> DataFrame:
-        """One row per linked pair: transaction_uid, certificate_id, rule_no and tier."""
-        with compiled_for_many_keys(self.hits.sparkSession):
-            return materialize(self.matcher.pairs(self.hits, self.certificates))
+        """One row per linked pair: transaction_uid, certificate_id, the lowest ``rule_no`` that accepts it, and tier."""
+        accepted = _union(step.matcher.with_certificates(step.address_hits, step.certificate_values) for step in self._passes)
+        pairs = accepted.groupBy(*_ADDRESS_ID, "certificate_id", "tier").agg(F.min("rule_no").alias("rule_no"))
+        return self._per_sale(pairs, ["certificate_id", "rule_no", "tier"])
+
+    def _per_sale(self, per_address: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return self.sales.join(per_address.hint("merge"), _ADDRESS_ID).select("transaction_uid", *columns)
 
 
 def match(
-    sales: DataFrame, certificates: DataFrame, rules: Iterable[Rule] = STANDARD_RULES, edits: Edits = Edits()
+    sales: DataFrame,
+    certificates: DataFrame,
+    rules: Iterable[Rule] = STANDARD_RULES,
+    edits: Edits = Edits(),
+    all_tiers: bool = False,
 ) -> Matches:
-    """Find the first tier that accepts any certificate for each cleaned sale."""
-    matcher = Matcher(rules)
-    sales, certificates = _prepare(sales, certificates, matcher.rules, edits)
-    pending, found = sales, []
+    """Find the first tier that accepts any certificate for each cleaned sale or, with ``all_tiers``, every rule."""
+    rules = sorted(rules, key=lambda rule: (rule.tier, rule.number))
+    sales, certificates = materialize_all(_sale_versions(sales, edits), _certificate_versions(certificates, edits))
+    version = [name for name in ["from_rule"] if name in sales.columns]
+    passes: list[_Pass] = []
     with compiled_for_many_keys(sales.sparkSession):
-        for batch in split_into_passes(matcher.rules):
-            found.append(materialize(lowest_tier(matcher.hits(pending, certificates, batch))))
-            pending = pending.join(found[-1], "transaction_uid", "left_anti")
-    originals = sales if edits.corrections is None else sales.where("from_rule IS NULL")
-    return Matches(reduce(DataFrame.unionByName, found), originals, certificates, matcher)
-
-
-def match_all_tiers(sales: DataFrame, certificates: DataFrame, rules: Iterable[Rule]) -> Matches:
-    """Find every rule that accepts any certificate for each cleaned sale, on uncorrected addresses."""
-    matcher = Matcher(rules)
-    sales, certificates = _prepare(sales, certificates, matcher.rules, Edits())
-    with compiled_for_many_keys(sales.sparkSession):
-        return Matches(materialize(matcher.hits(sales, certificates)), sales, certificates, matcher)
+        for matcher in map(Matcher, split_into_passes(rules)):
+            pending = sales if all_tiers else _without_hits(sales, passes)
+            checked = _with_postcode_checks(certificates, matcher.rules)
+            values = materialize_sized(matcher.certificate_values(checked, pending if passes else None))
+            hits = matcher.hits(pending.dropDuplicates(_ADDRESS_ID + version), _ADDRESS_ID + version, values)
+            passes.append(_Pass(matcher, materialize(hits if all_tiers else _lowest_tier(hits)), values))
+    return Matches(rules, sales.where("from_rule IS NULL") if version else sales, certificates, passes)
 
 
 def link(
@@ -115,12 +128,6 @@ def link(
     return match(sales, certificates, rules, edits).links()
 
 
-def lowest_tier(hits: DataFrame) -> DataFrame:
-    """Keep each sale's hits of its lowest tier. A sale has at most one hit per rule, which bounds the window."""
-    place = F.rank().over(Window.partitionBy("transaction_uid").orderBy("tier"))
-    return hits.withColumn("_place", place).where("_place = 1").drop("_place")
-
-
 def split_into_passes(rules: Sequence[Rule]) -> list[list[Rule]]:
     """Cut rules sorted by tier into batches of whole tiers. Where the cuts fall changes the cost, not the links."""
     passes: list[list[Rule]] = [[]]
@@ -131,41 +138,56 @@ def split_into_passes(rules: Sequence[Rule]) -> list[list[Rule]]:
     return passes
 
 
+def routed(sales: DataFrame) -> DataFrame:
+    """The address columns of cleaned sales, with what their route depends on fixed before any correction."""
+    return sales.selectExpr("transaction_uid", *SALE_ADDRESS, f"{HAS_UNIT} AS {REGISTERED_WITH_UNIT}")
+
+
 def with_second_line_check(certificates: DataFrame, counted: DataFrame) -> DataFrame:
     """Flag the certificates in postcodes where all ``counted`` certificates have the same add2."""
     agreement = counted.groupBy("postcode").agg((F.min("add2") == F.max("add2")).alias(ONE_SECOND_LINE))
     return lookup(certificates, agreement, ["postcode"])
 
 
-def routed(sales: DataFrame) -> DataFrame:
-    """The address columns of cleaned sales, with what their route depends on fixed before any correction."""
-    return sales.selectExpr(*SALE_ADDRESS, f"{HAS_UNIT} AS {REGISTERED_WITH_UNIT}")
+def _with_postcode_checks(certificates: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    asking = next((rule.number for rule in rules if rule.reads(ONE_SECOND_LINE)), None)
+    if asking is None:
+        return certificates
+    if "from_rule" not in certificates.columns:
+        return with_second_line_check(certificates, certificates)
+    in_force = f"NOT coalesce({asking} < from_rule OR {asking} >= next_rule, false)"
+    return with_second_line_check(certificates, certificates.where(in_force))
 
 
-def _prepare(sales: DataFrame, certificates: DataFrame, rules: Sequence[Rule], edits: Edits) -> list[DataFrame]:
-    return materialize_all(
-        _sales_as_rules_see_them(sales, edits), _certificates_as_rules_see_them(certificates, rules, edits)
-    )
+def _sale_versions(sales: DataFrame, edits: Edits) -> DataFrame:
+    identified = routed(sales).selectExpr("*", *fingerprint(SALE_ADDRESS, _ADDRESS_ID))
+    if edits.corrections is None:
+        return identified
+    return versions(identified, edits.corrections, SALE_TARGETS, edits.first_corrected_rule)
 
 
-def _sales_as_rules_see_them(sales: DataFrame, edits: Edits) -> DataFrame:
-    if edits.corrections is None:
-        return routed(sales)
-    return versions(routed(sales), edits.corrections, SALE_TARGETS, edits.first_corrected_rule)
-
-
-def _certificates_as_rules_see_them(certificates: DataFrame, rules: Sequence[Rule], edits: Edits) -> DataFrame:
-    seen = certificates.select(*CERTIFICATE_ADDRESS)
-    checking_rule = next((rule.number for rule in rules if rule.reads(ONE_SECOND_LINE)), None)
-    if checking_rule is not None:
-        counted = certificates.select("postcode", "add2")
-        if edits.corrections is not None and checking_rule >= edits.first_corrected_rule:
-            counted = correct(counted, edits.corrections, ["add2"], checking_rule)
-        seen = with_second_line_check(seen, counted)
+def _certificate_versions(certificates: DataFrame, edits: Edits) -> DataFrame:
+    addresses = certificates.select("certificate_id", *CERTIFICATE_ADDRESS)
     if edits.dictionary is None:
-        seen = seen.withColumn(RESPELLED_ADD1, F.lit(None).cast("string"))
+        addresses = addresses.withColumn(RESPELLED_ADD1, F.lit(None).cast("string"))
     else:
-        seen = respell(seen, edits.dictionary, RESPELLED_ADD1).drop("entries")
+        addresses = respell(addresses, edits.dictionary, RESPELLED_ADD1).drop("entries")
     if edits.corrections is None:
-        return seen
-    return versions(seen, edits.corrections, CERTIFICATE_TARGETS, edits.first_corrected_rule)
+        return addresses
+    return versions(addresses, edits.corrections, CERTIFICATE_TARGETS, edits.first_corrected_rule)
+
+
+def _lowest_tier(hits: DataFrame) -> DataFrame:
+    """An address has at most one hit per rule, which bounds the window."""
+    place = F.rank().over(Window.partitionBy(*_ADDRESS_ID).orderBy("tier"))
+    return hits.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def _without_hits(sales: DataFrame, passes: Sequence[_Pass]) -> DataFrame:
+    if not passes:
+        return sales
+    return sales.join(_union(step.address_hits for step in passes), _ADDRESS_ID, "left_anti")
+
+
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)

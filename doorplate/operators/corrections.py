@@ -73,7 +73,10 @@ def respell(certificates: DataFrame, dictionary: DataFrame, into: str) -> DataFr
 
 
 def _with_changes(records: DataFrame, corrections: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``_<field>_changes`` for each field: the edits that altered it, in order, with the value each left."""
+    """Add ``_<field>_changes`` for each field: the edits that altered it, in order, with the value each left.
+
+    The arrays are null in postcodes without edits, which makes those records nearly free.
+    """
     edit = f"struct(from_rule, correction_id, target_field, find_pattern, {_as_plain_text('replacement')} AS text)"
     edits = (
         corrections.where(F.col("target_field").isin(*fields) & (F.col("find_pattern") != ""))
@@ -87,7 +90,7 @@ def _with_changes(records: DataFrame, corrections: DataFrame, fields: Sequence[s
         edited = f"regexp_replace({current}, edit.find_pattern, edit.text)"
         entry = f"named_struct('from_rule', edit.from_rule, 'correction_id', edit.correction_id, 'value', {edited})"
         step = f"if(edit.target_field = {literal(field)} AND {edited} <> {current}, concat(log, array({entry})), log)"
-        return f"coalesce(aggregate(_edits, {nothing}, (log, edit) -> {step}), {nothing}) AS _{field}_changes"
+        return f"aggregate(_edits, {nothing}, (log, edit) -> {step}) AS _{field}_changes"
 
     return lookup(records, edits, ["postcode"]).selectExpr(*records.columns, *map(changes, fields))
 
@@ -117,7 +120,7 @@ def versions(records: DataFrame, corrections: DataFrame, fields: Sequence[str],
     return (
         _with_changes(records, corrections, fields)
         .selectExpr("*", f"array(CAST(NULL AS int)) || sort_array(array_distinct({switches})) AS _switches")
-        .selectExpr("*", "posexplode(_switches) AS (_position, from_rule)")
+        .selectExpr("*", "posexplode_outer(_switches) AS (_position, from_rule)")
         .selectExpr(
             *(f"{values.get(c, c)} AS {c}" for c in records.columns),
             "from_rule",

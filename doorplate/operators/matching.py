@@ -1,190 +1,130 @@
-"""Evaluate many rules at once: each side emits its keys as rows, and one equi-join serves all the rules.
+"""Evaluate hundreds of rules with one equi-join.
 
-Rows are shuffled by postcode *and* key, so a huge postcode spreads over the cluster like any other.
+For an ordinary address most rules give the same few key values. So each record emits one row per *distinct* value,
+with a bit for each rule that gives it. Rows of the two sides meet on the value, and a rule accepts the pair if its
+bit is set in both.
+
+A value travels as a 128-bit fingerprint of postcode and key, in the columns ``high`` and ``low``. That keeps rows
+small and spreads a huge postcode over the cluster like any other. The chance of even one collision among 10^14
+values is below 10^-10.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.functions.text import all_of, joined
+from doorplate.functions.text import joined
 from doorplate.operators.joins import lookup
-from doorplate.rules.model import Key, Rule
-from doorplate.session import tuned
-
-GuardedKey = tuple[Key, tuple[str, ...]]
-
-# The columns that name one set of certificates: those of a postcode that have one value of one key.
-KEY_GROUP = ["postcode", "key_id", "key"]
-_VALIDITY = ["from_rule", "next_rule"]
-
-
-def compiled_for_many_keys(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep wide key projections out of whole-stage code generation while the block runs.
-
-    Fused into one method they pass the size up to which the JVM compiles, and run three times slower.
-    """
-    return tuned(spark, "spark.sql.codegen.maxFields", "24")
-
-
-def with_keys(records: DataFrame, keys: Iterable[GuardedKey], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and the array ``keys``, null where a guard fails. Shared pieces are computed once."""
-    shared: dict[str, str] = {}
+from doorplate.operators.rule_keys import numbers, with_keys
+from doorplate.rules.model import GuardedKey, Rule
 
-    def column(sql: str) -> str:
-        return shared.setdefault(sql, f"_shared{len(shared)}")
+VALUE = ["high", "low"]
 
-    values = [
-        f"if({all_of(map(column, guards))}, {joined(*(column(piece.sql) for piece in key.pieces))}, NULL)"
-        for key, guards in keys
-    ]
-    pieces = records.selectExpr(*keep, *(f"{sql} AS {name}" for sql, name in shared.items()))
-    return pieces.selectExpr(*keep, f"CAST(array({', '.join(values)}) AS array<string>) AS keys")
+# Names one set of certificates: those to which one rule gives one value.
+KEY_GROUP = [*VALUE, "rule_no"]
 
 
-def _numbers(values: Iterable[int], data_type: str = "int") -> str:
-    return f"CAST(array({', '.join(map(str, values))}) AS array<{data_type}>)"
+def fingerprint(columns: Sequence[str], names: Sequence[str]) -> list[str]:
+    """SQL for two differently seeded 64-bit hashes of non-null columns, under the two names."""
+    return [f"xxhash64({seed}, {', '.join(columns)}) AS {name}" for seed, name in enumerate(names)]
 
 
-def _valid_at(rule_no: str) -> str:
-    return f"(from_rule IS NULL OR from_rule <= {rule_no}) AND (next_rule IS NULL OR {rule_no} < next_rule)"
+def _word(slots: Iterable[int], index: int) -> int:
+    """The signed 64-bit word at ``index`` of a bit set."""
+    bits = sum(1 << slot % 64 for slot in slots if slot // 64 == index)
+    return bits - (bits >> 63 << 64)
 
 
-def _versioned(records: DataFrame) -> DataFrame:
-    """Records that were not split into corrected versions are valid at every rule."""
-    return records.withColumns({name: F.lit(None).cast("int") for name in _VALIDITY if name not in records.columns})
+def _join_on_value(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+    """Only ``high`` is a join key: one number sorts by radix, and both sides get a shuffle that skew can split.
 
-
-def _sale_side(rule: Rule) -> GuardedKey:
-    return rule.sale_key, (rule.route, *rule.sale_guards)
-
-
-def _certificate_side(rule: Rule) -> GuardedKey:
-    return rule.certificate_key, rule.certificate_guards
-
-
-def pairs_by_rule(sales: DataFrame, certificates: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Run each of a few rules on its own: one row per rule, guarded sale and certificate with an equal key.
-
-    ``slot`` is the rule's position in ``rules``. Certificate guards do not filter here; they set ``accepted``.
+    Value rows outnumber the records on which Spark bases its size estimates, hence the hint against a broadcast.
     """
-    sale_keys = with_keys(sales, map(_sale_side, rules), ["transaction_uid", "postcode"]).selectExpr(
-        "transaction_uid", "postcode", "posexplode(keys) AS (slot, key)"
-    )
-    entries = (f"struct({r.certificate_key.sql} AS key, {all_of(r.certificate_guards)} AS accepted)" for r in rules)
-    certificate_keys = certificates.selectExpr(
-        "certificate_id", "postcode", f"posexplode(array({', '.join(entries)})) AS (slot, entry)"
-    ).select("certificate_id", "postcode", "slot", "entry.*")
-    pairs = lookup(sale_keys.where("key IS NOT NULL"), certificate_keys, ["postcode", "slot", "key"], "inner")
-    return pairs.withColumn("rule_no", F.expr(f"{_numbers(rule.number for rule in rules)}[slot]")).drop("key")
-
-
-def rules_hitting(pairs: DataFrame, sales: DataFrame, certificates: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``rule_nos``, the rules that accept it, to each given pair whose sale and certificate both exist."""
-    sale_sides = list(dict.fromkeys(map(_sale_side, rules)))
-    certificate_sides = list(dict.fromkeys(map(_certificate_side, rules)))
-    records = lookup(pairs, sales.selectExpr("transaction_uid", "struct(*) AS sale"), ["transaction_uid"], "inner")
-    records = lookup(records, certificates, ["certificate_id"], "inner")
-    records = with_keys(records, certificate_sides, [*pairs.columns, "postcode", "sale"]).selectExpr(
-        *pairs.columns,
-        "if(postcode = sale.postcode, keys, NULL) AS theirs",
-        *(f"sale.{name}" for name in sales.columns if name not in pairs.columns),
-    )
-    our_key = f"pair.keys[{_numbers(sale_sides.index(_sale_side(rule)) for rule in rules)}[slot]]"
-    their_key = f"pair.theirs[{_numbers(certificate_sides.index(_certificate_side(rule)) for rule in rules)}[slot]]"
-    accepting = f"filter({_numbers((rule.number for rule in rules), 'bigint')}, (_, slot) -> {our_key} = {their_key})"
-    # Binding both arrays to ``pair`` keeps the optimizer from building them anew for every rule.
-    rule_nos = f"array_distinct(transform(array(struct(keys, theirs)), pair -> {accepting})[0]) AS rule_nos"
-    return with_keys(records, sale_sides, [*pairs.columns, "theirs"]).selectExpr(*pairs.columns, rule_nos)
+    theirs = right.withColumnsRenamed({"high": "_high", "low": "_low"}).hint("merge")
+    return left.join(theirs, F.expr(f"high = _high AND low ^ _low = 0 AND ({condition})")).drop("_high", "_low")
 
 
 class Matcher:
-    """The joins for one rule set. Rules that read certificates alike share a ``key_id``.
-
-    Key rows outnumber the records that Spark's size estimates are based on, so the joins ask for a sort-merge.
-    """
-
-    def __init__(self, rules: Iterable[Rule]):
-        self.rules = sorted(rules, key=lambda rule: (rule.tier, rule.number))
-        self._key_ids = {side: n for n, side in enumerate(dict.fromkeys(map(_certificate_side, self.rules)))}
-
-    def hits(self, sales: DataFrame, certificates: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-        """One row per sale and rule that accepts any certificate, with the key group that holds them.
-
-        Certificates are first reduced to one row per key value, with a bit for each key that takes the value.
-        No pairs are formed, however many records share a key.
+    """The joins for one batch of rules. A rule's position in the batch, its ``slot``, is also its bit."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        self.rules = rules
+        self._words = [f"bits{index}" for index in range(max(len(rules) + 63, 64) // 64)]
+        self._sale_keys: dict[GuardedKey, list[int]] = {}
+        self._certificate_keys: dict[GuardedKey, list[int]] = {}
+        for slot, rule in enumerate(rules):
+            self._sale_keys.setdefault(rule.sale_side, []).append(slot)
+            self._certificate_keys.setdefault(rule.certificate_side, []).append(slot)
+
+    def certificate_values(self, certificates: DataFrame, for_sales: DataFrame | None = None) -> DataFrame:
+        """The value rows of the certificates; with ``for_sales``, only on the routes those take in each postcode."""
+        if for_sales is not None:
+            certificates = lookup(certificates, self._keys_on_open_routes(for_sales), ["postcode"], "inner")
+        return self._values(certificates.repartition("certificate_id"), ["certificate_id"], self._certificate_keys)
+
+    def hits(self, sales: DataFrame, ids: Sequence[str], certificate_values: DataFrame) -> DataFrame:
+        """One row per sale and rule that accepts any certificate: the ``ids``, slot, tier and key group.
+
+        Certificates are first reduced to one row per value, so no pairs are formed however many share it.
         """
-        rules = self.rules if rules is None else rules
-        known_values = (
-            self._certificate_keys(certificates, self._keys_on_open_routes(sales, rules), rules)
-            .groupBy("postcode", "key", *_VALIDITY, F.expr("key_id DIV 64 AS word"))
-            .agg(F.expr("bit_or(shiftleft(1L, key_id % 64)) AS bits"))
-        )
-        return (
-            lookup(self._sale_keys(sales, rules), known_values.hint("merge"), ["postcode", "key"], "inner")
-            .transform(self._one_row_per_rule, rules)
-            .where(f"word = key_id DIV 64 AND bit_get(bits, key_id % 64) = 1 AND {_valid_at('rule_no')}")
-            .select("transaction_uid", "rule_no", "tier", *KEY_GROUP)
-        )
-
-    def members(self, hits: DataFrame, certificates: DataFrame) -> DataFrame:
-        """The certificates of each key group, for at least the groups that occur in ``hits``."""
-        wanted = hits.groupBy("postcode").agg(F.collect_set("key_id").alias("key_ids"))
-        return self._certificate_keys(certificates, wanted, self.rules)
-
-    def pairs(self, hits: DataFrame, certificates: DataFrame) -> DataFrame:
-        """Expand hits into one row per sale, certificate and tier, under the lowest rule that accepts the pair."""
-        members = self.members(hits, certificates).hint("merge")
+        known = certificate_values.groupBy(*VALUE).agg(*(F.bit_or(word).alias(f"their_{word}") for word in self._words))
+        common = [f"({word} & their_{word})" for word in self._words]
         return (
-            lookup(hits, members, KEY_GROUP, "inner", _valid_at("rule_no"))
-            .groupBy("transaction_uid", "certificate_id", "tier")
-            .agg(F.min("rule_no").alias("rule_no"))
-            .select("transaction_uid", "certificate_id", "rule_no", "tier")
-        )
-
-    def _key_id(self, rule: Rule) -> int:
-        return self._key_ids[_certificate_side(rule)]
-
-    def _sale_keys(self, sales: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """One row per sale and distinct key value, with the positions of the rules that produce it."""
-        in_force = _valid_at(f"{_numbers((rule.number for rule in rules), 'bigint')}[slot]")
-        live = f"filter({_numbers(range(len(rules)))}, slot -> keys[slot] IS NOT NULL AND {in_force})"
-        entry = "struct(key, filter(live, slot -> keys[slot] = key) AS slots)"
-        return (
-            with_keys(_versioned(sales), map(_sale_side, rules), ["transaction_uid", "postcode", *_VALIDITY])
-            .selectExpr("transaction_uid", "postcode", "keys", f"{live} AS live")
+            _join_on_value(self._values(sales, ids, self._sale_keys), known, f"{' | '.join(common)} <> 0")
+            .selectExpr("*", f"explode({numbers(range(len(self.rules)))}) AS slot")
+            .where(self._has_bit(common))
             .selectExpr(
-                "transaction_uid", "postcode", f"inline(transform(array_compact(array_distinct(keys)), key -> {entry}))"
+                *ids,
+                *VALUE,
+                "slot",
+                f"{numbers((rule.number for rule in self.rules), 'bigint')}[slot] AS rule_no",
+                f"{numbers(rule.tier for rule in self.rules)}[slot] AS tier",
             )
         )
 
-    def _one_row_per_rule(self, sale_keys: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        return sale_keys.selectExpr("*", "explode(slots) AS slot").selectExpr(
-            "*",
-            f"{_numbers((rule.number for rule in rules), 'bigint')}[slot] AS rule_no",
-            f"{_numbers(rule.tier for rule in rules)}[slot] AS tier",
-            f"{_numbers(map(self._key_id, rules))}[slot] AS key_id",
-        )
+    def with_certificates(self, hits: DataFrame, certificate_values: DataFrame) -> DataFrame:
+        """Each hit once per certificate of its key group."""
+        return _join_on_value(hits, certificate_values, self._has_bit(self._words)).drop(*self._words)
+
+    @staticmethod
+    def _has_bit(words: Sequence[str]) -> str:
+        cases = " ".join(f"WHEN slot < {64 * index + 64} THEN {word}" for index, word in enumerate(words))
+        return f"bit_get(CASE {cases} END, slot % 64) = 1"
 
-    def _keys_on_open_routes(self, sales: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """Per postcode, the certificate keys of the rules whose route any of its sales takes."""
+    def _keys_on_open_routes(self, sales: DataFrame) -> DataFrame:
+        """Per postcode, the positions of the certificate keys whose rules any of its sales can reach."""
         by_route: dict[str, set[int]] = {"true": set()}
-        for rule in rules:
-            by_route.setdefault(rule.route, set()).add(self._key_id(rule))
-        lists = [f"if(bool_or({route}), {_numbers(sorted(ids))}, array())" for route, ids in by_route.items()]
-        return sales.groupBy("postcode").agg(F.expr(f"array_distinct({joined(*lists)}) AS key_ids"))
-
-    def _certificate_keys(self, certificates: DataFrame, wanted: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """One row per certificate and key that ``wanted`` lists for its postcode."""
-        needed = list(self._key_ids)[: max(map(self._key_id, rules), default=-1) + 1]
-        keep = ["certificate_id", "postcode", *_VALIDITY]
+        for position, slots in enumerate(self._certificate_keys.values()):
+            for slot in slots:
+                by_route.setdefault(self.rules[slot].route, set()).add(position)
+        lists = [f"if(bool_or({route}), {numbers(sorted(keys))}, array())" for route, keys in by_route.items()]
+        return sales.groupBy("postcode").agg(F.expr(f"array_distinct({joined(*lists)}) AS positions"))
+
+    def _values(self, records: DataFrame, ids: Sequence[str], keys: dict[GuardedKey, list[int]]) -> DataFrame:
+        """One row per record and distinct value. Records that are partitioned by id are merged without a shuffle."""
+        positions = "positions" if "positions" in records.columns else numbers(range(len(keys)))
+        in_force = {word: F.expr(self._in_force(records, index)) for index, word in enumerate(self._words)}
+        keep = [*ids, "postcode", *self._words, *({"positions"} & set(records.columns))]
+        bits = (
+            f"bit_or({word} & {numbers((_word(slots, index) for slots in keys.values()), 'bigint')}[position]) AS {word}"
+            for index, word in enumerate(self._words)
+        )
         return (
-            with_keys(lookup(_versioned(certificates), wanted, ["postcode"], "inner"), needed, [*keep, "key_ids"])
-            .selectExpr(*keep, "keys", "explode(key_ids) AS key_id")
-            .selectExpr(*keep, "key_id", "keys[key_id] AS key")
+            with_keys(records.withColumns(in_force), keys, keep)
+            .selectExpr("*", f"explode({positions}) AS position")
+            .selectExpr("*", "keys[position] AS key")
             .where("key IS NOT NULL")
+            .groupBy(*ids, *map(F.expr, fingerprint(["postcode", "key"], VALUE)))
+            .agg(*map(F.expr, bits))
         )
+
+    def _in_force(self, records: DataFrame, index: int) -> str:
+        """SQL for one word of the rules that see this version of a record; all do unless a correction split it."""
+        if "from_rule" not in records.columns:
+            return "-1L"
+        rule_numbers = numbers((rule.number for rule in self.rules[64 * index : 64 * index + 64]), "bigint")
+        bits = f"transform({rule_numbers}, (n, bit) -> if(n < from_rule OR n >= next_rule, 0L, shiftleft(1L, bit)))"
+        return f"if(from_rule IS NULL AND next_rule IS NULL, -1L, aggregate({bits}, 0L, (word, bit) -> word | bit))"

@@ -8,9 +8,9 @@ from doorplate.analytics import link_reports, rule_sets
 from doorplate.operators import cascade, first_tier
 from doorplate.operators.choice import choose_from_links
 from doorplate.operators.joins import in_postcodes_of
-from doorplate.plans.linkage import edits, own_rules
+from doorplate.plans.linkage import edits, own_rule_hits, own_rules
 from doorplate.plans.preparation import cleaned
-from doorplate.session import materialize_all
+from doorplate.session import materialize, materialize_all
 from doorplate.sources.tables import read_table
 
 
@@ -24,7 +24,7 @@ def match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the 251 rules contributes to the full cascade."""
     matches = cascade.match(*cleaned(spark, data_dir), edits=edits(spark, data_dir))
-    return link_reports.rule_yield(matches.sales, matches.certificates, matches.links(), matches.matcher.rules)
+    return link_reports.rule_yield(matches.sales, matches.certificates, materialize(matches.links()), matches.rules)
 
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def alternative_choice_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would be lost or changed by removing each single rule from the user's rule set."""
-    return rule_sets.ablation(cascade.match_all_tiers(*cleaned(spark, data_dir), own_rules(spark, data_dir)))
+    return rule_sets.ablation(own_rule_hits(spark, data_dir))
 
 
 def greedy_rule_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short ordering of the user's rules that links the most sales soonest."""
-    return rule_sets.greedy_order(cascade.match_all_tiers(*cleaned(spark, data_dir), own_rules(spark, data_dir)))
+    return rule_sets.greedy_order(own_rule_hits(spark, data_dir))
 
 
 def rule_precision_on_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

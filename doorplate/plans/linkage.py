@@ -13,7 +13,7 @@ from doorplate.analytics.near_misses import closest_certificates
 from doorplate.operators import cascade, first_tier
 from doorplate.operators.cascade import Edits
 from doorplate.operators.joins import in_postcodes_of, lookup
-from doorplate.operators.matching import pairs_by_rule
+from doorplate.operators.rule_keys import pairs_by_rule
 from doorplate.plans.preparation import cleaned
 from doorplate.rules import book
 from doorplate.rules.model import Rule, with_numbers
@@ -34,6 +34,11 @@ def own_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
     return read_rules(read_table(spark, data_dir, "match_rules"))
 
 
+def own_rule_hits(spark: SparkSession, data_dir: str) -> cascade.Matches:
+    """Every hit of the user's rules, whatever its tier."""
+    return cascade.match(*cleaned(spark, data_dir), own_rules(spark, data_dir), all_tiers=True)
+
+
 def link_stored_tables(store: Store, address_edits: Edits, rules: Sequence[Rule] = book.STANDARD_RULES) -> DataFrame:
     """Link the store's ``sales`` and ``certificates``, and replace its ``links``. Can be rerun on its own."""
     links = cascade.link(store.read("sales"), store.read("certificates"), rules, address_edits)
@@ -59,8 +64,7 @@ def _link_stage(
     """The links that a stage adds. Only the sales on its route need to go through the ``earlier`` rules."""
     sales, certificates = cleaned(spark, data_dir)
     on_route = cascade.routed(sales).where(stage[0].route)
-    matches = cascade.match(on_route, certificates, [*earlier, *stage], address_edits)
-    links = matches.where(F.col("rule_no") >= stage[0].number).links()
+    links = cascade.link(on_route, certificates, [*earlier, *stage], address_edits).where(F.col("tier") >= stage[0].tier)
     return links.withColumn("rule_no", F.col("rule_no").cast("int"))
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.analytics import dwellings, market
 from doorplate.analytics.comparables import value_by_comparables
-from doorplate.operators.cascade import match_all_tiers
-from doorplate.plans.linkage import own_rules
-from doorplate.plans.preparation import clean_certificates, clean_sales, cleaned
+from doorplate.plans.linkage import own_rule_hits
+from doorplate.plans.preparation import clean_certificates, clean_sales
 from doorplate.plans.prices import priced_sales
 from doorplate.sources.tables import read_table
 
@@ -65,4 +64,4 @@ def floor_area_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dwelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give sales and certificates a common dwelling id by following chains of hits of the user's rules."""
-    return dwellings.clusters(match_all_tiers(*cleaned(spark, data_dir), own_rules(spark, data_dir)))
+    return dwellings.clusters(own_rule_hits(spark, data_dir))

@@ -25,6 +25,7 @@ from doorplate.functions.addresses import (
     CERTIFIED_FLAT,
     CERTIFIED_HOUSE,
     NO_STREET,
+    NO_UNIT,
     PAON_HEAD,
     PAON_LAST,
     PAON_TAIL,
@@ -211,7 +212,8 @@ HOUSES = _stage(
     _rule(71, 67, key(PAON, STREET), key(RESPELLED_ADD1, drop=".")),
     _rule(72, 68, key(PAON, drop=","), key(swapped(RESPELLED_ADD1, "UNIT ", ""), drop=","),
           certificate=[CERTIFIED_HOUSE]),
-    _rule(73, 69, key(PAON, STREET, drop=","), key(ADD, drop="-'./,"), certificate=[negated(has_range(ADD))]),
+    _rule(73, 69, key(PAON, STREET, drop=","), key(ADD, drop="-'./,"),
+          sale=[NO_UNIT], certificate=[negated(has_range(ADD))]),
 )
 
 # Flats whose unit is held in paon.

@@ -60,6 +60,9 @@ class Key:
         return joined(*(piece.sql for piece in self.pieces))
 
 
+GuardedKey = tuple[Key, tuple[str, ...]]
+
+
 def key(*pieces: str | Field | Text, drop: str = "", keep_spaces: bool = False) -> Key:
     """The key of these pieces without spaces and the characters in ``drop``. A plain string is a ``Field``."""
     whole = Key(tuple(Field(piece) if isinstance(piece, str) else piece for piece in pieces))
@@ -85,6 +88,14 @@ class Rule:
     certificate_guards: tuple[str, ...] = ()
     route: str = "true"
 
+    @property
+    def sale_side(self) -> GuardedKey:
+        return self.sale_key, (self.route, *self.sale_guards)
+
+    @property
+    def certificate_side(self) -> GuardedKey:
+        return self.certificate_key, self.certificate_guards
+
     def reads(self, certificate_column: str) -> bool:
         return any(certificate_column in sql for sql in (self.certificate_key.sql, *self.certificate_guards))
 
