@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doorplate.analytics.rule_sets import verdicts
 from doorplate.operators.cascade import CERTIFICATE_ADDRESS, match, routed
-from doorplate.operators.rule_keys import compiled_for_many_keys, rules_hitting
+from doorplate.operators.rule_keys import rules_hitting, tuned_for_many_keys
 from doorplate.rules.model import Rule
 from doorplate.rules.table import rule_from_row
 from doorplate.session import materialize, materialize_all, small_frame
@@ -74,7 +74,7 @@ def discover(
     sales, certificates = materialize_all(routed(sales), certificates.select("certificate_id", *CERTIFICATE_ADDRESS))
 
     judged = rules_hitting(verdicts(reviews).where("label IS NOT NULL"), sales, certificates, [*rules, *candidates])
-    with compiled_for_many_keys(spark):
+    with tuned_for_many_keys(spark):
         one_row_per_proposal = materialize(
             judged.selectExpr("label", "array_min(rule_nos) AS lowest", "explode_outer(rule_nos) AS rule_id")
             .groupBy("rule_id")

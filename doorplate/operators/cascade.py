@@ -19,6 +19,7 @@ from doorplate.functions.addresses import HAS_UNIT
 from doorplate.operators.corrections import (
     CERTIFICATE_TARGETS,
     SALE_TARGETS,
+    in_force_at,
     load_corrections,
     load_dictionary,
     respell,
@@ -26,10 +27,10 @@ from doorplate.operators.corrections import (
 )
 from doorplate.operators.joins import lookup
 from doorplate.operators.matching import KEY_GROUP, Matcher, fingerprint
-from doorplate.operators.rule_keys import compiled_for_many_keys
+from doorplate.operators.rule_keys import tuned_for_many_keys
 from doorplate.rules.book import FIRST_CORRECTED_RULE, STANDARD_RULES
 from doorplate.rules.model import ONE_SECOND_LINE, REGISTERED_WITH_UNIT, RESPELLED_ADD1, Rule
-from doorplate.session import materialize, materialize_all, materialize_sized
+from doorplate.session import concurrently, materialize, materialize_sized
 
 # The leading rules settle most sales, so a short first pass spares those sales the keys of all the others.
 FIRST_PASS_RULES = 40
@@ -56,6 +57,16 @@ class Edits:
             None if raw_corrections is None else load_corrections(raw_corrections),
         )
 
+    def sale_versions(self, sales: DataFrame) -> DataFrame:
+        return versions(sales, self.corrections, SALE_TARGETS, self.first_corrected_rule)
+
+    def certificate_versions(self, certificates: DataFrame) -> DataFrame:
+        if self.dictionary is None:
+            respelled = certificates.withColumn(RESPELLED_ADD1, F.lit(None).cast("string"))
+        else:
+            respelled = respell(certificates, self.dictionary, RESPELLED_ADD1).drop("entries")
+        return versions(respelled, self.corrections, CERTIFICATE_TARGETS, self.first_corrected_rule)
+
 
 @dataclass(frozen=True)
 class _Pass:
@@ -80,7 +91,7 @@ class Matches:
 
     def unmatched(self) -> DataFrame:
         """The uncorrected address columns of the sales without a hit."""
-        return _without_hits(self.sales, self._passes)
+        return self.sales.join(_union(step.address_hits for step in self._passes), _ADDRESS_ID, "left_anti")
 
     def members(self) -> DataFrame:
         """The certificates of the key groups that were hit."""
@@ -108,17 +119,27 @@ def match(
 ) -> Matches:
     """Find the first tier that accepts any certificate for each cleaned sale or, with ``all_tiers``, every rule."""
     rules = sorted(rules, key=lambda rule: (rule.tier, rule.number))
-    sales, certificates = materialize_all(_sale_versions(sales, edits), _certificate_versions(certificates, edits))
-    version = [name for name in ["from_rule"] if name in sales.columns]
+    spark, matchers = sales.sparkSession, [Matcher(batch) for batch in split_into_passes(rules)]
+
+    def prepare_sales() -> tuple[DataFrame, DataFrame]:
+        identified = materialize(routed(sales).selectExpr("*", *fingerprint(SALE_ADDRESS, _ADDRESS_ID)))
+        return identified, materialize(edits.sale_versions(identified.drop("transaction_uid").distinct()))
+
+    def prepare_certificates() -> tuple[DataFrame, DataFrame]:
+        edited = materialize(edits.certificate_versions(certificates.select("certificate_id", *CERTIFICATE_ADDRESS)))
+        return edited, _certificate_values(matchers[0], edited)
+
     passes: list[_Pass] = []
-    with compiled_for_many_keys(sales.sparkSession):
-        for matcher in map(Matcher, split_into_passes(rules)):
-            pending = sales if all_tiers else _without_hits(sales, passes)
-            checked = _with_postcode_checks(certificates, matcher.rules)
-            values = materialize_sized(matcher.certificate_values(checked, pending if passes else None))
-            hits = matcher.hits(pending.dropDuplicates(_ADDRESS_ID + version), _ADDRESS_ID + version, values)
+    with tuned_for_many_keys(spark):
+        (identified, pending), (edited, values) = concurrently(spark, prepare_sales, prepare_certificates)
+        for matcher in matchers:
+            if passes:
+                if not all_tiers:
+                    pending = materialize(pending.join(passes[-1].address_hits, _ADDRESS_ID, "left_anti"))
+                values = _certificate_values(matcher, edited, pending)
+            hits = matcher.hits(pending, _ADDRESS_ID, values)
             passes.append(_Pass(matcher, materialize(hits if all_tiers else _lowest_tier(hits)), values))
-    return Matches(rules, sales.where("from_rule IS NULL") if version else sales, certificates, passes)
+    return Matches(rules, identified, edited, passes)
 
 
 def link(
@@ -149,32 +170,11 @@ def with_second_line_check(certificates: DataFrame, counted: DataFrame) -> DataF
     return lookup(certificates, agreement, ["postcode"])
 
 
-def _with_postcode_checks(certificates: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    asking = next((rule.number for rule in rules if rule.reads(ONE_SECOND_LINE)), None)
-    if asking is None:
-        return certificates
-    if "from_rule" not in certificates.columns:
-        return with_second_line_check(certificates, certificates)
-    in_force = f"NOT coalesce({asking} < from_rule OR {asking} >= next_rule, false)"
-    return with_second_line_check(certificates, certificates.where(in_force))
-
-
-def _sale_versions(sales: DataFrame, edits: Edits) -> DataFrame:
-    identified = routed(sales).selectExpr("*", *fingerprint(SALE_ADDRESS, _ADDRESS_ID))
-    if edits.corrections is None:
-        return identified
-    return versions(identified, edits.corrections, SALE_TARGETS, edits.first_corrected_rule)
-
-
-def _certificate_versions(certificates: DataFrame, edits: Edits) -> DataFrame:
-    addresses = certificates.select("certificate_id", *CERTIFICATE_ADDRESS)
-    if edits.dictionary is None:
-        addresses = addresses.withColumn(RESPELLED_ADD1, F.lit(None).cast("string"))
-    else:
-        addresses = respell(addresses, edits.dictionary, RESPELLED_ADD1).drop("entries")
-    if edits.corrections is None:
-        return addresses
-    return versions(addresses, edits.corrections, CERTIFICATE_TARGETS, edits.first_corrected_rule)
+def _certificate_values(matcher: Matcher, certificates: DataFrame, for_sales: DataFrame | None = None) -> DataFrame:
+    asking = next((rule.number for rule in matcher.rules if rule.reads(ONE_SECOND_LINE)), None)
+    if asking is not None:
+        certificates = with_second_line_check(certificates, certificates.where(in_force_at(str(asking))))
+    return materialize_sized(matcher.certificate_values(certificates, for_sales))
 
 
 def _lowest_tier(hits: DataFrame) -> DataFrame:
@@ -183,11 +183,5 @@ def _lowest_tier(hits: DataFrame) -> DataFrame:
     return hits.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def _without_hits(sales: DataFrame, passes: Sequence[_Pass]) -> DataFrame:
-    if not passes:
-        return sales
-    return sales.join(_union(step.address_hits for step in passes), _ADDRESS_ID, "left_anti")
-
-
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -108,12 +108,14 @@ def correct(records: DataFrame, corrections: DataFrame, fields: Sequence[str], a
     return logged.selectExpr(*(f"{values.get(c, c)} AS {c}" for c in records.columns), f"{changed} AS changed")
 
 
-def versions(records: DataFrame, corrections: DataFrame, fields: Sequence[str], first_rule: int) -> DataFrame:
+def versions(records: DataFrame, corrections: DataFrame | None, fields: Sequence[str], first_rule: int) -> DataFrame:
     """One row per state of each record, valid from ``from_rule`` up to but excluding ``next_rule``.
 
     A null bound is open, so a record that no edit alters keeps its single row, with two null bounds. No edit is
     visible before ``first_rule``.
     """
+    if corrections is None:
+        return records.selectExpr("*", "int(NULL) AS from_rule", "int(NULL) AS next_rule")
     from_rules = " || ".join(f"_{field}_changes.from_rule" for field in fields)
     switches = f"transform({from_rules}, rule -> greatest(rule, {first_rule}))"
     values = {field: _value_after(field, "<= from_rule") for field in fields}
@@ -129,6 +131,11 @@ def versions(records: DataFrame, corrections: DataFrame, fields: Sequence[str],
     )
 
 
+def in_force_at(rule_no: str) -> str:
+    """SQL for whether a row of ``versions`` is the one that the rule sees."""
+    return f"NOT coalesce({rule_no} < from_rule OR {rule_no} >= next_rule, false)"
+
+
 def field_history(records: DataFrame, corrections: DataFrame, fields: Sequence[str], id_column: str) -> DataFrame:
     """One row per record, field and from_rule at which the value differs from that at the rule before."""
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.functions.text import joined
+from doorplate.operators.corrections import in_force_at
 from doorplate.operators.joins import lookup
 from doorplate.operators.rule_keys import numbers, with_keys
 from doorplate.rules.model import GuardedKey, Rule
@@ -63,7 +64,7 @@ class Matcher:
         """The value rows of the certificates; with ``for_sales``, only on the routes those take in each postcode."""
         if for_sales is not None:
             certificates = lookup(certificates, self._keys_on_open_routes(for_sales), ["postcode"], "inner")
-        return self._values(certificates.repartition("certificate_id"), ["certificate_id"], self._certificate_keys)
+        return self._values(certificates, ["certificate_id"], self._certificate_keys)
 
     def hits(self, sales: DataFrame, ids: Sequence[str], certificate_values: DataFrame) -> DataFrame:
         """One row per sale and rule that accepts any certificate: the ``ids``, slot, tier and key group.
@@ -104,16 +105,19 @@ class Matcher:
         return sales.groupBy("postcode").agg(F.expr(f"array_distinct({joined(*lists)}) AS positions"))
 
     def _values(self, records: DataFrame, ids: Sequence[str], keys: dict[GuardedKey, list[int]]) -> DataFrame:
-        """One row per record and distinct value. Records that are partitioned by id are merged without a shuffle."""
+        """One row per record and distinct value.
+
+        Partitioning by id first spreads the work evenly, and lets equal values merge before any key is shuffled.
+        """
         positions = "positions" if "positions" in records.columns else numbers(range(len(keys)))
-        in_force = {word: F.expr(self._in_force(records, index)) for index, word in enumerate(self._words)}
+        in_force = {word: F.expr(self._in_force(index)) for index, word in enumerate(self._words)}
         keep = [*ids, "postcode", *self._words, *({"positions"} & set(records.columns))]
         bits = (
             f"bit_or({word} & {numbers((_word(slots, index) for slots in keys.values()), 'bigint')}[position]) AS {word}"
             for index, word in enumerate(self._words)
         )
         return (
-            with_keys(records.withColumns(in_force), keys, keep)
+            with_keys(records.repartition(*ids).withColumns(in_force), keys, keep)
             .selectExpr("*", f"explode({positions}) AS position")
             .selectExpr("*", "keys[position] AS key")
             .where("key IS NOT NULL")
@@ -121,10 +125,8 @@ class Matcher:
             .agg(*map(F.expr, bits))
         )
 
-    def _in_force(self, records: DataFrame, index: int) -> str:
+    def _in_force(self, index: int) -> str:
         """SQL for one word of the rules that see this version of a record; all do unless a correction split it."""
-        if "from_rule" not in records.columns:
-            return "-1L"
         rule_numbers = numbers((rule.number for rule in self.rules[64 * index : 64 * index + 64]), "bigint")
-        bits = f"transform({rule_numbers}, (n, bit) -> if(n < from_rule OR n >= next_rule, 0L, shiftleft(1L, bit)))"
+        bits = f"transform({rule_numbers}, (n, bit) -> if({in_force_at('n')}, shiftleft(1L, bit), 0L))"
         return f"if(from_rule IS NULL AND next_rule IS NULL, -1L, aggregate({bits}, 0L, (word, bit) -> word | bit))"

@@ -14,12 +14,15 @@ from doorplate.rules.model import GuardedKey, Rule
 from doorplate.session import tuned
 
 
-def compiled_for_many_keys(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep wide key projections out of whole-stage code generation while the block runs.
+def tuned_for_many_keys(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for the actions that compute many keys per record.
 
-    Fused into one method they pass the size up to which the JVM compiles, and run three times slower.
+    Wide projections stay out of whole-stage code generation: fused into one method they pass the size up to which
+    the JVM compiles, and run three times slower. Small partitions are not merged, since each row is much work.
     """
-    return tuned(spark, "spark.sql.codegen.maxFields", "24")
+    return tuned(
+        spark, {"spark.sql.codegen.maxFields": "24", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k"}
+    )
 
 
 def numbers(values: Iterable[int], data_type: str = "int") -> str:

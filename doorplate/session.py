@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,6 +25,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,7 +42,7 @@ LOCAL_JVM_OPTIONS = (
     "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
 )
 
-_tuning: dict[tuple[SparkSession, str], list[str]] = {}
+_replaced_values: dict[tuple[int, str], list[str]] = defaultdict(list)
 _tuning_lock = threading.Lock()
 
 
@@ -97,19 +99,18 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def tuned(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Change a performance setting for the actions in the block. The last of overlapping blocks restores it."""
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change performance settings for the actions in the block. The last of overlapping blocks restores them."""
     with _tuning_lock:
-        originals = _tuning.setdefault((spark, setting), [])
-        originals.append(spark.conf.get(setting))
-        spark.conf.set(setting, value)
+        for name, value in settings.items():
+            _replaced_values[id(spark), name].append(spark.conf.get(name))
+            spark.conf.set(name, value)
     try:
         yield
     finally:
         with _tuning_lock:
-            spark.conf.set(setting, originals.pop())
-            if not originals:
-                del _tuning[spark, setting]
+            for name in settings:
+                spark.conf.set(name, _replaced_values[id(spark), name].pop())
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -123,7 +123,7 @@ def test_a_stage_says_what_it_lacks(run):
 def test_a_file_read_in_many_splits_keeps_its_line_order(spark, tmp_path):
     lines = [f"line {number}" for number in range(3000)]
     (tmp_path / "long.csv").write_text("\n".join(lines))
-    with tuned(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+    with tuned(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         read = read_lines(spark, str(tmp_path / "long.csv"))
         assert read.rdd.getNumPartitions() > 10
         assert [row.line_text for row in read.orderBy("line_id").collect()] == [*lines, ""]

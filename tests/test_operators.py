@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, rows
 
 @pytest.fixture
 def many_slices(spark):
-    with tuned(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with tuned(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

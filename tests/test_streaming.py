@@ -38,7 +38,7 @@ class Feed:
 
 @pytest.fixture
 def store(spark, tmp_path):
-    with tuned(spark, "spark.sql.shuffle.partitions", "2"):
+    with tuned(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield Store(spark, str(tmp_path / "work"))
 
 
