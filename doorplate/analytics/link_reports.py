@@ -56,7 +56,7 @@ def cardinality(sales: DataFrame, certificates: DataFrame) -> DataFrame:
 def routes(sales: DataFrame, certificates: DataFrame) -> DataFrame:
     """The sales that the first tier leaves in postcodes with certificates, with the ``route`` that they take next."""
     counts = certificates.groupBy("postcode").agg(F.count("*").alias("certificate_count"))
-    return lookup(first_tier.unlinked(sales, certificates, WORK_LIST_COLUMNS), counts, ["postcode"], "inner").selectExpr(
+    return lookup(first_tier.unlinked(sales, certificates), counts, ["postcode"], "inner").selectExpr(
         "transaction_uid",
         *WORK_LIST_COLUMNS,
         f"CASE WHEN {HAS_UNIT} THEN 'unit' WHEN {SOLD_FLAT} THEN 'flat' ELSE 'house' END AS route",
@@ -163,7 +163,7 @@ def choice_policy_impact(sales: DataFrame, certificates: DataFrame) -> DataFrame
                                ELSE abs({day} - unix_date(dateoftransfer)) END"""
 
     return (
-        lookup(first_tier.sale_keys(contested), picks, first_tier.ADDRESS, "inner", choice.COVERS_SALE)
+        first_tier.meet(contested, picks, where=choice.COVERS_SALE)
         .withColumn("own_distance", F.expr(distance("unix_date(inspectiondate)")))
         .groupBy("transaction_uid", "policy", "sale_year", "tfarea", "own_distance")
         .agg(F.expr(f"min(struct({distance('inspected')} AS distance, pick, area)) AS best"))

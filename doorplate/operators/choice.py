@@ -86,7 +86,8 @@ def choose(candidates: DataFrame, keep: Sequence[str] = (), count: str = "count(
     return (
         ranked.groupBy("transaction_uid")
         .agg(*map(F.expr, aggregates))
-        .selectExpr("*", f"{winner} AS winner", f"coalesce({early_outcome}, {late_outcome}) AS outcome")
+        # Exploding the one winner keeps later filters from repeating its expression for every column they read.
+        .selectExpr("*", f"explode(array({winner})) AS winner", f"coalesce({early_outcome}, {late_outcome}) AS outcome")
         .select("transaction_uid", *keep, *(f"winner.{name}" for name in FACTS), "candidates", "outcome")
     )
 

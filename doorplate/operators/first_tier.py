@@ -1,6 +1,7 @@
 """The three plain rules of the first tier, which give most links and underlie the reports and analyses.
 
-They share one certificate key and need no corrections, so they are a single lazy join that also works on streams.
+They share one certificate key, and their sale keys differ only in commas. So a single lazy join on the address
+without commas finds all their pairs, with one row per record on either side. It works on streams too.
 """
 
 from __future__ import annotations
@@ -10,34 +11,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorplate.functions.text import has, without
 from doorplate.operators import choice
 from doorplate.operators.joins import lookup
 from doorplate.rules.book import FIRST_TIER
+from doorplate.session import materialize
 
+# Certificates that agree in these columns link to the same sales.
 ADDRESS = ["postcode", "key"]
 
-
-def sale_keys(sales: DataFrame) -> DataFrame:
-    """Each sale once per distinct ``key``, with the lowest ``rule_no`` that gives it."""
-    keys = ", ".join(rule.sale_key.sql for rule in FIRST_TIER)
-    numbers = ", ".join(str(rule.number) for rule in FIRST_TIER)
-    return (
-        sales.selectExpr("*", f"array({keys}) AS _keys")
-        .selectExpr("*", "posexplode_outer(_keys) AS (_slot, key)")
-        .where("array_position(_keys, key) = _slot + 1")
-        .selectExpr(*sales.columns, "key", f"array({numbers})[_slot] AS rule_no")
-    )
+(_CERTIFICATE_KEY,) = {rule.certificate_key for rule in FIRST_TIER}
+(_SALE_OUTLINE,) = {rule.sale_key.without(",") for rule in FIRST_TIER}
+_LOWEST_RULE = f"CASE key {' '.join(f'WHEN {rule.sale_key.sql} THEN {rule.number}' for rule in FIRST_TIER)} END"
 
 
 def certificate_keys(certificates: DataFrame) -> DataFrame:
-    (shared_key,) = {rule.certificate_key for rule in FIRST_TIER}
-    return certificates.withColumn("key", F.expr(shared_key.sql))
+    """Add ``key``. Every sale key has a comma, so addresses without one, blank ones above all, are left out."""
+    return certificates.where(has("add", ",")).withColumn("key", F.expr(_CERTIFICATE_KEY.sql))
+
+
+def meet(sales: DataFrame, by_address: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
+    """Join sales to rows that have a certificate's ``ADDRESS``, adding ``rule_no``, the lowest rule that accepts."""
+    outlined_sales = sales.withColumn("_outline", F.expr(_SALE_OUTLINE.sql))
+    outlined = by_address.withColumn("_outline", F.expr(without("key", ",")))
+    met = lookup(outlined_sales, outlined, ["postcode", "_outline"], how, f"({where}) AND {_LOWEST_RULE} IS NOT NULL")
+    return met.withColumn("rule_no", F.expr(_LOWEST_RULE)).drop("_outline")
 
 
 def link(sales: DataFrame, certificates: DataFrame) -> DataFrame:
-    """One row per linked pair. A certificate has one key and a sale's keys differ, so no pair is formed twice."""
-    pairs = sale_keys(sales).join(certificate_keys(certificates), ADDRESS)
-    return pairs.select("transaction_uid", "certificate_id", "rule_no")
+    """One row per linked pair."""
+    return meet(sales, certificate_keys(certificates)).select("transaction_uid", "certificate_id", "rule_no")
 
 
 def address_sizes(certificates: DataFrame) -> DataFrame:
@@ -47,14 +50,14 @@ def address_sizes(certificates: DataFrame) -> DataFrame:
 def count_links(sales: DataFrame, sizes: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of every sale and its number of ``links``, from ``address_sizes`` and without pairs."""
     return (
-        lookup(sale_keys(sales), sizes, ADDRESS)
+        meet(sales, sizes, "left")
         .groupBy("transaction_uid", *keep)
         .agg(F.coalesce(F.sum("same_address"), F.lit(0)).alias("links"))
     )
 
 
-def unlinked(sales: DataFrame, certificates: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return count_links(sales, address_sizes(certificates), keep).where("links = 0").drop("links")
+def unlinked(sales: DataFrame, certificates: DataFrame) -> DataFrame:
+    return meet(sales, address_sizes(certificates), "left").where("key IS NULL").select(*sales.columns)
 
 
 def describe_links(sales: DataFrame, certificates: DataFrame) -> DataFrame:
@@ -62,11 +65,13 @@ def describe_links(sales: DataFrame, certificates: DataFrame) -> DataFrame:
 
     Both numbers come from counts per address, taken before the pairs are formed.
     """
-    sold = sale_keys(sales.withColumnRenamed("propertytype", "sale_type"))
+    certificates = materialize(certificates.select("postcode", "add", "propertytype", *choice.FACTS))
+    facts = ["transaction_uid", "price", "dateoftransfer", "propertytype AS sale_type", "same_address"]
+    sold = materialize(meet(sales, address_sizes(certificates)).selectExpr(*ADDRESS, *facts))
     uses = sold.groupBy(*ADDRESS).agg(F.count("*").alias("certificate_uses"))
-    counted = lookup(sold, uses.join(address_sizes(certificates), ADDRESS), ADDRESS, "inner")
-    counted = counted.withColumn("candidates", F.sum("same_address").over(Window.partitionBy("transaction_uid")))
-    return lookup(counted, certificate_keys(certificates), ADDRESS, "inner").selectExpr(
+    used = lookup(certificate_keys(certificates), uses, ADDRESS, "inner")
+    counted = sold.withColumn("candidates", F.sum("same_address").over(Window.partitionBy("transaction_uid")))
+    return counted.join(used, ADDRESS).selectExpr(
         "transaction_uid",
         "certificate_id",
         "postcode",
@@ -89,7 +94,7 @@ def timelines(certificates: DataFrame) -> DataFrame:
 
 def choose_on_timelines(sales: DataFrame, shortlisted: DataFrame) -> DataFrame:
     """The choice for each linked sale, from ``timelines``; all sale columns are kept."""
-    candidates = lookup(sale_keys(sales), shortlisted, ADDRESS, "inner", choice.COVERS_SALE)
+    candidates = meet(sales, shortlisted, where=choice.COVERS_SALE)
     count = " + ".join(f"max(if(rule_no = {rule.number}, same_address, 0))" for rule in FIRST_TIER)
     return choice.choose(candidates, [name for name in sales.columns if name != "transaction_uid"], count)
 

@@ -154,8 +154,7 @@ def link_in_unambiguous_postcodes(spark: SparkSession, data_dir: str) -> DataFra
 def link_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For sales without a first-tier link, the closest certificate addresses within two typing errors."""
     sales, certificates = cleaned(spark, data_dir)
-    unlinked = first_tier.unlinked(sales, certificates, ["postcode", "saon", "paon", "street"])
-    return closest_certificates(unlinked, certificates)
+    return closest_certificates(first_tier.unlinked(sales, certificates), certificates)
 
 
 def link_regression_diff(spark: SparkSession, data_dir: str) -> DataFrame:
