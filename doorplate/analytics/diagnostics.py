@@ -38,8 +38,8 @@ def correlations(measured: DataFrame, bounds: QualityBounds = QualityBounds()) -
 
 def histograms(measured: DataFrame, bounds: QualityBounds = QualityBounds(), buckets: int = 30) -> DataFrame:
     """Equal-width histograms of each stage's finite values of each metric; empty buckets give no row."""
-    values = _by_stage(materialize(measured.select(*METRICS)), bounds).unpivot("stage", list(METRICS), "metric", "value")
-    values = values.where(is_finite(F.col("value")))
+    staged = _by_stage(materialize(measured.select(*METRICS)), bounds)
+    values = staged.unpivot("stage", list(METRICS), "metric", "value").where(is_finite(F.col("value")))
     eight_ranges = values.groupBy("stage", "metric").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     bucket = f"if(high = low, 0, int(least(floor((value - low) * {buckets} / (high - low)), {buckets - 1})))"
     return (

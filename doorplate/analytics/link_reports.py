@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.functions.addresses import HAS_UNIT, SOLD_FLAT
-from doorplate.operators import choice, first_tier
+from doorplate.operators import choice, first_tier, timeline
+from doorplate.operators.cascade import ADDRESS_ID, Matches
 from doorplate.operators.joins import in_postcodes_of, lookup
 from doorplate.operators.merging import differences
 from doorplate.operators.ordering import running_totals
-from doorplate.rules.model import Rule
 from doorplate.session import materialize, small_frame
 
 WORK_LIST_COLUMNS = ["postcode", "propertytype", "paon", "saon", "street", "locality"]
@@ -20,8 +18,9 @@ WORK_LIST_COLUMNS = ["postcode", "propertytype", "paon", "saon", "street", "loca
 
 def match_rate(sales: DataFrame, choices: DataFrame) -> DataFrame:
     """The share of ``sales`` that got a certificate, by year and property type, with an Overall row per year."""
+    matched = choices.where("certificate_id IS NOT NULL")
     counted = sales.selectExpr("sale_year", "propertytype", "1 AS total", "0 AS matched").unionByName(
-        choices.where("certificate_id IS NOT NULL").selectExpr("sale_year", "propertytype", "0 AS total", "1 AS matched")
+        matched.selectExpr("sale_year", "propertytype", "0 AS total", "1 AS matched")
     )
     return (
         with_overall(counted)
@@ -74,13 +73,15 @@ def with_unmatched_reason(unmatched: DataFrame, certificates: DataFrame) -> Data
     )
 
 
-def rule_yield(sales: DataFrame, certificates: DataFrame, links: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+def rule_yield(matches: Matches) -> DataFrame:
     """Per rule: its links, the sales whose lowest rule it is, and their running share of the linkable sales."""
-    book = small_frame(sales.sparkSession, {(rule.number, rule.tier) for rule in rules}, "rule_no int, tier int")
-    link_counts = links.groupBy("rule_no").agg(F.count("*").alias("links"))
-    lowest_rules = links.groupBy("transaction_uid").agg(F.min("rule_no").alias("rule_no"))
-    sale_counts = lowest_rules.groupBy("rule_no").agg(F.count("*").alias("sale_count"))
-    linkable = in_postcodes_of(sales, certificates).select(F.count("*")).scalar()
+    links = materialize(matches.weighted_links())
+    tiers = {(rule.number, rule.tier) for rule in matches.rules}
+    book = small_frame(links.sparkSession, tiers, "rule_no int, tier int")
+    link_counts = links.groupBy("rule_no").agg(F.sum("sales").alias("links"))
+    lowest_rules = links.groupBy(*ADDRESS_ID, "sales").agg(F.min("rule_no").alias("rule_no"))
+    sale_counts = lowest_rules.groupBy("rule_no").agg(F.sum("sales").alias("sale_count"))
+    linkable = in_postcodes_of(matches.sales, matches.certificates).select(F.count("*")).scalar()
     one_row_per_rule = book.join(link_counts, "rule_no", "left").join(sale_counts, "rule_no", "left").fillna(0)
     so_far = F.sum("sale_count").over(Window.orderBy("rule_no"))
     return one_row_per_rule.withColumn("cumulative_pct", F.try_divide(100 * so_far, linkable))
@@ -146,8 +147,9 @@ def choice_policy_impact(sales: DataFrame, certificates: DataFrame) -> DataFrame
         .agg(F.min("certificate_id").alias("pick"), F.min_by("tfarea", "certificate_id").alias("area"))
         .selectExpr(
             "*",
-            f"{choice.nearest_from('inspected', days)} AS nearest_from",
-            f"{choice.nearest_until('inspected', days)} AS nearest_until",
+            "count(*) OVER (PARTITION BY postcode, key) AS same_address",
+            f"{timeline.nearest_from('inspected', days)} AS nearest_from",
+            f"{timeline.nearest_until('inspected', days)} AS nearest_until",
         )
         .selectExpr(
             "*",
@@ -163,7 +165,7 @@ def choice_policy_impact(sales: DataFrame, certificates: DataFrame) -> DataFrame
                                ELSE abs({day} - unix_date(dateoftransfer)) END"""
 
     return (
-        first_tier.meet(contested, picks, where=choice.COVERS_SALE)
+        first_tier.meet_on_sale_day(contested, picks)
         .withColumn("own_distance", F.expr(distance("unix_date(inspectiondate)")))
         .groupBy("transaction_uid", "policy", "sale_year", "tfarea", "own_distance")
         .agg(F.expr(f"min(struct({distance('inspected')} AS distance, pick, area)) AS best"))

@@ -18,12 +18,13 @@ DASHBOARD_QUANTILES = {"p01": 0.01, "p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0
 
 def area_summary(priced: DataFrame) -> DataFrame:
     """Yearly means and exact quartiles for every district, every county and the country."""
-    sales = priced.where("priceper IS NOT NULL").select("county", "district", "sale_year", "price", "tfarea", "priceper")
+    facts = ["sale_year", "price", "tfarea", "priceper"]
+    sales = priced.where("priceper IS NOT NULL").select("county", "district", *facts)
     group = ["area_level", "county", "district", "sale_year"]
     by_level = materialize(sales).selectExpr(
         """stack(3, 'district', county, district, 'county', county, NULL, 'country', NULL, NULL)
            AS (area_level, county, district)""",
-        *("sale_year", "price", "tfarea", "priceper"),
+        *facts,
     )
     means = by_level.groupBy(*group).agg(
         F.count("*").alias("sale_count"),
@@ -137,5 +138,8 @@ def sketched_quantiles(priced: DataFrame, accuracy: int = 2000) -> DataFrame:
     return (
         with_overall(priced.where("priceper IS NOT NULL"))
         .groupBy("sale_year", "propertytype")
-        .agg(F.count("*").alias("sale_count"), *(estimates[n].alias(name) for n, name in enumerate(DASHBOARD_QUANTILES)))
+        .agg(
+            F.count("*").alias("sale_count"),
+            *(estimates[position].alias(name) for position, name in enumerate(DASHBOARD_QUANTILES)),
+        )
     )

@@ -54,8 +54,9 @@ def _rule_statements() -> dict[str, str]:
     for entry, rule in enumerate(STANDARD_RULES):
         in_epoch = f"{rule.number} BETWEEN first_rule AND last_rule"
         sales.append(
-            f"SELECT transaction_uid, postcode, {entry} AS entry, {rule.sale_key.sql} AS key, {rule.number} AS rule_no, "
-            f"{rule.tier} AS tier FROM sales_by_epoch WHERE {all_of([in_epoch, rule.route, *rule.sale_guards])}"
+            f"SELECT transaction_uid, postcode, {entry} AS entry, {rule.sale_key.sql} AS key, "
+            f"{rule.number} AS rule_no, {rule.tier} AS tier "
+            f"FROM sales_by_epoch WHERE {all_of([in_epoch, rule.route, *rule.sale_guards])}"
         )
         certificates.append(
             f"SELECT certificate_id, postcode, {entry} AS entry, {rule.certificate_key.sql} AS key "

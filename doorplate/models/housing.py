@@ -82,7 +82,7 @@ def predict_rooms(certificates: DataFrame, bounds: QualityBounds = QualityBounds
     homes = certificates.where(F.col("tfarea").between(bounds.min_area, bounds.max_area))
     homes = materialize(homes.select("certificate_id", split.alias("split"), "numberrooms", "tfarea", "propertytype"))
     rooms = fit_linear(homes.where("split = 'train'"), ROOM_FEATURES, "numberrooms")
-    plausible = F.least(F.greatest(rooms, F.lit(1.0)), F.lit(float(bounds.max_rooms)))
+    plausible = F.least(F.greatest(F.round(rooms), F.lit(1.0)), F.lit(float(bounds.max_rooms)))
     return homes.select("certificate_id", "split", "numberrooms", plausible.alias("predicted_rooms"))
 
 

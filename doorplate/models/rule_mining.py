@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from doorplate.analytics.rule_sets import verdicts
-from doorplate.operators.cascade import CERTIFICATE_ADDRESS, match, routed
+from doorplate.analytics.rule_sets import greedy_order, verdicts
+from doorplate.operators.cascade import Matches, match
+from doorplate.operators.matching import KEY_GROUP
 from doorplate.operators.rule_keys import rules_hitting, tuned_for_many_keys
 from doorplate.rules.model import Rule
 from doorplate.rules.table import rule_from_row
-from doorplate.session import materialize, materialize_all, small_frame
+from doorplate.session import materialize, small_frame
 from doorplate.sources.tables import SCHEMAS
 
 # A candidate rule is one choice from each list: how the unit is written (its pieces and a swap), how the building is
@@ -32,6 +33,10 @@ PLACES = [[], ["street"], ["locality"], ["street", "locality"], ["street", "town
 CERTIFICATE_KEYS = [["add"], ["add1"], ["add1", "add2"], ["add1", "add3"], ["add1", "add2", "add3"]]
 DROPPED = " ,.'-/’"
 
+MIN_CONFIRMED = 2
+MIN_PRECISION = 0.9
+MAX_MIXED_SHARE = 0.02
+
 
 def candidate_rows(first_id: int, tier: int) -> list[Row]:
     """Every candidate, as a row of a rule table."""
@@ -54,42 +59,56 @@ def candidate_rows(first_id: int, tier: int) -> list[Row]:
 
 
 def discover(
-    sales: DataFrame,
-    certificates: DataFrame,
-    reviews: DataFrame,
-    rules: Sequence[Rule],
-    min_support: int = 2,
-    min_precision: float = 0.9,
+    sales: DataFrame, certificates: DataFrame, reviews: DataFrame, rules: Sequence[Rule], top: int = 20
 ) -> DataFrame:
-    """Proposed rules, as rows that can be appended to the rule table as its new last tier.
+    """The ``top`` proposed rules, as rows that can be appended to the rule table as its last tiers.
 
-    A candidate is proposed if, among the reviewed pairs that no current rule hits, it hits ``min_support`` confirmed
-    ones at ``min_precision``. Proposals are then run on all unlinked sales, and ranked by ``added_sales``, the sales
-    that each would link on its own, then by ``hit_precision``.
+    A candidate must be borne out by the verdicts on pairs that no current rule hits. It is then run on all unlinked
+    sales, where it must tell streets apart. Proposals are ranked by ``added_sales``, what each links beyond the
+    current rules and the proposals before it, so that near-copies of a good rule drop out.
     """
-    spark = sales.sparkSession
     first_id = max((rule.number for rule in rules), default=0) + 1
-    rows = candidate_rows(first_id, max((rule.tier for rule in rules), default=0) + 1)
+    rows = candidate_rows(first_id, max((rule.tier for rule in rules), default=0))
     candidates = [rule_from_row(row) for row in rows]
-    sales, certificates = materialize_all(routed(sales), certificates.select("certificate_id", *CERTIFICATE_ADDRESS))
-
-    judged = rules_hitting(verdicts(reviews).where("label IS NOT NULL"), sales, certificates, [*rules, *candidates])
-    with tuned_for_many_keys(spark):
-        one_row_per_proposal = materialize(
-            judged.selectExpr("label", "array_min(rule_nos) AS lowest", "explode_outer(rule_nos) AS rule_id")
-            .groupBy("rule_id")
-            .agg(
-                F.expr(f"count_if(lowest >= {first_id}) AS reviewed_hits"),
-                F.expr(f"count_if(lowest >= {first_id} AND label) AS confirmed"),
-            )
-            .withColumn("hit_precision", F.try_divide("confirmed", "reviewed_hits"))
-            .where((F.col("confirmed") >= min_support) & (F.col("hit_precision") >= min_precision))
-        )
-    proposals = [candidates[row.rule_id - first_id] for row in one_row_per_proposal.collect()]
-
-    unlinked = match(sales, certificates, rules).unmatched()
-    hits = match(unlinked, certificates, proposals, all_tiers=True).hits
-    gains = hits.groupBy(F.col("rule_no").alias("rule_id")).agg(F.count("*").alias("added_sales"))
-    rank = F.row_number().over(Window.orderBy(F.desc("added_sales"), F.desc("hit_precision"), "rule_id"))
-    described = small_frame(spark, rows, SCHEMAS["match_rules"]).join(one_row_per_proposal, "rule_id")
-    return described.join(gains, "rule_id").select(rank.alias("rank"), "*")
+    current = match(sales, certificates, rules)
+
+    decided = verdicts(reviews).where("label IS NOT NULL")
+    with tuned_for_many_keys(sales.sparkSession):
+        judged = rules_hitting(decided, current.sales, current.certificates, [*rules, *candidates])
+        one_row_per_candidate = materialize(_borne_out(judged, first_id))
+    supported = [candidates[row.rule_id - first_id] for row in one_row_per_candidate.collect()]
+
+    trial = match(current.unmatched(), current.certificates, supported, all_tiers=True)
+    picks = greedy_order(_of_rules_that_tell_streets_apart(trial), top)
+    described = small_frame(sales.sparkSession, rows, SCHEMAS["match_rules"])
+    return (
+        described.join(one_row_per_candidate, "rule_id")
+        .join(picks, "rule_id")
+        .withColumn("tier", F.col("tier") + F.col("pick_no"))
+        .selectExpr("pick_no AS rank", *described.columns, "new_sales AS added_sales", "reviewed_hits", "hit_precision")
+    )
+
+
+def _borne_out(judged: DataFrame, first_id: int) -> DataFrame:
+    """The candidates with enough confirmed hits, at enough precision, among the pairs that only candidates hit."""
+    return (
+        judged.selectExpr("label", f"array_min(rule_nos) >= {first_id} AS missed", "explode_outer(rule_nos) AS rule_id")
+        .groupBy("rule_id")
+        .agg(F.expr("count_if(missed) AS reviewed_hits"), F.expr("count_if(missed AND label) AS confirmed"))
+        .withColumn("hit_precision", F.try_divide("confirmed", "reviewed_hits"))
+        .where((F.col("confirmed") >= MIN_CONFIRMED) & (F.col("hit_precision") >= MIN_PRECISION))
+    )
+
+
+def _of_rules_that_tell_streets_apart(trial: Matches) -> DataFrame:
+    """The hits of the rules that seldom give sales in different streets one key; verdicts on neighbours miss that."""
+    street = F.xxhash64(F.regexp_replace("street", "[^A-Z]", "")).alias("street")
+    hits = materialize(trial.hits.join(trial.sales.select("transaction_uid", street), "transaction_uid"))
+    one_row_per_rule = (
+        hits.groupBy(*KEY_GROUP)
+        .agg(F.count("*").alias("sales"), (F.min("street") < F.max("street")).alias("mixed"))
+        .groupBy("rule_no")
+        .agg(F.expr("sum(if(mixed, sales, 0)) / sum(sales) AS mixed_share"))
+        .where(F.col("mixed_share") <= MAX_MIXED_SHARE)
+    )
+    return hits.join(F.broadcast(one_row_per_rule), "rule_no", "left_semi")

@@ -38,7 +38,7 @@ LATER_PASS_RULES = 256
 
 SALE_ADDRESS = ["postcode", "propertytype", "saon", "paon", "street", "locality", "towncity"]
 CERTIFICATE_ADDRESS = ["postcode", "propertytype", "add", "add1", "add2", "add3"]
-_ADDRESS_ID = ["address_high", "address_low"]
+ADDRESS_ID = ["address_high", "address_low"]
 
 
 @dataclass(frozen=True)
@@ -74,10 +74,13 @@ class _Pass:
     address_hits: DataFrame
     certificate_values: DataFrame
 
+    def with_certificates(self, hits: DataFrame) -> DataFrame:
+        return self.matcher.with_certificates(hits, self.certificate_values)
+
 
 @dataclass(frozen=True)
 class Matches:
-    """Which rules hit which sales, in a size linear in the input. Only ``links`` forms pairs."""
+    """Which rules hit which sales, in a size linear in the input. Only ``links`` pairs up sales and certificates."""
 
     rules: Sequence[Rule]
     sales: DataFrame
@@ -91,23 +94,29 @@ class Matches:
 
     def unmatched(self) -> DataFrame:
         """The uncorrected address columns of the sales without a hit."""
-        return self.sales.join(_union(step.address_hits for step in self._passes), _ADDRESS_ID, "left_anti")
+        return self.sales.join(_union(step.address_hits for step in self._passes), ADDRESS_ID, "left_anti")
 
     def members(self) -> DataFrame:
         """The certificates of the key groups that were hit."""
         return _union(
-            step.matcher.with_certificates(step.address_hits.select("slot", *KEY_GROUP).distinct(), step.certificate_values)
-            for step in self._passes
+            step.with_certificates(step.address_hits.select("slot", *KEY_GROUP).distinct()) for step in self._passes
         ).select(*KEY_GROUP, "certificate_id")
 
     def links(self) -> DataFrame:
-        """One row per linked pair: transaction_uid, certificate_id, the lowest ``rule_no`` that accepts it, and tier."""
-        accepted = _union(step.matcher.with_certificates(step.address_hits, step.certificate_values) for step in self._passes)
-        pairs = accepted.groupBy(*_ADDRESS_ID, "certificate_id", "tier").agg(F.min("rule_no").alias("rule_no"))
-        return self._per_sale(pairs, ["certificate_id", "rule_no", "tier"])
+        """One row per linked pair: transaction_uid, certificate_id, the lowest accepting ``rule_no``, and tier."""
+        return self._per_sale(self._address_links(), ["certificate_id", "rule_no", "tier"])
+
+    def weighted_links(self) -> DataFrame:
+        """Like ``links``, but per distinct sale address, with the number of ``sales`` that each row stands for."""
+        weights = self.sales.groupBy(*ADDRESS_ID).agg(F.count("*").alias("sales"))
+        return lookup(self._address_links(), weights, ADDRESS_ID, "inner")
+
+    def _address_links(self) -> DataFrame:
+        accepted = _union(step.with_certificates(step.address_hits) for step in self._passes)
+        return accepted.groupBy(*ADDRESS_ID, "certificate_id", "tier").agg(F.min("rule_no").alias("rule_no"))
 
     def _per_sale(self, per_address: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return self.sales.join(per_address.hint("merge"), _ADDRESS_ID).select("transaction_uid", *columns)
+        return self.sales.join(per_address.hint("merge"), ADDRESS_ID).select("transaction_uid", *columns)
 
 
 def match(
@@ -122,7 +131,7 @@ def match(
     spark, matchers = sales.sparkSession, [Matcher(batch) for batch in split_into_passes(rules)]
 
     def prepare_sales() -> tuple[DataFrame, DataFrame]:
-        identified = materialize(routed(sales).selectExpr("*", *fingerprint(SALE_ADDRESS, _ADDRESS_ID)))
+        identified = materialize(routed(sales).selectExpr("*", *fingerprint(SALE_ADDRESS, ADDRESS_ID)))
         return identified, materialize(edits.sale_versions(identified.drop("transaction_uid").distinct()))
 
     def prepare_certificates() -> tuple[DataFrame, DataFrame]:
@@ -135,9 +144,9 @@ def match(
         for matcher in matchers:
             if passes:
                 if not all_tiers:
-                    pending = materialize(pending.join(passes[-1].address_hits, _ADDRESS_ID, "left_anti"))
+                    pending = materialize(pending.join(passes[-1].address_hits, ADDRESS_ID, "left_anti"))
                 values = _certificate_values(matcher, edited, pending)
-            hits = matcher.hits(pending, _ADDRESS_ID, values)
+            hits = matcher.hits(pending, ADDRESS_ID, values)
             passes.append(_Pass(matcher, materialize(hits if all_tiers else _lowest_tier(hits)), values))
     return Matches(rules, identified, edited, passes)
 
@@ -179,7 +188,7 @@ def _certificate_values(matcher: Matcher, certificates: DataFrame, for_sales: Da
 
 def _lowest_tier(hits: DataFrame) -> DataFrame:
     """An address has at most one hit per rule, which bounds the window."""
-    place = F.rank().over(Window.partitionBy(*_ADDRESS_ID).orderBy("tier"))
+    place = F.rank().over(Window.partitionBy(*ADDRESS_ID).orderBy("tier"))
     return hits.withColumn("_place", place).where("_place = 1").drop("_place")
 
 

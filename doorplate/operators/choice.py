@@ -20,13 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.operators.joins import lookup
+from doorplate.operators.timeline import COVERS_SALE, entries_by_period, nearest_from, nearest_until, sales_by_period
 
 FACTS = ["certificate_id", "inspectiondate", "lodgementdate", "tfarea", "numberrooms"]
 USABLE = "tfarea > 0 AND inspectiondate IS NOT NULL"
 
-# Joins a sale to the entries of a timeline that cover its day. A null bound is open.
-COVERS_SALE = "unix_date(dateoftransfer) BETWEEN coalesce(first_day, -2147483648) AND coalesce(last_day, 2147483647)"
-
 # How many certificates share a shortlisted one's address, also its inspection day, and also its lodgement day.
 _COMPANY = ["same_address", "same_inspection", "same_lodgement"]
 
@@ -39,7 +37,7 @@ def choose(candidates: DataFrame, keep: Sequence[str] = (), count: str = "count(
     """One row per sale: its ``keep`` columns, the winner's facts or nulls, ``candidates`` and ``outcome``.
 
     ``candidates`` has a row per sale and certificate, with transaction_uid, dateoftransfer and the facts.
-    ``outcome`` names the step that decided.
+    ``outcome`` names the step that decided. ``count`` is the SQL aggregate for a sale's number of candidates.
     """
     ranked = candidates.selectExpr(
         "*",
@@ -96,8 +94,21 @@ def choose_from_links(sales: DataFrame, links: DataFrame, certificates: DataFram
     """Choose among the linked certificates of each linked sale; all sale columns are kept."""
     linked = links.select("transaction_uid", "certificate_id")
     linked = lookup(linked, certificates.select(*FACTS), ["certificate_id"], "inner")
-    keep = [name for name in sales.columns if name != "transaction_uid"]
-    return choose(lookup(linked, sales, ["transaction_uid"], "inner"), keep)
+    return choose(lookup(linked, sales, ["transaction_uid"], "inner"), sales.drop("transaction_uid").columns)
+
+
+def choose_from_groups(
+    sales: DataFrame, hits: DataFrame, members: DataFrame, certificates: DataFrame, group: Sequence[str]
+) -> DataFrame:
+    """The same choice without pairs, from the certificate groups that each sale ``hits`` and their ``members``.
+
+    Groups may overlap, so the number of candidates is not known beyond one or several, and is left out.
+    """
+    entries = shortlist(members.join(certificates.select(*FACTS), "certificate_id"), group)
+    asking = sales_by_period(lookup(hits, sales, ["transaction_uid"], "inner"))
+    candidates = lookup(asking, entries_by_period(entries), [*group, "period"], "inner", COVERS_SALE)
+    one_or_several = "if(min(certificate_id) = max(certificate_id), max(same_address), 2)"
+    return choose(candidates, sales.drop("transaction_uid").columns, one_or_several).drop("candidates")
 
 
 def shortlist(certificates: DataFrame, address: Sequence[str]) -> DataFrame:
@@ -135,13 +146,3 @@ def shortlist(certificates: DataFrame, address: Sequence[str]) -> DataFrame:
         .where("(inspected IS NOT NULL OR first_inspected IS NULL) AND coalesce(first_day <= last_day, true)")
         .selectExpr(*address, *_COMPANY, "first_day", "last_day", "inline_outer(finalists)")
     )
-
-
-def nearest_from(day: str, window: str) -> str:
-    """SQL for the first day that is no nearer to the window's previous ``day`` than to this row's."""
-    return f"ceil(({day} + lag({day}) OVER ({window})) / 2)"
-
-
-def nearest_until(day: str, window: str) -> str:
-    """SQL for the last day that is no nearer to the window's next ``day`` than to this row's."""
-    return f"floor(({day} + lead({day}) OVER ({window})) / 2)"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.functions.text import has, without
-from doorplate.operators import choice
+from doorplate.operators import choice, timeline
 from doorplate.operators.joins import lookup
 from doorplate.rules.book import FIRST_TIER
 from doorplate.session import materialize
@@ -30,11 +30,25 @@ def certificate_keys(certificates: DataFrame) -> DataFrame:
     return certificates.where(has("add", ",")).withColumn("key", F.expr(_CERTIFICATE_KEY.sql))
 
 
-def meet(sales: DataFrame, by_address: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
+def meet(sales: DataFrame, by_address: DataFrame, how: str = "inner") -> DataFrame:
     """Join sales to rows that have a certificate's ``ADDRESS``, adding ``rule_no``, the lowest rule that accepts."""
-    outlined_sales = sales.withColumn("_outline", F.expr(_SALE_OUTLINE.sql))
-    outlined = by_address.withColumn("_outline", F.expr(without("key", ",")))
-    met = lookup(outlined_sales, outlined, ["postcode", "_outline"], how, f"({where}) AND {_LOWEST_RULE} IS NOT NULL")
+    return _meet(sales, by_address, how, [], "true")
+
+
+def meet_on_sale_day(sales: DataFrame, entries: DataFrame) -> DataFrame:
+    """Like ``meet``, for the timeline entries that cover the day of the sale."""
+    sides = timeline.sales_by_period(sales), timeline.entries_by_period(entries)
+    return _meet(*sides, "inner", ["period"], timeline.COVERS_SALE)
+
+
+def _meet(sales: DataFrame, by_address: DataFrame, how: str, more_keys: Sequence[str], where: str) -> DataFrame:
+    met = lookup(
+        sales.withColumn("_outline", F.expr(_SALE_OUTLINE.sql)),
+        by_address.withColumn("_outline", F.expr(without("key", ","))),
+        ["postcode", "_outline", *more_keys],
+        how,
+        f"({where}) AND {_LOWEST_RULE} IS NOT NULL",
+    )
     return met.withColumn("rule_no", F.expr(_LOWEST_RULE)).drop("_outline")
 
 
@@ -94,9 +108,9 @@ def timelines(certificates: DataFrame) -> DataFrame:
 
 def choose_on_timelines(sales: DataFrame, shortlisted: DataFrame) -> DataFrame:
     """The choice for each linked sale, from ``timelines``; all sale columns are kept."""
-    candidates = meet(sales, shortlisted, where=choice.COVERS_SALE)
+    candidates = meet_on_sale_day(sales, shortlisted)
     count = " + ".join(f"max(if(rule_no = {rule.number}, same_address, 0))" for rule in FIRST_TIER)
-    return choice.choose(candidates, [name for name in sales.columns if name != "transaction_uid"], count)
+    return choice.choose(candidates, sales.drop("transaction_uid").columns, count)
 
 
 def choose(sales: DataFrame, certificates: DataFrame) -> DataFrame:

@@ -112,10 +112,11 @@ class Matcher:
         positions = "positions" if "positions" in records.columns else numbers(range(len(keys)))
         in_force = {word: F.expr(self._in_force(index)) for index, word in enumerate(self._words)}
         keep = [*ids, "postcode", *self._words, *({"positions"} & set(records.columns))]
-        bits = (
-            f"bit_or({word} & {numbers((_word(slots, index) for slots in keys.values()), 'bigint')}[position]) AS {word}"
+        rules_by_key = {
+            word: numbers((_word(slots, index) for slots in keys.values()), "bigint")
             for index, word in enumerate(self._words)
-        )
+        }
+        bits = (f"bit_or({word} & {rules}[position]) AS {word}" for word, rules in rules_by_key.items())
         return (
             with_keys(records.repartition(*ids).withColumns(in_force), keys, keep)
             .selectExpr("*", f"explode({positions}) AS position")

@@ -21,7 +21,8 @@ _IDENTITY = ["postcode", "inspection_date", "lodgement_date", "address_key"]
 
 def open_register(raw_sales: DataFrame) -> DataFrame:
     """A register that no update has touched. Each register row remembers the update that last decided it."""
-    return raw_sales.selectExpr(*SALE_FIELDS, "bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS published_at")
+    no_update = ["bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS published_at"]
+    return raw_sales.selectExpr(*SALE_FIELDS, *no_update)
 
 
 def live_sales(register: DataFrame) -> DataFrame:

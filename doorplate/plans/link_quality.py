@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.analytics import link_reports, rule_sets
 from doorplate.operators import cascade, first_tier
-from doorplate.operators.choice import choose_from_links
+from doorplate.operators.choice import choose_from_groups
 from doorplate.operators.joins import in_postcodes_of
+from doorplate.operators.matching import KEY_GROUP
 from doorplate.plans.linkage import edits, own_rule_hits, own_rules
 from doorplate.plans.preparation import cleaned
-from doorplate.session import materialize, materialize_all
+from doorplate.session import materialize_all
 from doorplate.sources.tables import read_table
 
 
 def match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of sales that get a certificate from the full cascade, by year and property type."""
     sales, certificates = materialize_all(*cleaned(spark, data_dir))
-    links = cascade.link(sales, certificates, edits=edits(spark, data_dir))
-    return link_reports.match_rate(in_postcodes_of(sales, certificates), choose_from_links(sales, links, certificates))
+    matches = cascade.match(sales, certificates, edits=edits(spark, data_dir))
+    choices = choose_from_groups(sales, matches.hits, matches.members(), certificates, KEY_GROUP)
+    return link_reports.match_rate(in_postcodes_of(sales, certificates), choices)
 
 
 def rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the 251 rules contributes to the full cascade."""
-    matches = cascade.match(*cleaned(spark, data_dir), edits=edits(spark, data_dir))
-    return link_reports.rule_yield(matches.sales, matches.certificates, materialize(matches.links()), matches.rules)
+    return link_reports.rule_yield(cascade.match(*cleaned(spark, data_dir), edits=edits(spark, data_dir)))
 
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def greedy_rule_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short ordering of the user's rules that links the most sales soonest."""
-    return rule_sets.greedy_order(own_rule_hits(spark, data_dir))
+    return rule_sets.greedy_order(own_rule_hits(spark, data_dir).hits)
 
 
 def rule_precision_on_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

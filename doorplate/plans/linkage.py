@@ -64,8 +64,8 @@ def _link_stage(
     """The links that a stage adds. Only the sales on its route need to go through the ``earlier`` rules."""
     sales, certificates = cleaned(spark, data_dir)
     on_route = cascade.routed(sales).where(stage[0].route)
-    links = cascade.link(on_route, certificates, [*earlier, *stage], address_edits).where(F.col("tier") >= stage[0].tier)
-    return links.withColumn("rule_no", F.col("rule_no").cast("int"))
+    links = cascade.link(on_route, certificates, [*earlier, *stage], address_edits)
+    return links.where(F.col("tier") >= stage[0].tier).withColumn("rule_no", F.col("rule_no").cast("int"))
 
 
 def link_general(spark: SparkSession, data_dir: str) -> DataFrame:

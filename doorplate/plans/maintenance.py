@@ -21,7 +21,9 @@ SALE = ["transaction_uid"]
 def merge_updates(store: Store, updates: DataFrame) -> None:
     """Merge a delivery of updates into the store's ``register``; those with an unknown status go to quarantine."""
     pending = merging.pending_updates(store.read("register"), updates)
-    concurrently(store.spark, lambda: quarantine_updates(store, updates), lambda: store.upsert("register", pending, SALE))
+    concurrently(
+        store.spark, lambda: quarantine_updates(store, updates), lambda: store.upsert("register", pending, SALE)
+    )
 
 
 def quarantine_updates(store: Store, updates: DataFrame) -> None:

@@ -1,7 +1,8 @@
 WITH RECURSIVE pairs AS (
     SELECT DISTINCT transaction_uid, certificate_id FROM rule_table_hits
 ), neighbours AS (
-    SELECT DISTINCT a.certificate_id AS here, b.certificate_id AS there FROM pairs a JOIN pairs b USING (transaction_uid)
+    SELECT DISTINCT a.certificate_id AS here, b.certificate_id AS there
+    FROM pairs a JOIN pairs b USING (transaction_uid)
 ), reach AS (
     SELECT here AS certificate_id, there AS reached FROM neighbours
     UNION

@@ -35,7 +35,7 @@ def _append_files(stream: DataFrame, store: Store, table: str) -> DataStreamWrit
 def _once_per_batch(
     stream: DataFrame, store: Store, table: str, write: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
-    """Call ``write(batch, tag)``, which must tag the table, unless it did so before a stop and the batch is replayed."""
+    """Call ``write(batch, tag)``, which must tag the table, unless the tag shows that this batch was written."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch is computed all the same, since that is what commits its state.
@@ -69,7 +69,8 @@ def link_feeds(
     """Append each first-tier pair to the Parquet folder ``streamed_links`` once its later half has arrived."""
     sales = cleaning.conform_sales(scope.apply(raw_sales)).select(*SALE, "postcode", "saon", "paon", "street")
     certificates = cleaning.standardise_certificates(raw_certificates).select("certificate_id", "postcode", "add")
-    return _append_files(first_tier.link(sales, certificates.dropDuplicates(["certificate_id"])), store, "streamed_links")
+    links = first_tier.link(sales, certificates.dropDuplicates(["certificate_id"]))
+    return _append_files(links, store, "streamed_links")
 
 
 def price_sales(
@@ -93,22 +94,27 @@ def monitor_match_rate(
     raw_sales: DataFrame, certificates: DataFrame, store: Store, scope: SaleScope = SaleScope()
 ) -> DataStreamWriter:
     """Keep the table ``monthly_match_rate`` current: first-tier links per month of sale and property type."""
-    sizes = store.write("address_sizes", first_tier.address_sizes(certificates))
-    postcodes = store.write("certified_postcodes", sizes.select("postcode").distinct())
+    sizes, postcodes = store.write_all(
+        {
+            "address_sizes": first_tier.address_sizes(certificates),
+            "certified_postcodes": certificates.select("postcode").distinct(),
+        }
+    )
     table, group = "monthly_match_rate", ["month_start", "propertytype"]
 
     def add(sales: DataFrame, tag: str) -> None:
         linkable = lookup(sales, postcodes, ["postcode"], "left_semi")
         monthly = linkable.withColumn("month_start", F.trunc("dateoftransfer", "month"))
-        counts = first_tier.count_links(monthly, sizes, group).selectExpr(*group, "1L AS total", "least(links, 1) AS linked")
-        totals = _add_to_totals(store, table, counts, group)
+        counts = first_tier.count_links(monthly, sizes, group)
+        amounts = counts.selectExpr(*group, "1L AS total", "least(links, 1) AS linked")
+        totals = _add_to_totals(store, table, amounts, group)
         store.write(table, totals.withColumn("pct", F.col("linked") / F.col("total") * 100), tag)
 
     return _once_per_batch(_new_sales(raw_sales, scope), store, table, add)
 
 
 def track_latest_certificates(raw_certificates: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep the table ``latest_certificates`` at each address's latest usable inspection; a batch writes only its own."""
+    """Keep each address's latest usable inspection in the table ``latest_certificates``, writing only changes."""
     address = ["postcode", "address_key"]
     recency = F.struct("inspectiondate", "lodgementdate", "certificate_id", "tfarea", "numberrooms")
     latest = (

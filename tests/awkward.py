@@ -26,6 +26,7 @@ RARE_SALES = [
     sale("swapped", postcode="ZY1 1AA", paon="ELM COURT, 7"),
     sale("lettered", postcode="ZY1 1AA", saon="FLAT C", paon="9", street="TŶ LANE", property_type="F"),
     sale("nameless", postcode="ZY2 1AA", saon="FLAT 3", paon="ELM COURT", property_type="F"),
+    sale("no commas", postcode="ZY3 1AA"),
 ]
 RARE_CERTIFICATES = [
     certificate(30_001, "7, Elm Court", "Elsewhere", postcode="ZY1 1AA"),
@@ -33,6 +34,7 @@ RARE_CERTIFICATES = [
     certificate(30_003, "9c,  Ty Lâne", postcode="ZY1 1AA"),
     certificate(30_004, "11 Ty Lâne", postcode="ZY1 1AA"),
     certificate(30_005, "Flat 3", "40 High Street", postcode="ZY2 1AA"),
+    certificate(30_006, "12 High Street", postcode="ZY3 1AA"),
 ]
 
 
@@ -109,13 +111,14 @@ def _certificates(rng, homes):
     records = []
     for home in rng.choices(homes, k=750):
         lines = written_lines(rng, home)
+        true_type = "Flat" if home["property_type"] == "F" else "House"
         for _ in range(rng.choice([1, 1, 2, 3, 6])):
             inspected = rng.choice([-400, -5, -5, -5, 0, 5, 5, 1690, None])
             record = certificate(
                 None,
                 *lines,
                 postcode=home["postcode"],
-                property_type=rng.choice(["Flat" if home["property_type"] == "F" else "House"] * 5 + ["Maisonette", None]),
+                property_type=rng.choice([true_type] * 5 + ["Maisonette", None]),
                 inspection_date=day(inspected),
                 lodgement_date=day(rng.choice([-4, -4, -4, 4, 4, 6, 1700, None])),
                 total_floor_area=rng.choice(AREAS),
@@ -123,7 +126,8 @@ def _certificates(rng, homes):
                 energy_rating=rng.choice(["A", "C", "G", "c", "INVALID", None]),
             )
             variants = [{}, {"address": f" {record['address'].lower()}\t"}, {"address": f"({record['address']})"}]
-            records += [record] + [record | variant for variant in [*variants, {"address": None}] if rng.random() < 0.04]
+            variants.append({"address": None})
+            records += [record] + [record | variant for variant in variants if rng.random() < 0.04]
     ids = rng.sample(range(-50, 20_000), len(records))
     numbered = [record | {"certificate_id": number} for record, number in zip(records, ids)]
     return numbered + numbered[:20]
@@ -170,7 +174,7 @@ def _certificate_lines(rng, certificates):
             values = [altered.get(column) for column in columns]
             files[name].append(_csv_line(rng, rng.choice([values] * 30 + [values[:6], []])))
     lines = sorted((number, name, line) for name, content in files.items() for number, line in enumerate(content))
-    numbered = [{"line_id": number, "file_name": name, "line_text": line} for number, (_, name, line) in enumerate(lines)]
+    numbered = [{"line_id": n, "file_name": name, "line_text": line} for n, (_, name, line) in enumerate(lines)]
     return rng.sample(numbered, len(numbered))
 
 

@@ -137,7 +137,9 @@ def _order(row):
 
 
 def assert_same_rows(actual, expected):
-    actual, expected = (sorted(side, key=_order) if isinstance(side, list) else rows(side) for side in (actual, expected))
+    actual, expected = (
+        sorted(side, key=_order) if isinstance(side, list) else rows(side) for side in (actual, expected)
+    )
     for mine, theirs in zip(actual, expected):
         assert len(mine) == len(theirs) and all(map(_close, mine, theirs)), f"{mine} != {theirs}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

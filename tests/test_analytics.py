@@ -56,7 +56,8 @@ def test_comparables_do_not_depend_on_the_slice_size(spark, awkward_dir):
 
 def test_sketched_quantiles_keep_their_rank_error(spark, data_dir):
     groups = collections.defaultdict(list)
-    for year, kind, value in rows(run_sql(data_dir, definition("priced_sales")), "sale_year", "propertytype", "priceper"):
+    priced = run_sql(data_dir, definition("priced_sales"))
+    for year, kind, value in rows(priced, "sale_year", "propertytype", "priceper"):
         if value is not None:
             groups[year, kind].append(value)
             groups[year, "Overall"].append(value)
@@ -67,7 +68,8 @@ def test_sketched_quantiles_keep_their_rank_error(spark, data_dir):
         for p, estimate in zip((0.01, 0.1, 0.5, 0.9, 0.99), estimates):
             values = np.array(groups[year, kind])
             assert estimate in values
-            assert (values < estimate).sum() <= (p + 0.005) * n + 1 and (values <= estimate).sum() >= (p - 0.005) * n - 1
+            assert (values < estimate).sum() <= (p + 0.005) * n + 1
+            assert (values <= estimate).sum() >= (p - 0.005) * n - 1
 
 
 def test_distinct_address_estimates_are_close(spark, data_dir):

@@ -42,8 +42,10 @@ def test_hand_worked_addresses_link_by_the_expected_rule(spark):
     sales, certificates, expected = [], [], []
     for number, (kind, saon, paon, street, locality, lines, rule_no) in enumerate(CASES):
         name = f"case {number:02}"
-        sales.append(sale(name, postcode=name, property_type=kind, saon=saon, paon=paon, street=street, locality=locality))
-        certificates.append(certificate(number, *lines, postcode=name, property_type="Flat" if kind == "F" else "House"))
+        address = {"saon": saon, "paon": paon, "street": street, "locality": locality}
+        sales.append(sale(name, postcode=name, property_type=kind, **address))
+        certified_as = "Flat" if kind == "F" else "House"
+        certificates.append(certificate(number, *lines, postcode=name, property_type=certified_as))
         expected += [(name, number, rule_no)] if rule_no else []
     assert link(spark, sales, certificates) == expected
 

@@ -5,6 +5,7 @@ import pytest
 from doorplate.operators import first_tier, pricing
 from doorplate.operators.choice import choose_from_links
 from doorplate.operators.pricing import QualityBounds
+from doorplate.operators.timeline import LONG_TIMELINE
 from tests.support import certificate, certificates_frame, day, midnight, rows, sale, sales_frame
 
 # Candidates are (inspection day, lodgement day, rooms, area), days counted from the sale; then winner and outcome.
@@ -97,6 +98,21 @@ def test_random_tie_heavy_addresses_agree_with_the_steps(spark, choose):
     assert len({outcome for _, _, outcome, _ in expected}) == 8
 
 
+def test_a_long_timeline_is_cut_into_periods_without_changing_a_choice(spark):
+    rng = random.Random(5)
+    inspections = [rng.randrange(0, 700, 9) for _ in range(3 * LONG_TIMELINE)] + [-20_000, 20_000]
+    candidates = [
+        (number, inspected, inspected + rng.randrange(-2, 12), rng.choice([3, 4, None]), rng.choice([60, 70]))
+        for number, inspected in enumerate(inspections)
+    ]
+    days = [-30_000, -15_000, *range(-40, 760), 15_000, 30_000]
+    sales = [sale(str(sold_on), postcode="LONG", date_of_transfer=midnight(sold_on)) for sold_on in days]
+    certificates = [filed(number, "LONG", *facts) for number, *facts in candidates]
+    chosen = first_tier.choose(sales_frame(spark, sales), certificates_frame(spark, certificates))
+    expected = sorted((str(sold_on), *step_by_step(sold_on, candidates), len(candidates)) for sold_on in days)
+    assert rows(chosen, "transaction_uid", "certificate_id", "outcome", "candidates") == expected
+
+
 # Price, area and rooms, with the bounds that they break.
 QUALITY_CASES = [
     (200_000, 400, 20, ""),

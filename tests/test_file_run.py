@@ -64,7 +64,8 @@ def exported_lines(store):
 
 def test_the_command_line_turns_files_into_an_ordered_export(run, tmp_path, caplog, capsys):
     (tmp_path / "spellings.csv").write_text("postcode,add1,street\nZZ1 1AA, MLIL ,MILL\n")
-    command = ["run", "--workspace", run.store.root, "--sales", run.sales_file, "--certificates", run.certificate_folder]
+    inputs = ["--sales", run.sales_file, "--certificates", run.certificate_folder]
+    command = ["run", "--workspace", run.store.root, *inputs]
     cli.main([*command, "--dictionary", str(tmp_path / "spellings.csv")])
 
     assert exported_lines(run.store) == [

@@ -24,7 +24,8 @@ def test_months_may_be_merged_backwards_and_again(spark, awkward_dir, store):
     updates = read_table(spark, awkward_dir, "price_paid_updates")
     for month in (9, 8, 7, 8):
         maintenance.merge_updates(store, updates.where(F.month("published_at") == month))
-    assert_same_rows(merging.live_sales(store.read("register")), run_sql(awkward_dir, definition("merge_monthly_updates")))
+    all_at_once = run_sql(awkward_dir, definition("merge_monthly_updates"))
+    assert_same_rows(merging.live_sales(store.read("register")), all_at_once)
     unknown = "SELECT DISTINCT * FROM price_paid_updates WHERE record_status IS NULL OR record_status = 'd'"
     assert_same_rows(store.read("quarantined_updates"), run_sql(awkward_dir, unknown))
 

@@ -13,7 +13,7 @@ from doorplate.plans.preparation import cleaned
 from doorplate.rules.table import read_rules
 from doorplate.session import materialize, materialize_all
 from doorplate.sources.tables import read_table
-from tests.support import rows
+from tests.support import certificate, certificates_frame, rows, sale, sales_frame
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +38,8 @@ def test_held_out_verdicts_change_no_score(reviewed):
     sales, certificates, reviews = reviewed
     held_out = F.col("reviewed_on") >= match_scorer.HELD_OUT_FROM
     flipped = reviews.withColumn("same_dwelling", F.col("same_dwelling") != held_out)
-    before, after = (match_scorer.score_reviewed_pairs(sales, certificates, r).drop("label") for r in (reviews, flipped))
-    assert rows(before) == rows(after)
+    before, after = (match_scorer.score_reviewed_pairs(sales, certificates, given) for given in (reviews, flipped))
+    assert rows(before.drop("label")) == rows(after.drop("label"))
 
 
 @pytest.mark.parametrize("small_block", [0, match_scorer.SMALL_BLOCK])
@@ -55,17 +55,33 @@ def test_links_by_score_agree_with_held_out_verdicts(reviewed, small_block):
     assert np.mean(found) >= 0.9 and sum(found) >= 0.6 * sum(label for *_, label in judged)
 
 
-def test_a_mined_rule_adds_the_sales_that_it_promises(spark, sample_dir, reviewed):
+def test_links_by_score_forgive_typing_but_not_another_street_floor_or_number(spark, reviewed):
+    # Made-up addresses, some misspelled on purpose.
+    sales = [sale("house", street="QUARRY ROAD"), sale("flat", saon="FIRST FLOOR FLAT", paon="7", property_type="F")]
+    certificates = [
+        certificate(1, "12 Qaurry Rd", "Upton"),
+        certificate(2, "12, Mill Road"),
+        certificate(3, "14, Quarry Road"),
+        certificate(4, "Ground Floor Flat", "7 High Street", property_type="Flat"),
+        certificate(5, None),
+    ]
+    scorer = match_scorer.train_scorer(*reviewed)
+    links = match_scorer.link_by_score(sales_frame(spark, sales), certificates_frame(spark, certificates), scorer)
+    assert rows(links, "transaction_uid", "certificate_id") == [("house", 1)]
+
+
+def test_mined_rules_add_the_sales_that_they_promise_and_agree_with_held_out_verdicts(spark, sample_dir, reviewed):
     sales, certificates, reviews = reviewed
-    current = own_rules(spark, sample_dir)[:1]
-    proposals = materialize(rule_mining.discover(sales, certificates, reviews, current))
-    ranking = rows(proposals, "rank", "added_sales", "hit_precision")
-    assert [gain for _, gain, _ in ranking] == sorted((gain for _, gain, _ in ranking), reverse=True)
-    assert all(precision >= 0.9 for *_, precision in ranking)
+    current, earlier = own_rules(spark, sample_dir)[:1], F.col("reviewed_on") < match_scorer.HELD_OUT_FROM
+    proposals = materialize(rule_mining.discover(sales, certificates, reviews.where(earlier), current))
+    gains = [gain for _, gain in rows(proposals, "rank", "added_sales")]
+    assert gains == sorted(gains, reverse=True) and sum(gains) > 1000
 
-    (best,) = read_rules(proposals.where("rank = 1"))
-    added = cascade.match(sales, certificates, [*current, best]).hits.where(F.col("rule_no") == best.number)
-    assert added.count() == ranking[0][1] > 500
+    added = cascade.link(sales, certificates, [*current, *read_rules(proposals)]).where("tier > 1")
+    added_sales = added.groupBy("rule_no").agg(F.count_distinct("transaction_uid"))
+    assert rows(added_sales) == rows(proposals, "rule_id", "added_sales")
+    held_out = added.join(verdicts(reviews.where(~earlier)).dropna(), ["transaction_uid", "certificate_id"])
+    assert np.mean(rows(held_out, "label")) >= 0.9
 
 
 def test_unit_prices_are_predicted_from_the_train_split_alone(priced):
@@ -93,7 +109,8 @@ def test_segments_are_tight_and_their_features_exact(priced):
     sales = priced.where("priceper > 0").toPandas()
     sales["relative"] = sales.priceper / sales.groupby("sale_year").priceper.transform("median")
     sales["flat"] = sales.propertytype == "F"
-    expected = sales[sales.postcode != ""].groupby("postcode").agg({"relative": "median", "tfarea": "median", "flat": "mean"})
+    by_postcode = sales[sales.postcode != ""].groupby("postcode")
+    expected = by_postcode.agg({"relative": "median", "tfarea": "median", "flat": "mean"})
     np.testing.assert_allclose(result[features], expected)
 
     points = (result[features] - result[features].mean()) / result[features].std()

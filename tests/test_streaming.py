@@ -57,7 +57,8 @@ def drain_and_fail_after(monkeypatch, method, writer):
 
 def test_ingest_drops_a_copy_that_arrives_after_a_restart(spark, tmp_path, store):
     feed = Feed(spark, tmp_path, "certificates")
-    for delivery in ([certificate(1)], [certificate(2), certificate(3, "12, HIGH STREET"), certificate(4, "Elsewhere")]):
+    later = [certificate(2), certificate(3, "12, HIGH STREET"), certificate(4, "Elsewhere")]
+    for delivery in ([certificate(1)], later):
         feed.deliver(*delivery)
         drain(queries.ingest_certificates(feed.stream, store))
     ingested = spark.read.parquet(f"{store.root}/ingested_certificates")
