@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doorplate.analytics.kernels import solve_year_levels
 from doorplate.functions.addresses import ADDRESS_KEY
-from doorplate.operators.cascade import Matches
+from doorplate.operators.cascade import ADDRESS_ID, Matches
 from doorplate.operators.components import component_roots
 from doorplate.operators.joins import lookup
 from doorplate.operators.matching import KEY_GROUP
@@ -90,16 +90,21 @@ def clusters(all_tiers: Matches) -> DataFrame:
     """
     members = materialize(all_tiers.members())
     anchors = members.groupBy(*KEY_GROUP).agg(F.min("certificate_id").alias("anchor"))
-    keyed = all_tiers.hits.selectExpr("'sale' AS side", "transaction_uid AS record_id", *KEY_GROUP).unionByName(
-        members.selectExpr("'certificate' AS side", "string(certificate_id) AS record_id", *KEY_GROUP)
-    )
-    records = materialize(
-        lookup(keyed, anchors, KEY_GROUP, "inner")
-        .groupBy("record_id", "side")
-        .agg(F.min("anchor").alias("node"), F.collect_set("anchor").alias("anchors"))
+
+    def anchored(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+        own_anchors = lookup(rows, anchors, KEY_GROUP, "inner").select(*ids, "anchor").distinct()
+        return own_anchors.groupBy(*ids).agg(F.min("anchor").alias("node"), F.collect_list("anchor").alias("anchors"))
+
+    addresses, certificates = materialize_all(
+        anchored(all_tiers.address_hits(), ADDRESS_ID), anchored(members, ["certificate_id"])
     )
-    roots = component_roots(records.selectExpr("node AS a", "explode(anchors) AS b"))
-    placed = lookup(records, roots, ["node"]).selectExpr("side", "record_id", "coalesce(root, node) AS dwelling_id")
+    ties = addresses.select("node", "anchors").union(certificates.select("node", "anchors"))
+    roots = component_roots(ties.selectExpr("node AS a", "explode(anchors) AS b"))
+
+    records = all_tiers.per_sale(addresses).selectExpr("'sale' AS side", "transaction_uid AS record_id", "node")
+    records = records.union(certificates.selectExpr("'certificate'", "string(certificate_id)", "node"))
+    dwelling_id = F.coalesce("root", "node").alias("dwelling_id")
+    placed = materialize(lookup(records, roots, ["node"]).select("side", "record_id", dwelling_id))
     sizes = placed.groupBy("dwelling_id").agg(
         F.expr("count_if(side = 'sale') AS sale_count"), F.expr("count_if(side = 'certificate') AS certificate_count")
     )

@@ -75,7 +75,7 @@ def with_unmatched_reason(unmatched: DataFrame, certificates: DataFrame) -> Data
 
 def rule_yield(matches: Matches) -> DataFrame:
     """Per rule: its links, the sales whose lowest rule it is, and their running share of the linkable sales."""
-    links = materialize(matches.weighted_links())
+    links = materialize(matches.weighted(matches.address_links()))
     tiers = {(rule.number, rule.tier) for rule in matches.rules}
     book = small_frame(links.sparkSession, tiers, "rule_no int, tier int")
     link_counts = links.groupBy("rule_no").agg(F.sum("sales").alias("links"))

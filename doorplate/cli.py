@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from doorplate.catalogue import jobs
 from doorplate.operators.cascade import Edits
 from doorplate.plans.file_run import OUTPUTS, STAGES, FileRun
-from doorplate.session import build_session
+from doorplate.session import build_session, local_session
 from doorplate.sources.edit_lists import read_corrections_file, read_dictionary_file, standard_corrections
 from doorplate.sources.store import Store
 
@@ -35,6 +35,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--data", required=True, help="the folder of input tables")
     job.add_argument("--workspace", required=True, help="shared folder for the result and any tables the job keeps")
 
+    for command in (run, job):
+        command.add_argument("--local", metavar="MEMORY", help="run on this machine with so much memory, such as 16g")
+
     commands.add_parser("list", help="list the jobs")
     return parser
 
@@ -68,4 +71,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("doorplate").setLevel(logging.INFO)
     command = _run if options.command == "run" else _job
-    command(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or (local_session(options.local) if options.local else build_session())
+    command(spark, options)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from doorplate.analytics.rule_sets import greedy_order, verdicts
-from doorplate.operators.cascade import Matches, match
+from doorplate.operators.cascade import ADDRESS_ID, Matches, match
 from doorplate.operators.matching import KEY_GROUP
 from doorplate.operators.rule_keys import rules_hitting, tuned_for_many_keys
 from doorplate.rules.model import Rule
@@ -79,7 +79,7 @@ def discover(
     supported = [candidates[row.rule_id - first_id] for row in one_row_per_candidate.collect()]
 
     trial = match(current.unmatched(), current.certificates, supported, all_tiers=True)
-    picks = greedy_order(_of_rules_that_tell_streets_apart(trial), top)
+    picks = greedy_order(trial, _rules_that_tell_streets_apart(trial), top)
     described = small_frame(sales.sparkSession, rows, SCHEMAS["match_rules"])
     return (
         described.join(one_row_per_candidate, "rule_id")
@@ -100,15 +100,15 @@ def _borne_out(judged: DataFrame, first_id: int) -> DataFrame:
     )
 
 
-def _of_rules_that_tell_streets_apart(trial: Matches) -> DataFrame:
-    """The hits of the rules that seldom give sales in different streets one key; verdicts on neighbours miss that."""
+def _rules_that_tell_streets_apart(trial: Matches) -> DataFrame:
+    """The rules that seldom give sales in different streets one key, a fault that verdicts on neighbours miss."""
     street = F.xxhash64(F.regexp_replace("street", "[^A-Z]", "")).alias("street")
-    hits = materialize(trial.hits.join(trial.sales.select("transaction_uid", street), "transaction_uid"))
-    one_row_per_rule = (
-        hits.groupBy(*KEY_GROUP)
-        .agg(F.count("*").alias("sales"), (F.min("street") < F.max("street")).alias("mixed"))
+    addresses = trial.sales.groupBy(*ADDRESS_ID, street).agg(F.count("*").alias("sales"))
+    return (
+        addresses.join(trial.address_hits(), ADDRESS_ID)
+        .groupBy(*KEY_GROUP)
+        .agg(F.sum("sales").alias("sales"), (F.min("street") < F.max("street")).alias("mixed"))
         .groupBy("rule_no")
         .agg(F.expr("sum(if(mixed, sales, 0)) / sum(sales) AS mixed_share"))
         .where(F.col("mixed_share") <= MAX_MIXED_SHARE)
     )
-    return hits.join(F.broadcast(one_row_per_rule), "rule_no", "left_semi")

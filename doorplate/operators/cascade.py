@@ -87,14 +87,17 @@ class Matches:
     certificates: DataFrame
     _passes: Sequence[_Pass]
 
-    @property
+    def address_hits(self) -> DataFrame:
+        """One row per distinct sale address and rule: its tier and the key group of certificates that it accepts."""
+        return _union(step.address_hits for step in self._passes).drop("slot")
+
     def hits(self) -> DataFrame:
-        """One row per sale and rule: transaction_uid, tier and the key group of certificates that the rule accepts."""
-        return self._per_sale(_union(step.address_hits for step in self._passes), ["tier", *KEY_GROUP])
+        """The same per sale."""
+        return self.per_sale(self.address_hits())
 
     def unmatched(self) -> DataFrame:
         """The uncorrected address columns of the sales without a hit."""
-        return self.sales.join(_union(step.address_hits for step in self._passes), ADDRESS_ID, "left_anti")
+        return self.sales.join(self.address_hits(), ADDRESS_ID, "left_anti")
 
     def members(self) -> DataFrame:
         """The certificates of the key groups that were hit."""
@@ -102,21 +105,25 @@ class Matches:
             step.with_certificates(step.address_hits.select("slot", *KEY_GROUP).distinct()) for step in self._passes
         ).select(*KEY_GROUP, "certificate_id")
 
-    def links(self) -> DataFrame:
-        """One row per linked pair: transaction_uid, certificate_id, the lowest accepting ``rule_no``, and tier."""
-        return self._per_sale(self._address_links(), ["certificate_id", "rule_no", "tier"])
+    def address_links(self) -> DataFrame:
+        """One row per distinct sale address and certificate, with the lowest accepting ``rule_no`` and its tier."""
+        accepted = _union(step.with_certificates(step.address_hits) for step in self._passes)
+        pairs = accepted.groupBy(*ADDRESS_ID, "certificate_id", "tier").agg(F.min("rule_no").alias("rule_no"))
+        return pairs.select(*ADDRESS_ID, "certificate_id", "rule_no", "tier")
 
-    def weighted_links(self) -> DataFrame:
-        """Like ``links``, but per distinct sale address, with the number of ``sales`` that each row stands for."""
-        weights = self.sales.groupBy(*ADDRESS_ID).agg(F.count("*").alias("sales"))
-        return lookup(self._address_links(), weights, ADDRESS_ID, "inner")
+    def links(self) -> DataFrame:
+        """The same per sale: transaction_uid, certificate_id, rule_no and tier."""
+        return self.per_sale(self.address_links())
 
-    def _address_links(self) -> DataFrame:
-        accepted = _union(step.with_certificates(step.address_hits) for step in self._passes)
-        return accepted.groupBy(*ADDRESS_ID, "certificate_id", "tier").agg(F.min("rule_no").alias("rule_no"))
+    def per_sale(self, per_address: DataFrame) -> DataFrame:
+        """Repeat rows about sale addresses for each of their sales."""
+        sales = self.sales.select("transaction_uid", *ADDRESS_ID)
+        return sales.join(per_address.hint("merge"), ADDRESS_ID).drop(*ADDRESS_ID)
 
-    def _per_sale(self, per_address: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return self.sales.join(per_address.hint("merge"), ADDRESS_ID).select("transaction_uid", *columns)
+    def weighted(self, per_address: DataFrame) -> DataFrame:
+        """Add to rows about sale addresses the number of ``sales`` that each stands for."""
+        weights = self.sales.groupBy(*ADDRESS_ID).agg(F.count("*").alias("sales"))
+        return lookup(per_address, weights, ADDRESS_ID, "inner")
 
 
 def match(

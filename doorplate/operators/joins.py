@@ -27,6 +27,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn("_hash", key_hash).join(right, condition, how).drop("_hash", "_their_hash", *theirs.values())
 
 
+def occurring_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``other``, however often either side repeats them."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
 def in_postcodes_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows whose postcode occurs in ``other``."""
-    return lookup(rows, other.select("postcode").distinct(), ["postcode"], "left_semi")
+    return occurring_in(rows, other, ["postcode"])

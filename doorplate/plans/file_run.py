@@ -1,11 +1,11 @@
 """The whole run in four stages, from delivered CSV files to the published prices per square metre.
 
-=========  ==========================================================================
+=========  ================================================================================
 combine    certificate folder -> ``file_report``, ``extracts``, ``combined``
-load       sales file and ``combined`` -> ``sales`` and ``certificates``
+load       sales file and ``combined`` -> ``faulty_sales``, ``sales``, ``certificates``
 link       ``sales`` and ``certificates`` -> ``links``
-publish    those three tables -> ``match_rate``, ``priced`` and the export ``prices``
-=========  ==========================================================================
+publish    the linked tables -> ``match_rate``, ``priced`` and the export ``prices``
+=========  ================================================================================
 
 Each output is tagged with a digest of the inputs and settings that made it. A stage whose outputs carry the digest
 that it would produce is skipped, so a stopped run goes on where it was, and a new delivery redoes what it affects.
@@ -43,7 +43,7 @@ log = logging.getLogger(__name__)
 
 OUTPUTS = {
     "combine": ("file_report", "extracts", "combined"),
-    "load": ("sales", "certificates"),
+    "load": ("faulty_sales", "sales", "certificates"),
     "link": ("links",),
     "publish": ("match_rate", "priced", "prices"),
 }
@@ -85,33 +85,42 @@ class FileRun:
         actions = {"combine": self._combine, "load": self._load, "link": self._link, "publish": self._publish}
         ran = []
         for stage in sorted(set(stages), key=STAGES.index):
-            digest = hashlib.sha256(repr(self._inputs(stage)).encode()).hexdigest()
-            if force or any(self.store.tag(output) != digest for output in OUTPUTS[stage]):
+            tag = f"{self._tag_before(stage)}/{hashlib.sha256(repr(self._own_inputs(stage)).encode()).hexdigest()[:16]}"
+            if force or self._stored_tag(stage) != tag:
                 log.info("Running stage %s", stage)
-                actions[stage](digest)
+                actions[stage](tag)
                 ran.append(stage)
         return ran
 
-    def _inputs(self, stage: str) -> tuple:
+    def _own_inputs(self, stage: str) -> object:
         if stage == "combine":
-            return (self._delivery(self.certificate_folder, "certificate folder"),)
+            return self._delivery(self.certificate_folder, "certificate folder")
         if stage == "load":
-            return self._finished("combine"), self._delivery(self.sales_file, "sales file"), self.scope
+            return self._delivery(self.sales_file, "sales file"), self.scope
         if stage == "link":
             lists = ["" if rows is None else checksum(rows) for rows in (self.edits.dictionary, self.edits.corrections)]
-            return self._finished("load"), lists, self.edits.first_corrected_rule, tuple(self.rules)
-        return self._finished("load"), self._finished("link"), self.bounds
+            return lists, self.edits.first_corrected_rule, tuple(self.rules)
+        return self.bounds
 
     def _delivery(self, path: str | None, what: str) -> str:
         if path is None:
             raise ValueError(f"This stage needs the {what}.")
         return checksum(describe_files(self.store.spark, path))
 
-    def _finished(self, stage: str) -> str:
-        digest, *others = {self.store.tag(output) for output in OUTPUTS[stage]}
-        if digest is None or others:
-            raise RuntimeError(f"Stage {stage} has not been completed in {self.store.root}.")
-        return digest
+    def _stored_tag(self, stage: str) -> str | None:
+        """The tag that all outputs of the stage share; None if the stage was never finished."""
+        tag, *others = {self.store.tag(output) for output in OUTPUTS[stage]}
+        return None if others else tag
+
+    def _tag_before(self, stage: str) -> str:
+        """The tag of the previous stage. Ids change between deliveries, so stages of different runs must not mix."""
+        upstream = ""
+        for earlier in STAGES[: STAGES.index(stage)]:
+            tag = self._stored_tag(earlier)
+            if tag is None or not tag.startswith(upstream):
+                raise RuntimeError(f"Stage {earlier} is missing or out of date in {self.store.root}; run it first.")
+            upstream = tag
+        return upstream
 
     def _read(self, name: str) -> DataFrame:
         return self.store.read(name).withColumnsRenamed(_OPERATOR_IDS)
@@ -130,10 +139,13 @@ class FileRun:
 
     def _load(self, tag: str) -> None:
         spark = self.store.spark
-        sales, certificates = concurrently(
+        parsed = parse_sales(read_lines(spark, self.sales_file))
+        combined = exports.read_combined(spark, self.store.path("combined"))
+        sales, certificates, _ = concurrently(
             spark,
-            lambda: prepare_sales(parse_sales(read_lines(spark, self.sales_file)), self.scope),
-            lambda: materialize(cleaning.scrub_certificates(exports.read_combined(spark, self.store.path("combined")))),
+            lambda: prepare_sales(parsed, self.scope),
+            lambda: materialize(cleaning.scrub_certificates(combined)),
+            lambda: self.store.write("faulty_sales", parsed.where("problem IS NOT NULL").drop("line_id"), tag),
         )
         tables = {
             "sales": in_postcodes_of(sales, certificates),

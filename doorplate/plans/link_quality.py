@@ -19,7 +19,7 @@ def match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of sales that get a certificate from the full cascade, by year and property type."""
     sales, certificates = materialize_all(*cleaned(spark, data_dir))
     matches = cascade.match(sales, certificates, edits=edits(spark, data_dir))
-    choices = choose_from_groups(sales, matches.hits, matches.members(), certificates, KEY_GROUP)
+    choices = choose_from_groups(sales, matches.hits(), matches.members(), certificates, KEY_GROUP)
     return link_reports.match_rate(in_postcodes_of(sales, certificates), choices)
 
 
@@ -55,7 +55,7 @@ def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def greedy_rule_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short ordering of the user's rules that links the most sales soonest."""
-    return rule_sets.greedy_order(own_rule_hits(spark, data_dir).hits)
+    return rule_sets.greedy_order(own_rule_hits(spark, data_dir))
 
 
 def rule_precision_on_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

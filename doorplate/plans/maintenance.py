@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doorplate.operators import cleaning, first_tier, merging, pricing
 from doorplate.operators.choice import choose_from_links
-from doorplate.operators.joins import in_postcodes_of
+from doorplate.operators.joins import in_postcodes_of, occurring_in
 from doorplate.plans.preparation import clean_certificates, clean_sales
 from doorplate.session import concurrently, materialize, materialize_sized
 from doorplate.sources.store import DELETED, Store
@@ -102,10 +102,9 @@ def refresh_choices(store: Store, raw_release: DataFrame) -> DataFrame:
         lambda: store.upsert("first_tier_links", new_links, [*SALE, "certificate_id"]),
     )
 
-    reached = new_links.select(*SALE).distinct()
-    links = store.read("first_tier_links").join(reached, SALE, "left_semi")
+    links, held = (occurring_in(store.read(table), new_links, SALE) for table in ("first_tier_links", "choices"))
     revised = choose_from_links(sales, links, store.read("certificates")).select(*SALE, "certificate_id")
-    changes = materialize(merging.differences(store.read("choices").join(reached, SALE, "left_semi"), revised, SALE))
+    changes = materialize(merging.differences(held, revised, SALE))
     store.upsert("choices", changes.select(*SALE, "new.*"), SALE)
     return changes.where("NOT old.certificate_id <=> new.certificate_id").selectExpr(
         *SALE,

@@ -2,8 +2,7 @@
 WITH staged AS (
     SELECT 'before' AS stage, * EXCLUDE (reasons) FROM measured_sales UNION ALL SELECT 'after', * FROM priced_sales
 ), long AS (
-    SELECT stage, transaction_uid, unnest([1, 2, 3, 4]) AS place,
-           unnest(['numberrooms', 'floorper', 'priceper', 'tfarea']) AS metric,
+    SELECT stage, transaction_uid, unnest(['numberrooms', 'floorper', 'priceper', 'tfarea']) AS metric,
            unnest([numberrooms, floorper, priceper, tfarea]) AS raw
     FROM staged
 )

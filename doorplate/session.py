@@ -36,11 +36,16 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For a single machine: a throughput collector that reuses a fixed young generation, and room for generated code.
-LOCAL_JVM_OPTIONS = (
-    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC -Xmn1g "
-    "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
-)
+# On one machine tasks are many and short. They get small memory pages, a throughput collector that reuses a fixed
+# young generation, and a compiler with room and threads for all the generated code.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "4m",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC -Xmn1g "
+        "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:CICompilerCount=9"
+    ),
+}
 
 _replaced_values: dict[tuple[int, str], list[str]] = defaultdict(list)
 _tuning_lock = threading.Lock()
@@ -52,6 +57,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(memory: str = "8g", cores: int | str = "*", shuffle_partitions: int = 200) -> SparkSession:
+    """A session on this machine alone. ``memory`` should be 4g or more."""
+    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(shuffle_partitions)}
+    return build_session(f"local[{cores}]", LOCAL_SETTINGS | sizes)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext

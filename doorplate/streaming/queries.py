@@ -2,7 +2,8 @@
 
 Records may arrive any number of years late, so there are no watermarks and state is kept for good; use the RocksDB
 state store, as ``build_session`` does. Progress is checkpointed in the store's workspace. After a stop, a query
-started on the same workspace goes on without losing or repeating rows.
+started on the same workspace goes on without losing or repeating rows. Limit the size of a batch at the source: all
+copies of a record within one batch pass through one task.
 """
 
 from __future__ import annotations

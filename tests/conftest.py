@@ -2,20 +2,14 @@ import os
 
 import pytest
 
-from doorplate.session import LOCAL_JVM_OPTIONS, build_session
+from doorplate.session import local_session
 from tests import awkward
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
+    session = local_session("6g", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

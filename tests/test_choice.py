@@ -54,7 +54,8 @@ def step_by_step(sold_on, candidates):
     """The choice among (id, inspected, lodged, rooms, area) tuples, one step after the other."""
 
     def best(remaining, cost):
-        return [candidate for candidate in remaining if cost(candidate) == min(map(cost, remaining))]
+        least = min(map(cost, remaining), default=None)
+        return [candidate for candidate in remaining if cost(candidate) == least]
 
     if len(candidates) == 1:
         return candidates[0][0], "single"

@@ -26,12 +26,12 @@ SALES = """\
 {3},90000,2021-01-05,ZZ1 1AA,F,N,L,3,FLAT 1,MILL LANE,NA,NEWTOWN,"NORTH, UPPER",,A,A
 {4},150000,2021-02-01,ZZ1 1AA,T,N,F,5,,MILL LANE,,NEWTOWN,NORTH,MIDSHIRE,A,A
 {5},160000,2022-03-01,ZZ2 2BB,D,N,F,12,,HIGH STREET,,NEWTOWN,NORTH,MIDSHIRE,B,A
-{6},170000,2022-03-01,ZZ0 0ZZ,D,N,F,1,,FAR ROAD,,NEWTOWN,NORTH,MIDSHIRE,A,A
+{6},unknown,2022-03-01,ZZ0 0ZZ,D,N,F,1,,FAR ROAD,,NEWTOWN,NORTH,MIDSHIRE,A,A
 """
 CERTIFICATE_FILES = {
     "certificates-2018.csv": f"{HEADER}\n",
     "certificates-2019.csv": (
-        f"﻿{HEADER}\r\n"
+        f"\ufeff{HEADER}\r\n"
         '"12, High Street",,,"12, High Street",ZZ2 2BB,House,2019-03-01,2019-03-04,80,4\r\n'
         '"5, Mlil Lane",,,"5, Mlil Lane",ZZ1 1AA,House,2019-04-01,2019-04-04,75,4\r\n'
     ),
@@ -84,6 +84,7 @@ def test_the_command_line_turns_files_into_an_ordered_export(run, tmp_path, capl
         ("old/certificates-2001.csv", "ignored", None),
         ("recommendations-2019.csv", "ignored", None),
     ]
+    assert rows(run.store.read("faulty_sales"), "transaction_uid", "problem") == [("{6}", "price")]
     extracts = {path.name for path in Path(run.store.path("extracts")).glob("suffix=*")}
     assert extracts == {"suffix=-2018", "suffix=-2019", "suffix=-2020"}
     assert (2021, "Overall", 2, 2, 100.0) in rows(run.store.read("match_rate"))
@@ -110,10 +111,12 @@ def test_a_stopped_run_resumes_and_changes_redo_only_what_they_affect(run, monke
     assert rows(run.store.read("priced"), "price") == [(90_000,), (160_000,), (200_000,)]
     (Path(run.certificate_folder) / "certificates-2021.csv").write_text(f"{HEADER}\n")
     assert run.run(["combine"]) == ["combine"]
+    with pytest.raises(RuntimeError, match="Stage load is missing or out of date"):
+        run.run(["publish"])
 
 
 def test_a_stage_says_what_it_lacks(run):
-    with pytest.raises(RuntimeError, match="Stage load has not been completed"):
+    with pytest.raises(RuntimeError, match="Stage combine is missing"):
         run.run(["link"])
     with pytest.raises(ValueError, match="certificate folder"):
         FileRun(run.store).run()
