@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from doorplate.operators.joins import lookup
 from doorplate.session import materialize, materialize_sized
 
-GATHER_LIMIT = 500_000
+GATHER_LIMIT = 100_000
 CELLS = 4096
 
 
