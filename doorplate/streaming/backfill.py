@@ -10,16 +10,13 @@ from doorplate.sources.store import Store
 from doorplate.sources.tables import read_table
 from doorplate.streaming import queries
 
-MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 1000
 
-
-def replay(store: Store, data_dir: str, table: str) -> DataFrame:
-    """The table as a stream of several batches of bounded size. Its rows are dealt out to feed files once."""
+def replay(store: Store, data_dir: str, table: str, batches: int = 3) -> DataFrame:
+    """The table as a stream of a few batches, each a point to resume from. Its rows are dealt out to files once."""
     rows, feed = read_table(store.spark, data_dir, table), f"{table}_feed"
-    splits = max(rows.rdd.getNumPartitions(), 1)
-    store.write_missing({feed: rows.repartition(splits * MIN_BATCHES)})
-    reader = store.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", min(splits, MAX_FILES_PER_BATCH))
+    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
+    store.write_missing({feed: rows.repartition(files_per_batch * batches)})
+    reader = store.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(store.path(feed))
 
 
@@ -36,7 +33,7 @@ def stream_certificate_ingest(spark: SparkSession, data_dir: str, workspace: str
     """Ingest certificates into a clean table, dropping copies however late they come."""
     store = Store(spark, workspace)
     drain(queries.ingest_certificates(replay(store, data_dir, "certificates"), store))
-    return spark.read.parquet(f"{store.root}/ingested_certificates")
+    return store.read("ingested_certificates")
 
 
 def stream_link_both_feeds(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

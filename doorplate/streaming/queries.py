@@ -2,13 +2,13 @@
 
 Records may arrive any number of years late, so there are no watermarks and state is kept for good; use the RocksDB
 state store, as ``build_session`` does. Progress is checkpointed in the store's workspace. After a stop, a query
-started on the same workspace goes on without losing or repeating rows. Limit the size of a batch at the source: all
-copies of a record within one batch pass through one task.
+started on the same workspace goes on without losing or repeating rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,6 @@ def _writer(stream: DataFrame, store: Store, table: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{store.root}/progress/{table}")
 
 
-def _append_files(stream: DataFrame, store: Store, table: str) -> DataStreamWriter:
-    return _writer(stream, store, table).format("parquet").option("path", f"{store.root}/{table}")
-
-
 def _once_per_batch(
     stream: DataFrame, store: Store, table: str, write: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
@@ -44,7 +40,7 @@ def _once_per_batch(
         if store.tag(table) != tag:
             write(rows, tag)
 
-    return _writer(stream, store, table).foreachBatch(handle)
+    return _writer(stream, store, table).outputMode("update").foreachBatch(handle)
 
 
 def _add_to_totals(store: Store, table: str, amounts: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -54,14 +50,30 @@ def _add_to_totals(store: Store, table: str, amounts: DataFrame, group: Sequence
     return amounts.groupBy(*group).agg(*(F.sum(name).alias(name) for name in amounts.columns if name not in group))
 
 
+def first_arrivals(stream: DataFrame, content: Sequence[str], id_column: str) -> DataFrame:
+    """Each distinct content once, in the batch that first brings it; for use in update mode.
+
+    Unlike ``dropDuplicates`` this aggregates before the shuffle, so a flood of copies does not land in one task.
+    A record is new while all its arrivals bear the time of one batch.
+    """
+    return (
+        stream.withColumn("_arrived", F.current_timestamp())
+        .groupBy(*content)
+        .agg(F.min(id_column).alias(id_column), (F.min("_arrived") == F.max("_arrived")).alias("_new"))
+        .where("_new")
+        .drop("_new")
+    )
+
+
 def _new_sales(raw_sales: DataFrame, scope: SaleScope) -> DataFrame:
-    return cleaning.conform_sales(scope.apply(raw_sales).dropDuplicates(SALE_CONTENT))
+    return cleaning.conform_sales(first_arrivals(scope.apply(raw_sales), SALE_CONTENT, "transaction_uid"))
 
 
 def ingest_certificates(raw_certificates: DataFrame, store: Store) -> DataStreamWriter:
-    """Append each certificate not seen before, cleaned, to the Parquet folder ``ingested_certificates``."""
-    distinct = raw_certificates.select(*CERTIFICATE_CONTENT).dropDuplicates()
-    return _append_files(cleaning.standardise_certificates(distinct), store, "ingested_certificates")
+    """Append each certificate not seen before, cleaned, to the table ``ingested_certificates``."""
+    table = "ingested_certificates"
+    new = first_arrivals(raw_certificates, CERTIFICATE_CONTENT, "certificate_id").drop("certificate_id")
+    return _once_per_batch(cleaning.standardise_certificates(new), store, table, partial(store.append, table))
 
 
 def link_feeds(
@@ -70,8 +82,8 @@ def link_feeds(
     """Append each first-tier pair to the Parquet folder ``streamed_links`` once its later half has arrived."""
     sales = cleaning.conform_sales(scope.apply(raw_sales)).select(*SALE, "postcode", "saon", "paon", "street")
     certificates = cleaning.standardise_certificates(raw_certificates).select("certificate_id", "postcode", "add")
-    links = first_tier.link(sales, certificates.dropDuplicates(["certificate_id"]))
-    return _append_files(links, store, "streamed_links")
+    links = first_tier.link(sales, certificates.dropDuplicates())
+    return _writer(links, store, "streamed_links").format("parquet").option("path", f"{store.root}/streamed_links")
 
 
 def price_sales(

@@ -61,7 +61,7 @@ def test_ingest_drops_a_copy_that_arrives_after_a_restart(spark, tmp_path, store
     for delivery in ([certificate(1)], later):
         feed.deliver(*delivery)
         drain(queries.ingest_certificates(feed.stream, store))
-    ingested = spark.read.parquet(f"{store.root}/ingested_certificates")
+    ingested = store.read("ingested_certificates")
     assert rows(ingested, "add") == [("12, HIGH STREET",), ("12, HIGH STREET",), ("ELSEWHERE",)]
 
 
