@@ -36,11 +36,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine tasks are many and short. They get small memory pages, a throughput collector that reuses a fixed
-# young generation, and a compiler with room and threads for all the generated code.
+# On one machine tasks are many and short. They get small memory pages, plain renames for stream checkpoints, a
+# collector that reuses a fixed young generation, and a compiler with room and threads for all the generated code.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.driver.extraJavaOptions": (
         "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC -Xmn1g "
         "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:CICompilerCount=9"
