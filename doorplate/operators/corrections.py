@@ -1,7 +1,7 @@
 """Postcode-scoped address edits: the spelling dictionary and the ordered corrections.
 
 Both lists grow with the data, so they are joined by postcode and never collected or force-broadcast. The edits of
-one postcode depend on each other's results; they travel as one array that each record folds over.
+one postcode depend on each other's results; each record folds over them in order, a bounded batch at a time.
 """
 
 from __future__ import annotations
@@ -9,16 +9,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.functions.text import literal, swapped, trimmed
 from doorplate.operators.cleaning import ADDRESS_LINES
 from doorplate.operators.joins import lookup
+from doorplate.operators.ordering import running_totals
+from doorplate.session import materialize, materialize_sized
 
 SALE_TARGETS = ("saon", "paon")
 CERTIFICATE_TARGETS = ADDRESS_LINES
 
+# The most edits of one postcode that travel as one array. A longer list takes further joins.
+EDITS_PER_BATCH = 1024
+
+_LOG = "array<struct<from_rule: int, correction_id: bigint, value: string>>"
+
 
 def _as_plain_text(replacement: str) -> str:
     """Escape what ``regexp_replace`` would read as a group reference."""
@@ -77,22 +84,38 @@ def _with_changes(records: DataFrame, corrections: DataFrame, fields: Sequence[s
 
     The arrays are null in postcodes without edits, which makes those records nearly free.
     """
+    edits = corrections.where(F.col("target_field").isin(*fields) & (F.col("find_pattern") != ""))
+    unedited = records.selectExpr("*", *(f"CAST(NULL AS {_LOG}) AS _{field}_changes" for field in fields))
+    longest = edits.groupBy("postcode").count().agg(F.max("count")).first()[0] or 0
+    if longest <= EDITS_PER_BATCH:
+        return _fold(unedited, edits, fields)
+
+    order = F.struct("from_rule", "correction_id")
+    placed = running_totals(edits.withColumn("edits", F.lit(1)), ["postcode"], order, ["edits"])
+    batched = materialize_sized(placed.withColumn("batch", F.expr(f"(edits_to_date - 1) DIV {EDITS_PER_BATCH}")))
+    begun = materialize(_fold(unedited, batched.where("batch = 0"), fields))
+    long_lists = batched.where("batch = 1").select("postcode").distinct()
+    continued = lookup(begun, long_lists, ["postcode"], "left_semi")
+    for batch in range(1, (longest - 1) // EDITS_PER_BATCH + 1):
+        continued = materialize(_fold(continued, batched.where(F.col("batch") == batch), fields))
+    return lookup(begun, long_lists, ["postcode"], "left_anti").unionByName(continued)
+
+
+def _fold(logged: DataFrame, edits: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Extend each record's ``_<field>_changes`` by one batch of its postcode's edits."""
     edit = f"struct(from_rule, correction_id, target_field, find_pattern, {_as_plain_text('replacement')} AS text)"
-    edits = (
-        corrections.where(F.col("target_field").isin(*fields) & (F.col("find_pattern") != ""))
-        .groupBy("postcode")
-        .agg(F.expr(f"sort_array(collect_list({edit})) AS _edits"))
-    )
-    nothing = "CAST(array() AS array<struct<from_rule: int, correction_id: bigint, value: string>>)"
+    lists = edits.groupBy("postcode").agg(F.expr(f"sort_array(collect_list({edit})) AS _edits"))
 
-    def changes(field: str) -> str:
+    def changes(field: str) -> Column:
         current = f"coalesce(try_element_at(log, -1).value, {field})"
         edited = f"regexp_replace({current}, edit.find_pattern, edit.text)"
         entry = f"named_struct('from_rule', edit.from_rule, 'correction_id', edit.correction_id, 'value', {edited})"
         step = f"if(edit.target_field = {literal(field)} AND {edited} <> {current}, concat(log, array({entry})), log)"
-        return f"aggregate(_edits, {nothing}, (log, edit) -> {step}) AS _{field}_changes"
+        so_far = f"coalesce(_{field}_changes, CAST(array() AS {_LOG}))"
+        return F.expr(f"coalesce(aggregate(_edits, {so_far}, (log, edit) -> {step}), _{field}_changes)")
 
-    return lookup(records, edits, ["postcode"]).selectExpr(*records.columns, *map(changes, fields))
+    extended = {f"_{field}_changes": changes(field) for field in fields}
+    return lookup(logged, lists, ["postcode"]).withColumns(extended).drop("_edits")
 
 
 def _value_after(field: str, seen: str) -> str:
