@@ -91,9 +91,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_sized(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a table whose true size Spark knows, so that it is broadcast only if small."""
-    spark = frame.sparkSession
+def materialize_sized(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Like ``materialize``, but as a table whose true size Spark knows, so that it is broadcast only if small.
+
+    The result belongs to ``session``, by default the frame's own.
+    """
+    spark = session or frame.sparkSession
     path = new_workspace(spark, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -40,7 +40,7 @@ def stream_link_both_feeds(spark: SparkSession, data_dir: str, workspace: str |
     """Link while both sales and certificates arrive, whichever comes first and however much later the other."""
     store = Store(spark, workspace)
     drain(queries.link_feeds(replay(store, data_dir, "price_paid"), replay(store, data_dir, "certificates"), store))
-    return spark.read.parquet(f"{store.root}/streamed_links")
+    return store.read("streamed_links")
 
 
 def stream_price_sales(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

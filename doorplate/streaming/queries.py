@@ -20,7 +20,7 @@ from doorplate.operators.cleaning import CERTIFICATE_CONTENT, SALE_CONTENT, Sale
 from doorplate.operators.joins import lookup
 from doorplate.operators.pricing import QualityBounds
 from doorplate.plans.maintenance import SALE, quarantine_updates
-from doorplate.session import concurrently, materialize, materialize_sized
+from doorplate.session import concurrently, materialize_sized, small_frame
 from doorplate.sources.exports import PUBLISHED_HEADERS
 from doorplate.sources.store import Store
 
@@ -32,11 +32,15 @@ def _writer(stream: DataFrame, store: Store, table: str) -> DataStreamWriter:
 def _once_per_batch(
     stream: DataFrame, store: Store, table: str, write: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
-    """Call ``write(batch, tag)``, which must tag the table, unless the tag shows that this batch was written."""
+    """Call ``write(batch, tag)``, which must tag the table, unless the tag shows that this batch was written.
+
+    A stateful query runs without adaptive execution. The batch is therefore handed over in the store's session,
+    where joins on a hot key are split.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch is computed all the same, since that is what commits its state.
-        rows, tag = materialize(batch), f"batch {batch_id}"
+        rows, tag = materialize_sized(batch, store.spark), f"batch {batch_id}"
         if store.tag(table) != tag:
             write(rows, tag)
 
@@ -79,11 +83,35 @@ def ingest_certificates(raw_certificates: DataFrame, store: Store) -> DataStream
 def link_feeds(
     raw_sales: DataFrame, raw_certificates: DataFrame, store: Store, scope: SaleScope = SaleScope()
 ) -> DataStreamWriter:
-    """Append each first-tier pair to the Parquet folder ``streamed_links`` once its later half has arrived."""
+    """Append each first-tier pair to the table ``streamed_links`` once its later half has arrived.
+
+    Earlier addresses wait in two stored tables, since join state would keep a crowded address in one partition.
+    Each batch scans them with ordinary joins, so few large batches are cheaper than many small ones. The links are
+    written first: a replayed batch that still owes them finds both tables as they were.
+    """
     sales = cleaning.conform_sales(scope.apply(raw_sales)).select(*SALE, "postcode", "saon", "paon", "street")
     certificates = cleaning.standardise_certificates(raw_certificates).select("certificate_id", "postcode", "add")
-    links = first_tier.link(sales, certificates.dropDuplicates())
-    return _writer(links, store, "streamed_links").format("parquet").option("path", f"{store.root}/streamed_links")
+    sides = {"arrived_sales": sales, "arrived_certificates": certificates}
+
+    def append_once(table: str, rows: DataFrame, tag: str) -> None:
+        if store.tag(table) != tag:
+            store.append(table, rows, tag)
+
+    def link(arrivals: DataFrame, tag: str) -> None:
+        old_sales, old_certificates = map(store.read, sides)
+        new_sales = arrivals.where("transaction_uid IS NOT NULL").select(*sales.columns)
+        delivered = arrivals.where("certificate_id IS NOT NULL").select(*certificates.columns).distinct()
+        # Finding the repeats first lets a small batch be broadcast, instead of all earlier ids being shuffled.
+        repeats = old_certificates.join(delivered, "certificate_id", "left_semi")
+        new_certificates = delivered.join(repeats, "certificate_id", "left_anti")
+        of_new_sales = first_tier.link(new_sales, old_certificates.unionByName(new_certificates))
+        append_once("streamed_links", of_new_sales.unionByName(first_tier.link(old_sales, new_certificates)), tag)
+        append_once("arrived_sales", new_sales, tag)
+        store.append("arrived_certificates", new_certificates, tag)
+
+    store.write_missing({table: small_frame(store.spark, [], side.schema.toDDL()) for table, side in sides.items()})
+    both = sales.unionByName(certificates, allowMissingColumns=True)
+    return _once_per_batch(both, store, "arrived_certificates", link)
 
 
 def price_sales(

@@ -42,13 +42,14 @@ def store(spark, tmp_path):
         yield Store(spark, str(tmp_path / "work"))
 
 
-def drain_and_fail_after(monkeypatch, method, writer):
-    """Run a batch whose table is written, but which stops before Spark has recorded it as done."""
+def drain_and_fail_after(monkeypatch, method, writer, table=None):
+    """Run a batch that writes ``table``, by default its first, and stops before Spark has recorded it as done."""
     original = getattr(Store, method)
 
-    def write_then_stop(*arguments):
-        original(*arguments)
-        raise InterruptedError
+    def write_then_stop(store, name, *arguments):
+        original(store, name, *arguments)
+        if table in (None, name):
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Store, method, write_then_stop)
@@ -73,7 +74,28 @@ def test_either_feed_may_come_first(spark, tmp_path, store):
     sales.deliver(sale("late", paon="14"))
     certificates.deliver(certificate(1, "14, High Street"), certificate(2), certificate(2))
     drain(queries.link_feeds(sales.stream, certificates.stream, store))
-    assert rows(spark.read.parquet(f"{store.root}/streamed_links")) == [("early", 2, 3), ("late", 1, 3)]
+    assert rows(store.read("streamed_links")) == [("early", 2, 3), ("late", 1, 3)]
+
+
+@pytest.mark.parametrize("last_written", ["streamed_links", "arrived_sales", "arrived_certificates"])
+def test_a_stop_after_any_write_loses_and_repeats_no_link(spark, tmp_path, store, monkeypatch, last_written):
+    sales, certificates = Feed(spark, tmp_path, "price_paid"), Feed(spark, tmp_path, "certificates")
+    sales.deliver(sale("a"))
+    certificates.deliver(certificate(1))
+    writer = queries.link_feeds(sales.stream, certificates.stream, store)
+    drain_and_fail_after(monkeypatch, "append", writer, last_written)
+    sales.deliver(sale("b"))
+    certificates.deliver(certificate(1), certificate(2))
+    drain(queries.link_feeds(sales.stream, certificates.stream, store))
+    assert rows(store.read("streamed_links")) == [("a", 1, 3), ("a", 2, 3), ("b", 1, 3), ("b", 2, 3)]
+
+
+def test_the_joins_after_a_stateful_step_can_be_split(spark, tmp_path, store, monkeypatch, capsys):
+    feed, certificates = Feed(spark, tmp_path, "price_paid"), certificates_frame(spark, [certificate(1)])
+    feed.deliver(sale("a"))
+    monkeypatch.setattr(Store, "append", lambda _store, _table, priced, _tag: priced.explain())
+    drain(queries.price_sales(feed.stream, certificates, store))
+    assert "AdaptiveSparkPlan" in capsys.readouterr().out
 
 
 def test_a_replayed_batch_prices_no_sale_twice(spark, tmp_path, store, monkeypatch):
