@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.functions.addresses import HAS_UNIT
+from doorplate.operators.choice import choose_from_groups
 from doorplate.operators.corrections import (
     CERTIFICATE_TARGETS,
     SALE_TARGETS,
@@ -115,10 +116,19 @@ class Matches:
         """The same per sale: transaction_uid, certificate_id, rule_no and tier."""
         return self.per_sale(self.address_links())
 
+    def choices(self, sales: DataFrame, certificates: DataFrame) -> DataFrame:
+        """The choice of certificate for each linked sale, given the cleaned tables that were matched."""
+        return choose_from_groups(sales, self.hits(), self.members(), certificates, KEY_GROUP)
+
+    def first_rules(self) -> DataFrame:
+        """Per linked sale, its first ``tier`` and ``rule_no``, the lowest rule of that tier that hits it."""
+        first = self.address_hits().groupBy(*ADDRESS_ID).agg(F.min(F.struct("tier", "rule_no")).alias("first"))
+        return self.per_sale(first.select(*ADDRESS_ID, "first.*"))
+
     def per_sale(self, per_address: DataFrame) -> DataFrame:
         """Repeat rows about sale addresses for each of their sales."""
         sales = self.sales.select("transaction_uid", *ADDRESS_ID)
-        return sales.join(per_address.hint("merge"), ADDRESS_ID).drop(*ADDRESS_ID)
+        return lookup(sales, per_address.hint("merge"), ADDRESS_ID, "inner").drop(*ADDRESS_ID)
 
     def weighted(self, per_address: DataFrame) -> DataFrame:
         """Add to rows about sale addresses the number of ``sales`` that each stands for."""

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.analytics import link_reports, rule_sets
 from doorplate.operators import cascade, first_tier
-from doorplate.operators.choice import choose_from_groups
 from doorplate.operators.joins import in_postcodes_of
-from doorplate.operators.matching import KEY_GROUP
 from doorplate.plans.linkage import edits, own_rule_hits, own_rules
 from doorplate.plans.preparation import cleaned
 from doorplate.session import materialize_all
@@ -19,8 +17,7 @@ def match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of sales that get a certificate from the full cascade, by year and property type."""
     sales, certificates = materialize_all(*cleaned(spark, data_dir))
     matches = cascade.match(sales, certificates, edits=edits(spark, data_dir))
-    choices = choose_from_groups(sales, matches.hits(), matches.members(), certificates, KEY_GROUP)
-    return link_reports.match_rate(in_postcodes_of(sales, certificates), choices)
+    return link_reports.match_rate(in_postcodes_of(sales, certificates), matches.choices(sales, certificates))
 
 
 def rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:

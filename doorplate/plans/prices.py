@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.analytics import diagnostics
-from doorplate.operators import first_tier, pricing
+from doorplate.operators import cascade, first_tier, pricing
 from doorplate.operators.choice import choose_from_links
 from doorplate.operators.ordering import uniform_sample
 from doorplate.operators.pricing import QualityBounds
-from doorplate.plans.linkage import link_sales_to_certificates
+from doorplate.plans.linkage import edits, link_sales_to_certificates
 from doorplate.plans.preparation import cleaned
-from doorplate.session import materialize
+from doorplate.session import materialize, materialize_all
 from doorplate.sources.exports import PUBLISHED_HEADERS, write_prices
 from doorplate.sources.store import Store
 
@@ -58,6 +58,17 @@ def publish_price_per_sqm(
     return publish_stored_tables(store, bounds)
 
 
+def traced_prices(spark: SparkSession, data_dir: str, bounds: QualityBounds = QualityBounds()) -> DataFrame:
+    """Each published price with the sale, certificate, tier and first rule behind it, to audit or drop loose links.
+
+    Unlike the export this stores no linked pairs, so it stays linear even where one address crowds both tables.
+    """
+    sales, certificates = materialize_all(*cleaned(spark, data_dir))
+    matches = cascade.match(sales, certificates, edits=edits(spark, data_dir))
+    rules = matches.first_rules().selectExpr("transaction_uid", "tier", "int(rule_no) AS first_rule")
+    return pricing.price(matches.choices(sales, certificates), bounds).join(rules, "transaction_uid")
+
+
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate rooms, area per room, unit price and floor area, before and after the quality filter."""
     return diagnostics.correlations(pricing.measure(_choices(spark, data_dir)))

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from doorplate.analytics.link_reports import rule_yield
 from doorplate.operators import cascade, first_tier
 from doorplate.operators.joins import lookup
+from doorplate.operators.ordering import numbered
 from doorplate.plans import linkage, preparation, prices
 from doorplate.rules.book import GENERAL
 from doorplate.session import tuned
 from tests.support import certificate, certificates_frame, rows, sale, sales_frame
 
 CROWD = 100_000
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
 
 
 def plan_of(frame, capsys):
@@ -45,15 +52,36 @@ def test_counting_the_links_of_one_crowded_address_forms_no_pairs(one_address):
     assert rows(yields.where("links > 0")) == [(3, 1, CROWD * CROWD, CROWD, 100.0)]
 
 
+def test_the_cascade_splits_one_crowded_address_and_chooses_without_pairs(spark, one_address, capsys):
+    matches = cascade.match(*one_address, GENERAL)
+    assert matches.choices(*one_address).where("certificate_id = bigint(transaction_uid) % 5000").count() == CROWD
+    with tuned(spark, AS_IF_LARGE):
+        first_rules = matches.first_rules()
+        assert rows(first_rules, "tier", "rule_no") == [(1, 3)] * CROWD
+    assert "skew=true" in plan_of(first_rules, capsys)
+
+
+def lose_executor_data(spark):
+    """Forget all shuffle output and cached blocks, as Spark does when an executor is lost."""
+    context = spark.sparkContext._jsc
+    for cached in list(context.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+def test_ids_and_links_outlive_the_data_held_by_executors(spark, awkward_dir):
+    sales, certificates = preparation.cleaned(spark, awkward_dir)
+    ids = numbered(sales, ["postcode", "transaction_uid"], "id").select("transaction_uid", "id")
+    links = cascade.link(sales, certificates, GENERAL).join(ids, "transaction_uid")
+    before = rows(links)
+    lose_executor_data(spark)
+    assert before and rows(links) == before
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, capsys):
     records = spark.range(0, 90_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id) AS k", "sha2(string(id), 256) AS payload")
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with tuned(spark, as_if_large):
+    with tuned(spark, AS_IF_LARGE):
         joined = lookup(records, records.groupBy("k").count(), ["k"])
         assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in plan_of(joined, capsys)
