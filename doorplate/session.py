@@ -50,7 +50,7 @@ LOCAL_SETTINGS = {
     ),
 }
 
-_replaced_values: dict[tuple[int, str], list[str]] = defaultdict(list)
+_replaced_values: dict[tuple[int, str], list[str | None]] = defaultdict(list)
 _tuning_lock = threading.Lock()
 
 
@@ -120,14 +120,17 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change performance settings for the actions in the block. The last of overlapping blocks restores them."""
     with _tuning_lock:
         for name, value in settings.items():
-            _replaced_values[id(spark), name].append(spark.conf.get(name))
+            _replaced_values[id(spark), name].append(spark.conf.get(name, None))
             spark.conf.set(name, value)
     try:
         yield
     finally:
         with _tuning_lock:
             for name in settings:
-                spark.conf.set(name, _replaced_values[id(spark), name].pop())
+                if (value := _replaced_values[id(spark), name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
