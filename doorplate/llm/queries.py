@@ -7,8 +7,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorplate.llm import byte_bpe, language_id, packing, pii, quality, secret_scan
-from doorplate.llm.corpus import read_documents, tokenizer_file
+from doorplate.llm import (
+    backoff,
+    byte_bpe,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+)
+from doorplate.llm.corpus import read_documents, read_embeddings, tokenizer_file
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -20,6 +31,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "failed_signals")
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.95 or more, and the component that they put it in."""
+    return embedding_dedup.find_similar_vectors(read_embeddings(spark, data_dir))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes among sequences of 4,096 tokens."""
     return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
@@ -31,6 +47,16 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score and perplexity under the trigram counts of all other documents."""
+    return backoff.score_documents(read_documents(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that equal or resemble an earlier one anywhere in the corpus."""
+    return line_dedup.dedup_lines(read_documents(spark, data_dir))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     coded = byte_bpe.round_trip(read_documents(spark, data_dir), tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
@@ -63,6 +89,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, pii.KINDS, lambda span: ~span["disguised"])
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies and near copies, at a similarity of 0.85 or more over five-word shingles."""
+    return near_dedup.find_near_duplicates(read_documents(spark, data_dir))
+
+
 def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's strong findings by kind and as a digest, and the places of all findings."""
     found = secret_scan.find_secrets(read_documents(spark, data_dir))
