@@ -36,10 +36,13 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY
     Per piece: ``doc_id``, ``piece`` from 0, ``start`` in its document, ``length``, and ``ids`` as little-endian
     unsigned 32-bit integers.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordwiseTokenizer(definition.value)
+        # A worker keeps a broadcast value between tasks, and with it the words that its tokenizer has met.
+        if "tokenizer" not in shared.value:
+            shared.value["tokenizer"] = WordwiseTokenizer(shared.value["definition"])
+        tokenizer = shared.value["tokenizer"]
         for batch in text_slices(batches, _SLICE_BYTES):
             data, offsets = raw_bytes(tokenizer.encode(batch["text"]))
             ids = np.insert(data.view("<u4"), offsets[1:] // ID_BYTES, end_id)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import chain
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from doorplate.llm.batches import offsets_of, raw_bytes, split_words
 
 ID_BYTES = 4
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_BYTES = 64 << 20
 _PROBE = " The Café's  owner,\tÉmile,\n\nPAID 12.50 each!! Why? it'll... do. "
 
 
@@ -27,6 +27,9 @@ class WordwiseTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.spellings = _letter_spellings(self.tokenizer)
+        self.plain_letters = frozenset(map(chr, self.spellings))
         self._forget()
         probe = pa.array([_PROBE])
         self.by_words = self._encode_by_words(probe).equals(self._encode_whole(probe))
@@ -35,10 +38,16 @@ class WordwiseTokenizer:
         return self._encode_by_words(texts) if self.by_words else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        texts = texts.to_numpy(zero_copy_only=False).tolist()
-        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        offsets = ID_BYTES * offsets_of([len(row) for row in ids])
-        return _strings(pa.large_binary(), np.fromiter(chain.from_iterable(ids), "<u4"), offsets)
+        return _encoded(texts, self._text_ids)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        """A word of plain letters is one piece whose spelling is known, so it goes straight to the model."""
+        if self.plain_letters.issuperset(word):
+            return [token.id for token in self.model.tokenize(word.translate(self.spellings))]
+        return self._text_ids(word)
 
     def _encode_by_words(self, texts: pa.Array) -> pa.Array:
         words, offsets = split_words(texts)
@@ -48,19 +57,39 @@ class WordwiseTokenizer:
         return _joined(of_words.take(words.indices), offsets)
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        if len(self.known_words) > _REMEMBERED_WORDS:
+        if self.known_words.nbytes + self.known_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
         new_words = words.filter(places < 0)
         places[places < 0] = len(self.known_words) + np.arange(len(new_words))
         self.known_words = pa.concat_arrays([self.known_words, new_words])
-        self.known_ids = pa.concat_arrays([self.known_ids, self._encode_whole(new_words)])
+        self.known_ids = pa.concat_arrays([self.known_ids, _encoded(new_words, self._word_ids)])
         return self.known_ids.take(places)
 
     def _forget(self) -> None:
         self.known_words, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model gets to see each Latin, Greek or Cyrillic letter that does not split a word."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(0x530))):
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"a{letter}a"))
+        if len(pieces) == 1:
+            spellings[ord(letter)] = pieces[0][0][1:-1]
+    return spellings
+
+
+def _encoded(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.Array:
+    ids, offsets = [], [0]
+    for text in texts.to_numpy(zero_copy_only=False):
+        ids += ids_of(text)
+        offsets.append(len(ids))
+    return _strings(pa.large_binary(), np.array(ids, "<u4"), ID_BYTES * np.array(offsets))
+
+
 def _stems_and_endings(words: pa.Array) -> pa.Array:
     """Two entries per word: its letters in lower case and the punctuation after them, or else itself and nothing."""
     data, offsets = raw_bytes(words)
