@@ -51,7 +51,7 @@ class WordwiseTokenizer:
 
     def _encode_by_words(self, texts: pa.Array) -> pa.Array:
         words, offsets = split_words(texts)
-        parts = _stems_and_endings(words.dictionary).dictionary_encode()
+        parts = _stems_and_endings(words.dictionary, self.plain_letters).dictionary_encode()
         of_parts = self._recall(parts.dictionary).take(parts.indices)
         of_words = _joined(of_parts, np.arange(0, len(parts) + 1, 2))
         return _joined(of_words.take(words.indices), offsets)
@@ -90,12 +90,13 @@ def _encoded(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.Array:
     return _strings(pa.large_binary(), np.array(ids, "<u4"), ID_BYTES * np.array(offsets))
 
 
-def _stems_and_endings(words: pa.Array) -> pa.Array:
-    """Two entries per word: its letters in lower case and the punctuation after them, or else itself and nothing."""
+def _stems_and_endings(words: pa.Array, plain_letters: frozenset[str]) -> pa.Array:
+    """Each word in two parts, cut before any punctuation after its last letter. A part of letters is lower-cased."""
     data, offsets = raw_bytes(words)
     stems = pc.ascii_rtrim(words, ".,;:!?")
+    ends_in_letter = pc.is_in(pc.utf8_slice_codeunits(stems, -1), pa.array(plain_letters, stems.type))
     cuts = np.repeat(offsets, 2)[:-1]
-    cuts[1::2] += pc.if_else(pc.utf8_is_alpha(stems), pc.binary_length(stems), pc.binary_length(words)).to_numpy()
+    cuts[1::2] += pc.if_else(ends_in_letter, pc.binary_length(stems), pc.binary_length(words)).to_numpy()
     parts = _strings(pa.large_string(), data, cuts)
     return pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts)
 
