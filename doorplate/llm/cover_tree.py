@@ -66,11 +66,10 @@ def linked_nodes(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterat
     bridge, and reported whole if they are too near for their radii to matter. Two leaves are decided by their cosine.
     """
     limit = np.arccos(min_cosine)
-    pending = [(np.zeros(1, int), np.zeros(1, int), np.ones((1, 1), bool))]
+    root = np.zeros(1, int)
+    pending = [((root, root), (root, root), np.ones((1, 1), bool))]
     while pending:
-        parents_a, parents_b, is_open = pending.pop()
-        all_a, row_of = _children(left, parents_a)
-        all_b, column_of = _children(right, parents_b)
+        (all_a, row_of), (all_b, column_of), is_open = pending.pop()
         centres_b, widest_b = right.points[right.start[all_b]].T, right.radius[all_b].max()
         for first in range(0, len(all_a), _ROWS_PER_STEP):
             some_a = all_a[first : first + _ROWS_PER_STEP]
@@ -88,7 +87,8 @@ def linked_nodes(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterat
             if linked.any():
                 yield a[linked], b[linked]
             if undecided.any():
-                pending.append(_as_matrix(a[undecided], b[undecided]))
+                parents_a, parents_b, still_open = _as_matrix(a[undecided], b[undecided])
+                pending.append((_children(left, parents_a), _children(right, parents_b), still_open))
 
 
 def _children(tree: CoverTree, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
