@@ -1,4 +1,4 @@
-"""Components of similar sets, from the buckets that MinHash bands put them in.
+"""Components of similar texts, from the buckets that MinHash bands put them in.
 
 The result is what verifying every pair of every bucket would give, but a bucket is not expanded into its pairs. Its
 members are compared with a *pivot*, which then leaves it, and it is closed once those left share a component. One pivot
@@ -10,85 +10,90 @@ remains gets ever more pivots, so nothing is cut off and the number of passes is
 from __future__ import annotations
 
 from collections.abc import Callable
-from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.llm.corpus import stored
-from doorplate.llm.union_find import empty_forest, union, with_root
+from doorplate.llm.corpus import Sized, sized, stored
+from doorplate.llm.union_find import Forest, union, with_root
 from doorplate.operators.joins import lookup
 
-FEW = 16
+GROWTH = 16
 TILE = 1024
 
 
+class Shingling(NamedTuple):
+    """Expressions for the hashes of a text's distinct shingles, and for the Jaccard similarity of two texts."""
+
+    shingles: Callable[[Column], Column]
+    jaccard: Callable[[Column, Column], Column]
+
+
 def similar_components(
     memberships: DataFrame,
-    sets_of: Callable[[DataFrame], DataFrame],
+    texts_of: Callable[[Sized], DataFrame],
+    shingling: Shingling,
     threshold: float,
     screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
-) -> DataFrame:
-    """The forest in which nodes are linked if they share a bucket and have a Jaccard similarity of ``threshold``.
+) -> Forest:
+    """The forest in which nodes are linked if they share a bucket and their similarity reaches ``threshold``.
 
-    ``memberships`` has ``bucket`` and ``node``. ``sets_of`` gives the distinct ``shingles`` for a table of nodes; only
-    nodes that share a bucket are asked for. ``screen`` may discard pairs (``a``, ``b``) before their sets are compared.
+    ``memberships`` has ``bucket`` and ``node``. ``texts_of`` gives each of a table of nodes its ``text``; only nodes
+    that share a bucket are asked for. ``screen`` may discard pairs (``a``, ``b``) before their texts are compared.
     """
-    ratio = Fraction(str(threshold))
     shared = memberships.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    shared = stored(shared.where("pivot < last").drop("last"))
-    members = stored(lookup(memberships, shared.hint("shuffle_hash"), ["bucket"], "inner", "node <> pivot").distinct())
-    sets = stored(sets_of(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()))
+    shared = sized(shared.where("pivot < last").drop("last"))
+    members = stored(memberships.join(shared.join_side(), "bucket").where("node <> pivot").distinct())
+    texts = stored(texts_of(sized(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())))
 
-    forest, pairs, pivots = empty_forest(members.sparkSession), members.selectExpr("node AS a", "pivot AS b"), 1
+    forest, pairs, pivots = None, members.selectExpr("node AS a", "pivot AS b"), 1
+    members = members.selectExpr("bucket", "node", "int(NULL) AS n", "int(NULL) AS own")
     while True:
-        forest = union(forest, _verified(screen(pairs.distinct()), sets, ratio))
-        members = stored(_in_open_buckets(members, forest))
-        if members.isEmpty():
+        forest = union(_verified(screen(pairs.distinct()), texts, shingling, threshold), forest)
+        rooted = with_root(members.select("bucket", "node", "n", "own"), forest)
+        sizes = rooted.groupBy("bucket").agg(F.expr("if(min(root) < max(root), count(*), 0) AS size"))
+        if not (open_buckets := sized(sizes.where("size > 0"))).size:
             return forest
-        cast = members.where(f"size <= {FEW}").selectExpr("*", "int(NULL) AS n", "int(NULL) AS own", "true AS is_pivot")
-        if not (crowded := members.where(f"size > {FEW}")).isEmpty():
-            cast = cast.unionByName(stored(_contenders(crowded, sets, ratio, pivots)))
-        pairs, members, pivots = _pivot_pairs(cast, ratio), cast.where("NOT is_pivot"), pivots * FEW
-
-
-def _reaches(shared: str, union_size: str, ratio: Fraction) -> str:
-    return f"{ratio.denominator}L * ({shared}) >= {ratio.numerator}L * ({union_size})"
+        rooted = stored(rooted.join(open_buckets.join_side(), "bucket"))
+        is_crowded = F.col("size") > GROWTH * pivots
+        cast = rooted.where(~is_crowded).withColumn("is_pivot", F.lit(True))
+        if not rooted.where(is_crowded).isEmpty():
+            counted = _with_own_shingles(rooted.where(is_crowded), texts, shingling)
+            cast = cast.unionByName(stored(_contenders(counted, threshold, pivots)))
+        pairs, members, pivots = _pivot_pairs(cast, threshold), cast.where("NOT is_pivot"), GROWTH * pivots
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    for side in "ab":
-        pairs = lookup(pairs, sets.selectExpr(f"node AS {side}", f"shingles AS of_{side}"), [side], "inner")
-    # shared / (sizes - shared) >= ratio, rearranged so that the intersection is computed once.
-    return pairs.where(_reaches("size(array_intersect(of_a, of_b))", "size(of_a) + size(of_b)", ratio / (1 + ratio)))
+def _verified(pairs: DataFrame, texts: DataFrame, shingling: Shingling, threshold: float) -> DataFrame:
+    # The pivots are joined first, so that the comparisons end up spread by the other side.
+    for side in "ba":
+        pairs = pairs.join(texts.selectExpr(f"node AS {side}", f"text AS text_{side}"), side)
+    return pairs.where(shingling.jaccard(F.col("text_a"), F.col("text_b")) >= threshold)
 
 
-def _in_open_buckets(members: DataFrame, forest: DataFrame) -> DataFrame:
-    """The members, with their ``root`` and the bucket's ``size``, of buckets that span several components."""
-    rooted = with_root(members.select("bucket", "node"), forest)
-    sizes = rooted.groupBy("bucket").agg(F.expr("if(min(root) < max(root), count(*), 0) AS size"))
-    return lookup(rooted, sizes.where("size > 0"), ["bucket"], "inner")
+def _with_own_shingles(members: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
+    """The members that share any shingle with another component, with their ``n`` shingles and their ``own`` ones."""
+    nodes = texts.join(sized(members.select("node", "root").distinct()).join_side(), "node")
+    sets = stored(nodes.select("node", "root", shingling.shingles(F.col("text")).alias("shingles")))
+    shingles = sets.select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = sized(shingles.groupBy("shingle").agg(F.expr("min(root) < max(root) AS is_common")).where("is_common"))
+    in_common = shingles.join(common.join_side("shingle"), "shingle", "left_semi")
+    counts = sized(in_common.groupBy("node", "n").agg(F.expr("int(n - count(*)) AS own")))
+    return members.drop("n", "own").join(counts.join_side(), "node")
 
 
-def _contenders(members: DataFrame, sets: DataFrame, ratio: Fraction, pivots: int) -> DataFrame:
-    """The members that can still link to another component, with ``is_pivot`` for the most typical and a few others.
+def _contenders(members: DataFrame, threshold: float, pivots: int) -> DataFrame:
+    """The members that can still link to another component; the most typical and some drawn ones are ``is_pivot``.
 
-    Of a node's ``n`` shingles, ``own`` occur in no other component among these members. It shares at most the rest with
-    a partner, and their union holds at least its ``n`` and the partner's ``own``.
+    A node shares at most ``n - own`` shingles with a partner, and their union has at least the partner's ``own`` more.
     """
-    nodes = stored(members.select("node", "root").distinct().join(sets, "node"))
-    shingles = nodes.select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    common = shingles.groupBy("shingle").agg(F.expr("min(root) < max(root) AS is_common")).where("is_common")
-    counted = lookup(shingles, common.select("shingle").hint("shuffle_hash"), ["shingle"], "left_semi")
-    counted = stored(counted.groupBy("node", "n").agg(F.expr("int(n - count(*)) AS own")))
-    members = members.join(counted.where(_reaches("n - own", "n", ratio)), "node")
-    typical = members.groupBy("bucket").agg(F.min(F.struct("own", "node")).alias("typical"))
-    contenders = lookup(members, typical, ["bucket"], "inner", _reaches("n - own", "n + typical.own", ratio))
+    typical = sized(members.groupBy("bucket").agg(F.min(F.struct("own", "node")).alias("typical")))
+    contenders = members.join(typical.join_side(), "bucket").where(F.expr("(n - own) / (n + typical.own)") >= threshold)
     is_drawn = f"pmod(xxhash64(node, {pivots}L), {2**40}) / {2**40} * size < {pivots - 1}"
     return contenders.withColumn("is_pivot", F.expr(f"node = typical.node OR {is_drawn}")).drop("typical")
 
 
-def _pivot_pairs(members: DataFrame, ratio: Fraction) -> DataFrame:
+def _pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """Each pivot with the members of other components in its bucket, which is cut into tiles that share the work."""
     tiles = f"(size DIV {TILE} + 1)"
     tiled = members.withColumn("tile", F.expr(f"pmod(xxhash64(node), {tiles})"))
@@ -96,7 +101,7 @@ def _pivot_pairs(members: DataFrame, ratio: Fraction) -> DataFrame:
         "bucket", f"explode(sequence(0L, {tiles} - 1)) AS tile", "struct(node, root, n, own) AS pivot"
     )
     at_most = "least(n - own, pivot.n - pivot.own)"
-    may_link = f"(own IS NULL OR {_reaches(at_most, f'n + pivot.n - {at_most}', ratio)})"
+    may_link = f"(own IS NULL OR {at_most} / (n + pivot.n - {at_most}) >= {threshold!r}D)"
     is_new = "root <> pivot.root AND (NOT is_pivot OR node > pivot.node)"
     pairs = lookup(tiled, pivots, ["bucket", "tile"], "inner", f"{is_new} AND {may_link}")
     return pairs.selectExpr("node AS a", "pivot.node AS b")

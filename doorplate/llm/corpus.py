@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from doorplate.session import materialize_sized, tuned
 from doorplate.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
+BROADCAST_ROWS = 500_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +59,22 @@ def stored(frame: DataFrame) -> DataFrame:
     """Write the frame to the shared folder and read it back; the shuffle files behind it are released at once."""
     with tuned(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialize_sized(frame)
+
+
+class Sized(NamedTuple):
+    """A stored table of a few numbers per row, and its number of rows."""
+
+    rows: DataFrame
+    size: int
+
+    def join_side(self, *columns: str) -> DataFrame:
+        """These SQL expressions over the table, to be broadcast if it has few rows and shuffled otherwise."""
+        side = self.rows.selectExpr(*columns) if columns else self.rows
+        return F.broadcast(side) if self.size <= BROADCAST_ROWS else side
+
+
+def sized(frame: DataFrame) -> Sized:
+    """Like ``stored``, counting the rows on the way."""
+    written = Observation()
+    rows = stored(frame.observe(written, F.count("*").alias("size")))
+    return Sized(rows, written.get["size"])

@@ -26,7 +26,7 @@ from doorplate.llm import cover_tree
 from doorplate.llm.batches import lists
 from doorplate.llm.corpus import stored
 from doorplate.llm.cover_tree import SLACK, CoverTree
-from doorplate.llm.union_find import empty_forest, union, with_root
+from doorplate.llm.union_find import union, with_root
 from doorplate.operators.joins import lookup
 from doorplate.operators.ordering import numbered
 from doorplate.session import materialize
@@ -51,7 +51,7 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, shard_siz
     trees = materialize(_shards(distinct, shard_size).groupBy("dimensions", "shard").applyInArrow(_tree_row, _TREE))
     found = stored(_traversed(stored(_shard_pairs(trees, min_cosine)), trees, min_cosine))
 
-    forest = union(empty_forest(vectors.sparkSession), found.selectExpr("node AS a", "joins AS b"))
+    forest = union(found.selectExpr("node AS a", "joins AS b"))
     nodes = with_root(found.groupBy("node").agg((F.sum("partners") - 1).alias("n_links")), forest)
     linked = stored(lookup(rows.drop("unit"), nodes, ["node"]))
     smallest = linked.where("root IS NOT NULL").groupBy("root").agg(F.min("vec_id").alias("smallest"))

@@ -1,9 +1,9 @@
 """Removal of lines that repeat across the corpus, exactly or nearly, with built-in functions only.
 
-A line is the set of its runs of eight characters; a shorter one is a single run. MinHash bands propose candidates,
-their full sets are compared, and union-find joins those that are similar enough. Of each component only the first line
-stays: that in the document with the smallest id, null counting as the largest, and there the earliest. Lines and
-shingles are compared by 64-bit hashes.
+A line is the set of its runs of eight characters, counted in UTF-16 so that a run can be cut out without scanning up
+to it; a shorter line is a single run. MinHash bands propose candidates, their full sets are compared, and union-find
+joins those that are similar enough. Of each component only the first line stays: that in the document with the smallest
+id, null counting as the largest, and there the earliest. Lines and shingles are compared by 64-bit hashes.
 
 Lines without a word always stay, and a null text stays null. Rows that agree in ``doc_id`` and text are one document
 and get the same result. Every input row gives one output row, and other columns are not read.
@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.llm.buckets import similar_components
-from doorplate.llm.corpus import WORD, doc_id, row_key, stored, whole_row, whole_text, with_text
+from doorplate.llm.buckets import Shingling, similar_components
+from doorplate.llm.corpus import WORD, Sized, doc_id, row_key, sized, stored, whole_row, whole_text, with_text
 from doorplate.llm.union_find import with_root
 from doorplate.operators.joins import lookup
 
@@ -51,25 +51,32 @@ def drop_duplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings(
     return shortened.select(F.inline(F.when(unchanged | F.col("text").rlike(WORD), F.array(row))))
 
 
-def duplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
+def _later_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
     """``row_key`` and ``line_no`` of every line that is not the first of its component."""
-    lines = _lines(docs)
-    signed = stored(_with_bands(lines, settings))
+    owner = F.coalesce(doc_id(), F.lit(2**63 - 1)).alias("owner")
+    # Passing the keys through a generator has them computed once per document rather than once per line.
+    keyed = docs.select(F.inline(F.array(F.struct(owner, row_key(), whole_text()))))
+    signed = stored(_with_bands(_lines(keyed), settings))
 
-    def sets_of(nodes: DataFrame) -> DataFrame:
-        wanted = lookup(lines.select("node", "line"), stored(nodes).hint("shuffle_hash"), ["node"], "left_semi")
-        return _shingle_sets(wanted.distinct(), settings.shingle_chars)
+    def texts_of(nodes: Sized) -> DataFrame:
+        examples = signed.join(nodes.join_side(), "node").groupBy("node").agg(F.min("row_key").alias("row_key"))
+        lines = _lines(keyed.join(sized(examples).join_side("row_key"), "row_key", "left_semi"))
+        return lines.join(nodes.join_side(), "node", "left_semi").selectExpr("node", "line AS text").distinct()
 
-    forest = similar_components(signed.select("node", F.explode("bands").alias("bucket")), sets_of, settings.threshold)
-    rooted = stored(with_root(signed.drop("bands"), forest).drop("node"))
-    firsts = rooted.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
-    is_later = f"struct({', '.join(_PLACE)}) > first"
-    return lookup(rooted, firsts.where("copies > 1"), ["root"], "left_semi", is_later).select("row_key", "line_no")
+    memberships = signed.select("node", F.explode("bands").alias("bucket"))
+    forest = similar_components(memberships, texts_of, _shingling(settings.shingle_chars), settings.threshold)
+    rooted = with_root(signed.drop("bands"), forest)
+    repeated = sized(rooted.groupBy("root").count().where("count > 1"))
+    copies = stored(rooted.join(repeated.join_side("root"), "root", "left_semi"))
+    firsts = sized(copies.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first")))
+    later = copies.join(firsts.join_side(), "root").where(F.struct(*_PLACE) > F.col("first"))
+    return later.select("row_key", "line_no").distinct()
 
 
 def _shortened(docs: DataFrame, row: Column, settings: LineSettings) -> DataFrame:
-    removed = duplicate_lines(docs, settings).groupBy("row_key").agg(F.collect_list("line_no").alias("removed"))
-    joined = lookup(docs.select(row_key(), row.alias("row")), stored(removed).hint("shuffle_hash"), ["row_key"])
+    later = sized(_later_lines(docs, settings)).join_side()
+    removed = later.groupBy("row_key").agg(F.collect_list("line_no").alias("removed"))
+    joined = lookup(docs.select(row_key(), row.alias("row")), removed, ["row_key"])
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     return joined.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))).select(
         "row",
@@ -78,11 +85,8 @@ def _shortened(docs: DataFrame, row: Column, settings: LineSettings) -> DataFram
     )
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(keyed: DataFrame) -> DataFrame:
     """Each ``line`` that has a word, with its place and with ``node``, its hash."""
-    owner = F.coalesce(doc_id(), F.lit(2**63 - 1)).alias("owner")
-    # Passing the keys through a generator has them computed once per document rather than once per line.
-    keyed = docs.select(F.inline(F.array(F.struct(owner, row_key(), whole_text()))))
     lines = keyed.select("owner", "row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.where(F.btrim("line", F.lit(" \t\v\f\r")) != "").withColumn("node", F.xxhash64("line"))
 
@@ -91,8 +95,7 @@ def _with_bands(lines: DataFrame, settings: LineSettings) -> DataFrame:
     """The place and node of each line, and the keys of its ``bands``.
 
     A line is exploded into rows of a few shingles that are at once folded into running minima, all in one generated
-    loop, so that only signatures are shuffled. In UTF-16 a shingle can be cut out without scanning up to it. Each
-    permutation flips a fixed choice of the hash's bits.
+    loop, so that only signatures are shuffled. Each permutation flips a fixed choice of the hash's bits.
     """
     width = 2 * settings.shingle_chars
     last = f"greatest(length(units) - {width - 1}, 1)"
@@ -116,8 +119,22 @@ def _bit_flips(count: int) -> list[int]:
     return [i * step + draws.randrange(step) - 2**31 for i in range(count)]
 
 
-def _shingle_sets(lines: DataFrame, shingle_chars: int) -> DataFrame:
-    width = 4 * shingle_chars
-    starts = f"sequence(1, greatest(length(characters) - {width - 1}, 1), 4)"
-    shingles = f"array_distinct(transform({starts}, at -> xxhash64(substring(characters, at, {width}))))"
-    return lines.selectExpr("node", "encode(line, 'UTF-32') AS characters").selectExpr("node", f"{shingles} AS shingles")
+def _shingling(shingle_chars: int) -> Shingling:
+    width = 2 * shingle_chars
+
+    def shingles(line: Column) -> Column:
+        def of_units(units: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.length(units) - (width - 1), F.lit(1)), F.lit(2))
+            return F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, width)))
+
+        # Binding the encoded line to a lambda variable keeps it from being encoded anew for every shingle.
+        return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-16BE")), of_units)[0])
+
+    def jaccard(a: Column, b: Column) -> Column:
+        def of_sets(pair: Column) -> Column:
+            either = F.size(F.array_union(pair["a"], pair["b"]))
+            return F.transform(F.array(either), lambda n: (F.size(pair["a"]) + F.size(pair["b"]) - n) / n)[0]
+
+        return F.transform(F.array(F.struct(shingles(a).alias("a"), shingles(b).alias("b"))), of_sets)[0]
+
+    return Shingling(shingles, jaccard)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,13 @@ from pyspark.sql import functions as F
 
 from doorplate.llm.batches import extended, lists, offsets_of, text_slices, word_hashes
 from doorplate.llm.buckets import similar_components
-from doorplate.llm.corpus import doc_id, row_key, stored, whole_row, whole_text
+from doorplate.llm.corpus import Sized, doc_id, row_key, sized, stored, whole_row, whole_text
+from doorplate.llm.minhash import SLICE_BYTES, band_keys, min_hashes, sorted_sets, vectorised_shingling
 from doorplate.llm.union_find import with_root
 from doorplate.operators.joins import lookup
 
 BATCH = 32
 BITS = 4
-_SLICE_BYTES = 4 << 20
-_CACHED_SHINGLES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -90,15 +90,15 @@ def _components(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     signed = stored(_signatures(texts, settings))
     in_use = signed.where("n_shingles > 0")
 
-    def sets_of(nodes: DataFrame) -> DataFrame:
-        examples = in_use.groupBy("node").agg(F.min("row_key").alias("row_key")).join(nodes, "node")
-        return _shingle_sets(texts.join(stored(examples).hint("shuffle_hash"), "row_key"), settings)
+    def texts_of(nodes: Sized) -> DataFrame:
+        examples = in_use.join(nodes.join_side(), "node").groupBy("node").agg(F.min("row_key").alias("row_key"))
+        return texts.join(sized(examples).join_side(), "row_key").select("node", "text").distinct()
 
-    sketches = stored(in_use.select("node", "sketch").dropDuplicates(["node"]))
+    sketches = stored(in_use.select("node", "sketch").distinct())
     memberships = in_use.select("node", F.explode("bands").alias("bucket"))
-    forest = similar_components(
-        memberships, sets_of, settings.threshold, lambda pairs: _plausible(pairs, sketches, settings)
-    )
+    shingling = vectorised_shingling(partial(_shingle_hashes, width=settings.shingle_words))
+    screen = partial(_plausible, sketches=sketches, settings=settings)
+    forest = similar_components(memberships, texts_of, shingling, settings.threshold, screen)
     rooted = stored(with_root(signed.drop("bands", "sketch"), forest))
     return lookup(rooted, rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), ["root"], "inner")
 
@@ -123,21 +123,19 @@ def _signatures(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     banded = settings.bands * settings.rows
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            sets = _sets(batch["text"], settings.shingle_words)
-            minima = _min_hashes(sets, banded + BATCH * settings.batches)
-            bands = np.arange(1, settings.bands + 1, dtype=np.uint64)
-            for row in range(settings.rows):
-                bands = extended(bands, minima[:, row : banded : settings.rows])
+        for batch in text_slices(batches, SLICE_BYTES):
+            shingles, offsets = _shingle_hashes(batch["text"], settings.shingle_words)
+            sets = list(sorted_sets(shingles, offsets))
+            minima = min_hashes(shingles, offsets, banded + BATCH * settings.batches)
             second = minima[:, banded:].reshape(len(sets), settings.batches, 1, BATCH)
             planes = (second >> np.arange(BITS)[:, None] & 1) @ (1 << np.arange(BATCH))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "row_key": batch["row_key"],
-                    "n_shingles": np.array([len(shingles) for shingles in sets]),
+                    "n_shingles": np.fromiter(map(len, sets), np.int64),
                     "node": np.fromiter(map(xxhash.xxh3_64_intdigest, sets), np.uint64).view(np.int64),
-                    "bands": lists(bands.ravel().view(np.int64), np.arange(len(sets) + 1) * settings.bands),
+                    "bands": band_keys(minima[:, :banded], settings.rows),
                     "sketch": lists(planes.ravel(), np.arange(len(sets) + 1) * settings.batches * BITS),
                 }
             )
@@ -146,36 +144,14 @@ def _signatures(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     return texts.mapInArrow(sign, schema).withColumn("node", F.expr("if(n_shingles > 0, node, row_key)"))
 
 
-def _shingle_sets(examples: DataFrame, settings: MinHashSettings) -> DataFrame:
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            sets = _sets(batch["text"], settings.shingle_words)
-            shingles = lists(np.concatenate(sets).view(np.int64), offsets_of([len(shingles) for shingles in sets]))
-            yield pa.record_batch({"node": batch["node"], "shingles": shingles})
-
-    return examples.select("node", "text").distinct().mapInArrow(shingle, "node bigint, shingles array<bigint>")
-
-
-def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
+def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``width`` words end to end, and the offsets of the texts in them."""
     words, offsets = word_hashes(texts)
-    runs = [words[:0], words]
-    for length in range(2, width + 1):
-        runs.append(extended(runs[-1][:-1], words[length - 1 :]))
-    lengths = np.minimum(np.diff(offsets), width)
-    ordered = (np.sort(runs[n][start : stop - n + 1]) for n, start, stop in zip(lengths, offsets, offsets[1:]))
-    return [np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1])) for hashes in ordered]
-
-
-def _min_hashes(sets: list[np.ndarray], count: int) -> np.ndarray:
-    """Per set (rows) its smallest value under each of ``count`` permutations (columns) of the 32-bit numbers."""
-    multipliers = [np.uint32(xxhash.xxh32_intdigest(b"", seed) | 1) for seed in range(count)]
-    values = (np.concatenate(sets) >> 32).astype(np.uint32)
-    owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-    minima = np.full((count, len(sets)), np.iinfo(np.uint32).max, np.uint32)
-    for start in range(0, len(values), _CACHED_SHINGLES):
-        chunk = slice(start, start + _CACHED_SHINGLES)
-        present, firsts = np.unique(owners[chunk], return_index=True)
-        found = [np.minimum.reduceat(values[chunk] * multiplier, firsts) for multiplier in multipliers]
-        minima[:, present] = np.minimum(minima[:, present], found)
-    return minima.T
+    lengths = np.diff(offsets)
+    counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
+    firsts = np.arange(counts.sum()) + np.repeat(offsets[:-1] - offsets_of(counts)[:-1], counts)
+    hashes = words[firsts]
+    for step in range(1, width):
+        longer = extended(hashes, words.take(firsts + step, mode="clip"))
+        hashes = np.where(np.repeat(lengths > step, counts), longer, hashes)
+    return hashes, offsets_of(counts)

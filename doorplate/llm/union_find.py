@@ -6,39 +6,37 @@ linked root, and paths are compressed by pointer jumping. Two steps at least hal
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.llm.corpus import stored
-from doorplate.operators.joins import lookup
+from doorplate.llm.corpus import Sized, sized
 
+Forest = Sized | None
 
-def empty_forest(spark: SparkSession) -> DataFrame:
-    return spark.sql("SELECT 0L AS node, 0L AS root WHERE false")
 
-
-def with_root(rows: DataFrame, forest: DataFrame, node: str = "node", name: str = "root") -> DataFrame:
+def with_root(rows: DataFrame, forest: Forest, node: str = "node", name: str = "root") -> DataFrame:
     """Add or replace column ``name`` with the root of column ``node``."""
-    found = lookup(rows, forest.select(F.col("node").alias(node), F.col("root").alias("_root")), [node])
+    if forest is None:
+        return rows.withColumn(name, F.col(node))
+    found = rows.join(forest.join_side(f"node AS {node}", "root AS _root"), node, "left")
     return found.withColumn(name, F.coalesce("_root", node)).drop("_root")
 
 
-def union(forest: DataFrame, links: DataFrame) -> DataFrame:
-    """The forest after joining the components of ``a`` and ``b`` for each of the links."""
-    while not (links := stored(_between_roots(links, forest))).isEmpty():
-        hooks = _compressed(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
-        forest = stored(with_root(forest, hooks, "root").unionByName(hooks))
+def union(links: DataFrame, forest: Forest = None) -> Forest:
+    """The forest after joining the components of ``a`` and ``b`` for each link; None while nothing is linked."""
+    while (crossing := sized(_between_roots(links, forest))).size:
+        links = crossing.rows
+        hooks = _compressed(sized(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))))
+        forest = hooks if forest is None else sized(with_root(forest.rows, hooks, "root").unionByName(hooks.rows))
     return forest
 
 
-def _between_roots(links: DataFrame, forest: DataFrame) -> DataFrame:
+def _between_roots(links: DataFrame, forest: Forest) -> DataFrame:
     roots = with_root(with_root(links.select("a", "b"), forest, "a", "a"), forest, "b", "b")
     return roots.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
 
 
-def _compressed(parents: DataFrame) -> DataFrame:
-    while True:
-        jumped = stored(with_root(parents, parents, "root", "next"))
-        parents = jumped.select("node", F.col("next").alias("root"))
-        if jumped.where("root <> next").isEmpty():
-            return parents
+def _compressed(parents: Sized) -> Sized:
+    while parents.rows.join(parents.join_side("node AS root"), "root", "left_semi").count():
+        parents = sized(with_root(with_root(parents.rows, parents, "root"), parents, "root"))
+    return parents
