@@ -12,7 +12,7 @@ Documents are cut into blocks of a few megabytes. For each length of n-gram:
 2. Each partition sums these into its part of the count table and joins that to the n-grams of every block.
 
 The counts then return to their blocks, where word scores are summed per document. The n-grams that go from one block to
-one partition travel as one row of arrays, and no count table is ever broadcast or collected.
+one partition travel as one row of packed numbers, and no count table is ever broadcast or collected.
 
 Every input row gives one output row, and repeated rows count as other documents. A text that is null or has no word has
 no perplexity and a score of 0. Other columns are not read.
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.llm.batches import extended, lists, offsets_of, text_slices, word_hashes
+from doorplate.llm.batches import byte_strings, extended, offsets_of, raw_bytes, text_slices, word_hashes
 from doorplate.llm.corpus import doc_id, stored, whole_text
 from doorplate.session import tuned
 
@@ -86,7 +86,15 @@ def _unpacked(documents: pa.BinaryScalar) -> pa.RecordBatch:
 def _ngrams(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each run of ``n`` words within a document, and the place of its last word."""
     ends = np.flatnonzero(np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets)) >= n - 1)
-    return reduce(extended, (words[ends - back] for back in reversed(range(n)))), ends
+    starts = max(len(words) - n + 1, 0)
+    return reduce(extended, (words[step : step + starts] for step in range(n)))[ends - n + 1], ends
+
+
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A plain sort with each hash's place in its lowest bits gets nearly there, several times faster than argsort."""
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    nearly = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
 
 
 def _runs(*columns: np.ndarray) -> np.ndarray:
@@ -112,12 +120,12 @@ def _block_counts(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
                         "block": pa.repeat(batch["block"][row], len(cuts) - 1),
                         "scored": pa.repeat(batch["scored"][row], len(cuts) - 1),
                         "partition": partition[cuts[:-1]],
-                        "ngrams": lists(ngrams.view(np.int64), cuts),
-                        "counts": lists(counts, cuts),
+                        "ngrams": byte_strings(ngrams, cuts).cast(pa.binary()),
+                        "counts": byte_strings(counts, cuts).cast(pa.binary()),
                     }
                 )
 
-    schema = "block bigint, scored boolean, partition bigint, ngrams array<bigint>, counts array<int>"
+    schema = "block bigint, scored boolean, partition bigint, ngrams binary, counts binary"
     return blocks.mapInArrow(explode, schema)
 
 
@@ -125,14 +133,19 @@ def _corpus_counts(block_counts: DataFrame, n: int) -> DataFrame:
     """For each row the ``totals`` of its n-grams in the corpus, in their order, and its own ``occurrences``."""
 
     def count_and_join(rows: pa.Table) -> pa.Table:
-        ngrams, counts = (rows[name].combine_chunks() for name in ("ngrams", "counts"))
-        cuts, counts = offsets_of(ngrams.value_lengths().to_numpy()), counts.flatten().to_numpy()
-        entries = ngrams.flatten().dictionary_encode().indices.to_numpy()
+        (ngrams, cuts), (counts, _) = (raw_bytes(rows[name].combine_chunks()) for name in ("ngrams", "counts"))
+        ngrams, counts, cuts = ngrams.view(np.uint64), counts.view(np.int32), cuts // 8
+        by_hash, entries = _stable_order(ngrams), np.empty(len(ngrams), np.int64)
+        repeats = np.diff(_runs(ngrams[by_hash]))
+        entries[by_hash] = np.repeat(np.arange(len(repeats)), repeats)
         count_table = np.bincount(entries, counts).astype(np.int64)
-        found = rows.select(["block", "scored", "partition"]).append_column("totals", lists(count_table[entries], cuts))
-        return found.append_column("occurrences", pa.array(np.diff(offsets_of(counts)[cuts])))
+        return (
+            rows.select(["block", "scored", "partition"])
+            .append_column("totals", byte_strings(count_table[entries], cuts).cast(pa.binary()))
+            .append_column("occurrences", pa.array(np.diff(offsets_of(counts)[cuts])))
+        )
 
-    schema = "block bigint, scored boolean, partition bigint, totals array<bigint>, occurrences bigint"
+    schema = "block bigint, scored boolean, partition bigint, totals binary, occurrences bigint"
     return block_counts.groupBy("partition").applyInArrow(count_and_join, schema).withColumn("n", F.lit(n))
 
 
@@ -146,9 +159,9 @@ def _scores(
 
     def counts_by_last_word(n: int) -> tuple[np.ndarray, np.ndarray]:
         ngrams, ends = _ngrams(words, offsets, n)
-        by_hash = np.argsort(ngrams, kind="stable")
+        by_hash = _stable_order(ngrams)
         ngrams, places = ngrams[by_hash], ends[by_hash]
-        totals = found["totals"].filter(found["n"].to_numpy() == n).combine_chunks().flatten().to_numpy()
+        totals = raw_bytes(found["totals"].filter(found["n"].to_numpy() == n).combine_chunks())[0].view(np.int64)
         own = np.diff(_runs(ngrams, owner[places]))
         counts = np.zeros(len(words), np.int64)
         counts[places] = np.repeat(totals, np.diff(_runs(ngrams))) - leave_out * np.repeat(own, own)

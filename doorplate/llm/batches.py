@@ -9,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs begins, and at the end where the last one stops."""
@@ -35,6 +38,12 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def byte_strings(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """Like ``lists``, with each list as the bytes of its numbers, which Spark moves without looking at each."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts end to end, and the offsets of the texts in them. ASCII white space separates words."""
     parts = pc.ascii_split_whitespace(texts)
@@ -44,11 +53,22 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``split_words``, with each word as a 64-bit hash of its spelling with A to Z in lower case."""
-    words, offsets = split_words(pc.ascii_lower(texts))
-    spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    return hashes[words.indices.to_numpy()], offsets
+    """Like ``split_words``, with each word as a 64-bit hash of its spelling with A to Z in lower case.
+
+    All words are hashed side by side, eight bytes at a time. Only the rare long ones are hashed one by one.
+    """
+    data, offsets = raw_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " " * 8))
+    edges = np.flatnonzero(np.diff((data != 0x20) & ((data < 0x09) | (data > 0x0D)), prepend=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+    hashes = extended(eight_bytes[starts] & _FIRST_BYTES.take(lengths, mode="clip"), lengths.view(np.uint64))
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        longer = np.flatnonzero(lengths > done)
+        more = eight_bytes[starts[longer] + done] & _FIRST_BYTES.take(lengths[longer] - done, mode="clip")
+        hashes[longer] = extended(hashes[longer], more)
+    for word in np.flatnonzero(lengths > _SHORT_WORD_BYTES):
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return extended(hashes, np.uint64(0)), np.searchsorted(starts, offsets)
 
 
 def extended(prefixes: np.ndarray, last: np.ndarray) -> np.ndarray:

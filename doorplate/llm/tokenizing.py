@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from doorplate.llm.batches import offsets_of, raw_bytes, split_words
+from doorplate.llm.batches import byte_strings, raw_bytes, split_words
 
 ID_BYTES = 4
 _REMEMBERED_BYTES = 64 << 20
@@ -87,7 +87,7 @@ def _encoded(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.Array:
     for text in texts.to_numpy(zero_copy_only=False):
         ids += ids_of(text)
         offsets.append(len(ids))
-    return _strings(pa.large_binary(), np.array(ids, "<u4"), ID_BYTES * np.array(offsets))
+    return byte_strings(np.array(ids, "<u4"), np.array(offsets))
 
 
 def _stems_and_endings(words: pa.Array, plain_letters: frozenset[str]) -> pa.Array:
@@ -97,14 +97,10 @@ def _stems_and_endings(words: pa.Array, plain_letters: frozenset[str]) -> pa.Arr
     ends_in_letter = pc.is_in(pc.utf8_slice_codeunits(stems, -1), pa.array(plain_letters, stems.type))
     cuts = np.repeat(offsets, 2)[:-1]
     cuts[1::2] += pc.if_else(ends_in_letter, pc.binary_length(stems), pc.binary_length(words)).to_numpy()
-    parts = _strings(pa.large_string(), data, cuts)
+    parts = byte_strings(data, cuts).view(pa.large_string())
     return pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts)
 
 
 def _joined(pieces: pa.Array, offsets: np.ndarray) -> pa.Array:
     data, starts = raw_bytes(pieces)
-    return _strings(pa.large_binary(), data, starts[offsets])
-
-
-def _strings(kind: pa.DataType, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return byte_strings(data, starts[offsets])
