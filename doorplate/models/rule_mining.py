@@ -58,10 +58,8 @@ def candidate_rows(first_id: int, tier: int) -> list[Row]:
     ]
 
 
-def discover(
-    sales: DataFrame, certificates: DataFrame, reviews: DataFrame, rules: Sequence[Rule], top: int = 20
-) -> DataFrame:
-    """The ``top`` proposed rules, as rows that can be appended to the rule table as its last tiers.
+def discover(sales: DataFrame, certificates: DataFrame, reviews: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Every proposed rule that adds a sale, as rows that can be appended to the rule table as its last tiers.
 
     A candidate must be borne out by the verdicts on pairs that no current rule hits. It is then run on all unlinked
     sales, where it must tell streets apart. Proposals are ranked by ``added_sales``, what each links beyond the
@@ -79,7 +77,7 @@ def discover(
     supported = [candidates[row.rule_id - first_id] for row in one_row_per_candidate.collect()]
 
     trial = match(current.unmatched(), current.certificates, supported, all_tiers=True)
-    picks = greedy_order(trial, _rules_that_tell_streets_apart(trial), top)
+    picks = greedy_order(trial, _rules_that_tell_streets_apart(trial))
     described = small_frame(sales.sparkSession, rows, SCHEMAS["match_rules"])
     return (
         described.join(one_row_per_candidate, "rule_id")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from doorplate.functions.text import all_of, joined
 from doorplate.operators.joins import lookup
 from doorplate.rules.model import GuardedKey, Rule
-from doorplate.session import tuned
+from doorplate.session import materialize, tuned
+
+RULES_PER_PLAN = 1024
 
 
 def tuned_for_many_keys(spark: SparkSession) -> AbstractContextManager[None]:
@@ -63,6 +65,15 @@ def pairs_by_rule(sales: DataFrame, certificates: DataFrame, rules: Sequence[Rul
 
 def rules_hitting(pairs: DataFrame, sales: DataFrame, certificates: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``rule_nos``, the rules that accept it, to each given pair whose sale and certificate both exist."""
+    judged = _hit_by(pairs, sales, certificates, rules[:RULES_PER_PLAN])
+    for start in range(RULES_PER_PLAN, len(rules), RULES_PER_PLAN):
+        so_far = materialize(judged.withColumnRenamed("rule_nos", "earlier_nos"))
+        judged = _hit_by(so_far, sales, certificates, rules[start : start + RULES_PER_PLAN])
+        judged = judged.select(*pairs.columns, F.array_union("earlier_nos", "rule_nos").alias("rule_nos"))
+    return judged
+
+
+def _hit_by(pairs: DataFrame, sales: DataFrame, certificates: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     sale_sides = list(dict.fromkeys(rule.sale_side for rule in rules))
     certificate_sides = list(dict.fromkeys(rule.certificate_side for rule in rules))
     records = lookup(pairs, sales.selectExpr("transaction_uid", "struct(*) AS sale"), ["transaction_uid"], "inner")

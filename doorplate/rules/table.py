@@ -18,15 +18,10 @@ SALE_PIECES = {
 }
 CERTIFICATE_PIECES = {name: name for name in ("add", "add1", "add2", "add3")}
 
-MAX_RULES = 10_000
-
 
 def read_rules(table: DataFrame) -> list[Rule]:
-    """The rules of the table. They become part of the query plan, so more than ``MAX_RULES`` are refused."""
-    rows = table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"A rule table may hold at most {MAX_RULES} rules.")
-    return sorted(map(rule_from_row, rows), key=lambda rule: rule.number)
+    """The rules of the table. They become part of query plans, a bounded number at a time, so any number will do."""
+    return sorted(map(rule_from_row, table.toLocalIterator()), key=lambda rule: rule.number)
 
 
 def rule_from_row(row: Row) -> Rule:
