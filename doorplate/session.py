@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections import defaultdict
@@ -10,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,10 +27,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -60,26 +56,34 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_session(memory: str = "8g", cores: int | str = "*", shuffle_partitions: int = 200) -> SparkSession:
-    """A session on this machine alone. ``memory`` should be 4g or more."""
+def local_session(
+    memory: str = "8g", cores: int | str = "*", shuffle_partitions: int = 200, scratch: str | None = None
+) -> SparkSession:
+    """A session on this machine alone. ``memory`` should be 4g or more; ``scratch`` becomes the shared folder."""
     sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(shuffle_partitions)}
-    return build_session(f"local[{cores}]", LOCAL_SETTINGS | sizes)
+    folders = {"spark.checkpoint.dir": scratch} if scratch else {}
+    return build_session(f"local[{cores}]", LOCAL_SETTINGS | sizes | folders)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``; where that is unset, one in the session's warehouse."""
     context = spark.sparkContext
     current = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or current
     if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="doorplate-")
+        folder = default_shared_folder(spark.conf.get("spark.sql.warehouse.dir"), context.master)
     if current is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def default_shared_folder(warehouse: str, master: str) -> str:
+    """A folder in the warehouse. On a cluster, a warehouse on the local disk is refused."""
+    if urlparse(warehouse).scheme in ("", "file") and not master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return f"{warehouse.rstrip('/')}/_checkpoints"
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

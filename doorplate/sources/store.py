@@ -22,6 +22,7 @@ from doorplate.sources.files import Files
 
 DELETED = "_deleted"
 MAX_CHANGE_SETS = 8
+MAX_PARTS = 64
 _MANIFEST = "_manifest.json"
 
 
@@ -84,8 +85,11 @@ class Store:
         self.write_all({name: rows for name, rows in tables.items() if not self.exists(name)})
 
     def append(self, name: str, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows to an unpartitioned table, creating it if need be."""
+        """Add rows to an unpartitioned table, creating it if need be. Parts that have piled up are folded into one."""
         manifest = self._manifest(name) or _Manifest(schema=rows.schema.jsonValue())
+        if len(manifest.parts) >= MAX_PARTS:
+            self.write(name, self._read(name, manifest).unionByName(rows), tag)
+            return
         version = self._write_rows(name, rows)
         self._commit(name, version, replace(manifest, tag=tag, parts=[*manifest.parts, version]))
 

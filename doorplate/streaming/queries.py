@@ -1,7 +1,7 @@
 """The streaming queries. Each takes streaming DataFrames and returns a writer, for the caller to trigger and start.
 
-Records may arrive any number of years late, so there are no watermarks and state is kept for good; use the RocksDB
-state store, as ``build_session`` does. Progress is checkpointed in the store's workspace. After a stop, a query
+Records may arrive any number of years late, so there are no watermarks and state is kept for good: in RocksDB,
+unless the session names another store. Progress is checkpointed in the store's workspace. After a stop, a query
 started on the same workspace goes on without losing or repeating rows.
 """
 
@@ -17,15 +17,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from doorplate.functions.addresses import ADDRESS_KEY
 from doorplate.operators import choice, cleaning, first_tier, merging, pricing
 from doorplate.operators.cleaning import CERTIFICATE_CONTENT, SALE_CONTENT, SaleScope
-from doorplate.operators.joins import lookup
+from doorplate.operators.joins import in_postcodes_of, lookup
 from doorplate.operators.pricing import QualityBounds
 from doorplate.plans.maintenance import SALE, quarantine_updates
 from doorplate.session import concurrently, materialize_sized, small_frame
 from doorplate.sources.exports import PUBLISHED_HEADERS
 from doorplate.sources.store import Store
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _writer(stream: DataFrame, store: Store, table: str) -> DataStreamWriter:
+    settings = stream.sparkSession.conf
+    for name, value in STATE_ON_DISK.items():
+        settings.set(name, settings.get(name, value))
     return stream.writeStream.option("checkpointLocation", f"{store.root}/progress/{table}")
 
 
@@ -86,7 +96,7 @@ def link_feeds(
     """Append each first-tier pair to the table ``streamed_links`` once its later half has arrived.
 
     Earlier addresses wait in two stored tables, since join state would keep a crowded address in one partition.
-    Each batch scans them with ordinary joins, so few large batches are cheaper than many small ones. The links are
+    Each batch cuts them down to its own postcodes before any key is built or shuffled. The links are
     written first: a replayed batch that still owes them finds both tables as they were.
     """
     sales = cleaning.conform_sales(scope.apply(raw_sales)).select(*SALE, "postcode", "saon", "paon", "street")
@@ -98,7 +108,7 @@ def link_feeds(
             store.append(table, rows, tag)
 
     def link(arrivals: DataFrame, tag: str) -> None:
-        old_sales, old_certificates = map(store.read, sides)
+        old_sales, old_certificates = (in_postcodes_of(store.read(table), arrivals) for table in sides)
         new_sales = arrivals.where("transaction_uid IS NOT NULL").select(*sales.columns)
         delivered = arrivals.where("certificate_id IS NOT NULL").select(*certificates.columns).distinct()
         # Finding the repeats first lets a small batch be broadcast, instead of all earlier ids being shuffled.

@@ -8,8 +8,8 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session("6g", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    session = local_session("6g", shuffle_partitions=8, scratch=str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -18,6 +18,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The shared sample tables: about eleven thousand sales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -62,5 +62,14 @@ def cluster_session(settings):
 
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert shared_folder(cluster_session({"spark.sql.warehouse.dir": "hdfs:///tables"})) == "hdfs:///tables/_checkpoints"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(cluster_session({"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}))
+
+
+def test_appended_parts_are_folded_without_losing_rows(spark, store, monkeypatch):
+    monkeypatch.setattr("doorplate.sources.store.MAX_PARTS", 2)
+    for number in range(4):
+        store.append("t", spark.range(number, number + 1, numPartitions=1), f"batch {number}")
+    assert (rows(store.read("t")), store.tag("t")) == ([(0,), (1,), (2,), (3,)], "batch 3")
+    assert len({file.rpartition("/")[0] for file in store.read("t").inputFiles()}) == 2
