@@ -12,6 +12,7 @@ from doorplate.operators.choice import choose_from_links
 from doorplate.operators.joins import in_postcodes_of, occurring_in
 from doorplate.plans.preparation import clean_certificates, clean_sales
 from doorplate.session import concurrently, materialize, materialize_sized
+from doorplate.sources.deliveries import checksum
 from doorplate.sources.store import DELETED, Store
 from doorplate.sources.tables import read_table
 
@@ -51,22 +52,27 @@ def _price_register(register: DataFrame, certificates: DataFrame) -> DataFrame:
     return pricing.price(first_tier.choose(cleaning.clean_sales(merging.live_sales(register)), certificates))
 
 
-def refresh_prices(store: Store, updates: DataFrame) -> DataFrame:
-    """Apply updates to the store's ``priced_sales`` and ``register``, and return the priced rows that changed.
-
-    Copies and links never cross postcodes, so only those that a sale leaves or enters are priced again. The register
-    is updated last: until then a rerun finds the same updates pending.
-    """
+def _price_changes(store: Store, pending: DataFrame) -> DataFrame:
+    """Copies and links never cross postcodes, so only those that a sale leaves or enters are priced again."""
     register = store.read("register")
-    pending = materialize_sized(merging.pending_updates(register, updates))
     moved = register.join(pending, SALE, "left_semi").unionByName(pending)
     touched = materialize_sized(moved.select("postcode").fillna("").distinct())
-
     in_touched = F.coalesce(register["postcode"], F.lit("")) == touched["postcode"]
     unchanged = register.join(touched, in_touched, "left_semi").join(pending, SALE, "left_anti")
     new = _price_register(unchanged.unionByName(pending), in_postcodes_of(store.read("certificates"), touched))
-    changes = materialize(merging.differences(in_postcodes_of(store.read("priced_sales"), touched), new, SALE))
+    return merging.differences(in_postcodes_of(store.read("priced_sales"), touched), new, SALE)
 
+
+def refresh_prices(store: Store, updates: DataFrame) -> DataFrame:
+    """Apply updates to the store's ``priced_sales`` and ``register``, and return the priced rows that changed.
+
+    The changes are stored first, as ``price_changes``, and the register is updated last. Until then a rerun finds the
+    same updates pending, and takes up the changes that were stored for them.
+    """
+    pending = materialize_sized(merging.pending_updates(store.read("register"), updates))
+    if store.tag("price_changes") != (tag := checksum(pending)):
+        store.write("price_changes", _price_changes(store, pending), tag)
+    changes = store.read("price_changes")
     store.upsert("priced_sales", changes.selectExpr(*SALE, "new.*", f"new IS NULL AS {DELETED}"), SALE)
     store.upsert("register", pending, SALE)
     return changes.selectExpr(

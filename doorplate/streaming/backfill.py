@@ -5,15 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from doorplate.plans.preparation import clean_certificates
+from doorplate.operators.cleaning import clean_certificates
+from doorplate.sources.deliveries import checksum, describe_files
 from doorplate.sources.store import Store
-from doorplate.sources.tables import read_table
+from doorplate.sources.tables import read_table, table_path
 from doorplate.streaming import queries
 
 
+def _unchanged_table(store: Store, data_dir: str, table: str) -> DataFrame:
+    """The input table. A workspace resumes its backfill, so it refuses files other than those that it began with."""
+    files, record = describe_files(store.spark, table_path(data_dir, table)), f"{table}_files"
+    version = checksum(files)
+    if not store.exists(record):
+        store.write(record, files, version)
+    elif store.tag(record) != version:
+        raise RuntimeError(
+            f"The table {table} has changed since the backfill in {store.root} began. "
+            "Use a new workspace, or send the new rows through the streaming query."
+        )
+    return read_table(store.spark, data_dir, table)
+
+
+def _certificates(store: Store, data_dir: str) -> DataFrame:
+    return clean_certificates(_unchanged_table(store, data_dir, "certificates"))
+
+
 def replay(store: Store, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """The table as a stream of a few batches, each a point to resume from. Its rows are dealt out to files once."""
-    rows, feed = read_table(store.spark, data_dir, table), f"{table}_feed"
+    rows, feed = _unchanged_table(store, data_dir, table), f"{table}_feed"
     files_per_batch = max(rows.rdd.getNumPartitions(), 1)
     store.write_missing({feed: rows.repartition(files_per_batch * batches)})
     reader = store.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
@@ -46,14 +65,14 @@ def stream_link_both_feeds(spark: SparkSession, data_dir: str, workspace: str |
 def stream_price_sales(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Clean, link, price and check each sale as it is registered."""
     store = Store(spark, workspace)
-    drain(queries.price_sales(replay(store, data_dir, "price_paid"), clean_certificates(spark, data_dir), store))
+    drain(queries.price_sales(replay(store, data_dir, "price_paid"), _certificates(store, data_dir), store))
     return store.read("streamed_prices")
 
 
 def stream_match_rate(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Monitor the link rate per month of sale, to spot a drift in address quality."""
     store = Store(spark, workspace)
-    drain(queries.monitor_match_rate(replay(store, data_dir, "price_paid"), clean_certificates(spark, data_dir), store))
+    drain(queries.monitor_match_rate(replay(store, data_dir, "price_paid"), _certificates(store, data_dir), store))
     return store.read("monthly_match_rate")
 
 
@@ -68,5 +87,5 @@ def stream_sale_updates(spark: SparkSession, data_dir: str, workspace: str | Non
     """Maintain sale counts and turnover per district and year while updates arrive out of order."""
     store = Store(spark, workspace)
     updates = replay(store, data_dir, "price_paid_updates")
-    drain(queries.maintain_turnover(updates, read_table(spark, data_dir, "price_paid"), store))
+    drain(queries.maintain_turnover(updates, _unchanged_table(store, data_dir, "price_paid"), store))
     return store.read("turnover")

@@ -38,7 +38,8 @@ def test_merging_the_archive_twice_changes_nothing(spark, awkward_dir, store):
 def test_a_price_refresh_survives_a_stop_and_a_repeat(spark, awkward_dir, store):
     with stopping_at_upsert("register"), pytest.raises(InterruptedError):
         maintenance.refresh_prices_after_updates(spark, awkward_dir, store.root)
-    maintenance.refresh_prices_after_updates(spark, awkward_dir, store.root)
+    unbroken = run_sql(awkward_dir, definition("refresh_prices_after_updates"))
+    assert_same_rows(maintenance.refresh_prices_after_updates(spark, awkward_dir, store.root), unbroken)
     assert maintenance.refresh_prices_after_updates(spark, awkward_dir, store.root).isEmpty()
     rebuilt = run_sql(awkward_dir, definition("priced_sales", price_paid="updated_sales"))
     assert_same_rows(store.read("priced_sales"), rebuilt)

@@ -10,7 +10,7 @@ from doorplate.session import tuned
 from doorplate.sources.store import Store
 from doorplate.sources.tables import SCHEMAS
 from doorplate.streaming import queries
-from doorplate.streaming.backfill import drain
+from doorplate.streaming.backfill import drain, stream_certificate_ingest
 from tests.support import (
     DAY,
     arrow_table,
@@ -23,6 +23,7 @@ from tests.support import (
     sale,
     stopping_at_upsert,
     update,
+    write_tables,
 )
 
 
@@ -135,3 +136,12 @@ def test_turnover_survives_a_stop_between_its_two_writes(spark, tmp_path, store)
     drain(queries.maintain_turnover(feed.stream, opening, store))
     assert rows(store.read("turnover")) == [("NORTH", 2020, 1, 100), (None, 2020, 1, 2)]
     assert rows(store.read("quarantined_updates"), "update_id") == [(8,)]
+
+
+def test_a_backfill_resumes_on_its_own_input_and_refuses_a_grown_one(spark, tmp_path, store):
+    data_dir = write_tables(tmp_path, certificates=[certificate(1)])
+    assert [stream_certificate_ingest(spark, data_dir, store.root).count() for _ in range(2)] == [1, 1]
+    assert "RocksDB" in (tmp_path / "work/progress/ingested_certificates/offsets/0").read_text()
+    write_tables(tmp_path, certificates=[certificate(1), certificate(2, "14, High Street")])
+    with pytest.raises(RuntimeError, match="certificates has changed since the backfill"):
+        stream_certificate_ingest(spark, data_dir, store.root)
