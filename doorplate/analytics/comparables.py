@@ -1,9 +1,10 @@
 """Value each sale by the exact median unit price of the sales near it in the year before.
 
-No pairs of sales are formed. Sales at one point on one day make a single request. The map is cut into tiles, and
-the sales within reach of a tile are sorted by price and cut into slices of bounded size. A first pass counts each
-request's comparables per slice, which tells which slice holds its middle ranks; a second pass reads those prices.
-A crowded tile simply has more slices, and so more tasks.
+No pairs of sales are formed. Sales at one point on one day make a single request. Requests are grouped into tiles of
+the map and periods of time, and where a tile has many points, into lots of those. The sales within reach of such a
+group are sorted by price and cut into slices of bounded size. A first pass counts each request's comparables per slice,
+which tells which slice holds its middle ranks; a second pass reads those prices. A crowded tile simply has more lots
+and slices, and so more tasks.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 from doorplate.analytics.kernels import search_slice
 from doorplate.operators.joins import lookup
 from doorplate.operators.ordering import sorted_slices
-from doorplate.session import materialize
+from doorplate.session import materialize, materialize_sized
 
 SLICE_ROWS = 100_000
 TILE_RADII = 8
+PERIOD_WINDOWS = 8
+LOT_POINTS = 128
 
-_TILE = ["tile_x", "tile_y"]
+_AREA = ["tile_x", "tile_y", "period"]
+_TILE = [*_AREA, "lot"]
 _REQUEST = ["easting", "northing", "day"]
 
 
@@ -34,14 +38,22 @@ def value_by_comparables(
         )
     )
 
-    def tiles(reach: int) -> DataFrame:
-        rows = located
-        for tile, axis in zip(_TILE, _REQUEST):
-            first, last = (F.floor((F.col(axis) + shift) / (radius * TILE_RADII)) for shift in (-reach, reach))
-            rows = rows.withColumn(tile, F.explode(F.sequence(first, last)))
-        return rows.select(*_TILE, *_REQUEST, "priceper")
+    def areas(reaches: list[tuple[int, int]]) -> DataFrame:
+        rows = located.select(*_REQUEST, "priceper")
+        widths = (radius * TILE_RADII, radius * TILE_RADII, days * PERIOD_WINDOWS)
+        for name, axis, width, reach in zip(_AREA, _REQUEST, widths, reaches):
+            first, last = (F.floor((F.col(axis) + shift) / width) for shift in reach)
+            rows = rows.withColumn(name, F.explode(F.sequence(first, last)))
+        return rows
 
-    sorted_sales = sorted_slices(tiles(radius), [*_TILE, "priceper", "day"])
+    requests = areas([(0, 0)] * 3).drop("priceper").distinct()
+    lots = F.ceil(F.count_distinct("easting", "northing") / LOT_POINTS).alias("lots")
+    lots = materialize_sized(requests.groupBy(*_AREA).agg(lots))
+    own_lot = F.pmod(F.xxhash64("easting", "northing"), "lots")
+    requests = lookup(requests, lots, _AREA, "inner").withColumn("lot", own_lot).drop("lots")
+    in_reach = lookup(areas([(-radius, radius), (-radius, radius), (1, days)]), lots, _AREA, "inner")
+    in_reach = in_reach.withColumn("lot", F.expr("explode(sequence(0L, lots - 1))")).drop("lots")
+    sorted_sales = sorted_slices(in_reach, [*_TILE, "priceper", "day"])
 
     # Each use gets columns of its own, since the two sides of a cogroup may not share any.
     def sliced() -> DataFrame:
@@ -53,7 +65,7 @@ def value_by_comparables(
         by_slice = requests.groupBy(*_TILE, "slice").cogroup(sliced().groupBy(*_TILE, "slice"))
         return by_slice.applyInArrow(lambda asked, sales: search_slice(asked, sales, radius, days), answers)
 
-    asked = lookup(tiles(0).drop("priceper").distinct(), sliced().select(*_TILE, "slice").distinct(), _TILE, "inner")
+    asked = lookup(requests, sliced().select(*_TILE, "slice").distinct(), _TILE, "inner")
     counted = search(asked.selectExpr("*", "-1L AS low_rank", "-1L AS high_rank")).where("found > 0")
 
     own_slices = Window.partitionBy(*_REQUEST).orderBy("slice")

@@ -43,22 +43,46 @@ def search_slice(requests: pa.Table, sales: pa.Table, radius: int, days: int) ->
     """Answer requests, each a point and a day, from one price slice of the sales around them.
 
     ``found`` counts the sales in reach. ``picked`` sums their prices at ``low_rank`` and ``high_rank``, where the
-    slice has such ranks.
+    slice has such ranks. The slice is sorted once, and all days of a point are answered together.
     """
     requests = requests.sort_by([("easting", "ascending"), ("northing", "ascending")])
     sales = sales.sort_by("day")
     east, north, sold_on, price = (sales[name].to_numpy() for name in ("easting", "northing", "day", "priceper"))
     x, y, day = (requests[name].to_numpy() for name in ("easting", "northing", "day"))
     ranks = np.stack([requests["low_rank"].to_numpy(), requests["high_rank"].to_numpy()], axis=1)
+    by_price = np.argsort(price, kind="stable")
+    place = np.argsort(by_price)
 
     found, picked = np.zeros(len(day), np.int64), np.zeros(len(day))
     starts = np.flatnonzero(np.diff(x, prepend=x[:1] - 1) | np.diff(y, prepend=y[:1]))
     for start, stop in zip(starts, [*starts[1:], len(day)]):
-        near = (east - x[start]) ** 2 + (north - y[start]) ** 2 <= radius**2
+        near = np.flatnonzero((east - x[start]) ** 2 + (north - y[start]) ** 2 <= radius**2)
         first, last = np.searchsorted(sold_on[near], [day[start:stop] - days, day[start:stop]])
         found[start:stop] = last - first
-        near_prices = price[near]
-        for offset in np.flatnonzero(ranks[start:stop, 1] >= 0):
-            ordered = np.sort(near_prices[first[offset] : last[offset]])
-            picked[start + offset] = sum(ordered[rank] for rank in ranks[start + offset] if 0 <= rank < len(ordered))
+        asking, end = np.nonzero((ranks[start:stop] >= 0) & (ranks[start:stop] < found[start:stop, None]))
+        if len(asking):
+            places = _ranked_in_ranges(place[near], first[asking], last[asking], ranks[start + asking, end])
+            np.add.at(picked, start + asking, price[by_price[places]])
     return requests.append_column("found", pa.array(found)).append_column("picked", pa.array(picked))
+
+
+def _ranked_in_ranges(values: np.ndarray, first: np.ndarray, last: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """For each question the value of that ``rank`` in ``values[first:last]``; the values are distinct small numbers.
+
+    Running counts per band of values, taken at the ends of the ranges, tell which band holds the answer. Only that
+    band is then searched, so a question costs about the square root of the number of values.
+    """
+    width = int(values.max() ** 0.5) + 1
+    ends, end_of = np.unique(np.concatenate([first, last]), return_inverse=True)
+    stretch = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    counts = np.bincount(stretch * width + values[: ends[-1]] // width, minlength=len(ends) * width)
+    before = counts.reshape(-1, width).cumsum(axis=0)
+    in_band = before[end_of[len(first) :]] - before[end_of[: len(first)]]
+    is_below = in_band.cumsum(axis=1) <= rank[:, None]
+    band, rank_in_band = is_below.sum(axis=1), rank - (in_band * is_below).sum(axis=1)
+
+    position = np.full(width * width, -1)
+    position[values] = np.arange(len(values))
+    positions = position.reshape(width, width)[band]
+    is_inside = (positions >= first[:, None]) & (positions < last[:, None])
+    return band * width + (is_inside.cumsum(axis=1) <= rank_in_band[:, None]).sum(axis=1)

@@ -9,6 +9,7 @@ from doorplate.functions.addresses import HAS_UNIT, SOLD_FLAT
 from doorplate.operators import choice, first_tier, timeline
 from doorplate.operators.cascade import ADDRESS_ID, Matches
 from doorplate.operators.joins import in_postcodes_of, lookup
+from doorplate.operators.matching import KEY_GROUP
 from doorplate.operators.merging import differences
 from doorplate.operators.ordering import running_totals
 from doorplate.session import materialize, small_frame
@@ -74,19 +75,50 @@ def with_unmatched_reason(unmatched: DataFrame, certificates: DataFrame) -> Data
 
 
 def rule_yield(matches: Matches) -> DataFrame:
-    """Per rule: its links, the sales whose lowest rule it is, and their running share of the linkable sales."""
-    links = materialize(matches.weighted(matches.address_links()))
+    """Per rule: its links, the sales whose lowest rule it is, and their running share of the linkable sales.
+
+    No links are formed. Sales that hit the same groups of certificates make one case, which is counted once.
+    """
+    members = materialize(matches.members())
+    sizes = members.groupBy(*KEY_GROUP).agg(F.count("*").alias("size"))
+    cases = materialize(
+        lookup(matches.weighted(matches.address_hits()), sizes, KEY_GROUP, "inner")
+        .groupBy(*ADDRESS_ID, "sales")
+        .agg(F.sort_array(F.collect_set(F.struct("size", *KEY_GROUP)), asc=False).alias("groups"))
+        .groupBy("groups")
+        .agg(F.sum("sales").alias("sales"))
+        .withColumn("case_id", F.monotonically_increasing_id())
+    )
     tiers = {(rule.number, rule.tier) for rule in matches.rules}
-    book = small_frame(links.sparkSession, tiers, "rule_no int, tier int")
-    link_counts = links.groupBy("rule_no").agg(F.sum("sales").alias("links"))
-    lowest_rules = links.groupBy(*ADDRESS_ID, "sales").agg(F.min("rule_no").alias("rule_no"))
-    sale_counts = lowest_rules.groupBy("rule_no").agg(F.sum("sales").alias("sale_count"))
+    book = small_frame(cases.sparkSession, tiers, "rule_no int, tier int")
+    link_counts = _links_by_rule(cases, members)
+    sale_counts = cases.groupBy(F.array_min("groups.rule_no").alias("rule_no")).agg(F.sum("sales").alias("sale_count"))
     linkable = in_postcodes_of(matches.sales, matches.certificates).select(F.count("*")).scalar()
     one_row_per_rule = book.join(link_counts, "rule_no", "left").join(sale_counts, "rule_no", "left").fillna(0)
     so_far = F.sum("sale_count").over(Window.orderBy("rule_no"))
     return one_row_per_rule.withColumn("cumulative_pct", F.try_divide(100 * so_far, linkable))
 
 
+def _links_by_rule(cases: DataFrame, members: DataFrame) -> DataFrame:
+    """Credit each certificate of a case to the lowest rule that accepts it.
+
+    A case's largest group is credited by its size. Only the certificates of its other groups are listed, and those
+    that are in the largest as well are taken off it again.
+    """
+    largest = cases.selectExpr("groups[0].rule_no AS rule_no", "sales * groups[0].size AS links")
+    others = cases.selectExpr("case_id", "sales", "groups[0] AS largest", "inline(slice(groups, 2, size(groups)))")
+    listed = (
+        lookup(others, members, KEY_GROUP, "inner")
+        .groupBy("case_id", "sales", "largest", "certificate_id")
+        .agg(F.min("rule_no").alias("lowest"))
+        .select("sales", "lowest", "certificate_id", "largest.*")
+    )
+    credits = lookup(listed, members.withColumn("rival", F.col("rule_no")), [*KEY_GROUP, "certificate_id"]).selectExpr(
+        "stack(2, least(lowest, rival), sales, rival, -sales) AS (rule_no, links)"
+    )
+    return largest.unionByName(credits.dropna()).groupBy("rule_no").agg(F.sum("links").alias("links"))
+
+
 def link_changes(old_links: DataFrame, new_links: DataFrame, sales: DataFrame) -> DataFrame:
     """The pairs that one run of the linkage gained, lost or moved to another rule, compared with an older run."""
     changed = differences(old_links, new_links.drop("tier"), ["transaction_uid", "certificate_id"])

@@ -90,7 +90,7 @@ class Matches:
 
     def address_hits(self) -> DataFrame:
         """One row per distinct sale address and rule: its tier and the key group of certificates that it accepts."""
-        return _union(step.address_hits for step in self._passes).drop("slot")
+        return _union(step.address_hits for step in self._passes)
 
     def hits(self) -> DataFrame:
         """The same per sale."""
@@ -103,7 +103,7 @@ class Matches:
     def members(self) -> DataFrame:
         """The certificates of the key groups that were hit."""
         return _union(
-            step.with_certificates(step.address_hits.select("slot", *KEY_GROUP).distinct()) for step in self._passes
+            step.with_certificates(step.address_hits.select(*KEY_GROUP).distinct()) for step in self._passes
         ).select(*KEY_GROUP, "certificate_id")
 
     def address_links(self) -> DataFrame:

@@ -24,8 +24,8 @@ from doorplate.rules.model import GuardedKey, Rule
 
 VALUE = ["high", "low"]
 
-# Names one set of certificates: those to which one rule gives one value.
-KEY_GROUP = [*VALUE, "rule_no"]
+# Names one set of certificates: those to which one entry of a rule gives one value.
+KEY_GROUP = [*VALUE, "rule_no", "slot"]
 
 
 def fingerprint(columns: Sequence[str], names: Sequence[str]) -> list[str]:
@@ -69,14 +69,19 @@ class Matcher:
     def hits(self, sales: DataFrame, ids: Sequence[str], certificate_values: DataFrame) -> DataFrame:
         """One row per sale and rule that accepts any certificate: the ``ids``, slot, tier and key group.
 
-        Certificates are first reduced to one row per value, so no pairs are formed however many share it.
+        Certificates are first reduced to one row per value, so no pairs are formed however many share it. The bits
+        are unpacked a byte at a time, so that the many empty bytes cost no row per rule.
         """
         known = certificate_values.groupBy(*VALUE).agg(*(F.bit_or(word).alias(f"their_{word}") for word in self._words))
         common = [f"({word} & their_{word})" for word in self._words]
         return (
             _join_on_value(self._values(sales, ids, self._sale_keys), known, f"{' | '.join(common)} <> 0")
-            .selectExpr("*", f"explode({numbers(range(len(self.rules)))}) AS slot")
-            .where(self._has_bit(common))
+            .selectExpr("*", f"explode({numbers(range(0, len(self.rules), 8))}) AS slot")
+            .selectExpr(*ids, *VALUE, "slot AS first_slot", f"{self._bits_from_slot(common)} & 255 AS byte")
+            .where("byte <> 0")
+            .selectExpr("*", f"explode({numbers(range(8))}) AS bit")
+            .where("bit_get(byte, bit) = 1")
+            .withColumn("slot", F.col("first_slot") + F.col("bit"))
             .selectExpr(
                 *ids,
                 *VALUE,
@@ -88,12 +93,13 @@ class Matcher:
 
     def with_certificates(self, hits: DataFrame, certificate_values: DataFrame) -> DataFrame:
         """Each hit once per certificate of its key group."""
-        return _join_on_value(hits, certificate_values, self._has_bit(self._words)).drop(*self._words)
+        has_bit = f"{self._bits_from_slot(self._words)} & 1 = 1"
+        return _join_on_value(hits, certificate_values, has_bit).drop(*self._words)
 
     @staticmethod
-    def _has_bit(words: Sequence[str]) -> str:
+    def _bits_from_slot(words: Sequence[str]) -> str:
         cases = " ".join(f"WHEN slot < {64 * index + 64} THEN {word}" for index, word in enumerate(words))
-        return f"bit_get(CASE {cases} END, slot % 64) = 1"
+        return f"shiftright(CASE {cases} END, slot % 64)"
 
     def _keys_on_open_routes(self, sales: DataFrame) -> DataFrame:
         """Per postcode, the positions of the certificate keys whose rules any of its sales can reach."""

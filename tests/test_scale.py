@@ -2,15 +2,18 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from doorplate.analytics.comparables import value_by_comparables
 from doorplate.analytics.link_reports import rule_yield
 from doorplate.operators import cascade, first_tier
 from doorplate.operators.joins import lookup
 from doorplate.operators.ordering import numbered
 from doorplate.plans import linkage, preparation, prices
 from doorplate.rules.book import GENERAL
+from doorplate.rules.model import Rule, key
 from doorplate.session import tuned
 from tests.support import certificate, certificates_frame, rows, sale, sales_frame
 
@@ -28,14 +31,15 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
+def multiplied(single, times=CROWD, **columns):
+    values = {name: F.lit(value) for name, value in single.first().asDict().items()}
+    values |= {name: F.expr(sql) for name, sql in columns.items()}
+    return single.sparkSession.range(times).withColumns(values).drop("id")
+
+
 @pytest.fixture(scope="module")
 def one_address(spark):
     """Made-up sales and certificates that all share one address: ten billion pairs, if anything formed them."""
-
-    def multiplied(single, **columns):
-        values = {name: F.lit(value) for name, value in single.first().asDict().items()}
-        return spark.range(CROWD).withColumns(values | {name: F.expr(sql) for name, sql in columns.items()}).drop("id")
-
     some_day = "date_add(date'2012-01-01', int(id % 5000))"
     sales = multiplied(sales_frame(spark, [sale("")]), transaction_uid="string(id)", dateoftransfer=some_day)
     certificates = multiplied(certificates_frame(spark, [certificate(0)]), certificate_id="id", inspectiondate=some_day)
@@ -52,6 +56,34 @@ def test_counting_the_links_of_one_crowded_address_forms_no_pairs(one_address):
     assert rows(yields.where("links > 0")) == [(3, 1, CROWD * CROWD, CROWD, 100.0)]
 
 
+def test_counting_the_links_of_different_addresses_under_one_loose_key_forms_no_pairs(spark):
+    streets = 20_000
+    sales = multiplied(sales_frame(spark, [sale("")]), streets, transaction_uid="string(id)", street="'LANE ' || id")
+    certificates = certificates_frame(spark, [certificate(0, "12")])
+    certificates = multiplied(certificates, streets, certificate_id="id", add="'12 LANE ' || id")
+    rules = [Rule(1, 1, key("paon", "street"), key("add")), Rule(2, 1, key("paon"), key("add1"))]
+    yields = rule_yield(cascade.match(sales, certificates, rules))
+    assert rows(yields) == [(1, 1, streets, streets, 100.0), (2, 1, streets * (streets - 1), 0, 100.0)]
+
+
+def test_comparables_in_one_crowded_tile_are_exact(spark):
+    priced = spark.range(CROWD).selectExpr(
+        "id AS transaction_uid",
+        "string(id % 400) AS postcode",
+        "date_add(date'2012-01-01', int(id % 3001)) AS dateoftransfer",
+        "double(id * 7919 % 10007) AS priceper",
+        "1D AS tfarea",
+    )
+    directory = spark.range(400).selectExpr("string(id)", "id % 20 * 20", "id DIV 20 * 20")
+    directory = directory.toDF("postcode", "easting", "northing")
+    found = rows(value_by_comparables(priced, directory), "transaction_uid", "comparables", "median_priceper")
+    ids = np.arange(CROWD)
+    (north, east), days, prices = np.divmod(ids % 400, 20), ids % 3001, ids * 7919 % 10007
+    for n in range(1, CROWD, 997):
+        near = (20 * np.hypot(east - east[n], north - north[n]) <= 250) & (days < days[n]) & (days >= days[n] - 365)
+        assert found[n] == (n, near.sum(), np.median(prices[near]) if near.any() else None)
+
+
 def test_the_cascade_splits_one_crowded_address_and_chooses_without_pairs(spark, one_address, capsys):
     matches = cascade.match(*one_address, GENERAL)
     assert matches.choices(*one_address).where("certificate_id = bigint(transaction_uid) % 5000").count() == CROWD
