@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,14 +36,47 @@ def correlations(measured: DataFrame, bounds: QualityBounds = QualityBounds()) -
     return every_cell.join(found, every_cell.columns, "left").fillna({"n": 0})
 
 
+def _bucket(value: str, low: str, high: str, buckets: int) -> str:
+    return f"if({high} = {low}, 0, int(least(floor(({value} - {low}) * {buckets} / ({high} - {low})), {buckets - 1})))"
+
+
 def histograms(measured: DataFrame, bounds: QualityBounds = QualityBounds(), buckets: int = 30) -> DataFrame:
     """Equal-width histograms of each stage's finite values of each metric; empty buckets give no row."""
     staged = _by_stage(materialize(measured.select(*METRICS)), bounds)
     values = staged.unpivot("stage", list(METRICS), "metric", "value").where(is_finite(F.col("value")))
     eight_ranges = values.groupBy("stage", "metric").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    bucket = f"if(high = low, 0, int(least(floor((value - low) * {buckets} / (high - low)), {buckets - 1})))"
     return (
         values.join(F.broadcast(eight_ranges), ["stage", "metric"])
-        .groupBy("stage", "metric", F.expr(bucket).alias("bucket"), "low", "high")
+        .groupBy("stage", "metric", F.expr(_bucket("value", "low", "high", buckets)).alias("bucket"), "low", "high")
+        .agg(F.count("*").alias("records"))
+    )
+
+
+def pair_plot(measured: DataFrame, bounds: QualityBounds = QualityBounds(), buckets: int = 30) -> DataFrame:
+    """The joint histogram and Pearson's ``r`` for each stage and pair of metrics, a metric with itself included.
+
+    A pair uses the rows where both are finite; empty cells give no row. ``measured`` is read twice, so store it first.
+    """
+    pairs = list(combinations_with_replacement(METRICS, 2))
+    entries = ", ".join(f"'{a}', '{b}', {a}, {b}" for a, b in pairs)
+    panel = ["stage", "metric_a", "metric_b"]
+    points = (
+        _by_stage(measured, bounds)
+        .selectExpr("stage", f"stack({len(pairs)}, {entries}) AS (metric_a, metric_b, x, y)")
+        .where(is_finite(F.col("x")) & is_finite(F.col("y")))
+    )
+    twenty_panels = points.groupBy(*panel).agg(F.min("x"), F.max("x"), pearson("x", "y")).collect()
+    ranges = {(stage, a): (low, high) for stage, a, b, low, high, _ in twenty_panels if a == b}
+    described = small_frame(
+        measured.sparkSession,
+        [(stage, a, b, *ranges[stage, a], *ranges[stage, b], r) for stage, a, b, _, _, r in twenty_panels],
+        "stage string, metric_a string, metric_b string, low_a double, high_a double, low_b double, high_b double, "
+        "r double",
+    )
+    cell = [f"{_bucket(value, f'low_{side}', f'high_{side}', buckets)} AS bucket_{side}" for value, side in ("xa", "yb")]
+    return (
+        points.join(F.broadcast(described), panel)
+        .groupBy(*described.columns, *map(F.expr, cell))
         .agg(F.count("*").alias("records"))
+        .select(*panel, "bucket_a", "bucket_b", "records", *described.drop(*panel).columns)
     )

@@ -3,19 +3,52 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
+import datetime as dt
 import inspect
 import logging
 from collections.abc import Sequence
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 from doorplate.catalogue import jobs
 from doorplate.operators.cascade import Edits
+from doorplate.operators.cleaning import SaleScope
+from doorplate.operators.pricing import NO_BOUNDS, QualityBounds
 from doorplate.plans.file_run import OUTPUTS, STAGES, FileRun
+from doorplate.rules.book import STANDARD_RULES
+from doorplate.rules.model import RESPELLED_ADD1, with_trimmed_sale_keys
 from doorplate.session import build_session, local_session
 from doorplate.sources.edit_lists import read_corrections_file, read_dictionary_file, standard_corrections
 from doorplate.sources.store import Store
 
+log = logging.getLogger(__name__)
+
+Settings = TypeVar("Settings", SaleScope, QualityBounds)
+
+
+def _codes(listed: str) -> tuple[str, ...]:
+    return tuple(filter(None, listed.split(",")))
+
+
+def _add_settings(run: argparse.ArgumentParser) -> None:
+    scope = run.add_argument_group("which sales are used")
+    scope.add_argument("--dropped-types", type=_codes, metavar="CODES", help="separated by commas; default O")
+    scope.add_argument("--dropped-categories", type=_codes, metavar="CODES", help="default B; '' keeps all")
+    scope.add_argument("--before", type=dt.date.fromisoformat, metavar="DATE", help=f"default {SaleScope.before}")
+    scope.add_argument("--needs-postcode", action="store_true", help="leave out sales without a postcode")
+
+    bounds = run.add_argument_group("which prices are published")
+    for name, default in dataclasses.asdict(QualityBounds()).items():
+        bounds.add_argument(f"--{name.replace('_', '-')}", type=float, metavar="N", help=f"default {default}")
+    bounds.add_argument("--no-bounds", action="store_true", help="apply only the bounds that are given")
+
+
+def _overridden(defaults: Settings, options: argparse.Namespace) -> Settings:
+    given = {name: getattr(options, name) for name in dataclasses.asdict(defaults)}
+    return dataclasses.replace(defaults, **{name: value for name, value in given.items() if value is not None})
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="doorplate", description=__doc__)
@@ -29,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--corrections", help="CSV file of corrections, in place of the standard list")
     run.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
     run.add_argument("--force", action="store_true", help="run stages even if they are up to date")
+    run.add_argument("--trim-keys", action="store_true", help="ignore tabs and other white space around sale keys")
+    _add_settings(run)
 
     job = commands.add_parser("job", help="run one job on a folder of Parquet tables and store its result")
     job.add_argument("name", choices=sorted(jobs()), metavar="name", help="see the list command")
@@ -48,7 +83,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         read_dictionary_file(spark, options.dictionary) if options.dictionary else None,
         read_corrections_file(spark, options.corrections) if options.corrections else standard_corrections(spark),
     )
-    ran = FileRun(store, options.sales, options.certificates, edits).run(stages, options.force)
+    if edits.dictionary is None and "link" in stages:
+        idle = ", ".join(str(rule.number) for rule in STANDARD_RULES if rule.reads(RESPELLED_ADD1))
+        log.warning("Without --dictionary, rules %s link nothing.", idle)
+    rules = with_trimmed_sale_keys(STANDARD_RULES) if options.trim_keys else STANDARD_RULES
+    scope = _overridden(SaleScope(), options)
+    bounds = _overridden(NO_BOUNDS if options.no_bounds else QualityBounds(), options)
+    ran = FileRun(store, options.sales, options.certificates, edits, rules, scope, bounds).run(stages, options.force)
     for stage in stages:
         print(f"{stage}: {'done' if stage in ran else 'up to date'}")
         for output in OUTPUTS[stage]:

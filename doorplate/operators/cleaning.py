@@ -7,7 +7,9 @@ row per task before it is shuffled.
 from __future__ import annotations
 
 import datetime as dt
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +44,15 @@ ADDRESS_LINES = ("add1", "add2", "add3", "add")
 
 @dataclass(frozen=True)
 class SaleScope:
-    """Which sales to keep. By default "other" properties and additional, non-market sales are left out."""
+    """Which sales to keep. By default "other" properties and additional, non-market sales are left out.
+
+    Sales without a postcode stay by default, and are then linked within one nationwide block.
+    """
 
     dropped_types: tuple[str, ...] = ("O",)
     dropped_categories: tuple[str, ...] = ("B",)
     before: dt.date = dt.date(2026, 4, 1)
+    needs_postcode: bool = False
 
     def tests(self) -> dict[str, Column]:
         """What a raw sale must pass, by name. A missing value fails."""
@@ -55,11 +61,14 @@ class SaleScope:
             "type": kind.isNotNull() & ~kind.isin(list(self.dropped_types)),
             "category": category.isNotNull() & ~category.isin(list(self.dropped_categories)),
             "date": date.isNotNull() & (date < F.lit(self.before.isoformat()).cast("timestamp_ntz")),
+            "postcode": (F.col("postcode") != "").eqNullSafe(True) if self.needs_postcode else F.lit(True),
         }
 
+    def admits(self) -> Column:
+        return reduce(operator.and_, self.tests().values())
+
     def apply(self, raw_sales: DataFrame) -> DataFrame:
-        kind, category, date = self.tests().values()
-        return raw_sales.where(kind & category & date)
+        return raw_sales.where(self.admits())
 
 
 def merge_copies(records: DataFrame, content: list[str], id_column: str) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.text import DIGIT, literal
 from doorplate.operators.cleaning import SALE_CONTENT
+from doorplate.operators.cleaning import CERTIFICATE_NAMES, standardise_certificates
 from doorplate.operators.joins import lookup
+from doorplate.operators.ordering import numbered
 from doorplate.sources.tables import CERTIFICATE_FIELDS, SALE_FIELDS
 
 # Added, changed and deleted.
@@ -85,6 +87,17 @@ def missing_from_archive(certificates: DataFrame, archive: DataFrame) -> DataFra
     return lookup(latest, known, _IDENTITY, "left_anti").select("record.*")
 
 
+def with_archived(certificates: DataFrame, archived: DataFrame) -> DataFrame:
+    """Cleaned certificates and the rows of ``missing_from_archive`` as one table, with ``origin`` and ``record_id``.
+
+    Archived rows get the ids after the largest current one, in the order of their keys, and so lose final ties.
+    """
+    last_id = certificates.agg(F.zeroifnull(F.max("certificate_id"))).scalar()
+    added = numbered(standardise_certificates(archived), ["record_id", *CERTIFICATE_NAMES.values()], "certificate_id")
+    current = certificates.selectExpr("*", "'current' AS origin", "string(certificate_id) AS record_id")
+    return current.unionByName(added.withColumn("certificate_id", F.col("certificate_id") + last_id))
+
+
 def _with_address_key(certificates: DataFrame) -> DataFrame:
     others = literal(rf"[^\p{{L}}{DIGIT}]+")
     letters_and_digits = f"regexp_replace(upper(concat_ws('', address1, address2, address3)), {others}, '')"

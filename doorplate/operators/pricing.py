@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
@@ -56,6 +57,9 @@ class QualityBounds:
         return ~reduce(operator.or_, self.violations().values()).eqNullSafe(True)
 
 
+NO_BOUNDS = QualityBounds(math.inf, -math.inf, math.inf, math.inf, -math.inf, math.inf)
+
+
 def with_ratios(choices: DataFrame) -> DataFrame:
     """Add ``priceper``, the price per square metre, and ``floorper``, the area per room."""
     paid, area, rooms = F.col("price"), F.col("tfarea"), F.col("numberrooms")

@@ -4,7 +4,7 @@
 combine    certificate folder -> ``file_report``, ``extracts``, ``combined``
 load       sales file and ``combined`` -> ``faulty_sales``, ``sales``, ``certificates``
 link       ``sales`` and ``certificates`` -> ``links``
-publish    the linked tables -> ``match_rate``, ``priced`` and the export ``prices``
+publish    the linked tables -> ``match_rate``, ``diagnostics``, ``priced``, export ``prices``
 =========  ================================================================================
 
 Each output is tagged with a digest of the inputs and settings that made it. A stage whose outputs carry the digest
@@ -22,6 +22,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorplate.analytics.diagnostics import pair_plot
 from doorplate.analytics.link_reports import match_rate
 from doorplate.operators import cascade, cleaning, pricing
 from doorplate.operators.cascade import Edits
@@ -34,7 +35,7 @@ from doorplate.rules.book import STANDARD_RULES
 from doorplate.rules.model import Rule
 from doorplate.session import concurrently, materialize
 from doorplate.sources import exports
-from doorplate.sources.certificate_files import FILE_PATTERN, check_files, parse_certificates
+from doorplate.sources.certificate_files import LAYOUT, parse_certificates, read_folder
 from doorplate.sources.deliveries import checksum, describe_files, read_lines
 from doorplate.sources.sales_file import parse_sales
 from doorplate.sources.store import Store
@@ -45,7 +46,7 @@ OUTPUTS = {
     "combine": ("file_report", "extracts", "combined"),
     "load": ("faulty_sales", "sales", "certificates"),
     "link": ("links",),
-    "publish": ("match_rate", "priced", "prices"),
+    "publish": ("match_rate", "diagnostics", "priced", "prices"),
 }
 STAGES = tuple(OUTPUTS)
 
@@ -127,12 +128,11 @@ class FileRun:
 
     def _combine(self, tag: str) -> None:
         store = self.store
-        lines = read_lines(store.spark, self.certificate_folder, only_like=f"%{FILE_PATTERN}%")
-        files = check_files(lines)
+        lines, files = read_folder(store.spark, self.certificate_folder)
         parsed = parse_certificates(lines, files)
         concurrently(
             store.spark,
-            lambda: store.write("file_report", files.drop("positions"), tag),
+            lambda: store.write("file_report", files.drop(*LAYOUT), tag),
             lambda: store.export("extracts", partial(exports.write_extracts, parsed, files), tag),
             lambda: store.export("combined", partial(exports.write_combined, combine_certificates(parsed)), tag),
         )
@@ -165,6 +165,7 @@ class FileRun:
         concurrently(
             store.spark,
             lambda: store.write("match_rate", match_rate(sales, measured), tag),
+            lambda: store.write("diagnostics", pair_plot(measured, self.bounds), tag),
             lambda: store.write("priced", prices, tag),
             lambda: store.export("prices", partial(exports.write_prices, prices), tag),
         )

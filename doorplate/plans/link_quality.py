@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.analytics import link_reports, rule_sets
 from doorplate.operators import cascade, first_tier
-from doorplate.operators.joins import in_postcodes_of
+from doorplate.operators.joins import in_postcodes_of, occurring_in
 from doorplate.plans.linkage import edits, own_rule_hits, own_rules
 from doorplate.plans.preparation import cleaned
 from doorplate.session import materialize_all
@@ -15,7 +15,9 @@ from doorplate.sources.tables import read_table
 
 def match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of sales that get a certificate from the full cascade, by year and property type."""
-    sales, certificates = materialize_all(*cleaned(spark, data_dir))
+    sales, certificates = cleaned(spark, data_dir)
+    sales = sales.select("transaction_uid", *cascade.SALE_ADDRESS, "dateoftransfer", "sale_year")
+    sales, certificates = materialize_all(sales, certificates)
     matches = cascade.match(sales, certificates, edits=edits(spark, data_dir))
     return link_reports.match_rate(in_postcodes_of(sales, certificates), matches.choices(sales, certificates))
 
@@ -25,6 +27,14 @@ def rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_reports.rule_yield(cascade.match(*cleaned(spark, data_dir), edits=edits(spark, data_dir)))
 
 
+def evaluate_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How precision and recall against clerks' searches move as tiers are added, to see where to stop trusting links."""
+    sales, certificates = cleaned(spark, data_dir)
+    searches = read_table(spark, data_dir, "reviewed_searches")
+    searched = occurring_in(sales, searches, ["transaction_uid"])
+    return rule_sets.accuracy_by_tier(cascade.match(searched, certificates, edits=edits(spark, data_dir)), searches)
+
+
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-tier links with the facts and date gaps on which the choice of certificate rests."""
     return first_tier.describe_links(*cleaned(spark, data_dir))

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorplate.analytics import diagnostics
-from doorplate.operators import cascade, first_tier, pricing
+from doorplate.analytics import diagnostics, run_settings
+from doorplate.analytics.run_settings import RunSettings
+from doorplate.operators import cascade, first_tier, merging, pricing
 from doorplate.operators.choice import choose_from_links
+from doorplate.operators.joins import lookup
 from doorplate.operators.ordering import uniform_sample
 from doorplate.operators.pricing import QualityBounds
-from doorplate.plans.linkage import edits, link_sales_to_certificates
-from doorplate.plans.preparation import cleaned
-from doorplate.session import materialize, materialize_all
+from doorplate.plans.linkage import edits, link_sales_to_certificates, link_stored_tables
+from doorplate.plans.preparation import clean_certificates, cleaned
+from doorplate.session import concurrently, materialize, materialize_all
 from doorplate.sources.exports import PUBLISHED_HEADERS, write_prices
 from doorplate.sources.store import Store
+from doorplate.sources.tables import read_table
 
 
 def _choices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +45,22 @@ def quality_rejects(
     return Store(spark, workspace).write("quarantined_sales", rejected.select(*columns))
 
 
+def _stored_choices(store: Store) -> DataFrame:
+    return choose_from_links(store.read("sales"), store.read("links"), store.read("certificates"))
+
+
 def publish_stored_tables(store: Store, bounds: QualityBounds = QualityBounds()) -> DataFrame:
-    """Price the store's linked sales and replace its CSV export ``prices``. Returns the exported rows."""
-    choices = choose_from_links(store.read("sales"), store.read("links"), store.read("certificates"))
-    prices = materialize(pricing.price(choices, bounds).select(*PUBLISHED_HEADERS))
-    store.export("prices", partial(write_prices, prices))
+    """Price the store's linked sales and replace its CSV export ``prices`` and, beside that, its ``diagnostics``.
+
+    Returns the exported rows.
+    """
+    measured = materialize(pricing.measure(_stored_choices(store)).select(*PUBLISHED_HEADERS, "numberrooms", "floorper"))
+    prices = measured.where(bounds.passed()).select(*PUBLISHED_HEADERS)
+    concurrently(
+        store.spark,
+        lambda: store.export("prices", partial(write_prices, prices)),
+        lambda: store.write("diagnostics", diagnostics.pair_plot(measured, bounds)),
+    )
     return prices
 
 
@@ -58,6 +73,40 @@ def publish_price_per_sqm(
     return publish_stored_tables(store, bounds)
 
 
+def publication_diagnostics(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, bounds: QualityBounds = QualityBounds()
+) -> DataFrame:
+    """Publish, and return the joint distributions and correlations of the metrics that are stored beside the export."""
+    store = Store(spark, workspace)
+    publish_price_per_sqm(spark, data_dir, store.root, bounds)
+    return store.read("diagnostics")
+
+
+def publish_with_archive(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, bounds: QualityBounds = QualityBounds()
+) -> DataFrame:
+    """Link, choose, filter and export with the certificates of an older export as well as the current ones."""
+    store = Store(spark, workspace)
+    sales, current = cleaned(spark, data_dir)
+    delivered = merging.current_certificates(read_table(spark, data_dir, "certificates"))
+    archived = merging.missing_from_archive(delivered, read_table(spark, data_dir, "certificate_archive"))
+    _, certificates = store.write_all({"sales": sales, "certificates": merging.with_archived(current, archived)})
+    link_stored_tables(store, edits(spark, data_dir))
+    records = certificates.select("certificate_id", "origin", "record_id", "inspectiondate")
+    prices = lookup(pricing.price(_stored_choices(store), bounds), records, ["certificate_id"], "inner")
+    prices = materialize(prices.select("transaction_uid", "origin", "record_id", "inspectiondate", *PUBLISHED_HEADERS))
+    store.export("prices", partial(write_prices, prices))
+    return prices
+
+
+def compare_run_settings(
+    spark: SparkSession, data_dir: str, settings: Mapping[str, RunSettings] = run_settings.ONE_CHANGE_EACH
+) -> DataFrame:
+    """How other filters and bounds would move each year's match count and median unit price."""
+    raw_sales, certificates = read_table(spark, data_dir, "price_paid"), clean_certificates(spark, data_dir)
+    return run_settings.compare(raw_sales, certificates, edits(spark, data_dir), settings)
+
+
 def traced_prices(spark: SparkSession, data_dir: str, bounds: QualityBounds = QualityBounds()) -> DataFrame:
     """Each published price with the sale, certificate, tier and first rule behind it, to audit or drop loose links.
 

@@ -1,4 +1,2 @@
--- The first line of each certificate file.
-SELECT file_name, min(line_id) AS header_id, arg_min(fields, line_id) AS names
-FROM csv_fields(csv_lines := certificate_csv)
-GROUP BY file_name
+-- The names in the header of each certificate file.
+SELECT file_name, header_id, fields AS names FROM csv_fields(csv_lines := certificate_first_lines)

@@ -5,5 +5,4 @@ SELECT transaction_uid, price, date_of_transfer::DATE AS dateoftransfer, coalesc
        coalesce(locality, '') AS locality, coalesce(town_city, '') AS towncity, coalesce(district, '') AS district,
        coalesce(county, '') AS county, category_type AS categorytype, record_status AS recordstatus,
        year(date_of_transfer)::INT AS sale_year
-FROM price_paid
-WHERE property_type <> 'O' AND category_type <> 'B' AND date_of_transfer < TIMESTAMP '2026-04-01'
+FROM sales_in_scope

@@ -1,2 +1,2 @@
 SELECT dateoftransfer, postcode, county, district, price, tfarea, priceper, propertytype, categorytype
-FROM priced_sales(link_first_tier := link_sales_to_certificates)
+FROM fully_priced_sales

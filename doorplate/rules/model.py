@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from doorplate.functions.text import joined, literal, without
+from doorplate.functions.text import joined, literal, trimmed, without
 
 # Columns that the cascade derives for the rules that ask for them.
 REGISTERED_WITH_UNIT = "registered_with_unit"
@@ -102,3 +102,8 @@ class Rule:
 
 def with_numbers(rules: Iterable[Rule], *numbers: int) -> list[Rule]:
     return [rule for rule in rules if rule.number in numbers]
+
+
+def with_trimmed_sale_keys(rules: Iterable[Rule]) -> list[Rule]:
+    """The rules with white space of any kind, such as tabs and no-break spaces, cut from the ends of the sale key."""
+    return [replace(rule, sale_key=Key((Field(trimmed(rule.sale_key.sql)),))) for rule in rules]

@@ -45,6 +45,8 @@ def ddl(fields: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in fields.items())
 
 
+_VERDICT = "review_id bigint, transaction_uid string, certificate_id bigint, reviewed_on date, same_dwelling boolean"
+
 SCHEMAS = {
     "price_paid": ddl(SALE_FIELDS),
     "price_paid_updates": f"update_id bigint, published_at timestamp_ntz, {ddl(SALE_FIELDS)}",
@@ -63,9 +65,8 @@ SCHEMAS = {
     "postcode_directory": (
         "postcode string, small_area string, district string, region_name string, easting int, northing int"
     ),
-    "reviewed_pairs": (
-        "review_id bigint, transaction_uid string, certificate_id bigint, reviewed_on date, same_dwelling boolean"
-    ),
+    "reviewed_pairs": _VERDICT,
+    "reviewed_searches": _VERDICT,
     "match_rules": (
         "rule_id bigint, tier int, has_unit boolean, sale_is_flat boolean, certificate_is_flat boolean, "
         "sale_key array<string>, certificate_key array<string>, swap_from string, swap_to string, drop_chars string"

@@ -54,6 +54,7 @@ def tables(seed=7):
         "address_corrections": _corrections(rng),
         "postcode_directory": _directory(rng),
         "reviewed_pairs": _reviews(rng, sales, certificates),
+        "reviewed_searches": _reviews(rng, sales, certificates),
         "match_rules": _rules(),
     }
 

@@ -1,9 +1,10 @@
 import pytest
 
-from doorplate.operators import cascade
+from doorplate.operators import cascade, rule_keys
 from doorplate.operators.cascade import Edits
 from doorplate.rules import book
-from doorplate.rules.model import Rule, key
+from doorplate.rules.model import Rule, Text, key, with_numbers, with_trimmed_sale_keys
+from doorplate.rules.table import read_rules
 from doorplate.sources.edit_lists import standard_corrections
 from tests.support import certificate, certificates_frame, correction, frame, rows, sale, sales_frame
 
@@ -119,3 +120,29 @@ def test_an_invalid_pattern_fails_even_where_no_address_meets_it(spark, pattern)
         Edits.load(frame(spark, "address_dictionary", [{"entry_id": 1, "postcode": "X", "add1": pattern}]), None)
     with pytest.raises(ValueError, match="address corrections"):
         Edits.load(None, frame(spark, "address_corrections", [correction(1, "add", pattern, "")]).repartition(2))
+
+
+def test_white_space_around_a_sale_key_counts_unless_keys_are_trimmed(spark):
+    records = [sale("tab", street="HIGH STREET\t\xa0")], [certificate(1)]
+    assert link(spark, *records, rules=book.FIRST_TIER) == []
+    assert link(spark, *records, rules=with_trimmed_sale_keys(book.FIRST_TIER)) == [("tab", 1, 3)]
+
+
+def test_the_alternatives_of_one_rule_keep_their_own_certificates(spark):
+    sales = sales_frame(spark, [sale(unit, saon=unit, property_type="F") for unit in ("APARTMENT", "FLAT")])
+    building = [certificate(1, property_type="Flat"), certificate(2, number_habitable_rooms=9.0)]
+    certificates = certificates_frame(spark, building)
+    chosen = cascade.match(sales, certificates, with_numbers(book.STANDARD_RULES, 133)).choices(sales, certificates)
+    assert rows(chosen, "transaction_uid", "certificate_id") == [("APARTMENT", 1), ("FLAT", 2)]
+
+
+def test_a_rule_table_of_any_size_is_read_and_applied_in_batches(spark, monkeypatch):
+    row = {"tier": 1, "sale_key": ["paon"], "certificate_key": ["add"], "drop_chars": " "}
+    assert len(read_rules(frame(spark, "match_rules", (row | {"rule_id": n} for n in range(10_001))))) == 10_001
+
+    monkeypatch.setattr(rule_keys, "RULES_PER_PLAN", 2)
+    rules = [Rule(n, 1, key("paon", Text(",;"[n % 2]), "street"), key("add")) for n in range(5)]
+    pairs = spark.sql("VALUES ('s', 1L), ('s', 2L) AS pairs (transaction_uid, certificate_id)")
+    certificates = certificates_frame(spark, [certificate(1), certificate(2, "elsewhere")])
+    judged = rule_keys.rules_hitting(pairs, sales_frame(spark, [sale("s")]), certificates, rules)
+    assert rows(judged) == [("s", 1, [0, 2, 4]), ("s", 2, [])]

@@ -1,20 +1,25 @@
 """The four-stage run on plain CSV files. All sales and certificates here are made up for the test."""
 
 import dataclasses
+import datetime as dt
 from pathlib import Path
 
 import pytest
 
 from doorplate import cli
 from doorplate.operators.cleaning import SaleScope
-from doorplate.operators.pricing import QualityBounds
-from doorplate.plans import file_run
+from doorplate.operators.pricing import NO_BOUNDS, QualityBounds
+from doorplate.plans import deliveries, file_run
 from doorplate.plans.file_run import STAGES, FileRun
+from doorplate.rules.book import STANDARD_RULES
+from doorplate.rules.model import with_trimmed_sale_keys
 from doorplate.session import tuned
+from doorplate.sources.certificate_files import parse_certificates, read_folder
 from doorplate.sources.deliveries import read_lines
 from doorplate.sources.edit_lists import read_corrections_file, standard_corrections
+from doorplate.sources.files import Files
 from doorplate.sources.store import Store
-from tests.support import rows
+from tests.support import rows, write_tables
 
 HEADER = (
     "address1,address2,address3,address,postcode,property_type,inspection_date,lodgement_date,total_floor_area,"
@@ -90,6 +95,60 @@ def test_the_command_line_turns_files_into_an_ordered_export(run, tmp_path, capl
     assert (2021, "Overall", 2, 2, 100.0) in rows(run.store.read("match_rate"))
     assert "certificates-bad.csv, which lacks total_floor_area" in caplog.text
     assert run.store.path("prices") in capsys.readouterr().out
+    areas = run.store.read("diagnostics").where("stage = 'after' AND metric_a = 'tfarea'")
+    assert rows(areas, "bucket_a", "records", "low_a", "high_a") == [(0, 1, 75, 80), (29, 1, 75, 80)]
+    assert "link nothing" not in caplog.text
+
+
+def test_the_command_line_passes_its_settings_on_and_warns_without_a_dictionary(spark, tmp_path, monkeypatch, caplog):
+    def settings_of(*arguments):
+        def stop(run, *_):
+            raise InterruptedError(run)
+
+        monkeypatch.setattr(FileRun, "run", stop)
+        with pytest.raises(InterruptedError) as stopped:
+            cli.main(["run", "--workspace", str(tmp_path), *arguments])
+        run = stopped.value.args[0]
+        return run.scope, run.bounds, list(run.rules)
+
+    assert settings_of() == (SaleScope(), QualityBounds(), list(STANDARD_RULES))
+    assert "rules 70, 71, 72, 92, 93, 94, 95, 96 link nothing" in caplog.text
+    scope = ["--dropped-types", "O,F", "--dropped-categories", "", "--before", "2030-01-01", "--needs-postcode"]
+    assert settings_of(*scope, "--no-bounds", "--max-area", "600", "--trim-keys") == (
+        SaleScope(("O", "F"), (), dt.date(2030, 1, 1), needs_postcode=True),
+        dataclasses.replace(NO_BOUNDS, max_area=600),
+        with_trimmed_sale_keys(STANDARD_RULES),
+    )
+
+
+def test_a_damaged_file_is_skipped_whole_and_ignored_files_are_not_opened(spark, tmp_path, caplog):
+    folder, line = tmp_path / "new delivery", "1 Mill Lane,,,1 Mill Lane,ZZ1 1AA,House,2019-04-01,2019-04-04,75,4\n"
+    for name, lines in (("certificates-1.csv", 1), ("certificates-2 b.csv", 20_000), ("old/certificates-3.csv", 20_000)):
+        Files(spark).create_text(str(folder / name), f"{HEADER}\n{line * lines}")
+        if lines > 1:
+            # Corrupted on purpose: the end of the file no longer agrees with its checksum.
+            (folder / name).write_text(f"{HEADER}\n{line * (lines - 1)}{line.upper()}")
+    (folder / "certificates-0.csv.gz").write_text("not an archive")
+
+    lines, files = read_folder(spark, str(folder))
+    assert rows(files, "file_name", "status", "data_lines") == [
+        ("certificates-0.csv.gz", "ignored", None),
+        ("certificates-1.csv", "read", 1),
+        ("certificates-2 b.csv", "skipped", None),
+        ("old/certificates-3.csv", "ignored", None),
+    ]
+    assert rows(parse_certificates(lines, files), "file_name") == [("certificates-1.csv",)]
+    assert "certificates-2 b.csv, which cannot be read" in caplog.text
+
+
+def test_all_readers_pass_over_a_byte_order_mark_and_trim_only_spaces_and_tabs(spark, tmp_path):
+    texts = [f"\ufeff{HEADER}", '\x0bMILL LANE \t, \t"A, ""B"", ""C""","\x0cD", E,ZZ1 1AA,House,,,75,4']
+    lines = [{"line_id": n, "file_name": "certificates-1.csv", "line_text": text} for n, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, certificate_csv=lines)
+    expected = [("\x0bMILL LANE", 'A, "B", "C"', "\x0cD")]
+    assert rows(deliveries.certificate_file_report(spark, data_dir)) == [("certificates-1.csv", "read", None, 1)]
+    assert rows(deliveries.read_certificate_files(spark, data_dir), "address1", "address2", "address3") == expected
+    assert rows(deliveries.combine_certificate_files(spark, data_dir), "add1", "add2", "add3") == expected
 
 
 def test_a_stopped_run_resumes_and_changes_redo_only_what_they_affect(run, monkeypatch):

@@ -1,5 +1,7 @@
 """The models are judged on rows that they did not learn from."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,13 +9,13 @@ from pyspark.sql import functions as F
 from doorplate.analytics.rule_sets import verdicts
 from doorplate.models import housing, match_scorer, rule_mining
 from doorplate.operators import cascade
-from doorplate.plans import learning, prices
+from doorplate.plans import learning, linkage, prices
 from doorplate.plans.linkage import own_rules
 from doorplate.plans.preparation import cleaned
 from doorplate.rules.table import read_rules
 from doorplate.session import materialize, materialize_all
 from doorplate.sources.tables import read_table
-from tests.support import certificate, certificates_frame, rows, sale, sales_frame
+from tests.support import certificate, certificates_frame, day, rows, sale, sales_frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +23,11 @@ def reviewed(spark, sample_dir):
     return *materialize_all(*cleaned(spark, sample_dir)), read_table(spark, sample_dir, "reviewed_pairs")
 
 
+@pytest.fixture(scope="module")
+def scorer(reviewed):
+    return match_scorer.train_scorer(*reviewed)
+
+
 @pytest.fixture(scope="module")
 def priced(spark, sample_dir):
     return materialize(prices.priced_sales(spark, sample_dir))
@@ -42,12 +49,11 @@ def test_held_out_verdicts_change_no_score(reviewed):
     assert rows(before.drop("label")) == rows(after.drop("label"))
 
 
-@pytest.mark.parametrize("small_block", [0, match_scorer.SMALL_BLOCK])
-def test_links_by_score_agree_with_held_out_verdicts(reviewed, small_block):
+def test_links_by_score_agree_with_held_out_verdicts(reviewed):
     sales, certificates, reviews = reviewed
     earlier = F.col("reviewed_on") < match_scorer.HELD_OUT_FROM
     scorer = match_scorer.train_scorer(sales, certificates, reviews.where(earlier))
-    links = match_scorer.link_by_score(sales, certificates, scorer, small_block=small_block)
+    links = match_scorer.link_by_score(sales, certificates, scorer)
     linked = rows(links, "transaction_uid", "certificate_id")
     assert len(set(linked)) == len(linked)
     judged = rows(verdicts(reviews.where(~earlier)).dropna(), "transaction_uid", "certificate_id", "label")
@@ -55,7 +61,7 @@ def test_links_by_score_agree_with_held_out_verdicts(reviewed, small_block):
     assert np.mean(found) >= 0.9 and sum(found) >= 0.6 * sum(label for *_, label in judged)
 
 
-def test_links_by_score_forgive_typing_but_not_another_street_floor_or_number(spark, reviewed):
+def test_links_by_score_forgive_typing_but_not_another_street_floor_or_number(spark, scorer):
     # Made-up addresses, some misspelled on purpose.
     sales = [sale("house", street="QUARRY ROAD"), sale("flat", saon="FIRST FLOOR FLAT", paon="7", property_type="F")]
     certificates = [
@@ -65,11 +71,75 @@ def test_links_by_score_forgive_typing_but_not_another_street_floor_or_number(sp
         certificate(4, "Ground Floor Flat", "7 High Street", property_type="Flat"),
         certificate(5, None),
     ]
-    scorer = match_scorer.train_scorer(*reviewed)
     links = match_scorer.link_by_score(sales_frame(spark, sales), certificates_frame(spark, certificates), scorer)
     assert rows(links, "transaction_uid", "certificate_id") == [("house", 1)]
 
 
+def number_twelves(streets, postcode):
+    """A sale and a certificate at number 12 of each of so many made-up streets, some misspelled on purpose."""
+    draws, first_id = random.Random(streets), 10_000 * streets
+    sales = [sale(f"{streets} quarry", street="QUARRY ROAD", postcode=postcode)]
+    certificates = [certificate(first_id, "12 Quarny Road", postcode=postcode)]
+    for number in range(first_id + 1, first_id + streets):
+        names = ["".join(draws.choices("ABCDEFGHIKLMNOPRSTUW", k=draws.randint(3, 9))) for _ in range(1 + number % 4)]
+        written = " ".join(draws.choice([name, name, name, f"X{name[1:]}", name[1:], ""]) for name in names)
+        house = {"paon": f"{names[0]} HOUSE, 12"} if number % 5 == 0 else {}
+        sales.append(sale(str(number), street=f"{' '.join(names)} LANE", postcode=postcode, **house))
+        address = f"{names[0]} House" if number % 10 == 0 else f"12 {written} Lane"
+        certificates.append(certificate(number, address, postcode=postcode))
+    return sales, certificates
+
+
+def test_links_by_score_equal_scoring_the_whole_postcode_at_any_size(spark, scorer):
+    blocks = [number_twelves(10, "ZZ1 1AA"), number_twelves(33, None), number_twelves(500, "ZZ3 3CC")]
+    sales, certificates = (sum(side, []) for side in zip(*blocks))
+    sales, certificates = sales_frame(spark, sales), certificates_frame(spark, certificates)
+    pairs = sales.join(certificates, "postcode").select("transaction_uid", "certificate_id")
+    accepted = rows(match_scorer.score_pairs(pairs, sales, certificates, scorer).where("eligible AND score >= 0.9"))
+    best = {uid: score for uid, _, score, _ in sorted(accepted, key=lambda pair: pair[2])}
+    links = rows(match_scorer.link_by_score(sales, certificates, scorer))
+    assert links == [(uid, number, score) for uid, number, score, _ in accepted if score == best[uid]]
+    assert {(f"{size} quarry", 10_000 * size) for size in (10, 33, 500)} <= {link[:2] for link in links}
+
+
+def test_a_catch_all_postcode_is_not_scored_in_full(spark, scorer, monkeypatch):
+    counts, scored = [], match_scorer._scored
+
+    def counting(pairs, model):
+        counts.append(pairs.count())
+        return scored(pairs, model)
+
+    monkeypatch.setattr(match_scorer, "_scored", counting)
+    sales, certificates = number_twelves(3000, "ZZ1 1AA")
+    match_scorer.link_by_score(sales_frame(spark, sales), certificates_frame(spark, certificates), scorer)
+    assert counts[0] < 4 * 3000
+
+
+def test_only_sales_that_the_rules_miss_are_linked_by_the_model(spark, sample_dir):
+    links = rows(learning.link_residual_by_model(spark, sample_dir))
+    unmatched = {uid for (uid,) in rows(linkage.unmatched_sales(spark, sample_dir), "transaction_uid")}
+    assert len(links) > 100 and all(uid in unmatched and score >= 0.9 for uid, _, score in links)
+    searched = rows(verdicts(read_table(spark, sample_dir, "reviewed_searches")).dropna())
+    linked = {link[:2] for link in links}
+    assert np.mean([label for uid, number, label, _ in searched if (uid, number) in linked]) >= 0.9
+
+
+def test_mining_goes_on_for_as_long_as_a_rule_adds_sales(spark, tmp_path):
+    units, places = ["2", "Flat 2", "Apartment 2"], ["High Street", "Upton", "High Street Upton", "High Street Newtown"]
+    ways = [f"{unit} {building} {place}" for unit in units for building in ("Oak House", "12") for place in places] * 2
+    home = {"saon": "2", "paon": "OAK HOUSE, 12", "locality": "UPTON"}
+    confirmed = {"reviewed_on": day(0), "same_dwelling": True}
+    data_dir = write_tables(
+        tmp_path,
+        price_paid=[sale(str(n), postcode=f"ZZ{n}", **home) for n in range(48)],
+        certificates=[certificate(n, way, postcode=f"ZZ{n}") for n, way in enumerate(ways)],
+        reviewed_pairs=[confirmed | {"review_id": n, "transaction_uid": str(n), "certificate_id": n} for n in range(48)],
+        match_rules=[],
+    )
+    proposals = learning.discover_match_rules(spark, data_dir)
+    assert rows(proposals, "rank", "added_sales") == [(rank, 2) for rank in range(1, 25)]
+
+
 def test_mined_rules_add_the_sales_that_they_promise_and_agree_with_held_out_verdicts(spark, sample_dir, reviewed):
     sales, certificates, reviews = reviewed
     current, earlier = own_rules(spark, sample_dir)[:1], F.col("reviewed_on") < match_scorer.HELD_OUT_FROM
