@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.llm.corpus import Sized, sized, stored
-from doorplate.llm.union_find import Forest, union, with_root
+from doorplate.llm.union_find import Forest, union, union_step, with_root
 from doorplate.operators.joins import lookup
 
 GROWTH = 16
@@ -47,14 +47,16 @@ def similar_components(
     members = stored(memberships.join(shared.join_side(), "bucket").where("node <> pivot").distinct())
     texts = stored(texts_of(sized(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())))
 
-    forest, pairs, pivots = None, members.selectExpr("node AS a", "pivot AS b"), 1
+    forest, leftover, pairs, pivots = None, None, members.selectExpr("node AS a", "pivot AS b"), 1
     members = members.selectExpr("bucket", "node", "int(NULL) AS n", "int(NULL) AS own")
     while True:
-        forest = union(_verified(screen(pairs.distinct()), texts, shingling, threshold), forest)
+        # One step of union-find closes nearly all buckets that a full one would; the rest waits for the next pass.
+        links = _verified(screen(pairs.distinct()), texts, shingling, threshold).select("a", "b")
+        forest, leftover = union_step(links if leftover is None else links.unionByName(leftover), forest)
         rooted = with_root(members.select("bucket", "node", "n", "own"), forest)
         sizes = rooted.groupBy("bucket").agg(F.expr("if(min(root) < max(root), count(*), 0) AS size"))
         if not (open_buckets := sized(sizes.where("size > 0"))).size:
-            return forest
+            return union(leftover, forest)
         rooted = stored(rooted.join(open_buckets.join_side(), "bucket"))
         is_crowded = F.col("size") > GROWTH * pivots
         cast = rooted.where(~is_crowded).withColumn("is_pivot", F.lit(True))

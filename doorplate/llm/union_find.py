@@ -6,37 +6,53 @@ linked root, and paths are compressed by pointer jumping. Two steps at least hal
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from doorplate.llm.corpus import Sized, sized
 
 Forest = Sized | None
 
+_STEPS = 4
+
 
 def with_root(rows: DataFrame, forest: Forest, node: str = "node", name: str = "root") -> DataFrame:
     """Add or replace column ``name`` with the root of column ``node``."""
     if forest is None:
         return rows.withColumn(name, F.col(node))
     found = rows.join(forest.join_side(f"node AS {node}", "root AS _root"), node, "left")
-    return found.withColumn(name, F.coalesce("_root", node)).drop("_root")
+    return found.withColumn(name, F.coalesce("_root", node)).select(*dict.fromkeys([*rows.columns, name]))
 
 
-def union(links: DataFrame, forest: Forest = None) -> Forest:
+def union(links: DataFrame | None, forest: Forest = None) -> Forest:
     """The forest after joining the components of ``a`` and ``b`` for each link; None while nothing is linked."""
-    while (crossing := sized(_between_roots(links, forest))).size:
-        links = crossing.rows
-        hooks = _compressed(sized(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))))
-        forest = hooks if forest is None else sized(with_root(forest.rows, hooks, "root").unionByName(hooks.rows))
+    while links is not None:
+        forest, links = union_step(links, forest)
     return forest
 
 
+def union_step(links: DataFrame, forest: Forest) -> tuple[Forest, DataFrame | None]:
+    """The forest after one step, and the links that may still join different components; None if there are none."""
+    crossing = sized(_between_roots(links, forest))
+    if not crossing.size:
+        return forest, None
+    hooks = _compressed(sized(crossing.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))))
+    forest = hooks if forest is None else sized(with_root(forest.rows, hooks, "root").unionByName(hooks.rows))
+    return forest, crossing.rows if crossing.size > hooks.size else None
+
+
 def _between_roots(links: DataFrame, forest: Forest) -> DataFrame:
     roots = with_root(with_root(links.select("a", "b"), forest, "a", "a"), forest, "b", "b")
     return roots.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
 
 
 def _compressed(parents: Sized) -> Sized:
-    while parents.rows.join(parents.join_side("node AS root"), "root", "left_semi").count():
-        parents = sized(with_root(with_root(parents.rows, parents, "root"), parents, "root"))
-    return parents
+    """Follow the pointers several steps at a time, until the last step moves no node."""
+    while True:
+        jumped, last_step = parents.rows, Observation()
+        for _ in range(_STEPS - 1):
+            jumped = with_root(jumped, parents, "root")
+        jumped = with_root(jumped, parents, "root", "next").observe(last_step, F.expr("count_if(root <> next) AS moved"))
+        parents = sized(jumped.selectExpr("node", "next AS root"))
+        if not last_step.get["moved"]:
+            return parents
