@@ -35,6 +35,13 @@ class LineSettings:
     bands: int = 8
     rows: int = 4
 
+    def with_bands(self, lines: DataFrame) -> DataFrame:
+        """The lines with the keys of their ``bands`` in place of their text."""
+        return _with_bands(lines, self)
+
+    def shingling(self) -> Shingling:
+        return _shingling(self.shingle_chars)
+
 
 def dedup_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
     """Per row ``doc_id``, the ``text`` without its duplicate lines, and their numbers from 0 as ``removed_lines``."""
@@ -56,7 +63,7 @@ def _later_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
     owner = F.coalesce(doc_id(), F.lit(2**63 - 1)).alias("owner")
     # Passing the keys through a generator has them computed once per document rather than once per line.
     keyed = docs.select(F.inline(F.array(F.struct(owner, row_key(), whole_text()))))
-    signed = stored(_with_bands(_lines(keyed), settings))
+    signed = stored(settings.with_bands(_lines(keyed)))
 
     def texts_of(nodes: Sized) -> DataFrame:
         examples = signed.join(nodes.join_side(), "node").groupBy("node").agg(F.min("row_key").alias("row_key"))
@@ -64,7 +71,7 @@ def _later_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
         return lines.join(nodes.join_side(), "node", "left_semi").selectExpr("node", "line AS text").distinct()
 
     memberships = signed.select("node", F.explode("bands").alias("bucket"))
-    forest = similar_components(memberships, texts_of, _shingling(settings.shingle_chars), settings.threshold)
+    forest = similar_components(memberships, texts_of, settings.shingling(), settings.threshold)
     rooted = with_root(signed.drop("bands"), forest)
     repeated = sized(rooted.groupBy("root").count().where("count > 1"))
     copies = stored(rooted.join(repeated.join_side("root"), "root", "left_semi"))

@@ -13,7 +13,7 @@ from doorplate.llm.batches import extended, lists, text_slices
 from doorplate.llm.buckets import Shingling
 
 SLICE_BYTES = 2 << 20
-_CACHED_SHINGLES = 1 << 16
+_CACHED_SHINGLES = 100_000
 
 
 def min_hashes(shingles: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
@@ -38,11 +38,13 @@ def band_keys(minima: np.ndarray, rows: int) -> pa.ListArray:
     return lists(keys.ravel().view(np.int64), np.arange(len(keys) + 1) * keys.shape[1])
 
 
-def vectorised_shingling(hashes_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> Shingling:
+def vectorised_shingling(
+    hashes_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], slice_bytes: int = SLICE_BYTES
+) -> Shingling:
     """The shingling of a function that gives the shingle hashes of texts end to end, and each text's offset."""
 
     def sets_of(texts: pa.Array) -> Iterator[np.ndarray]:
-        for batch in text_slices([pa.record_batch({"text": texts})], SLICE_BYTES):
+        for batch in text_slices([pa.record_batch({"text": texts})], slice_bytes):
             yield from sorted_sets(*hashes_of(batch["text"]))
 
     def shingles(texts: pa.Array) -> pa.Array:

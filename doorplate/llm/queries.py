@@ -20,6 +20,7 @@ from doorplate.llm import (
     secret_scan,
 )
 from doorplate.llm.corpus import read_documents, read_embeddings, tokenizer_file
+from doorplate.llm.line_dedup_numpy import NumpyLineSettings
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -54,7 +55,7 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that equal or resemble an earlier one anywhere in the corpus."""
-    return line_dedup.dedup_lines(read_documents(spark, data_dir))
+    return line_dedup.dedup_lines(read_documents(spark, data_dir), NumpyLineSettings())
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

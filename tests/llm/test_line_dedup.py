@@ -1,6 +1,10 @@
 import random
 
+import pytest
+
 from doorplate.llm import line_dedup
+from doorplate.llm.line_dedup import LineSettings
+from doorplate.llm.line_dedup_numpy import NumpyLineSettings
 from tests.llm.support import (
     as_given,
     collected,
@@ -15,8 +19,11 @@ from tests.llm.support import (
     words_of,
 )
 
+both_ways = pytest.mark.parametrize("settings", [LineSettings(), NumpyLineSettings()], ids=["built_in", "numpy"])
+
 
-def test_the_lines_that_stay_are_those_of_comparing_all_pairs(spark):
+@both_ways
+def test_the_lines_that_stay_are_those_of_comparing_all_pairs(spark, settings):
     draws, pool = random.Random(0), ["", " ", "Menu", "menu", "Menu ", "😀" * 30, "😀" * 31]
     for n in range(25):
         line = prose(n, 70, draws.choice(["en", "de", "fr"]))
@@ -35,7 +42,7 @@ def test_the_lines_that_stay_are_those_of_comparing_all_pairs(spark):
         )
         for doc_id, lines in enumerate(texts)
     ]
-    found = line_dedup.dedup_lines(documents(spark, numbered(map("\n".join, texts))[::-1]))
+    found = line_dedup.dedup_lines(documents(spark, numbered(map("\n".join, texts))[::-1]), settings)
     assert collected(found) == in_order(expected)
 
 
@@ -47,11 +54,13 @@ def test_odd_rows_stay_as_they_are_and_emptied_rows_go(spark):
     assert collected(found) == as_given(left + odd_records())
 
 
-def test_nearly_all_pairs_at_the_threshold_are_found(spark):
+@both_ways
+def test_nearly_all_pairs_at_the_threshold_are_found(spark, settings):
     originals = ["".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyzé漢 ", k=107)) for n in range(500)]
     texts = [f"{line}\n{line[:87]}" for line in originals]
     texts += [f"{line[::-1]}\n{line[::-1][:86]}" for line in originals]
-    removed = dict(collected(line_dedup.dedup_lines(documents(spark, numbered(texts))), "doc_id", "removed_lines"))
+    found = line_dedup.dedup_lines(documents(spark, numbered(texts)), settings)
+    removed = dict(collected(found, "doc_id", "removed_lines"))
     assert sum(removed[n] == [1] for n in range(500)) >= 485 and not any(removed[n] for n in range(500, 1000))
 
 
