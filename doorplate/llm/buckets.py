@@ -5,6 +5,9 @@ members are compared with a *pivot*, which then leaves it, and it is closed once
 settles a group of near copies of any size. Where a crowded bucket stays open, as when many texts quote one passage,
 members leave it if too many of their shingles occur in no other component for them to reach the threshold. What still
 remains gets ever more pivots, so nothing is cut off and the number of passes is logarithmic.
+
+Texts that just miss a large group of near copies may still link to any one of them, so they do meet all members of
+their buckets. Those meetings are spread over tiles and decided by an exact bound on bitmaps, without forming a pair.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ from doorplate.operators.joins import lookup
 
 GROWTH = 16
 TILE = 1024
+BITMAP_WORDS = 64
+
+_PROFILE = {"n": "int", "own": "int", "bitmap": "array<bigint>"}
 
 
 class Shingling(NamedTuple):
@@ -48,21 +54,23 @@ def similar_components(
     texts = stored(texts_of(sized(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())))
 
     forest, leftover, pairs, pivots = None, None, members.selectExpr("node AS a", "pivot AS b"), 1
-    members = members.selectExpr("bucket", "node", "int(NULL) AS n", "int(NULL) AS own")
+    members = members.withColumns({name: F.lit(None).cast(kind) for name, kind in _PROFILE.items()})
     while True:
         # One step of union-find closes nearly all buckets that a full one would; the rest waits for the next pass.
         links = _verified(screen(pairs.distinct()), texts, shingling, threshold).select("a", "b")
         forest, leftover = union_step(links if leftover is None else links.unionByName(leftover), forest)
-        rooted = with_root(members.select("bucket", "node", "n", "own"), forest)
+        rooted = with_root(members.select("bucket", "node", *_PROFILE), forest)
         sizes = rooted.groupBy("bucket").agg(F.expr("if(min(root) < max(root), count(*), 0) AS size"))
         if not (open_buckets := sized(sizes.where("size > 0"))).size:
             return union(leftover, forest)
         rooted = stored(rooted.join(open_buckets.join_side(), "bucket"))
         is_crowded = F.col("size") > GROWTH * pivots
         cast = rooted.where(~is_crowded).withColumn("is_pivot", F.lit(True))
-        if not rooted.where(is_crowded).isEmpty():
-            counted = _with_own_shingles(rooted.where(is_crowded), texts, shingling)
-            cast = cast.unionByName(stored(_contenders(counted, threshold, pivots)))
+        if not (crowded := rooted.where(is_crowded)).isEmpty():
+            # Profiles stay valid as components merge. Renewing them sharpens them, which pays in very large buckets.
+            if pivots == 1 or GROWTH * pivots > TILE:
+                crowded = _with_profiles(crowded, texts, shingling)
+            cast = cast.unionByName(stored(_contenders(crowded, threshold, pivots)))
         pairs, members, pivots = _pivot_pairs(cast, threshold), cast.where("NOT is_pivot"), GROWTH * pivots
 
 
@@ -73,15 +81,25 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingling: Shingling, threshol
     return pairs.where(shingling.jaccard(F.col("text_a"), F.col("text_b")) >= threshold)
 
 
-def _with_own_shingles(members: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
-    """The members that share any shingle with another component, with their ``n`` shingles and their ``own`` ones."""
+def _with_profiles(members: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
+    """The members that share any shingle with another component, with their ``n`` shingles and their ``own`` ones.
+
+    Each shingle that is not its own flips one bit of a node's ``bitmap``. Two nodes therefore differ in at least as
+    many such shingles as their bitmaps differ in bits.
+    """
     nodes = texts.join(sized(members.select("node", "root").distinct()).join_side(), "node")
     sets = stored(nodes.select("node", "root", shingling.shingles(F.col("text")).alias("shingles")))
     shingles = sets.select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = sized(shingles.groupBy("shingle").agg(F.expr("min(root) < max(root) AS is_common")).where("is_common"))
     in_common = shingles.join(common.join_side("shingle"), "shingle", "left_semi")
-    counts = sized(in_common.groupBy("node", "n").agg(F.expr("int(n - count(*)) AS own")))
-    return members.drop("n", "own").join(counts.join_side(), "node")
+    words = in_common.groupBy("node", "n", F.expr(f"int(pmod(shiftright(shingle, 6), {BITMAP_WORDS})) AS word")).agg(
+        F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"), F.count("*").alias("shared")
+    )
+    profiles = words.groupBy("node", "n").agg(
+        F.expr("int(n - sum(shared)) AS own"),
+        F.array(*(F.expr(f"bit_or(if(word = {word}, bits, 0L))") for word in range(BITMAP_WORDS))).alias("bitmap"),
+    )
+    return members.drop(*_PROFILE).join(stored(profiles), "node")
 
 
 def _contenders(members: DataFrame, threshold: float, pivots: int) -> DataFrame:
@@ -100,10 +118,12 @@ def _pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
     tiles = f"(size DIV {TILE} + 1)"
     tiled = members.withColumn("tile", F.expr(f"pmod(xxhash64(node), {tiles})"))
     pivots = members.where("is_pivot").selectExpr(
-        "bucket", f"explode(sequence(0L, {tiles} - 1)) AS tile", "struct(node, root, n, own) AS pivot"
+        "bucket", f"explode(sequence(0L, {tiles} - 1)) AS tile", "struct(node, root, n, own, bitmap) AS pivot"
     )
-    at_most = "least(n - own, pivot.n - pivot.own)"
-    may_link = f"(own IS NULL OR {at_most} / (n + pivot.n - {at_most}) >= {threshold!r}D)"
+    differing = "aggregate(zip_with(bitmap, pivot.bitmap, (x, y) -> bit_count(x ^ y)), 0, (total, x) -> total + x)"
+    most_shared = ["least(n - own, pivot.n - pivot.own)", f"(n - own + pivot.n - pivot.own - {differing}) / 2"]
+    needed = f"(n + pivot.n) * {threshold / (1 + threshold) - 1e-12!r}D"
+    may_link = f"(own IS NULL OR {' AND '.join(f'{bound} >= {needed}' for bound in most_shared)})"
     is_new = "root <> pivot.root AND (NOT is_pivot OR node > pivot.node)"
     pairs = lookup(tiled, pivots, ["bucket", "tile"], "inner", f"{is_new} AND {may_link}")
     return pairs.selectExpr("node AS a", "pivot.node AS b")
