@@ -66,10 +66,11 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, shard_siz
 def _directions(vectors: DataFrame) -> DataFrame:
     """Per row ``vec_id``, its ``unit`` vector and ``node``, a hash of that; both are null if it has no direction."""
     largest = "array_max(transform(given, x -> abs(coalesce(x, double('inf')))))"
+    is_usable = "largest > 0 AND largest < double('inf')"
     return (
         vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS given")
         .withColumn("largest", F.expr(largest))
-        .withColumn("scaled", F.expr("if(largest > 0 AND largest < double('inf'), transform(given, x -> x / largest), NULL)"))
+        .withColumn("scaled", F.expr(f"if({is_usable}, transform(given, x -> x / largest), NULL)"))
         .withColumn("norm", F.expr("sqrt(aggregate(scaled, 0D, (total, x) -> total + x * x))"))
         .withColumn("unit", F.expr("if(norm > 0, transform(scaled, x -> x / norm + 0D), NULL)"))
         .selectExpr("inline(array(struct(vec_id, unit, if(unit IS NULL, NULL, xxhash64(unit)) AS node)))")
@@ -119,8 +120,8 @@ def _shard_pairs(trees: DataFrame, min_cosine: float) -> DataFrame:
         cosine = f"aggregate(zip_with({one}.centre, {other}.centre, (x, y) -> x * y), 0D, (total, x) -> total + x)"
         return f"acos(least(greatest({cosine}, -1D), 1D))"
 
-    balls = trees.selectExpr("dimensions", "shard AS id", "slice(points, 1, dimensions) AS centre", "radius[0] AS radius")
-    balls = stored(balls)
+    root_ball = ["slice(points, 1, dimensions) AS centre", "radius[0] AS radius"]
+    balls = stored(trees.selectExpr("dimensions", "shard AS id", *root_ball))
     highest_id, levels = balls.agg(F.max("id")).first()[0], []
     while highest_id:
         parents = balls.groupBy("dimensions", F.expr(f"id DIV {FAN_OUT}").alias("id"))
@@ -141,7 +142,7 @@ def _shard_pairs(trees: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def _traversed(pairs: DataFrame, trees: DataFrame, min_cosine: float) -> DataFrame:
-    """Per pair of shards and linked ``node``: the rows that are its ``partners``, itself too, and a node it ``joins``."""
+    """Per pair of shards and linked ``node``: its number of ``partners``, itself too, and a node it ``joins``."""
 
     def traverse(rows: pa.Table) -> pa.Table:
         def arrays(name: str) -> list[np.ndarray]:

@@ -17,7 +17,7 @@ _CACHED_SHINGLES = 100_000
 
 
 def min_hashes(shingles: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
-    """Per run of shingle hashes (rows) its smallest under each of ``count`` permutations (columns) of their top bits."""
+    """Per text (rows) its smallest shingle under each of ``count`` permutations (columns) of the top 32 bits."""
     multipliers = [np.uint32(xxhash.xxh32_intdigest(b"", seed) | 1) for seed in range(count)]
     minima = np.full((count, len(offsets) - 1), np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(shingles), _CACHED_SHINGLES):

@@ -52,7 +52,8 @@ def _compressed(parents: Sized) -> Sized:
         jumped, last_step = parents.rows, Observation()
         for _ in range(_STEPS - 1):
             jumped = with_root(jumped, parents, "root")
-        jumped = with_root(jumped, parents, "root", "next").observe(last_step, F.expr("count_if(root <> next) AS moved"))
+        jumped = with_root(jumped, parents, "root", "next")
+        jumped = jumped.observe(last_step, F.expr("count_if(root <> next) AS moved"))
         parents = sized(jumped.selectExpr("node", "next AS root"))
         if not last_step.get["moved"]:
             return parents

@@ -55,7 +55,7 @@ def odd_records():
         record(9003, " \t\n\r\x0b\x0c\n"),
         record(9004, "42 ... !!", lang=None, source=None),
         record(None, prose("no id", 70)),
-        record(9005, "Ünï 😀\xa0çödé\x00 é İstanbul ΟΔΟΣ 漢字。\x1c\r\nit's  <|endoftext|> <|ENDOFTEXT|>"),
+        record(9005, "Ünï 😀\xa0çödé\x00 e\u0301 İstanbul ΟΔΟΣ 漢字。\x1c\r\nit's  <|endoftext|> <|ENDOFTEXT|>"),
         record(9006, "\n".join(prose(("long", line), 500) for line in range(40))),
         record(9007, prose("twice", 60)),
         record(9007, prose("twice", 60)),

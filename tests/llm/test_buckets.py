@@ -26,7 +26,8 @@ def test_unions_in_two_steps_join_long_chains_and_stars(spark, monkeypatch, broa
     forest = None
     for some in (links[::3], links):
         forest = union(small_frame(spark, some, "a bigint, b bigint"), forest)
-    assert collected(forest.rows) == as_forest(roots_by_brute_force(160, lambda a, b: (a, b) in links or (b, a) in links))
+    roots = roots_by_brute_force(160, lambda a, b: (a, b) in links or (b, a) in links)
+    assert collected(forest.rows) == as_forest(roots)
 
 
 def in_one_bucket(spark, sets):

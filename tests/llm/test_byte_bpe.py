@@ -30,7 +30,7 @@ def eager_cutter(rank_path):
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(text=st.text("ab'sltre12 \n\t\r\xa0\x1c\x85.,!_é́漢。²😀", max_size=40))
+@given(text=st.text("ab'sltre12 \n\t\r\xa0\x1c\x85.,!_é\u0301漢。²😀", max_size=40))
 def test_cutting_at_safe_boundaries_changes_no_token(library, eager_cutter, text):
     assert eager_cutter.encode(text).tolist() == library.encode_ordinary(text)
 

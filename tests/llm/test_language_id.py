@@ -67,7 +67,8 @@ def test_unseen_texts_get_their_language_whatever_their_label(spark, model):
     truth = [lang for lang in TRAINING for _ in range(40)]
     unseen = numbered((prose(("unseen", n), 6, lang) for n, lang in enumerate(truth)), lang="xx")
     predicted = collected(language_id.identify_languages(documents(spark, unseen), model))
-    assert all(lang == truth[doc_id] and 0.9 < score <= 1 for doc_id, lang, score in predicted) and len(predicted) == 120
+    assert all(lang == truth[doc_id] and 0.9 < score <= 1 for doc_id, lang, score in predicted)
+    assert len(predicted) == 120
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
@@ -85,5 +86,6 @@ def test_the_training_sample_is_bounded_and_leaves_out_no_language(labelled):
 
 def test_without_training_rows_every_text_is_undetermined(spark, model):
     untrained = language_id.train_language_model(documents(spark, []))
-    assert collected(language_id.identify_languages(documents(spark, numbered(["the"])), untrained)) == [(0, "und", 0.0)]
+    predicted = language_id.identify_languages(documents(spark, numbered(["the"])), untrained)
+    assert collected(predicted) == [(0, "und", 0.0)]
     assert collected(language_id.keep_identified(documents(spark, []), model)) == []

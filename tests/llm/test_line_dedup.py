@@ -32,7 +32,7 @@ def test_the_lines_that_stay_are_those_of_comparing_all_pairs(spark, settings):
     places = [(doc_id, n) for doc_id, lines in enumerate(texts) for n, line in enumerate(lines) if words_of(line)]
     lines = [texts[doc_id][n].encode("utf-16-be") for doc_id, n in places]
     sets = [{line[start : start + 16] for start in range(0, max(len(line) - 15, 1), 2)} for line in lines]
-    roots = roots_by_brute_force(len(sets), lambda a, b: 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])))
+    roots = roots_by_brute_force(len(sets), lambda a, b: 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
     later = {place for item, place in enumerate(places) if roots[item] != item}
     expected = [
         (

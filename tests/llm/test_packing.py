@@ -50,7 +50,7 @@ def test_the_plan_does_not_grow_with_the_number_of_pieces():
 
 @pytest.mark.parametrize(("vocabulary", "by_words"), [(PACKING_VOCABULARY, True), ("byte_bpe_50k.json", False)])
 def test_tokenizing_word_by_word_gives_the_ids_of_whole_texts(vocabulary, by_words, monkeypatch):
-    pieces = [*"aBÉéßΣςİЖ漢ǅªʰ'.,!?;:-12 \n\t\xa0\x1c\x85́̌ 😀J", "'s", "'LL", "The", "<|endoftext|>"]
+    pieces = [*"aBÉéßΣςİЖ漢ǅªʰ'.,!?;:-12 \n\t\xa0\x1c\x85\u0301\u030c 😀J", "'s", "'LL", "The", "<|endoftext|>"]
     texts = ["".join(random.Random(seed).choices(pieces, k=seed % 25)) for seed in range(3000)]
     texts += [f"A{letter} {letter}{letter}. {letter}b" for letter in map(chr, range(0x600))]
     library = Tokenizer.from_file(tokenizer_file(vocabulary))

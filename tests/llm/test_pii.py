@@ -44,7 +44,7 @@ def test_undisguised_findings_are_those_of_the_plain_patterns(text):
         ("email", "jo dot bloggs at example dot co dot uk"),
         ("email", "jo @ example.org"),
         ("email", "jо＠еxаmple．оrg"),
-        ("email", "j​o@‍example​.org"),
+        ("email", "j\u200bo@\u200dexample\u200b.org"),
         ("ip", "192[.]0[.]2[.]44"),
         ("ip", "one nine two dot zero dot two dot 44"),
         ("ip", "١٩٢.٠.٢.𝟒𝟒"),
@@ -53,7 +53,7 @@ def test_undisguised_findings_are_those_of_the_plain_patterns(text):
     ],
 )
 def test_a_disguise_is_found_at_exactly_its_own_characters(kind, disguise):
-    text = f"😀 one​ or two [dot] here: {disguise}​, and again: {disguise}!"
+    text = f"😀 one\u200b or two [dot] here: {disguise}\u200b, and again: {disguise}!"
     found = [(span[0], text[span[1] : span[2]], span[3]) for span in pii.spans_in(text)]
     assert found == [(kind, disguise, True)] * 2
 

@@ -83,7 +83,8 @@ def test_links_are_those_of_comparing_all_findings_of_a_text(jumbles, found):
 @pytest.mark.parametrize("number", range(len(CASES)))
 def test_weak_candidates_are_reported_only_beside_a_complementary_part(jumbles, found, number):
     text, expected = list(CASES.items())[number]
-    assert [(span["kind"], text[span["start"] : span["end"]]) for span in dict(found)[len(jumbles) + number]] == expected
+    spans = dict(found)[len(jumbles) + number]
+    assert [(span["kind"], text[span["start"] : span["end"]]) for span in spans] == expected
 
 
 def test_odd_rows_are_all_reported_without_findings(found):
