@@ -73,10 +73,13 @@ def pair_plot(measured: DataFrame, bounds: QualityBounds = QualityBounds(), buck
         "stage string, metric_a string, metric_b string, low_a double, high_a double, low_b double, high_b double, "
         "r double",
     )
-    cell = [f"{_bucket(value, f'low_{side}', f'high_{side}', buckets)} AS bucket_{side}" for value, side in ("xa", "yb")]
+    cell = [
+        F.expr(_bucket("x", "low_a", "high_a", buckets)).alias("bucket_a"),
+        F.expr(_bucket("y", "low_b", "high_b", buckets)).alias("bucket_b"),
+    ]
     return (
         points.join(F.broadcast(described), panel)
-        .groupBy(*described.columns, *map(F.expr, cell))
+        .groupBy(*described.columns, *cell)
         .agg(F.count("*").alias("records"))
         .select(*panel, "bucket_a", "bucket_b", "records", *described.drop(*panel).columns)
     )

@@ -52,7 +52,8 @@ def compare(
     matches = cascade.match(sales, certificates, edits=edits)
     chosen = matches.choices(sales.select("transaction_uid", *facts), certificates).where("certificate_id IS NOT NULL")
     passed = _names_where({name: setting.bounds.passed() for name, setting in settings.items()})
-    matched = materialize(pricing.with_ratios(chosen).select("sale_year", "settings", "priceper", passed.alias("passed")))
+    measured = pricing.with_ratios(chosen)
+    matched = materialize(measured.select("sale_year", "settings", "priceper", passed.alias("passed")))
 
     group = ["setting", "sale_year"]
     everyone, matched = (rows.withColumn("setting", F.explode("settings")) for rows in (sales, matched))

@@ -28,7 +28,7 @@ def rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How precision and recall against clerks' searches move as tiers are added, to see where to stop trusting links."""
+    """How precision and recall against clerks' searches move as tiers are added: where to stop trusting links."""
     sales, certificates = cleaned(spark, data_dir)
     searches = read_table(spark, data_dir, "reviewed_searches")
     searched = occurring_in(sales, searches, ["transaction_uid"])

@@ -54,7 +54,8 @@ def publish_stored_tables(store: Store, bounds: QualityBounds = QualityBounds())
 
     Returns the exported rows.
     """
-    measured = materialize(pricing.measure(_stored_choices(store)).select(*PUBLISHED_HEADERS, "numberrooms", "floorper"))
+    measured = pricing.measure(_stored_choices(store))
+    measured = materialize(measured.select(*PUBLISHED_HEADERS, "numberrooms", "floorper"))
     prices = measured.where(bounds.passed()).select(*PUBLISHED_HEADERS)
     concurrently(
         store.spark,

@@ -123,7 +123,8 @@ def test_the_command_line_passes_its_settings_on_and_warns_without_a_dictionary(
 
 def test_a_damaged_file_is_skipped_whole_and_ignored_files_are_not_opened(spark, tmp_path, caplog):
     folder, line = tmp_path / "new delivery", "1 Mill Lane,,,1 Mill Lane,ZZ1 1AA,House,2019-04-01,2019-04-04,75,4\n"
-    for name, lines in (("certificates-1.csv", 1), ("certificates-2 b.csv", 20_000), ("old/certificates-3.csv", 20_000)):
+    sizes = {"certificates-1.csv": 1, "certificates-2 b.csv": 20_000, "old/certificates-3.csv": 20_000}
+    for name, lines in sizes.items():
         Files(spark).create_text(str(folder / name), f"{HEADER}\n{line * lines}")
         if lines > 1:
             # Corrupted on purpose: the end of the file no longer agrees with its checksum.

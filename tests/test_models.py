@@ -128,12 +128,12 @@ def test_mining_goes_on_for_as_long_as_a_rule_adds_sales(spark, tmp_path):
     units, places = ["2", "Flat 2", "Apartment 2"], ["High Street", "Upton", "High Street Upton", "High Street Newtown"]
     ways = [f"{unit} {building} {place}" for unit in units for building in ("Oak House", "12") for place in places] * 2
     home = {"saon": "2", "paon": "OAK HOUSE, 12", "locality": "UPTON"}
-    confirmed = {"reviewed_on": day(0), "same_dwelling": True}
+    verdict = {"reviewed_on": day(0), "same_dwelling": True}
     data_dir = write_tables(
         tmp_path,
         price_paid=[sale(str(n), postcode=f"ZZ{n}", **home) for n in range(48)],
         certificates=[certificate(n, way, postcode=f"ZZ{n}") for n, way in enumerate(ways)],
-        reviewed_pairs=[confirmed | {"review_id": n, "transaction_uid": str(n), "certificate_id": n} for n in range(48)],
+        reviewed_pairs=[verdict | {"review_id": n, "transaction_uid": str(n), "certificate_id": n} for n in range(48)],
         match_rules=[],
     )
     proposals = learning.discover_match_rules(spark, data_dir)

@@ -62,7 +62,7 @@ def cluster_session(settings):
 
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    assert shared_folder(cluster_session({"spark.sql.warehouse.dir": "hdfs:///tables"})) == "hdfs:///tables/_checkpoints"
+    assert shared_folder(cluster_session({"spark.sql.warehouse.dir": "hdfs:///data"})) == "hdfs:///data/_checkpoints"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}))
 

@@ -201,7 +201,10 @@ CASES = {
         ],
     ),
     "link_cardinality": Case(
-        given([sale(n, paon=n) for n in ("12", "14", "16", "18")], [*THREE_INSPECTIONS, certificate(4, "14, High Street")]),
+        given(
+            [sale(number, paon=number) for number in ("12", "14", "16", "18")],
+            [*THREE_INSPECTIONS, certificate(4, "14, High Street")],
+        ),
         [(2020, "D", 2, 1, 1, 4, 3)],
     ),
     "linkage_bias": Case(
@@ -249,7 +252,9 @@ CASES = {
         given(
             [sale("a"), sale("b", paon="14")],
             [certificate(1), certificate(2, "14 High Street")],
-            certificate_archive=[ARCHIVED | {"archive_key": f"k{n}", "address1": f"{n}, HIGH STREET"} for n in (12, 14)],
+            certificate_archive=[
+                ARCHIVED | {"archive_key": f"k{number}", "address1": f"{number}, HIGH STREET"} for number in (12, 14)
+            ],
         ),
         [("a", "current", "1", 2500.0), ("b", "archive", "k14", 4000.0)],
         "transaction_uid, origin, record_id, priceper",
