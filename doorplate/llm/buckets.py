@@ -41,12 +41,13 @@ def similar_components(
     texts_of: Callable[[Sized], DataFrame],
     shingling: Shingling,
     threshold: float,
-    screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    screen: Callable[[DataFrame, DataFrame], DataFrame] = lambda pairs, texts: pairs,
 ) -> Forest:
     """The forest in which nodes are linked if they share a bucket and their similarity reaches ``threshold``.
 
     ``memberships`` has ``bucket`` and ``node``. ``texts_of`` gives each of a table of nodes its ``text``; only nodes
-    that share a bucket are asked for. ``screen`` may discard pairs (``a``, ``b``) before their texts are compared.
+    that share a bucket are asked for. ``screen`` may discard pairs (``a``, ``b``) before their texts are compared,
+    by any further columns that ``texts_of`` gave. Each pass reads only the texts of the buckets that are still open.
     """
     shared = memberships.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     shared = sized(shared.where("pivot < last").drop("last"))
@@ -57,13 +58,14 @@ def similar_components(
     members = members.withColumns({name: F.lit(None).cast(kind) for name, kind in _PROFILE.items()})
     while True:
         # One step of union-find closes nearly all buckets that a full one would; the rest waits for the next pass.
-        links = _verified(screen(pairs.distinct()), texts, shingling, threshold).select("a", "b")
+        links = _verified(screen(pairs.distinct(), texts), texts, shingling, threshold).select("a", "b")
         forest, leftover = union_step(links if leftover is None else links.unionByName(leftover), forest)
         rooted = with_root(members.select("bucket", "node", *_PROFILE), forest)
         sizes = rooted.groupBy("bucket").agg(F.expr("if(min(root) < max(root), count(*), 0) AS size"))
         if not (open_buckets := sized(sizes.where("size > 0"))).size:
             return union(leftover, forest)
-        rooted = stored(rooted.join(open_buckets.join_side(), "bucket"))
+        waiting = sized(rooted.join(open_buckets.join_side(), "bucket"))
+        rooted, texts = waiting.rows, stored(texts.join(waiting.join_side("node"), "node", "left_semi"))
         is_crowded = F.col("size") > GROWTH * pivots
         cast = rooted.where(~is_crowded).withColumn("is_pivot", F.lit(True))
         if not (crowded := rooted.where(is_crowded)).isEmpty():

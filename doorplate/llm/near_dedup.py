@@ -91,13 +91,13 @@ def _components(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     in_use = signed.where("n_shingles > 0")
 
     def texts_of(nodes: Sized) -> DataFrame:
-        examples = in_use.join(nodes.join_side(), "node").groupBy("node").agg(F.min("row_key").alias("row_key"))
-        return texts.join(sized(examples).join_side(), "row_key").select("node", "text").distinct()
+        asked = in_use.join(nodes.join_side(), "node")
+        examples = sized(asked.groupBy("node", "sketch").agg(F.min("row_key").alias("row_key")))
+        return texts.join(examples.join_side(), "row_key").select("node", "sketch", "text").distinct()
 
-    sketches = stored(in_use.select("node", "sketch").distinct())
     memberships = in_use.select("node", F.explode("bands").alias("bucket"))
     shingling = vectorised_shingling(partial(_shingle_hashes, width=settings.shingle_words))
-    screen = partial(_plausible, sketches=sketches, settings=settings)
+    screen = partial(_plausible, settings=settings)
     forest = similar_components(memberships, texts_of, shingling, settings.threshold, screen)
     rooted = stored(with_root(signed.drop("bands", "sketch"), forest))
     return lookup(rooted, rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), ["root"], "inner")

@@ -35,7 +35,7 @@ def in_one_bucket(spark, sets):
     table = spark.createDataFrame(pa.table({"node": range(len(sets)), "text": [list(own) for own in sets]}))
     counts = []
 
-    def counting(pairs):
+    def counting(pairs, texts):
         counts.append(pairs.count())
         return pairs
 
