@@ -58,3 +58,17 @@ def test_a_crowd_of_near_copies_and_of_quotations_is_not_expanded_into_pairs(spa
     near_copies = [with_own(node, 8) for node in range(3000, 6000)]
     forest, pairs = in_one_bucket(spark, [*quotations, *near_copies, with_own(6000, 0)])
     assert forest == in_order((node, 3000) for node in range(3001, 6001)) and pairs <= 2 * 6000
+
+
+def test_the_texts_of_a_closed_bucket_are_not_read_again(spark):
+    sets = [[*range(20), 100 + node] for node in range(50)] + [[200], [300], [300]]
+    table = spark.createDataFrame(pa.table({"node": range(len(sets)), "text": sets}))
+    read = []
+
+    def counting(pairs, texts):
+        read.append(texts.count())
+        return pairs
+
+    memberships = table.selectExpr("node", "node DIV 50 AS bucket")
+    forest = similar_components(memberships, lambda nodes: table.join(nodes.rows, "node"), SETS, 0.8, counting)
+    assert collected(forest.rows) == as_forest([0] * 50 + [50, 51, 51]) and read == [53, 2]
