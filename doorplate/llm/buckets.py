@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from doorplate.llm.corpus import Sized, sized, stored
 from doorplate.llm.union_find import Forest, union, union_step, with_root
 from doorplate.operators.joins import lookup
+from doorplate.session import tuned
 
 GROWTH = 16
 TILE = 1024
@@ -28,12 +29,18 @@ BITMAP_WORDS = 64
 
 _PROFILE = {"n": "int", "own": "int", "bitmap": "array<bigint>"}
 
+# The JVM only interprets methods over this size. Spark is told so, and then splits the comparison of two bitmaps.
+_COMPILABLE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 class Shingling(NamedTuple):
-    """Expressions for the hashes of a text's distinct shingles, and for the Jaccard similarity of two texts."""
+    """An expression for the hashes of a text's shingles, which may repeat.
+
+    ``jaccard`` may give the similarity of two texts directly; otherwise their shingles are compared as arrays.
+    """
 
     shingles: Callable[[Column], Column]
-    jaccard: Callable[[Column, Column], Column]
+    jaccard: Callable[[Column, Column], Column] | None = None
 
 
 def similar_components(
@@ -51,47 +58,61 @@ def similar_components(
     """
     shared = memberships.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     shared = sized(shared.where("pivot < last").drop("last"))
-    members = stored(memberships.join(shared.join_side(), "bucket").where("node <> pivot").distinct())
-    texts = stored(texts_of(sized(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())))
+    others = sized(memberships.join(shared.join_side(), "bucket").where("node <> pivot").distinct())
+    nodes = others.rows.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    texts = stored(texts_of(sized(nodes, 2 * others.size)))
 
-    forest, leftover, pairs, pivots = None, None, members.selectExpr("node AS a", "pivot AS b"), 1
-    members = members.withColumns({name: F.lit(None).cast(kind) for name, kind in _PROFILE.items()})
+    forest, leftover, pairs, pivots = None, None, others.rows.selectExpr("node AS a", "pivot AS b"), 1
+    members = others.rows.withColumns({name: F.lit(None).cast(kind) for name, kind in _PROFILE.items()})
+    member_count, pair_count = others.size, 0
     while True:
+        with tuned(pairs.sparkSession, _COMPILABLE):
+            candidates = sized(screen(pairs.distinct(), texts), member_count * pivots)
+        pair_count += candidates.size
+        links = _verified(candidates, texts, shingling, threshold).select("a", "b")
         # One step of union-find closes nearly all buckets that a full one would; the rest waits for the next pass.
-        links = _verified(screen(pairs.distinct(), texts), texts, shingling, threshold).select("a", "b")
-        forest, leftover = union_step(links if leftover is None else links.unionByName(leftover), forest)
+        forest, leftover = union_step(links if leftover is None else links.unionByName(leftover), forest, pair_count)
         rooted = with_root(members.select("bucket", "node", *_PROFILE), forest)
         sizes = rooted.groupBy("bucket").agg(F.expr("if(min(root) < max(root), count(*), 0) AS size"))
-        if not (open_buckets := sized(sizes.where("size > 0"))).size:
-            return union(leftover, forest)
-        waiting = sized(rooted.join(open_buckets.join_side(), "bucket"))
-        rooted, texts = waiting.rows, stored(texts.join(waiting.join_side("node"), "node", "left_semi"))
+        if not (open_buckets := sized(sizes.where("size > 0"), member_count)).size:
+            return union(leftover, forest, pair_count)
+        waiting = sized(rooted.join(open_buckets.join_side(), "bucket"), member_count)
+        rooted, member_count = waiting
+        texts = stored(texts.join(waiting.join_side("node"), "node", "left_semi"))
         is_crowded = F.col("size") > GROWTH * pivots
         cast = rooted.where(~is_crowded).withColumn("is_pivot", F.lit(True))
         if not (crowded := rooted.where(is_crowded)).isEmpty():
             # Profiles stay valid as components merge. Renewing them sharpens them, which pays in very large buckets.
             if pivots == 1 or GROWTH * pivots > TILE:
-                crowded = _with_profiles(crowded, texts, shingling)
-            cast = cast.unionByName(stored(_contenders(crowded, threshold, pivots)))
+                crowded = _with_profiles(crowded, member_count, texts, shingling)
+            cast = cast.unionByName(_contenders(crowded, member_count, threshold, pivots))
         pairs, members, pivots = _pivot_pairs(cast, threshold), cast.where("NOT is_pivot"), GROWTH * pivots
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, shingling: Shingling, threshold: float) -> DataFrame:
+def _verified(candidates: Sized, texts: DataFrame, shingling: Shingling, threshold: float) -> DataFrame:
     # The pivots are joined first, so that the comparisons end up spread by the other side.
+    pairs = candidates.rows
     for side in "ba":
         pairs = pairs.join(texts.selectExpr(f"node AS {side}", f"text AS text_{side}"), side)
-    return pairs.where(shingling.jaccard(F.col("text_a"), F.col("text_b")) >= threshold)
+    if shingling.jaccard:
+        return pairs.where(shingling.jaccard(F.col("text_a"), F.col("text_b")) >= threshold)
+    # Behind a generator each array is built once, and the two are compared in generated code, without boxing.
+    arrays = F.struct(*(shingling.shingles(F.col(f"text_{side}")).alias(f"of_{side}") for side in "ab"))
+    jaccard = F.expr("size(array_intersect(of_a, of_b)) / size(array_union(of_a, of_b))")
+    return pairs.select("a", "b", F.inline(F.array(arrays))).where(jaccard >= threshold)
 
 
-def _with_profiles(members: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
+def _with_profiles(members: DataFrame, at_most: int, texts: DataFrame, shingling: Shingling) -> DataFrame:
     """The members that share any shingle with another component, with their ``n`` shingles and their ``own`` ones.
 
     Each shingle that is not its own flips one bit of a node's ``bitmap``. Two nodes therefore differ in at least as
     many such shingles as their bitmaps differ in bits.
     """
-    nodes = texts.join(sized(members.select("node", "root").distinct()).join_side(), "node")
-    sets = stored(nodes.select("node", "root", shingling.shingles(F.col("text")).alias("shingles")))
-    shingles = sets.select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    nodes = texts.join(sized(members.select("node", "root").distinct(), at_most).join_side(), "node")
+    sets = stored(nodes.select("node", "root", F.array_distinct(shingling.shingles(F.col("text"))).alias("shingles")))
+    # Counting in a step of its own keeps the whole array from being carried along with each of its elements.
+    counted = sets.withColumn("n", F.size("shingles"))
+    shingles = counted.select("node", "root", "n", F.explode("shingles").alias("shingle"))
     common = sized(shingles.groupBy("shingle").agg(F.expr("min(root) < max(root) AS is_common")).where("is_common"))
     in_common = shingles.join(common.join_side("shingle"), "shingle", "left_semi")
     words = in_common.groupBy("node", "n", F.expr(f"int(pmod(shiftright(shingle, 6), {BITMAP_WORDS})) AS word")).agg(
@@ -101,18 +122,19 @@ def _with_profiles(members: DataFrame, texts: DataFrame, shingling: Shingling) -
         F.expr("int(n - sum(shared)) AS own"),
         F.array(*(F.expr(f"bit_or(if(word = {word}, bits, 0L))") for word in range(BITMAP_WORDS))).alias("bitmap"),
     )
-    return members.drop(*_PROFILE).join(stored(profiles), "node")
+    return members.drop(*_PROFILE).join(stored(profiles, at_most * BITMAP_WORDS), "node")
 
 
-def _contenders(members: DataFrame, threshold: float, pivots: int) -> DataFrame:
+def _contenders(members: DataFrame, at_most: int, threshold: float, pivots: int) -> DataFrame:
     """The members that can still link to another component; the most typical and some drawn ones are ``is_pivot``.
 
     A node shares at most ``n - own`` shingles with a partner, and their union has at least the partner's ``own`` more.
     """
-    typical = sized(members.groupBy("bucket").agg(F.min(F.struct("own", "node")).alias("typical")))
+    typical = sized(members.groupBy("bucket").agg(F.min(F.struct("own", "node")).alias("typical")), at_most)
     contenders = members.join(typical.join_side(), "bucket").where(F.expr("(n - own) / (n + typical.own)") >= threshold)
     is_drawn = f"pmod(xxhash64(node, {pivots}L), {2**40}) / {2**40} * size < {pivots - 1}"
-    return contenders.withColumn("is_pivot", F.expr(f"node = typical.node OR {is_drawn}")).drop("typical")
+    is_pivot = F.expr(f"node = typical.node OR {is_drawn}")
+    return stored(contenders.withColumn("is_pivot", is_pivot).drop("typical"), at_most)
 
 
 def _pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
@@ -122,10 +144,16 @@ def _pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
     pivots = members.where("is_pivot").selectExpr(
         "bucket", f"explode(sequence(0L, {tiles} - 1)) AS tile", "struct(node, root, n, own, bitmap) AS pivot"
     )
-    differing = "aggregate(zip_with(bitmap, pivot.bitmap, (x, y) -> bit_count(x ^ y)), 0, (total, x) -> total + x)"
+    differing = _sum([f"bit_count(get(bitmap, {word}) ^ get(pivot.bitmap, {word}))" for word in range(BITMAP_WORDS)])
     most_shared = ["least(n - own, pivot.n - pivot.own)", f"(n - own + pivot.n - pivot.own - {differing}) / 2"]
     needed = f"(n + pivot.n) * {threshold / (1 + threshold) - 1e-12!r}D"
     may_link = f"(own IS NULL OR {' AND '.join(f'{bound} >= {needed}' for bound in most_shared)})"
     is_new = "root <> pivot.root AND (NOT is_pivot OR node > pivot.node)"
     pairs = lookup(tiled, pivots, ["bucket", "tile"], "inner", f"{is_new} AND {may_link}")
     return pairs.selectExpr("node AS a", "pivot.node AS b")
+
+
+def _sum(terms: list[str]) -> str:
+    """The terms added as a balanced tree, which keeps the expression shallow."""
+    half = len(terms) // 2
+    return f"({_sum(terms[:half])} + {_sum(terms[half:])})" if half else terms[0]

@@ -13,6 +13,12 @@ from doorplate.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 500_000
+TASK_ROWS = 100_000
+
+_FEW_TASKS = 10_000
+
+# Intermediate tables hold hashes and texts, which seldom repeat, so building dictionaries for them is wasted work.
+_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "parquet.enable.dictionary": "false"}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +61,15 @@ def with_text(row: Column, text: Column, columns: list[str]) -> Column:
     return (row.withField("n_chars", F.length(text).cast("bigint")) if "n_chars" in columns else row).alias("row")
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Write the frame to the shared folder and read it back; the shuffle files behind it are released at once."""
-    with tuned(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+def stored(frame: DataFrame, from_rows: int | None = None) -> DataFrame:
+    """Write the frame to the shared folder and read it back; the shuffle files behind it are released at once.
+
+    ``from_rows`` is how many narrow rows the last stage reads at most. That stage then gets only the tasks that they
+    fill, so a small table is not written as one file per shuffle partition of a large cluster.
+    """
+    if from_rows is not None and from_rows < _FEW_TASKS * TASK_ROWS:
+        frame = frame.coalesce(from_rows // TASK_ROWS + 1)
+    with tuned(frame.sparkSession, _WRITING):
         return materialize_sized(frame)
 
 
@@ -73,8 +85,8 @@ class Sized(NamedTuple):
         return F.broadcast(side) if self.size <= BROADCAST_ROWS else side
 
 
-def sized(frame: DataFrame) -> Sized:
+def sized(frame: DataFrame, from_rows: int | None = None) -> Sized:
     """Like ``stored``, counting the rows on the way."""
     written = Observation()
-    rows = stored(frame.observe(written, F.count("*").alias("size")))
+    rows = stored(frame.observe(written, F.count("*").alias("size")), from_rows)
     return Sized(rows, written.get["size"])

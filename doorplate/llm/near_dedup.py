@@ -87,19 +87,19 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
 
 def _components(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     texts = docs.select(doc_id(), row_key(), whole_text())
-    signed = stored(_signatures(texts, settings))
+    signed, row_count = sized(_signatures(texts, settings))
     in_use = signed.where("n_shingles > 0")
 
     def texts_of(nodes: Sized) -> DataFrame:
         asked = in_use.join(nodes.join_side(), "node")
-        examples = sized(asked.groupBy("node", "sketch").agg(F.min("row_key").alias("row_key")))
+        examples = sized(asked.groupBy("node", "sketch").agg(F.min("row_key").alias("row_key")), row_count)
         return texts.join(examples.join_side(), "row_key").select("node", "sketch", "text").distinct()
 
     memberships = in_use.select("node", F.explode("bands").alias("bucket"))
     shingling = vectorised_shingling(partial(_shingle_hashes, width=settings.shingle_words))
     screen = partial(_plausible, settings=settings)
     forest = similar_components(memberships, texts_of, shingling, settings.threshold, screen)
-    rooted = stored(with_root(signed.drop("bands", "sketch"), forest))
+    rooted = stored(with_root(signed.drop("bands", "sketch"), forest), row_count)
     return lookup(rooted, rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), ["root"], "inner")
 
 

@@ -24,21 +24,26 @@ def with_root(rows: DataFrame, forest: Forest, node: str = "node", name: str = "
     return found.withColumn(name, F.coalesce("_root", node)).select(*dict.fromkeys([*rows.columns, name]))
 
 
-def union(links: DataFrame | None, forest: Forest = None) -> Forest:
-    """The forest after joining the components of ``a`` and ``b`` for each link; None while nothing is linked."""
+def union(links: DataFrame | None, forest: Forest = None, at_most: int | None = None) -> Forest:
+    """The forest after joining the components of ``a`` and ``b`` for each link; None while nothing is linked.
+
+    ``at_most`` bounds the number of links, if that is known. It only sizes the tasks.
+    """
     while links is not None:
-        forest, links = union_step(links, forest)
+        forest, links = union_step(links, forest, at_most)
     return forest
 
 
-def union_step(links: DataFrame, forest: Forest) -> tuple[Forest, DataFrame | None]:
+def union_step(links: DataFrame, forest: Forest, at_most: int | None = None) -> tuple[Forest, DataFrame | None]:
     """The forest after one step, and the links that may still join different components; None if there are none."""
-    crossing = sized(_between_roots(links, forest))
+    crossing = sized(_between_roots(links, forest), at_most)
     if not crossing.size:
         return forest, None
-    hooks = _compressed(sized(crossing.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))))
-    forest = hooks if forest is None else sized(with_root(forest.rows, hooks, "root").unionByName(hooks.rows))
-    return forest, crossing.rows if crossing.size > hooks.size else None
+    smallest = crossing.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+    joined = hooks = _compressed(sized(smallest, crossing.size))
+    if forest is not None:
+        joined = sized(with_root(forest.rows, hooks, "root").unionByName(hooks.rows), forest.size + hooks.size)
+    return joined, crossing.rows if crossing.size > hooks.size else None
 
 
 def _between_roots(links: DataFrame, forest: Forest) -> DataFrame:
@@ -54,6 +59,6 @@ def _compressed(parents: Sized) -> Sized:
             jumped = with_root(jumped, parents, "root")
         jumped = with_root(jumped, parents, "root", "next")
         jumped = jumped.observe(last_step, F.expr("count_if(root <> next) AS moved"))
-        parents = sized(jumped.selectExpr("node", "next AS root"))
+        parents = sized(jumped.selectExpr("node", "next AS root"), parents.size)
         if not last_step.get["moved"]:
             return parents

@@ -2,7 +2,6 @@ import random
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from doorplate.llm import corpus
 from doorplate.llm.buckets import Shingling, similar_components
@@ -11,7 +10,7 @@ from doorplate.session import small_frame
 from tests.llm.support import collected, in_order, roots_by_brute_force
 
 # Here a node's text is its set itself.
-SETS = Shingling(lambda own: own, lambda a, b: F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
+SETS = Shingling(lambda own: own)
 
 
 def as_forest(roots):
@@ -30,6 +29,12 @@ def test_unions_in_two_steps_join_long_chains_and_stars(spark, monkeypatch, broa
     assert collected(forest.rows) == as_forest(roots)
 
 
+@pytest.mark.parametrize(("from_rows", "files"), [(None, 8), (0, 1), (2 * corpus.TASK_ROWS, 3), (10**12, 8)])
+def test_the_files_of_a_stored_table_follow_its_size_and_hold_all_rows(spark, from_rows, files):
+    table = corpus.sized(spark.range(0, 80, 1, 8), from_rows)
+    assert (len(table.rows.inputFiles()), table.size, table.rows.count()) == (files, 80, 80)
+
+
 def in_one_bucket(spark, sets):
     """The forest at a similarity of 0.8, and how many pairs were looked at."""
     table = spark.createDataFrame(pa.table({"node": range(len(sets)), "text": [list(own) for own in sets]}))
