@@ -23,7 +23,7 @@ from doorplate.llm.union_find import with_root
 from doorplate.operators.joins import lookup
 
 _PLACE = ("owner", "row_key", "line_no")
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -58,31 +58,33 @@ def drop_duplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings(
     return shortened.select(F.inline(F.when(unchanged | F.col("text").rlike(WORD), F.array(row))))
 
 
-def _later_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
-    """``row_key`` and ``line_no`` of every line that is not the first of its component."""
+def _later_lines(docs: DataFrame, settings: LineSettings) -> Sized:
+    """The lines that are not the first of their component: per ``row_key`` the ``bits`` of 64 lines from ``start``."""
     owner = F.coalesce(doc_id(), F.lit(2**63 - 1)).alias("owner")
     # Passing the keys through a generator has them computed once per document rather than once per line.
     keyed = docs.select(F.inline(F.array(F.struct(owner, row_key(), whole_text()))))
-    signed = stored(settings.with_bands(_lines(keyed)))
+    signed, line_count = sized(settings.with_bands(_lines(keyed)))
 
     def texts_of(nodes: Sized) -> DataFrame:
         examples = signed.join(nodes.join_side(), "node").groupBy("node").agg(F.min("row_key").alias("row_key"))
-        lines = _lines(keyed.join(sized(examples).join_side("row_key"), "row_key", "left_semi"))
+        lines = _lines(keyed.join(sized(examples, line_count).join_side("row_key"), "row_key", "left_semi"))
         return lines.join(nodes.join_side(), "node", "left_semi").selectExpr("node", "line AS text").distinct()
 
     memberships = signed.select("node", F.explode("bands").alias("bucket"))
     forest = similar_components(memberships, texts_of, settings.shingling(), settings.threshold)
     rooted = with_root(signed.drop("bands"), forest)
-    repeated = sized(rooted.groupBy("root").count().where("count > 1"))
-    copies = stored(rooted.join(repeated.join_side("root"), "root", "left_semi"))
-    firsts = sized(copies.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first")))
+    repeated = sized(rooted.groupBy("root").count().where("count > 1"), line_count)
+    copies, copy_count = sized(rooted.join(repeated.join_side("root"), "root", "left_semi"), line_count)
+    firsts = sized(copies.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first")), copy_count)
     later = copies.join(firsts.join_side(), "root").where(F.struct(*_PLACE) > F.col("first"))
-    return later.select("row_key", "line_no").distinct()
+    runs = later.groupBy("row_key", F.expr("line_no - line_no % 64 AS start"))
+    return sized(runs.agg(F.expr("bit_or(shiftleft(1L, line_no % 64)) AS bits")), copy_count)
 
 
 def _shortened(docs: DataFrame, row: Column, settings: LineSettings) -> DataFrame:
-    later = sized(_later_lines(docs, settings)).join_side()
-    removed = later.groupBy("row_key").agg(F.collect_list("line_no").alias("removed"))
+    later = _later_lines(docs, settings).join_side()
+    numbers = F.expr("filter(sequence(start, start + length(bin(bits)) - 1), n -> bit_get(bits, n - start) = 1)")
+    removed = later.groupBy("row_key").agg(F.flatten(F.collect_list(numbers)).alias("removed"))
     joined = lookup(docs.select(row_key(), row.alias("row")), removed, ["row_key"])
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     return joined.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))).select(
@@ -95,7 +97,9 @@ def _shortened(docs: DataFrame, row: Column, settings: LineSettings) -> DataFram
 def _lines(keyed: DataFrame) -> DataFrame:
     """Each ``line`` that has a word, with its place and with ``node``, its hash."""
     lines = keyed.select("owner", "row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.btrim("line", F.lit(" \t\v\f\r")) != "").withColumn("node", F.xxhash64("line"))
+    # Trimming walks the whole line, and its first character nearly always settles the matter.
+    has_word = (F.col("line") >= "!") | (F.btrim("line", F.lit(" \t\v\f\r")) != "")
+    return lines.where(has_word).withColumn("node", F.xxhash64("line"))
 
 
 def _with_bands(lines: DataFrame, settings: LineSettings) -> DataFrame:
@@ -108,18 +112,26 @@ def _with_bands(lines: DataFrame, settings: LineSettings) -> DataFrame:
     last = f"greatest(length(units) - {width - 1}, 1)"
     encoded = lines.selectExpr(*_PLACE, "inline(array(struct(node, encode(line, 'UTF-16BE') AS units)))")
     strides = encoded.withColumn("at", F.expr(f"explode(sequence(1, {last}, {2 * _SHINGLES_PER_ROW}))"))
+    # A stride starts one after a multiple of its length, so setting bits adds the offset without an overflow check.
     hashes = {
-        f"hash_{i}": F.expr(f"hash(substring(units, least(at + {2 * i}, {last}), {width}))")
+        f"hash_{i}": F.expr(f"hash(substring(units, least(at | {2 * i}, {last}), {width}))")
         for i in range(_SHINGLES_PER_ROW)
     }
     minima = [
-        F.expr(f"min(least({', '.join(f'{name} ^ int({flips})' for name in hashes)}))")
+        F.min(F.expr(_least([f"{name} ^ int({flips})" for name in hashes])))
         for flips in _bit_flips(settings.bands * settings.rows)
     ]
     bands = [F.xxhash64(F.lit(band), *minima[band :: settings.bands]) for band in range(settings.bands)]
     return strides.withColumns(hashes).groupBy(*_PLACE, "node").agg(F.array(*bands).alias("bands"))
 
 
+def _least(terms: list[str]) -> str:
+    """The least of the terms, found in groups of four, whose comparisons the JVM can compile without branches."""
+    if len(terms) > 4:
+        return _least([_least(terms[first : first + 4]) for first in range(0, len(terms), 4)])
+    return f"least({', '.join(terms)})"
+
+
 def _bit_flips(count: int) -> list[int]:
     """Numbers spread evenly over the 32-bit range, so that the permutations favour different shingles."""
     step, draws = 2**32 // count, random.Random(0)
@@ -135,13 +147,6 @@ def _shingling(shingle_chars: int) -> Shingling:
             return F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, width)))
 
         # Binding the encoded line to a lambda variable keeps it from being encoded anew for every shingle.
-        return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-16BE")), of_units)[0])
-
-    def jaccard(a: Column, b: Column) -> Column:
-        def of_sets(pair: Column) -> Column:
-            either = F.size(F.array_union(pair["a"], pair["b"]))
-            return F.transform(F.array(either), lambda n: (F.size(pair["a"]) + F.size(pair["b"]) - n) / n)[0]
-
-        return F.transform(F.array(F.struct(shingles(a).alias("a"), shingles(b).alias("b"))), of_sets)[0]
+        return F.transform(F.array(F.encode(line, "UTF-16BE")), of_units)[0]
 
-    return Shingling(shingles, jaccard)
+    return Shingling(shingles)

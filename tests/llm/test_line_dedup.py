@@ -64,5 +64,12 @@ def test_nearly_all_pairs_at_the_threshold_are_found(spark, settings):
     assert sum(removed[n] == [1] for n in range(500)) >= 485 and not any(removed[n] for n in range(500, 1000))
 
 
+def test_lines_are_removed_at_any_place_of_a_long_document(spark):
+    places = [1, 63, 64, 127, 128, 199]
+    lines = [prose(0 if n in places else n, 12) for n in range(200)]
+    left = "\n".join(line for n, line in enumerate(lines) if n not in places)
+    assert collected(line_dedup.dedup_lines(documents(spark, numbered(["\n".join(lines)])))) == [(0, left, places)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert collected(line_dedup.drop_duplicate_lines(documents(spark, []))) == []
