@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--corrections", help="CSV file of corrections, in place of the standard list")
     run.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
     run.add_argument("--force", action="store_true", help="run stages even if they are up to date")
-    run.add_argument("--trim-keys", action="store_true", help="ignore tabs and other white space around sale keys")
+    run.add_argument("--trim-keys", action="store_true", help="trim the sale keys of all rules, not only of 1 to 3")
     _add_settings(run)
 
     job = commands.add_parser("job", help="run one job on a folder of Parquet tables and store its result")

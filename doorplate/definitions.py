@@ -71,6 +71,6 @@ def _rule_statements() -> dict[str, str]:
 
 
 def in_duckdb_dialect(sql: str) -> str:
-    """Respell the escapes and the one function by which the rule book's Spark SQL differs from DuckDB's."""
-    respellings = {"\\'": "''", "\\\\": "\\", "$1$2": r"\1\2", "regexp_like": "regexp_matches"}
+    """Respell the escapes and the two functions by which the rule book's Spark SQL differs from DuckDB's."""
+    respellings = {"\\'": "''", "\\\\": "\\", "$1$2": r"\1\2", "regexp_like": "regexp_matches", "btrim": "trim"}
     return re.sub("|".join(map(re.escape, respellings)), lambda found: respellings[found[0]], sql)

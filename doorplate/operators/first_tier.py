@@ -1,17 +1,17 @@
 """The three plain rules of the first tier, which give most links and underlie the reports and analyses.
 
-They share one certificate key, and their sale keys differ only in commas. So a single lazy join on the address
-without commas finds all their pairs, with one row per record on either side. It works on streams too.
+They share one certificate key, and their sale keys differ only in commas and white space. So a single lazy join on the
+address without those finds all their pairs, with one row per record on either side. It works on streams too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorplate.functions.text import has, without
+from doorplate.functions.text import SPACE, has, literal
 from doorplate.operators import choice, timeline
 from doorplate.operators.joins import lookup
 from doorplate.rules.book import FIRST_TIER
@@ -21,8 +21,12 @@ from doorplate.session import materialize
 ADDRESS = ["postcode", "key"]
 
 (_CERTIFICATE_KEY,) = {rule.certificate_key for rule in FIRST_TIER}
-(_SALE_OUTLINE,) = {rule.sale_key.without(",") for rule in FIRST_TIER}
-_LOWEST_RULE = f"CASE key {' '.join(f'WHEN {rule.sale_key.sql} THEN {rule.number}' for rule in FIRST_TIER)} END"
+_SALE_KEYS = {f"_key{rule.number}": rule.sale_key.sql for rule in FIRST_TIER}
+_LOWEST_RULE = f"CASE key {' '.join(f'WHEN _key{rule.number} THEN {rule.number}' for rule in FIRST_TIER)} END"
+
+
+def _outline(key: str) -> Column:
+    return F.expr(f"regexp_replace({key}, {literal(f'[,{SPACE}]')}, '')")
 
 
 def certificate_keys(certificates: DataFrame) -> DataFrame:
@@ -42,14 +46,15 @@ def meet_on_sale_day(sales: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _meet(sales: DataFrame, by_address: DataFrame, how: str, more_keys: Sequence[str], where: str) -> DataFrame:
+    keyed = sales.withColumns({name: F.expr(sql) for name, sql in _SALE_KEYS.items()})
     met = lookup(
-        sales.withColumn("_outline", F.expr(_SALE_OUTLINE.sql)),
-        by_address.withColumn("_outline", F.expr(without("key", ","))),
+        keyed.withColumn("_outline", _outline(max(_SALE_KEYS))),
+        by_address.withColumn("_outline", _outline("key")),
         ["postcode", "_outline", *more_keys],
         how,
         f"({where}) AND {_LOWEST_RULE} IS NOT NULL",
     )
-    return met.withColumn("rule_no", F.expr(_LOWEST_RULE)).drop("_outline")
+    return met.withColumn("rule_no", F.expr(_LOWEST_RULE)).drop("_outline", *_SALE_KEYS)
 
 
 def link(sales: DataFrame, certificates: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ from doorplate.functions.text import (
     matches,
     negated,
     swapped,
+    trimmed,
 )
 from doorplate.rules.model import ONE_SECOND_LINE, REGISTERED_WITH_UNIT, RESPELLED_ADD1, Field, Key, Rule, Text, key
 
@@ -102,6 +103,11 @@ def _only_a_name(text: str) -> str:
     return negated(matches(text, f"{UNIT_WORDS}|{DIGIT}"))
 
 
+def _trimmed(*pieces: str) -> str:
+    """The pieces end to end, without white space of any kind around them."""
+    return trimmed(joined(*pieces))
+
+
 def _rule(
     number: int,
     tier: int,
@@ -121,9 +127,9 @@ def _stage(route: list[str], *rules: Rule) -> tuple[Rule, ...]:
 # All sales: separator and punctuation variants.
 GENERAL = _stage(
     [],
-    _rule(1, 1, key(SAON, COMMA, PAON, STREET), key(ADD)),
-    _rule(2, 1, key(SAON, COMMA, PAON, COMMA, STREET), key(ADD)),
-    _rule(3, 1, key(SAON, PAON, COMMA, STREET), key(ADD)),
+    _rule(1, 1, key(_trimmed(SAON, COMMA.sql, PAON, STREET)), key(ADD)),
+    _rule(2, 1, key(_trimmed(SAON, COMMA.sql, PAON, COMMA.sql, STREET)), key(ADD)),
+    _rule(3, 1, key(_trimmed(_trimmed(SAON, PAON), COMMA.sql, STREET)), key(ADD)),
     _rule(4, 2, key(BARE_SAON, COMMA, BARE_PAON, BARE_STREET), key(ADD, drop="'./")),
     _rule(5, 2, key(BARE_SAON, COMMA, BARE_PAON, COMMA, BARE_STREET), key(ADD, drop="'./")),
     _rule(6, 2, key(BARE_SAON, BARE_PAON, COMMA, BARE_STREET), key(ADD, drop="'./")),

@@ -1,6 +1,6 @@
 import pytest
 
-from doorplate.operators import cascade, rule_keys
+from doorplate.operators import cascade, first_tier, rule_keys
 from doorplate.operators.cascade import Edits
 from doorplate.rules import book
 from doorplate.rules.model import Rule, Text, key, with_numbers, with_trimmed_sale_keys
@@ -122,10 +122,27 @@ def test_an_invalid_pattern_fails_even_where_no_address_meets_it(spark, pattern)
         Edits.load(None, frame(spark, "address_corrections", [correction(1, "add", pattern, "")]).repartition(2))
 
 
-def test_white_space_around_a_sale_key_counts_unless_keys_are_trimmed(spark):
+def test_the_first_tier_ignores_white_space_around_a_sale_key_but_not_inside_it(spark):
+    sales = [
+        sale("after street", street="HIGH STREET\t\xa0"),
+        sale("around number", paon="\u2003 12\t"),
+        sale("before street", street="\tHIGH STREET"),
+        sale("before unit", saon="\xa0FLAT 2"),
+        sale("unit, then number", saon="FLAT 2", paon="12\t"),
+    ]
+    certificates = [certificate(1), certificate(2, "Flat 2", "12 High Street"), certificate(3, "Flat 2 12, High Street")]
+    certificates.append(certificate(4, "Flat 2", "12\t, High Street"))
+    expected = [("after street", 1, 3), ("around number", 1, 3), ("before unit", 2, 1), ("before unit", 3, 3)]
+    expected += [("unit, then number", 3, 3), ("unit, then number", 4, 2)]
+    assert link(spark, sales, certificates, rules=book.FIRST_TIER) == expected
+    assert rows(first_tier.link(sales_frame(spark, sales), certificates_frame(spark, certificates))) == expected
+
+
+def test_white_space_around_a_later_sale_key_counts_unless_keys_are_trimmed(spark):
     records = [sale("tab", street="HIGH STREET\t\xa0")], [certificate(1)]
-    assert link(spark, *records, rules=book.FIRST_TIER) == []
-    assert link(spark, *records, rules=with_trimmed_sale_keys(book.FIRST_TIER)) == [("tab", 1, 3)]
+    later = with_numbers(book.GENERAL, 6)
+    assert link(spark, *records, rules=later) == []
+    assert link(spark, *records, rules=with_trimmed_sale_keys(later)) == [("tab", 1, 6)]
 
 
 def test_the_alternatives_of_one_rule_keep_their_own_certificates(spark):
