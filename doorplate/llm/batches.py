@@ -77,3 +77,20 @@ def extended(prefixes: np.ndarray, last: np.ndarray) -> np.ndarray:
     mixed = (prefixes ^ (prefixes >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
     return (mixed ^ (mixed >> 31)) + last
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its length, end to end."""
+    return np.arange(lengths.sum()) + np.repeat(starts - offsets_of(lengths)[:-1], lengths)
+
+
+def runs(*columns: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal rows in the columns."""
+    changes = np.ones(len(columns[0]) + 1, bool)
+    changes[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(changes)
+
+
+def places_in_runs(column: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones stand directly before it."""
+    return ranges(0, np.diff(runs(column)))

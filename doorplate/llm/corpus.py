@@ -31,6 +31,11 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "embeddings"))
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``labels``: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
+    return spark.read.parquet(table_path(data_dir, "labels"))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from doorplate.llm import (
     backoff,
     byte_bpe,
+    collocations,
     embedding_dedup,
+    filter_audit,
     language_id,
     line_dedup,
     near_dedup,
+    neighbours,
     packing,
     pii,
     quality,
     secret_scan,
 )
-from doorplate.llm.corpus import read_documents, read_embeddings, tokenizer_file
+from doorplate.llm.corpus import read_documents, read_embeddings, read_labels, tokenizer_file
 from doorplate.llm.line_dedup_numpy import NumpyLineSettings
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -102,6 +105,22 @@ def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, kinds, lambda span: span["strong"])
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together most strongly."""
+    return collocations.mine_collocations(read_documents(spark, data_dir))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector by id, the 20 others found to have the largest inner products with it."""
+    vectors = read_embeddings(spark, data_dir)
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five filters removes at each step of all their 120 orders."""
+    return filter_audit.audit_filters(read_documents(spark, data_dir), read_labels(spark, data_dir))
+
+
 def _span_report(found: DataFrame, kinds: Sequence[str], is_base: Callable[[Column], Column]) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")

@@ -3,6 +3,7 @@
 import random
 import re
 
+import duckdb
 import pyarrow as pa
 
 SCHEMA = pa.schema(
@@ -100,3 +101,11 @@ def roots_by_brute_force(count, is_linked):
 def smallest_ids(ids, roots):
     """For each item the smallest id of its component that is not null."""
     return [min((i for i, other in zip(ids, roots) if other == root and i is not None), default=None) for root in roots]
+
+
+def by_sql(sql, records, **other_tables):
+    """The rows of a DuckDB statement over the records as ``documents``."""
+    with duckdb.connect() as connection:
+        for name, table in {"documents": pa.Table.from_pylist(list(records), SCHEMA), **other_tables}.items():
+            connection.register(name, table)
+        return in_order(connection.sql(sql).fetchall())
