@@ -8,25 +8,30 @@ special tokens are ordinary text, and other columns are not read.
 from __future__ import annotations
 
 import base64
+import itertools
 import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorplate.functions.text import WHITE_SPACE
 from doorplate.llm.batches import lists, offsets_of, text_slices
 from doorplate.llm.corpus import doc_id, whole_text
 
 # The split pattern of the byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No match of the split pattern spans the start of white space, or the step from a letter or digit to punctuation.
-_SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[.,;:!?、。，]")
+# No match of the split pattern spans the start of white space, or the step from a letter or digit to punctuation. Only
+# letters are named on which all versions of Unicode agree.
+_SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[0-9A-Za-z\u3041-\u3094\u30a1-\u30fa\u4e00-\u9fa5])[.,;:!?、。，]")
+
+# The match that a long run of white space makes: all of it, but for a last character that leads into a word.
+_LONG_SPACE = re.compile(f"(?<![{WHITE_SPACE}])([{WHITE_SPACE}]{{1024,}})(?![^{WHITE_SPACE}])")
 SEGMENT_CHARS = 32_768
 _SLICE_BYTES = 1 << 20
 
@@ -54,11 +59,11 @@ class Codec:
         return np.concatenate([self._encode_segment(part) for part in safe_segments(text, self.segment_chars)])
 
     def _encode_segment(self, segment: str) -> np.ndarray:
-        if len(segment) <= 2 * self.segment_chars:
-            return self.splitting.encode_to_numpy(segment, disallowed_special=())
-        # The library's own matcher runs out of stack on a huge run of one kind of character.
-        matches = regex.findall(SPLIT_PATTERN, segment)
-        return np.array([token for match in matches for token in self.unsplit.encode_ordinary(match)], np.uint32)
+        # The library's matcher runs out of stack on a huge run of white space, so those matches are cut out for it. All
+        # others are its own.
+        parts = _LONG_SPACE.split(segment) if len(segment) > self.segment_chars else [segment]
+        encodings = itertools.cycle([self.splitting, self.unsplit])
+        return np.concatenate([own.encode_to_numpy(part, disallowed_special=()) for own, part in zip(encodings, parts)])
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         encoded = [self.encode(text) for text in texts.to_pylist()]

@@ -40,6 +40,19 @@ def test_a_huge_run_without_any_boundary_survives_the_round_trip(library, eager_
     assert library.decode(eager_cutter.encode(text).tolist()) == text
 
 
+@pytest.mark.parametrize("size", [50, 35_000, 200_000])
+@pytest.mark.parametrize("filler", ["-a", "\u0558", "7", "!", " ", "\n ", "\xa0\u3000", " \x1c"])
+def test_the_ids_are_the_librarys_at_any_length_and_for_recent_letters(library, eager_cutter, filler, size):
+    for text in (f"\u0558's{filler * size}", f"{filler * size}\u0558's{filler * 2000}x"):
+        assert eager_cutter.encode(text).tolist() == library.encode_ordinary(text)
+
+
+@pytest.mark.parametrize("filler", ["\u0558", "7", "\x1c", "\u2003"])
+def test_no_kind_of_run_is_too_long_to_encode(library, eager_cutter, filler):
+    text = f"a{filler * 1_100_000}b"
+    assert library.decode(eager_cutter.encode(text).tolist()) == text
+
+
 def test_odd_rows_get_the_ids_of_the_library_and_decode_to_their_bytes(spark, library, rank_path):
     texts = [(row["doc_id"], row["text"] or "") for row in odd_records()]
     expected = in_order((doc_id, library.encode_ordinary(text), text.encode()) for doc_id, text in texts)
