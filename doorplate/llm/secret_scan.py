@@ -28,7 +28,8 @@ REACH = 300
 class Detector:
     """Takes the leftmost non-overlapping matches of ``pattern`` and drops those in which ``check`` finds nothing.
 
-    ``role`` is identifier, secret or endpoint. Texts that contain none of the ``cues`` are not searched.
+    ``role`` is identifier, secret or endpoint. Texts that contain none of the ``cues`` are not searched. What
+    ``lead`` matches at the start of a match is its context, and no part of the span.
     """
 
     kind: str
@@ -37,6 +38,7 @@ class Detector:
     check: str = ""
     cues: Sequence[str] = ("",)
     strong: bool = False
+    lead: str = ""
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -73,10 +75,10 @@ DETECTORS = (
         "endpoint",
         rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint|url){_IS}(?:[a-z+]++://)?+(?>{_HOST})(?![:@])"
         rf"|(?<![a-z])(?:postgres(?:ql)?|mysql|mongodb|rediss?|amqps?|s?ftp|ssh|smtps?|ldaps?|s3)://(?>{_HOST})(?![:@])"
-        rf"|https?://(?:api|auth|login|s3)[.-]{_HOST}"
-        rf"|@(?<=://[^\s/@]{{1,256}}@){_HOST}",
+        rf"|https?://(?:api|auth|login|s3)[.-]{_HOST}",
         cues=":=",
     ),
+    Detector("endpoint", "endpoint", rf"://[^\s/@]++@{_HOST}", cues=("://",), lead="^[^@]*+"),
 )
 
 _BLANK_LINE = Detector("blank_line", "scope", r"\n[\x20\t\r]*\n")
@@ -142,11 +144,12 @@ def _steps(rank: int, detector: Detector, matches: Column) -> Column:
     pairs = F.arrays_zip(matches.alias("match"), F.split("text", detector.pattern).alias("gap"))
 
     def step(pair: Column, ordinal: Column) -> Column:
+        lead = F.length(F.regexp_extract(pair["match"], detector.lead, 0)) if detector.lead else 0
         return F.struct(
             F.lit(rank).alias("rank"),
             ordinal.alias("ordinal"),
-            F.length(pair["gap"]).alias("gap"),
-            F.length(pair["match"]).alias("length"),
+            (F.length(pair["gap"]) + lead).alias("gap"),
+            (F.length(pair["match"]) - lead).alias("length"),
             pair["match"].rlike(detector.check).alias("accepted"),
         )
 

@@ -45,7 +45,7 @@ def spans_by_id(spark, records):
 @pytest.fixture(scope="module")
 def jumbles():
     pieces = ["token", "API_KEY", "passwd", "=", ": ", '"', " ", "abc", "x", HEX[:12], "AKIA", "MADEUP00", "é😀", "\n\n"]
-    pieces += [f" {KEY} ", " user=jo ", " host=db ", " " * 150]
+    pieces += [f" {KEY} ", " user=jo ", " host=db ", " ssh://jo:", "@db", " pwd=", " " * 150]
     return ["".join(random.Random(seed).choices(pieces, k=60)) for seed in range(300)] + [f"{ACCESS} {KEY} " * 3000]
 
 
@@ -87,6 +87,40 @@ def test_weak_candidates_are_reported_only_beside_a_complementary_part(jumbles,
     assert [(span["kind"], text[span["start"] : span["end"]]) for span in spans] == expected
 
 
+def plain_findings(text):
+    """All candidates of a text by Python's patterns, with each compared against every other."""
+    candidates = []
+    for rank, detector in enumerate(secret_scan.DETECTORS):
+        for match in re.finditer(detector.pattern, text, re.ASCII):
+            if re.search(detector.check, match[0]):
+                candidates.append((match.start() + re.match(detector.lead, match[0]).end(), rank, match.end(), detector))
+
+    def is_hidden(start, end, detector):
+        return not detector.strong and any(d.strong and s <= start and end <= e for s, _, e, d in candidates)
+
+    def scope(start):
+        return sum(blank.start() <= start for blank in re.finditer(r"\n[ \t\r]*\n", text))
+
+    parts = [(start, end, detector) for start, _, end, detector in sorted(candidates) if not is_hidden(start, end, detector)]
+    for start, end, detector in parts:
+        near = (other for s, e, other in parts if 0 <= max(s - end, start - e) <= 300 and scope(s) == scope(start))
+        linked = any((detector.role == "secret") != (other.role == "secret") for other in near)
+        if linked or detector.strong:
+            yield detector.kind, start, end, linked
+
+
+def test_no_candidate_with_a_complementary_part_is_missed(jumbles, found):
+    for doc_id, text in enumerate(jumbles[:-1]):
+        spans = [(span["kind"], span["start"], span["end"], span["linked"]) for span in dict(found)[doc_id]]
+        assert spans == list(plain_findings(text))
+
+
+def test_a_password_in_an_address_is_masked_however_long_it_is(spark):
+    texts = [f"see postgres://jo:{'z' * length}@db.example.org/shop" for length in (4, 253, 254, 100_000)]
+    redacted = secret_scan.redact_secrets(documents(spark, numbered(texts)), mask="#")
+    assert collected(redacted, "text") == [("see postgres://#/shop",)] * 4
+
+
 def test_odd_rows_are_all_reported_without_findings(found):
     assert [spans for doc_id, spans in found if doc_id is None or doc_id > 9000] == [[]] * len(odd_records())
 
