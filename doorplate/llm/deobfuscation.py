@@ -67,13 +67,21 @@ _INVISIBLE = "\xad\u200b\u200c\u200d\u2060\ufeff"
 _AT = r" {0,3}[\[({<] ?(?:at|@) ?[\])}>] {0,3}| {1,3}@ {0,3}|@ {1,3}|_at_"
 _DOT = r" {0,3}[\[({<] ?(?:dot|\.) ?[\])}>] {0,3}| dot |_dot_"
 _DIGIT = "|".join(_DIGIT_NAMES)
+_DOT_CUES = ("dot", *"[({<")
 
-# In order of application. A bare "at" is ordinary English unless a disguised dot follows the next word.
+# The bare words "at" and "dot" are ordinary English. Together they count only if no determiner follows the "at", and the
+# dots lead to a common top-level domain that is not itself a word.
+_DETERMINERS = "a|an|the|this|that|each|every|any|one|my|your|his|her|its|our|their"
+_COMMON_DOMAINS = "com|org|net|edu|gov|mil|int|info|biz|io|ai|co|dev|app|eu|uk|de|fr|es|nl|ch|se|pl|ru|cn|jp|br|ca|au|nz"
+_TO_COMMON_DOMAIN = rf"(?!(?:{_DETERMINERS}) )(?:[a-z0-9-]++(?:{_DOT}))+(?:{_COMMON_DOMAINS})\b"
+_BARE_AT = f" at (?=[a-z0-9-]++(?! dot )(?:{_DOT})|{_TO_COMMON_DOMAIN})"
+
+# In order of application.
 TRANSDUCERS = (
     _transducer(_INVISIBLE, f"[{_INVISIBLE}]+", lambda _: ""),
-    _transducer(("dot", ".]", ".)", ".}"), f" at (?=[a-z0-9-]++(?:{_DOT}))", lambda _: "@"),
+    _transducer(_DOT_CUES, _BARE_AT, lambda _: "@"),
     _transducer("[({<@_", _AT, lambda _: "@"),
-    _transducer(("dot", *"[({<"), _DOT, lambda _: "."),
+    _transducer(_DOT_CUES, _DOT, lambda _: "."),
     _transducer(
         _DIGIT_NAMES,
         rf"\b({_DIGIT})\b(?:[ -](?=(?:{_DIGIT})\b))?",

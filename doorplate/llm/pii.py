@@ -45,6 +45,9 @@ _DETECTORS = {
 }
 KINDS = tuple(_DETECTORS)
 
+# Undoing disguises also turns a price such as "5 @ 3.50" into the shape of an address.
+_ENDS_IN_DOMAIN = re.compile(r"\.[A-Za-z]{2,}+-*+\Z")
+
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.utf8(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}))
 
@@ -62,7 +65,8 @@ def spans_in(text: str) -> list[tuple[str, int, int, bool]]:
     plain = Deobfuscated(text)
     if plain.text != text:
         for kind, start, end in _detect(plain.text):
-            disguised.setdefault((kind, *plain.source_span(start, end)), True)
+            if kind != "email" or _ENDS_IN_DOMAIN.search(plain.text, start, end):
+                disguised.setdefault((kind, *plain.source_span(start, end)), True)
     in_order = sorted(disguised, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
     return [(*span, disguised[span]) for span in in_order]
 

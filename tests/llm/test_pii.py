@@ -1,12 +1,13 @@
 """All addresses and numbers here are made up for the test."""
 
 import re
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doorplate.llm import pii
+from doorplate.llm import deobfuscation, pii
 from tests.llm.support import as_given, collected, documents, numbered, odd_records
 
 
@@ -43,6 +44,8 @@ def test_undisguised_findings_are_those_of_the_plain_patterns(text):
         ("email", "jo(AT)example(.)org"),
         ("email", "jo dot bloggs at example dot co dot uk"),
         ("email", "jo @ example.org"),
+        ("email", "jo at example<.>org"),
+        ("email", "jo at example [ . ] it"),
         ("email", "jо＠еxаmple．оrg"),
         ("email", "j\u200bo@\u200dexample\u200b.org"),
         ("ip", "192[.]0[.]2[.]44"),
@@ -59,12 +62,42 @@ def test_a_disguise_is_found_at_exactly_its_own_characters(kind, disguise):
 
 
 @pytest.mark.parametrize(
-    "text", ["Look at example.org at one.", "someone, nineteen plus two dots", "Встреча в 12.30", "version 1.2.3 (a)"]
+    "text",
+    [
+        "Look at example.org at one.",
+        "someone, nineteen plus two dots",
+        "Встреча в 12.30",
+        "version 1.2.3 (a)",
+        "she looked at the dot on the map",
+        "they laughed at the dot com boom",
+        "aim at red dot in the middle",
+        "It costs 5 @ 3.50 each",
+    ],
 )
 def test_ordinary_prose_has_no_findings(text):
     assert pii.spans_in(text) == []
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.data(), st.sampled_from([("email", "jo.b@mail.example.org"), ("ip", "192.0.2.44")]))
+def test_any_mix_of_disguises_is_traced_back_to_where_it_was_planted(data, finding):
+    kind, plain = finding
+    spellings = {"@": [" [at] ", "(AT)", "\uff20", " @ "], ".": [" dot ", "[.]", "<dot>", "\u3002"], "o": ["\u043e"]}
+    spellings |= {"a": ["\u0430", "a\u200b"], "2": ["\uff12", "\u0662"]}
+    disguise = "".join(data.draw(st.sampled_from([own, *spellings.get(own, [])])) for own in plain)
+    before = data.draw(st.sampled_from(["", "😀 two [dot], ", "\u200b: "]))
+    assert (kind, len(before), len(before + disguise), disguise != plain) in pii.spans_in(f"{before}{disguise}, nine")
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*"[]()<>{}._@ 7", "jo", "org", " at ", "AT", "dot", "One", "plus"]), max_size=14).map("".join))
+def test_cues_only_save_time(text):
+    always = [transducer._replace(cues=("",)) for transducer in deobfuscation.TRANSDUCERS]
+    with mock.patch.object(deobfuscation, "TRANSDUCERS", always):
+        without_cues = deobfuscation.Deobfuscated(f"jo at example{text}").text
+    assert deobfuscation.Deobfuscated(f"jo at example{text}").text == without_cues
+
+
 def test_huge_runs_take_linear_time():
     text = f"{'a' * 500_000} @ {'7' * 500_000} {'0' * 5000}1.2.3.4"
     assert [span[0] for span in pii.spans_in(text)] == ["ip"]
