@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +21,24 @@ def test_scores_over_many_blocks_agree_with_their_sql_definition(spark):
     assert_same_rows(backoff.score_documents(documents(spark, records), block_bytes=500), expected)
 
 
+def test_each_text_is_scored_as_if_only_the_others_had_been_counted(spark):
+    texts = [random.Random(n % 50).choices(f"abcdefg{n % 50}", k=1 + n % 25) for n in range(60)] + [["once", "a", "once"]]
+
+    def score(counts, total, ngram):
+        if len(ngram) == 1:
+            return max(counts[ngram], 0.4) / total
+        return counts[ngram] / counts[ngram[:-1]] if counts[ngram] else 0.4 * score(counts, total, ngram[1:])
+
+    expected = []
+    for number, words in enumerate(texts):
+        others = texts[:number] + texts[number + 1 :]
+        counts = Counter(gram for other in others for n in (1, 2, 3) for gram in zip(*(other[i:] for i in range(n))))
+        ngrams = (tuple(words[max(last - 2, 0) : last + 1]) for last in range(len(words)))
+        expected.append((number, sum(math.log10(score(counts, sum(map(len, others)), ngram)) for ngram in ngrams)))
+    scored = backoff.score_documents(documents(spark, numbered(map(" ".join, texts))), block_bytes=300)
+    assert_same_rows(scored.select("doc_id", "log10_score"), expected)
+
+
 def test_a_text_is_scored_by_the_counts_of_another_corpus(spark):
     corpus = documents(spark, numbered(["a b c", "a b d", "b c"]))
     scored = backoff.score_documents(documents(spark, numbered(["A b c d z", "d b c", None])), corpus)

@@ -17,7 +17,7 @@ def records():
     draws = random.Random(0)
     pieces = ["New York", "new\tyork  city", "ice cream", "É", "é", "😀", "￦", "a\xa0b", *"abcdefgh", *".,;:!?\n\v\f\r"]
     texts = [" ".join(draws.choices(pieces, k=draws.randrange(200))) for _ in range(150)]
-    texts += ["ha " * 100_000, "exactly ten. " * 10 + "only nine. " * 9, "￦ tie! 😀 tie? " * 10 + "x y z. x y. " * 10]
+    texts += ["ha " * 500, "exactly ten. " * 10 + "only nine. " * 9, "￦ tie! 😀 tie? " * 10 + "x y z. x y. " * 10]
     return [record(n, text, draws.choice(["en", "de", "und", None])) for n, text in enumerate(texts)] + odd_records()
 
 
@@ -86,3 +86,8 @@ def test_scores_stay_exact_where_products_pass_64_bits(spark):
 @pytest.mark.parametrize("texts", [[], [None, "", "?!"], ["one"]])
 def test_a_corpus_without_frequent_phrases_gives_no_rows(spark, texts):
     assert collected(collocations.mine_collocations(documents(spark, numbered(texts)))) == []
+
+
+def test_a_text_longer_than_a_block_is_counted_whole_with_its_overlaps(spark):
+    counts = phrase_counts.count_phrases(documents(spark, numbered(["Ha " * 1_000_000])), block_bytes=2000)
+    assert collected(counts.phrases.rows, "words", "count") == [(1, 1_000_000), (2, 999_999), (3, 999_998)]
