@@ -7,13 +7,15 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial
+from typing import Any, TypeVar
 from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,7 @@ T = TypeVar("T")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -46,6 +49,9 @@ LOCAL_SETTINGS = {
     ),
 }
 
+SMALL_INPUT_BYTES = 16 << 20
+_SMALL_PARTITION_BYTES = 1 << 20
+
 _replaced_values: dict[tuple[int, str], list[str | None]] = defaultdict(list)
 _tuning_lock = threading.Lock()
 
@@ -106,6 +112,27 @@ def materialize_sized(frame: DataFrame, session: SparkSession | None = None) ->
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def observed(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The frame, and where the SQL aggregates over its rows will be found once it has been written."""
+    seen = Observation()
+    return frame.observe(seen, *(F.expr(sql).alias(name) for name, sql in aggregates.items())), seen
+
+
+def figures(frame: DataFrame, **aggregates: str) -> dict[str, Any]:
+    """A few SQL aggregates over all rows, gathered by the scan itself and so without a shuffle."""
+    frame, seen = observed(frame, **aggregates)
+    frame.write.format("noop").mode("append").save()
+    return seen.get
+
+
+def fenced(frame: DataFrame, *keys: str) -> DataFrame:
+    """The same rows behind a generator, which later filters and column choices cannot pass, except on the ``keys``.
+
+    Costly columns are then computed once instead of again in every condition, and two readers share their shuffles.
+    """
+    return frame.select(*keys, F.inline(F.array(F.struct(*frame.drop(*keys).columns))))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
@@ -113,10 +140,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in running]
 
 
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+def materialize_all(*frames: DataFrame, sized: bool = False) -> list[DataFrame]:
     spark = frames[0].sparkSession
     shared_folder(spark)
-    return concurrently(spark, *(frame.checkpoint for frame in frames))
+    return concurrently(spark, *(partial(materialize_sized if sized else materialize, frame) for frame in frames))
 
 
 @contextmanager
@@ -137,6 +164,19 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.set(name, value)
 
 
+def tuned_for_size(spark: SparkSession, input_bytes: int | None) -> AbstractContextManager[None]:
+    """Settings for the actions on an input of known size. They change the cost and never the result.
+
+    Adaptive execution makes a job of every shuffle and broadcast, in order to plan again on their sizes. An input too
+    small for any partition to need splitting is planned once instead, with no more partitions than it can fill.
+    """
+    if input_bytes is None or input_bytes > SMALL_INPUT_BYTES:
+        return tuned(spark, {})
+    partitions = min(input_bytes // _SMALL_PARTITION_BYTES + 1, spark.sparkContext.defaultParallelism)
+    planned_once = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    return tuned(spark, planned_once | {"spark.sql.shuffle.partitions": str(partitions)})
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows held by the program, as a relation whose size Spark knows and that needs no Python workers."""
     struct = StructType.fromDDL(schema)

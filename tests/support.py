@@ -1,7 +1,10 @@
 """Builders of small inputs, and comparison of results."""
 
 import datetime as dt
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -117,6 +120,30 @@ def stopping_at_upsert(table):
     return mock.patch.object(Store, "upsert", stop_or_upsert)
 
 
+def plan_nodes(result):
+    """The name and the details of each node of a DataFrame's physical plan, from the scans up."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return re.findall(r"^\(\d+\) (\w+)(.*?)\n\n", printed.getvalue(), re.MULTILINE | re.DOTALL)
+
+
+def buckets_read(table):
+    """The bucket of each file that a DataFrame over stored tables reads; None for a file outside any."""
+    return {found and int(found[1]) for found in (re.search(r"_bucket=(\d+)", file) for file in table.inputFiles())}
+
+
+def recording_reads(reads):
+    """A context in which ``reads`` gets the buckets that lookups read of each stored table."""
+    read_matching = Store.read_matching
+
+    def record(store, name, wanted):
+        found = read_matching(store, name, wanted.sparkSession.createDataFrame(wanted.toArrow()))
+        reads.setdefault(name, set()).update(buckets_read(found))
+        return found
+
+    return mock.patch.object(Store, "read_matching", record)
+
+
 def run_sql(data_dir, sql):
     """The result of a DuckDB statement over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
