@@ -179,7 +179,6 @@ def choice_policy_impact(sales: DataFrame, certificates: DataFrame) -> DataFrame
         .agg(F.min("certificate_id").alias("pick"), F.min_by("tfarea", "certificate_id").alias("area"))
         .selectExpr(
             "*",
-            "count(*) OVER (PARTITION BY postcode, key) AS same_address",
             f"{timeline.nearest_from('inspected', days)} AS nearest_from",
             f"{timeline.nearest_until('inspected', days)} AS nearest_until",
         )

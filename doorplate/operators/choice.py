@@ -8,8 +8,11 @@ The steps, each applied only if several candidates are left:
 4. Keep the most rooms if all have a room count, otherwise the largest area.
 5. Take the earliest lodgement, then the smallest area, then the smallest id.
 
-``choose`` states this as one mergeable aggregation, so a sale may have any number of candidates. ``shortlist``
-turns the certificates of an address into a timeline, so that sales meet only those that can matter on their day.
+Steps 1 to 3 are packed into one number, the *date rank*. Of any number of certificates with equal ranks, four *finalists*
+are enough to decide steps 4 and 5. Both can be merged in any order, so a sale may have any number of candidates.
+
+``choose`` works on linked pairs. ``timelines`` and ``choose_among`` do without pairs: a sale meets only those certificates
+of its address that can matter on its day, and chooses within its own row.
 """
 
 from __future__ import annotations
@@ -19,82 +22,101 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorplate.functions.text import all_of
+from doorplate.operators import timeline
 from doorplate.operators.joins import lookup
-from doorplate.operators.timeline import COVERS_SALE, entries_by_period, nearest_from, nearest_until, sales_by_period
+from doorplate.operators.timeline import WHOLE_PARTITION, nearest_from, nearest_until
+from doorplate.session import fenced
 
 FACTS = ["certificate_id", "inspectiondate", "lodgementdate", "tfarea", "numberrooms"]
 USABLE = "tfarea > 0 AND inspectiondate IS NOT NULL"
 
-# How many certificates share a shortlisted one's address, also its inspection day, and also its lodgement day.
-_COMPANY = ["same_address", "same_inspection", "same_lodgement"]
+_SALE = ["transaction_uid"]
+
+# In this order, the smaller of two structs wins step 5.
+_ORDERED_FACTS = "struct(lodgementdate, tfarea, certificate_id, inspectiondate, numberrooms)"
+
+# The first and the last among those with the most rooms, and among those with the largest area. An unknown number of
+# rooms sorts first, so the finalists also show whether there is one.
+_FINALISTS = [
+    f"{extreme}(struct({sign}facts.{size} AS size, facts)).facts"
+    for size in ("numberrooms", "tfarea")
+    for extreme, sign in (("min", "-"), ("max", ""))
+]
+
+# Any two dates of the years 1 to 9999 are fewer than 2^22 days apart.
+_GAP_BITS = 22
+_AFTER_SALE, _UNUSABLE = 1 << 2 * _GAP_BITS, 2 << 2 * _GAP_BITS
+_SPARE_BITS = 16
 
-# Offsets beyond any gap in days: earlier inspections rank first, then later ones, then unusable certificates.
-_AFTER_SALE = 1 << 33
-_UNUSABLE = 1 << 34
 
+def _usable(facts: str) -> str:
+    return f"coalesce({facts}.tfarea > 0 AND {facts}.inspectiondate IS NOT NULL, false)"
 
-def choose(candidates: DataFrame, keep: Sequence[str] = (), count: str = "count(*)") -> DataFrame:
-    """One row per sale: its ``keep`` columns, the winner's facts or nulls, ``candidates`` and ``outcome``.
 
-    ``candidates`` has a row per sale and certificate, with transaction_uid, dateoftransfer and the facts.
-    ``outcome`` names the step that decided. ``count`` is the SQL aggregate for a sale's number of candidates.
+def _date_rank(facts: str) -> str:
+    """From the high bits down: unusable, inspected after the sale, the gap to the inspection, that to the lodgement.
+
+    An unknown lodgement ranks first, so the best rank shows whether there is one.
     """
-    ranked = candidates.selectExpr(
-        "*",
-        *(f"1 AS {name}" for name in _COMPANY if name not in candidates.columns),
-        f"""if({USABLE}, abs(datediff(inspectiondate, dateoftransfer))
-               + if(inspectiondate > dateoftransfer, {_AFTER_SALE}, 0), {_UNUSABLE}) AS inspection_rank""",
-        "coalesce(abs(datediff(lodgementdate, dateoftransfer)), -1) AS lodgement_rank",
-    )
 
-    # Unknown lodgements and room counts sort first, so the best row shows whether any tied row lacks them.
-    def order(size: str) -> str:
-        return f"""struct(inspection_rank, lodgement_rank, -{size} AS size_rank,
-                          lodgementdate, tfarea, certificate_id, inspectiondate, numberrooms)"""
+    def gap(date: str) -> str:
+        return f"least(abs(bigint(unix_date({facts}.{date})) - unix_date(dateoftransfer)) + 1, {2**_GAP_BITS - 1}L)"
+
+    inspection = f"if({facts}.inspectiondate > dateoftransfer, {_AFTER_SALE}L, 0L)"
+    inspection += f" | shiftleft({gap('inspectiondate')}, {_GAP_BITS})"
+    lodgement = f"if({facts}.lodgementdate IS NULL, 0L, {gap('lodgementdate')})"
+    return f"if({_usable(facts)}, {inspection} | {lodgement}, {_UNUSABLE}L)"
+
 
-    # The last of the rows that share the best ranks. A step decides if this is the best row and it stands alone.
-    def rival(ranks: list[str], company: str, size: str) -> str:
-        reversed_ranks = ", ".join(f"-({rank})" for rank in ranks)
-        return f"max(struct({reversed_ranks}, {company} > 1 AS accompanied, {order(size)} AS row))"
+def _best_is_shared(packed: str, low_bits: int) -> str:
+    """Aggregate: whether the numbers whose high bits are the smallest differ in their low bits."""
+    return f"min({packed}) <> (min(({packed}) ^ {2**low_bits - 1}) ^ {2**low_bits - 1})"
 
-    def decides(step: str, best: str) -> str:
-        return f"NOT {step}_rival.accompanied AND {step}_rival.row.certificate_id = {best}.certificate_id"
 
-    dates = ["inspection_rank", "lodgement_rank"]
+def choose(linked: DataFrame, sale_days: DataFrame) -> DataFrame:
+    """One row per linked sale: transaction_uid, the winner's facts or nulls, ``candidates`` and ``outcome``.
+
+    ``linked`` has a row per sale and certificate, with transaction_uid and the facts; ``sale_days`` gives each sale its
+    dateoftransfer. ``outcome`` names the step that decided.
+
+    One hash aggregate over plain numbers settles every sale whose best date rank is not shared. Only the few others look
+    at their certificates again.
+    """
+    linked = linked.where("transaction_uid IS NOT NULL").select(*_SALE, *FACTS)
+    rank = _date_rank(_ORDERED_FACTS)
+    # A whole id has no room beside a rank, but two ids differ if any of their pieces do.
+    with_piece_of_id = (
+        f"shiftleft(rank, {_SPARE_BITS}) | (shiftright(certificate_id, {done}) & {2**_SPARE_BITS - 1})"
+        for done in range(0, 64, _SPARE_BITS)
+    )
+    shared_dates = " OR ".join(_best_is_shared(packed, _SPARE_BITS) for packed in with_piece_of_id)
     aggregates = [
-        *(f"any_value({name}) AS {name}" for name in keep),
-        f"{count} AS candidates",
-        f"min({order('numberrooms')}) AS by_rooms",
-        f"min({order('tfarea')}) AS by_area",
-        f"{rival(dates[:1], 'same_inspection', 'numberrooms')} AS inspection_rival",
-        f"{rival(dates, 'same_lodgement', 'numberrooms')} AS lodgement_rival",
-        f"{rival([*dates, '-numberrooms'], '1', 'numberrooms')} AS rooms_rival",
-        f"{rival([*dates, '-tfarea'], '1', 'tfarea')} AS area_rival",
+        "count(*) AS candidates",
+        "min(rank) AS best_rank",
+        "min(dateoftransfer) AS dateoftransfer",
+        *(f"min_by({name}, rank) AS {name}" for name in FACTS),
+        f"{shared_dates} AS shared_dates",
+        f"{shared_dates} OR {_best_is_shared('rank', _GAP_BITS)} AS shared_inspection",
     ]
-    early_outcome = f"""CASE WHEN candidates = 1 THEN 'single'
-                             WHEN by_rooms.inspection_rank = {_UNUSABLE} THEN 'unusable'
-                             WHEN {decides('inspection', 'by_rooms')} THEN 'inspection'
-                             WHEN by_rooms.lodgementdate IS NULL THEN 'no_lodgement' END"""
-    late_outcome = f"""CASE WHEN {decides('lodgement', 'by_rooms')} THEN 'lodgement'
-                            WHEN by_rooms.numberrooms IS NOT NULL AND {decides('rooms', 'by_rooms')} THEN 'rooms'
-                            WHEN by_rooms.numberrooms IS NULL AND {decides('area', 'by_area')} THEN 'area'
-                            ELSE 'order' END"""
-    winner = f"""CASE WHEN {early_outcome} IN ('unusable', 'no_lodgement') THEN NULL
-                      WHEN by_rooms.numberrooms IS NULL THEN by_area ELSE by_rooms END"""
-    return (
-        ranked.groupBy("transaction_uid")
-        .agg(*map(F.expr, aggregates))
-        # Exploding the one winner keeps later filters from repeating its expression for every column they read.
-        .selectExpr("*", f"explode(array({winner})) AS winner", f"coalesce({early_outcome}, {late_outcome}) AS outcome")
-        .select("transaction_uid", *keep, *(f"winner.{name}" for name in FACTS), "candidates", "outcome")
+    ranked = lookup(linked, sale_days, _SALE, "inner").withColumn("rank", F.expr(rank))
+    nearest = fenced(ranked.groupBy(*_SALE).agg(*map(F.expr, aggregates)), *_SALE)
+
+    tied = nearest.where(f"shared_dates AND best_rank < {_UNUSABLE}").select(*_SALE, "dateoftransfer", "best_rank")
+    finalists = (
+        lookup(linked, tied, _SALE, "left_semi", f"{rank} - best_rank = 0")
+        .selectExpr(*_SALE, f"{_ORDERED_FACTS} AS facts")
+        .groupBy(*_SALE)
+        .agg(F.expr(f"array({', '.join(_FINALISTS)}) AS finalists"))
     )
+    both = nearest.join(finalists, _SALE, "left")
+    return _decide(both.withColumn("finalists", F.expr(f"coalesce(finalists, array({_ORDERED_FACTS}))")), _SALE)
 
 
 def choose_from_links(sales: DataFrame, links: DataFrame, certificates: DataFrame) -> DataFrame:
-    """Choose among the linked certificates of each linked sale; all sale columns are kept."""
-    linked = links.select("transaction_uid", "certificate_id")
-    linked = lookup(linked, certificates.select(*FACTS), ["certificate_id"], "inner")
-    return choose(lookup(linked, sales, ["transaction_uid"], "inner"), sales.drop("transaction_uid").columns)
+    """Choose among the linked certificates of each linked sale. Its other columns are attached only afterwards."""
+    linked = lookup(links.select(*_SALE, "certificate_id"), certificates.select(*FACTS), ["certificate_id"], "inner")
+    return sales.join(choose(linked, sales.select(*_SALE, "dateoftransfer")), _SALE)
 
 
 def choose_from_groups(
@@ -102,47 +124,106 @@ def choose_from_groups(
 ) -> DataFrame:
     """The same choice without pairs, from the certificate groups that each sale ``hits`` and their ``members``.
 
-    Groups may overlap, so the number of candidates is not known beyond one or several, and is left out.
+    A sale hits at most one group per rule. Groups may overlap, so the number of candidates is not known beyond one or
+    several, and is left out.
     """
-    entries = shortlist(members.join(certificates.select(*FACTS), "certificate_id"), group)
-    asking = sales_by_period(lookup(hits, sales, ["transaction_uid"], "inner"))
-    candidates = lookup(asking, entries_by_period(entries), [*group, "period"], "inner", COVERS_SALE)
-    one_or_several = "if(min(certificate_id) = max(certificate_id), max(same_address), 2)"
-    return choose(candidates, sales.drop("transaction_uid").columns, one_or_several).drop("candidates")
+    place = {"place": F.xxhash64(*group)}
+    pages = timelines(members.join(certificates.select(*FACTS), "certificate_id").withColumns(place), group)
+    asking = lookup(hits.select(*_SALE, *group), sales.select(*_SALE, "dateoftransfer"), _SALE, "inner")
+    met = timeline.as_of(asking.withColumns(place), pages, all_of(f"entry.{name} = {name}" for name in group))
+    met = met.groupBy(*_SALE).agg(F.flatten(F.collect_list("met")).alias("met"))
+    one_or_several = "if(size(array_distinct(met.facts.certificate_id)) = 1, array_max(met.same_address), 2)"
+    return choose_among(sales.join(met, _SALE), one_or_several).drop("candidates")
 
 
-def shortlist(certificates: DataFrame, address: Sequence[str]) -> DataFrame:
-    """Per address, the certificates that can win or tie, with the sale days ``first_day`` to ``last_day`` they serve.
+def timelines(certificates: DataFrame, address: Sequence[str]) -> DataFrame:
+    """Per ``place``, pages of the certificates that can win or tie at an ``address``, with the sale days they serve.
 
-    Certificates with equal dates are first aggregated down to at most four, so the windows and the result are
-    bounded by the calendar, however many certificates an address has.
+    An entry has the ``facts``, and how many certificates have the ``same_address``, also the ``same_inspection`` day,
+    and also the ``same_lodgement`` day. Certificates with equal dates are first aggregated down to their finalists, so
+    the windows and the result are bounded by the calendar, however many certificates an address has.
     """
-    facts = f"struct({', '.join(FACTS)}) AS facts"
-    orders = ["-numberrooms, tfarea, certificate_id", "-numberrooms, -tfarea, ~certificate_id"]
-    orders += ["-tfarea, certificate_id", "-tfarea, ~certificate_id"]
-    finalists = ", ".join(f"min(struct({order}, {facts})).facts" for order in orders)
-    filings = certificates.groupBy(
-        *address,
-        F.expr(f"if({USABLE}, unix_date(inspectiondate), NULL) AS inspected"),
-        F.expr(f"if({USABLE}, bigint(unix_date(lodgementdate)), NULL) AS lodged"),
-    ).agg(F.count("*").alias("same_lodgement"), F.expr(f"array_distinct(array({finalists})) AS finalists"))
-
-    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    timeline = f"PARTITION BY {', '.join(address)} ORDER BY inspected, lodged"
-    day = f"PARTITION BY {', '.join(address)}, inspected ORDER BY lodged"
-    return (
-        filings.selectExpr(
+    finalists = f"if(count(*) = 1, array({_FINALISTS[0]}), array_distinct(array({', '.join(_FINALISTS)})))"
+    filings = (
+        certificates.selectExpr(
+            "place",
+            *address,
+            f"if({USABLE}, unix_date(inspectiondate), NULL) AS inspected",
+            f"if({USABLE}, bigint(unix_date(lodgementdate)), NULL) AS lodged",
+            f"{_ORDERED_FACTS} AS facts",
+        )
+        .groupBy("place", *address, "inspected", "lodged")
+        .agg(F.count("*").alias("same_lodgement"), F.expr(f"{finalists} AS finalists"))
+    )
+    # The three windows ask for the same order, so one shuffle and one sort serve them all.
+    of_place = f"PARTITION BY place ORDER BY {', '.join(address)}, inspected, lodged"
+    of_address = f"PARTITION BY place, {', '.join(address)} ORDER BY inspected, lodged"
+    of_day = f"PARTITION BY place, {', '.join(address)}, inspected ORDER BY lodged"
+    next_inspection = f"last(next_inspected) OVER ({of_day} {WHOLE_PARTITION})"
+    entries = (
+        filings.selectExpr("*", f"count(*) OVER ({of_place} {WHOLE_PARTITION}) AS filings")
+        .selectExpr(
             "*",
-            f"sum(same_lodgement) OVER ({timeline} {whole}) AS same_address",
-            f"min(inspected) OVER ({timeline} {whole}) AS first_inspected",
-            f"lead(inspected) OVER ({timeline}) AS next_inspected",
+            f"sum(same_lodgement) OVER ({of_address} {WHOLE_PARTITION}) AS same_address",
+            f"min(inspected) OVER ({of_address} {WHOLE_PARTITION}) AS first_inspected",
+            f"lead(inspected) OVER ({of_address}) AS next_inspected",
         )
         .selectExpr(
             "*",
-            f"sum(same_lodgement) OVER ({day} {whole}) AS same_inspection",
-            f"greatest(nullif(inspected, first_inspected), {nearest_from('lodged', day)}) AS first_day",
-            f"least(last(next_inspected) OVER ({day} {whole}) - 1, {nearest_until('lodged', day)}) AS last_day",
+            f"sum(same_lodgement) OVER ({of_day} {WHOLE_PARTITION}) AS same_inspection",
+            f"greatest(nullif(inspected, first_inspected), {nearest_from('lodged', of_day)}) AS first_day",
+            f"least({next_inspection} - 1, {nearest_until('lodged', of_day)}) AS last_day",
         )
         .where("(inspected IS NOT NULL OR first_inspected IS NULL) AND coalesce(first_day <= last_day, true)")
-        .selectExpr(*address, *_COMPANY, "first_day", "last_day", "inline_outer(finalists)")
+        .withColumn("facts", F.explode_outer("finalists"))
+        .drop("inspected", "lodged", "first_inspected", "next_inspected", "finalists")
+    )
+    return timeline.pages(entries, "filings")
+
+
+def choose_among(sales: DataFrame, candidates: str) -> DataFrame:
+    """Choose within each sale's row among the timeline entries that it has ``met``; its other columns are kept.
+
+    ``candidates`` is SQL for the number of certificates that those entries stand for.
+    """
+    kept, rank = sales.drop("met").columns, _date_rank("entry.facts")
+
+    def is_shared(low_bits: int, company: str) -> str:
+        as_near = f"shiftright({rank}, {low_bits}) = shiftright(best.rank, {low_bits})"
+        is_rival = f"entry.{company} > 1 OR entry.facts.certificate_id <> best.certificate_id"
+        return f"if(best IS NULL, met[0].{company} > 1, exists(met, entry -> {as_near} AND ({is_rival})))"
+
+    best = f"array_min(transform(met, entry -> struct({rank} AS rank, entry.facts.certificate_id AS certificate_id)))"
+    narrowed = sales.selectExpr("*", f"if(size(met) > 1, {best}, NULL) AS best").selectExpr(
+        *kept,
+        f"{candidates} AS candidates",
+        f"{is_shared(_GAP_BITS, 'same_inspection')} AS shared_inspection",
+        f"{is_shared(0, 'same_lodgement')} AS shared_dates",
+        f"if(best IS NULL, met, filter(met, entry -> {rank} = best.rank)).facts AS finalists",
+    )
+    return _decide(narrowed, kept)
+
+
+def _decide(sales: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The steps in their order, given the ``finalists`` with the best date rank and whether others share their dates.
+
+    Sizes are compared only for a sale that the dates leave open.
+    """
+    rooms_known = "forall(finalists, other -> other.numberrooms IS NOT NULL)"
+    is_largest = {size: f"one.{size} = array_max(finalists.{size})" for size in ("numberrooms", "tfarea")}
+    largest = f"filter(finalists, one -> if({rooms_known}, {is_largest['numberrooms']}, {is_largest['tfarea']}))"
+    outcome = f"""CASE WHEN candidates = 1 THEN 'single'
+                       WHEN NOT {_usable('finalists[0]')} THEN 'unusable'
+                       WHEN NOT shared_inspection THEN 'inspection'
+                       WHEN finalists[0].lodgementdate IS NULL THEN 'no_lodgement'
+                       WHEN NOT shared_dates THEN 'lodgement'
+                       WHEN size(array_distinct({largest}.certificate_id)) > 1 THEN 'order'
+                       WHEN {rooms_known} THEN 'rooms' ELSE 'area' END"""
+    winner = f"""CASE WHEN outcome IN ('single', 'inspection', 'lodgement') THEN finalists[0]
+                      WHEN outcome IN ('rooms', 'area', 'order') THEN array_min({largest}) END"""
+    return (
+        sales.selectExpr("*", f"{outcome} AS outcome")
+        # Exploding the one winner keeps later filters from repeating its expression for every column they read.
+        .selectExpr("*", f"explode(array({winner})) AS winner")
+        .select(*kept, *(f"winner.{name}" for name in FACTS), "candidates", "outcome")
     )

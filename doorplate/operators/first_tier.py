@@ -25,8 +25,17 @@ _SALE_KEYS = {f"_key{rule.number}": rule.sale_key.sql for rule in FIRST_TIER}
 _LOWEST_RULE = f"CASE key {' '.join(f'WHEN _key{rule.number} THEN {rule.number}' for rule in FIRST_TIER)} END"
 
 
-def _outline(key: str) -> Column:
-    return F.expr(f"regexp_replace({key}, {literal(f'[,{SPACE}]')}, '')")
+def _place(key: str) -> Column:
+    return F.expr(f"xxhash64(postcode, regexp_replace({key}, {literal(f'[,{SPACE}]')}, ''))")
+
+
+def _placed_sales(sales: DataFrame) -> DataFrame:
+    keyed = sales.withColumns({name: F.expr(sql) for name, sql in _SALE_KEYS.items()})
+    return keyed.withColumn("place", _place(max(_SALE_KEYS)))
+
+
+def _placed(by_address: DataFrame) -> DataFrame:
+    return by_address.withColumn("place", _place("key"))
 
 
 def certificate_keys(certificates: DataFrame) -> DataFrame:
@@ -36,25 +45,19 @@ def certificate_keys(certificates: DataFrame) -> DataFrame:
 
 def meet(sales: DataFrame, by_address: DataFrame, how: str = "inner") -> DataFrame:
     """Join sales to rows that have a certificate's ``ADDRESS``, adding ``rule_no``, the lowest rule that accepts."""
-    return _meet(sales, by_address, how, [], "true")
+    met = lookup(_placed_sales(sales), _placed(by_address), ["place", "postcode"], how, f"{_LOWEST_RULE} IS NOT NULL")
+    return met.withColumn("rule_no", F.expr(_LOWEST_RULE)).drop("place", *_SALE_KEYS)
 
 
 def meet_on_sale_day(sales: DataFrame, entries: DataFrame) -> DataFrame:
-    """Like ``meet``, for the timeline entries that cover the day of the sale."""
-    sides = timeline.sales_by_period(sales), timeline.entries_by_period(entries)
-    return _meet(*sides, "inner", ["period"], timeline.COVERS_SALE)
+    """Join sales to those timeline entries of their linked addresses that cover the day of the sale."""
+    met = _as_of(sales, timeline.pages(_placed(entries))).withColumn("entry", F.explode("met"))
+    return met.select(*sales.columns, *(f"entry.{name}" for name in entries.drop(*ADDRESS).columns))
 
 
-def _meet(sales: DataFrame, by_address: DataFrame, how: str, more_keys: Sequence[str], where: str) -> DataFrame:
-    keyed = sales.withColumns({name: F.expr(sql) for name, sql in _SALE_KEYS.items()})
-    met = lookup(
-        keyed.withColumn("_outline", _outline(max(_SALE_KEYS))),
-        by_address.withColumn("_outline", _outline("key")),
-        ["postcode", "_outline", *more_keys],
-        how,
-        f"({where}) AND {_LOWEST_RULE} IS NOT NULL",
-    )
-    return met.withColumn("rule_no", F.expr(_LOWEST_RULE)).drop("_outline", *_SALE_KEYS)
+def _as_of(sales: DataFrame, pages: DataFrame) -> DataFrame:
+    is_linked = f"entry.postcode = postcode AND entry.key IN ({', '.join(_SALE_KEYS)})"
+    return timeline.as_of(_placed_sales(sales), pages, is_linked).drop(*_SALE_KEYS)
 
 
 def link(sales: DataFrame, certificates: DataFrame) -> DataFrame:
@@ -107,17 +110,22 @@ def describe_links(sales: DataFrame, certificates: DataFrame) -> DataFrame:
     )
 
 
+def places(sales: DataFrame) -> DataFrame:
+    """The ``place`` at which each sale looks up its ``timelines``."""
+    return _placed_sales(sales).select("place")
+
+
 def timelines(certificates: DataFrame) -> DataFrame:
-    return choice.shortlist(certificate_keys(certificates), ADDRESS)
+    return choice.timelines(_placed(certificate_keys(certificates)), ADDRESS)
 
 
-def choose_on_timelines(sales: DataFrame, shortlisted: DataFrame) -> DataFrame:
+def choose_on_timelines(sales: DataFrame, pages: DataFrame) -> DataFrame:
     """The choice for each linked sale, from ``timelines``; all sale columns are kept."""
-    candidates = meet_on_sale_day(sales, shortlisted)
-    count = " + ".join(f"max(if(rule_no = {rule.number}, same_address, 0))" for rule in FIRST_TIER)
-    return choice.choose(candidates, sales.drop("transaction_uid").columns, count)
+    each_address_once = "filter(met, (entry, earlier) -> array_position(met.key, entry.key) > earlier)"
+    total = f"aggregate({each_address_once}, 0L, (so_far, entry) -> so_far + entry.same_address)"
+    return choice.choose_among(_as_of(sales, pages), f"if(size(met) = 1, met[0].same_address, {total})")
 
 
 def choose(sales: DataFrame, certificates: DataFrame) -> DataFrame:
-    """Link and choose in one as-of join, whose size is that of the sales and not that of the linked pairs."""
+    """Link and choose in one as-of join. A sale is shuffled once for it, and nothing is aggregated afterwards."""
     return choose_on_timelines(sales, timelines(certificates))

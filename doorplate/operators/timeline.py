@@ -1,37 +1,67 @@
-"""The two sides of an as-of join between sales and per-address timelines.
+"""An as-of join between sales and per-address timelines, in which each sale takes part once and meets one row.
 
-A timeline entry serves the sale days ``first_day`` to ``last_day``, counted from 1970; a null bound is open. A short
-timeline is compared with a sale entry by entry. A long one is cut into periods that become part of the join key,
-so a sale meets only a few entries even at an address that holds a large share of both tables.
+A timeline entry serves the sale days ``first_day`` to ``last_day``, counted from 1970; a null bound is open. Entries and
+sales have a ``place``, a hash that is the same for a sale and all the addresses that it may link to. One ordered sweep
+packs the entries of a place into a *page*. A long timeline gets a page per period instead, so even at an address that
+holds a large share of both tables a sale passes over a few hundred page numbers and opens one short page.
+
+Sweeping over a union of sales and pages would do without the join, but would put all sales of a crowded address into one
+task. The join is shaped so that adaptive execution splits them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from doorplate.operators.joins import lookup
+
 LONG_TIMELINE = 128
-PERIOD_DAYS = 32
+PERIOD_DAYS = 64
 
 # 1990 and 2050. Days outside share the first or the last period.
 _FIRST_DAY, _LAST_DAY = 7305, 29220
 _UNCUT = "-1L"
 
-COVERS_SALE = "unix_date(dateoftransfer) BETWEEN coalesce(first_day, -2147483648) AND coalesce(last_day, 2147483647)"
+_SALE_DAY = "unix_date(dateoftransfer)"
+WHOLE_PARTITION = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def _period(day: str) -> str:
     return f"least(greatest({day}, {_FIRST_DAY}), {_LAST_DAY}) DIV {PERIOD_DAYS}"
 
 
-def sales_by_period(sales: DataFrame) -> DataFrame:
-    """Each sale twice, since it cannot know whether its timeline was cut."""
-    return sales.selectExpr("*", f"explode(array({_UNCUT}, {_period('unix_date(dateoftransfer)')})) AS period")
-
-
-def entries_by_period(entries: DataFrame) -> DataFrame:
-    """Each entry once, or once per period that it serves if its ``same_address`` count makes its timeline long."""
-    served = f"sequence({_period('first_day')}, {_period(f'coalesce(last_day, {_LAST_DAY})')})"
-    return entries.selectExpr("*", f"explode(if(same_address > {LONG_TIMELINE}, {served}, array({_UNCUT}))) AS period")
+def pages(entries: DataFrame, place_size: str = "count(*) OVER (PARTITION BY place)") -> DataFrame:
+    """One row per ``place`` and ``period``, with the ``entries`` that serve any of its days.
+
+    ``place_size`` is SQL for about how many entries a place has, and must be the same for all of them.
+    """
+    served = f"sequence({_period('entry.first_day')}, {_period(f'coalesce(entry.last_day, {_LAST_DAY})')})"
+    page = "PARTITION BY place, period ORDER BY period"
+    return (
+        entries.selectExpr("place", f"{place_size} AS size", "struct(* EXCEPT (place)) AS entry")
+        .selectExpr("*", f"explode(if(size > {LONG_TIMELINE}, {served}, array({_UNCUT}))) AS period")
+        .selectExpr(
+            "place",
+            "period",
+            f"collect_list(entry) OVER ({page} {WHOLE_PARTITION}) AS entries",
+            f"lag(period) OVER ({page}) AS earlier",
+        )
+        .where("earlier IS NULL")
+        .drop("earlier")
+    )
+
+
+def as_of(sales: DataFrame, paged: DataFrame, belongs: str) -> DataFrame:
+    """The sales that meet any entry, each once, with the array ``met`` instead of ``place``.
+
+    A sale meets the entries that serve its day and satisfy ``belongs``, SQL over its columns and the struct ``entry``.
+    That condition also keeps apart the addresses whose places collide.
+    """
+    opened = lookup(sales, paged, ["place"], "inner", f"period = {_UNCUT} OR period = {_period(_SALE_DAY)}")
+    serves = f"NOT coalesce({_SALE_DAY} < entry.first_day OR {_SALE_DAY} > entry.last_day, false)"
+    met = f"filter(entries, entry -> {serves} AND {belongs})"
+    # A generator drops the sales that meet nothing; a filter would be moved into the join and search each page twice.
+    return opened.selectExpr(*sales.drop("place").columns, f"explode(filter(array({met}), m -> size(m) > 0)) AS met")
 
 
 def nearest_from(day: str, window: str) -> str:

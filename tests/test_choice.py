@@ -1,6 +1,8 @@
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from doorplate.operators import first_tier, pricing
 from doorplate.operators.choice import choose_from_links
@@ -114,6 +116,35 @@ def test_a_long_timeline_is_cut_into_periods_without_changing_a_choice(spark):
     assert rows(chosen, "transaction_uid", "certificate_id", "outcome", "candidates") == expected
 
 
+@both_ways
+def test_packed_ranks_lose_nothing_of_extreme_ids_dates_and_sizes(spark, choose):
+    rng = random.Random(7)
+    ids = [-(2**63), -1, 0, 1, 2**16, 2**32, 2**48, 2**48 + 1, 2**63 - 1]
+    days = [-737_000, -736_999, 0, 2_914_000, 2_914_001]
+    sizes = [5e-324, 3.0, math.nextafter(3.0, 4), 1e308, math.inf]
+    sales, certificates, expected = [], [], []
+    for home in range(300):
+        candidates = [
+            (number ^ home << 4, rng.choice(days), rng.choice(days), rng.choice([*sizes, -1.0, None]), rng.choice(sizes))
+            for number in rng.sample(ids, rng.choice([2, 9]))
+        ]
+        certificates += [filed(number, str(home), *facts) for number, *facts in candidates]
+        for sold_on in days[::2]:
+            sales.append(sale(f"{home}/{sold_on}", postcode=str(home), date_of_transfer=midnight(sold_on)))
+            expected.append((f"{home}/{sold_on}", *step_by_step(sold_on, candidates)))
+    chosen = choose(sales_frame(spark, sales), certificates_frame(spark, certificates))
+    assert rows(chosen, "transaction_uid", "certificate_id", "outcome") == sorted(expected)
+
+
+def test_addresses_that_share_a_page_keep_their_own_certificates(spark, monkeypatch):
+    monkeypatch.setattr(first_tier, "_place", lambda key: F.length("postcode"))
+    sales = [sale("here"), sale("next door", paon="14"), sale("far", postcode="ZZ2 2BB"), sale("none", paon="16")]
+    certificates = [certificate(1), certificate(2, "14, High Street"), certificate(3, postcode="ZZ2 2BB")]
+    chosen = first_tier.choose(sales_frame(spark, sales), certificates_frame(spark, certificates))
+    found = rows(chosen, "transaction_uid", "certificate_id", "outcome")
+    assert found == [("far", 3, "single"), ("here", 1, "single"), ("next door", 2, "single")]
+
+
 # Price, area and rooms, with the bounds that they break.
 QUALITY_CASES = [
     (200_000, 400, 20, ""),
