@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from doorplate.functions.text import spaced_out, trimmed
 from doorplate.operators.joins import lookup
@@ -72,8 +73,13 @@ class SaleScope:
 
 
 def merge_copies(records: DataFrame, content: list[str], id_column: str) -> DataFrame:
-    """One row per distinct content, under the smallest of its ids. Null equals only null."""
-    return records.groupBy(*content).agg(F.min(id_column).alias(id_column)).select(id_column, *content)
+    """One row per distinct content, under the smallest of its ids. Null equals only null.
+
+    Spark finds the smallest of texts or structs by sorting. A hash of the content then leads the keys, so that one number
+    settles nearly every comparison and only copies are compared column by column.
+    """
+    leading = [] if isinstance(records.schema[id_column].dataType, NumericType) else [F.xxhash64(*content)]
+    return records.groupBy(*leading, *content).agg(F.min(id_column).alias(id_column)).select(id_column, *content)
 
 
 def find_copies(records: DataFrame, content: list[str], id_column: str) -> DataFrame:
