@@ -57,6 +57,13 @@ def trimmed(text: str, characters: str = WHITE_SPACE) -> str:
     return f"btrim({text}, {literal(characters)})"
 
 
+def trimmed_at(side: str, text: str) -> str:
+    """Trim white space at the LEADING, the TRAILING or BOTH ends, passing at once over ends that are plainly ASCII."""
+    ends = {"LEADING": [text], "TRAILING": [f"right({text}, 1)"], "BOTH": [text, f"right({text}, 1)"]}[side]
+    is_plain = all_of(f"{end} >= '!' AND {end} < '~'" for end in ends)
+    return f"if({is_plain}, {text}, trim({side} {literal(WHITE_SPACE)} FROM {text}))"
+
+
 def before(text: str, delimiter: str) -> str:
     """The untrimmed text before the first delimiter; the whole text if there is none."""
     return f"split_part({text}, {literal(delimiter)}, 1)"

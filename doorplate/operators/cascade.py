@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial, reduce
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,18 +21,20 @@ from doorplate.operators.choice import choose_from_groups
 from doorplate.operators.corrections import (
     CERTIFICATE_TARGETS,
     SALE_TARGETS,
+    CheckedList,
+    check_corrections,
+    check_dictionary,
     in_force_at,
-    load_corrections,
-    load_dictionary,
     respell,
+    trim_dictionary,
     versions,
 )
 from doorplate.operators.joins import lookup
-from doorplate.operators.matching import KEY_GROUP, Matcher, fingerprint
+from doorplate.operators.matching import KEY_GROUP, Matcher, fingerprint, sieves, with_certificates
 from doorplate.operators.rule_keys import tuned_for_many_keys
 from doorplate.rules.book import FIRST_CORRECTED_RULE, STANDARD_RULES
 from doorplate.rules.model import ONE_SECOND_LINE, REGISTERED_WITH_UNIT, RESPELLED_ADD1, Rule
-from doorplate.session import concurrently, materialize, materialize_sized
+from doorplate.session import concurrently, materialize_all, materialize_sized
 
 # The leading rules settle most sales, so a short first pass spares those sales the keys of all the others.
 FIRST_PASS_RULES = 40
@@ -53,30 +56,48 @@ class Edits:
     @classmethod
     def load(cls, raw_dictionary: DataFrame | None, raw_corrections: DataFrame | None) -> Edits:
         """Raises ValueError if either list holds an invalid pattern."""
-        return cls(
-            None if raw_dictionary is None else load_dictionary(raw_dictionary),
-            None if raw_corrections is None else load_corrections(raw_corrections),
+        edits = cls(None if raw_dictionary is None else trim_dictionary(raw_dictionary), raw_corrections)
+        edits.version()
+        return edits
+
+    def version(self) -> str:
+        """A short text that changes with either list."""
+        return repr((*self._checked, self.first_corrected_rule))
+
+    def reach(self, rules: Iterable[Rule]) -> bool:
+        """Whether any of the rules can see an edit."""
+        return any(
+            (self.corrections is not None and rule.number >= self.first_corrected_rule)
+            or (self.dictionary is not None and rule.reads(RESPELLED_ADD1))
+            for rule in rules
         )
 
     def sale_versions(self, sales: DataFrame) -> DataFrame:
-        return versions(sales, self.corrections, SALE_TARGETS, self.first_corrected_rule)
+        return self._versions(sales, SALE_TARGETS)
 
     def certificate_versions(self, certificates: DataFrame) -> DataFrame:
         if self.dictionary is None:
             respelled = certificates.withColumn(RESPELLED_ADD1, F.lit(None).cast("string"))
         else:
             respelled = respell(certificates, self.dictionary, RESPELLED_ADD1).drop("entries")
-        return versions(respelled, self.corrections, CERTIFICATE_TARGETS, self.first_corrected_rule)
+        return self._versions(respelled, CERTIFICATE_TARGETS)
 
+    def _versions(self, records: DataFrame, fields: Sequence[str]) -> DataFrame:
+        return versions(records, self.corrections, fields, self.first_corrected_rule, self._checked[1].entries)
+
+    @cached_property
+    def _checked(self) -> list[CheckedList]:
+        """One scan of each list compiles its patterns, counts it and takes its checksum."""
+        lists = (check_dictionary, self.dictionary), (check_corrections, self.corrections)
+        return [CheckedList() if rows is None else check(rows) for check, rows in lists]
+
+
+class _Pass(NamedTuple):
+    """What one batch of rules found, and the distinct sale addresses that go on to the next."""
 
-@dataclass(frozen=True)
-class _Pass:
-    matcher: Matcher
     address_hits: DataFrame
     certificate_values: DataFrame
-
-    def with_certificates(self, hits: DataFrame) -> DataFrame:
-        return self.matcher.with_certificates(hits, self.certificate_values)
+    pending: DataFrame
 
 
 @dataclass(frozen=True)
@@ -102,13 +123,12 @@ class Matches:
 
     def members(self) -> DataFrame:
         """The certificates of the key groups that were hit."""
-        return _union(
-            step.with_certificates(step.address_hits.select(*KEY_GROUP).distinct()) for step in self._passes
-        ).select(*KEY_GROUP, "certificate_id")
+        groups = _batched(step.address_hits for step in self._passes).select("batch", *KEY_GROUP).distinct()
+        return self._with_certificates(groups).select(*KEY_GROUP, "certificate_id")
 
     def address_links(self) -> DataFrame:
         """One row per distinct sale address and certificate, with the lowest accepting ``rule_no`` and its tier."""
-        accepted = _union(step.with_certificates(step.address_hits) for step in self._passes)
+        accepted = self._with_certificates(_batched(step.address_hits for step in self._passes))
         pairs = accepted.groupBy(*ADDRESS_ID, "certificate_id", "tier").agg(F.min("rule_no").alias("rule_no"))
         return pairs.select(*ADDRESS_ID, "certificate_id", "rule_no", "tier")
 
@@ -135,6 +155,9 @@ class Matches:
         weights = self.sales.groupBy(*ADDRESS_ID).agg(F.count("*").alias("sales"))
         return lookup(per_address, weights, ADDRESS_ID, "inner")
 
+    def _with_certificates(self, hits: DataFrame) -> DataFrame:
+        return with_certificates(hits, _batched(step.certificate_values for step in self._passes))
+
 
 def match(
     sales: DataFrame,
@@ -142,37 +165,73 @@ def match(
     rules: Iterable[Rule] = STANDARD_RULES,
     edits: Edits = Edits(),
     all_tiers: bool = False,
+    stored: bool = False,
 ) -> Matches:
-    """Find the first tier that accepts any certificate for each cleaned sale or, with ``all_tiers``, every rule."""
-    rules = sorted(rules, key=lambda rule: (rule.tier, rule.number))
-    spark, matchers = sales.sparkSession, [Matcher(batch) for batch in split_into_passes(rules)]
+    """Find the first tier that accepts any certificate for each cleaned sale or, with ``all_tiers``, every rule.
 
-    def prepare_sales() -> tuple[DataFrame, DataFrame]:
-        identified = materialize(routed(sales).selectExpr("*", *fingerprint(SALE_ADDRESS, ADDRESS_ID)))
-        return identified, materialize(edits.sale_versions(identified.drop("transaction_uid").distinct()))
+    Both tables are read several times, and are therefore stored first unless they are ``stored`` already.
+    """
+    rules = sorted(rules, key=lambda rule: (rule.tier, rule.number))
+    spark, (first, *later) = sales.sparkSession, split_into_passes(rules)
+    sales = routed(sales).selectExpr("*", *fingerprint(SALE_ADDRESS, ADDRESS_ID))
+    certificates = certificates.select("certificate_id", *CERTIFICATE_ADDRESS)
 
-    def prepare_certificates() -> tuple[DataFrame, DataFrame]:
-        edited = materialize(edits.certificate_versions(certificates.select("certificate_id", *CERTIFICATE_ADDRESS)))
-        return edited, _certificate_values(matchers[0], edited)
+    def edit_certificates() -> DataFrame:
+        edited = edits.certificate_versions(certificates)
+        return materialize_sized(edited) if edits.reach(rules) else edited
 
-    passes: list[_Pass] = []
     with tuned_for_many_keys(spark):
-        (identified, pending), (edited, values) = concurrently(spark, prepare_sales, prepare_certificates)
-        for matcher in matchers:
-            if passes:
-                if not all_tiers:
-                    pending = materialize(pending.join(passes[-1].address_hits, ADDRESS_ID, "left_anti"))
-                values = _certificate_values(matcher, edited, pending)
-            hits = matcher.hits(pending, ADDRESS_ID, values)
-            passes.append(_Pass(matcher, materialize(hits if all_tiers else _lowest_tier(hits)), values))
-    return Matches(rules, identified, edited, passes)
+        if not stored:
+            sales, certificates = materialize_all(sales, certificates, sized=True)
+        first_pass = partial(_run_pass, first, sales.drop("transaction_uid").distinct(), all_tiers=all_tiers)
+        if edits.reach(first):
+            edited = edit_certificates()
+            passes = [first_pass(edited, edits)]
+        else:
+            unedited = Edits().certificate_versions(certificates)
+            edited, *passes = concurrently(spark, edit_certificates, partial(first_pass, unedited, Edits()))
+        for batch in later:
+            passes.append(_run_pass(batch, passes[-1].pending, edited, edits, all_tiers, sieved=True))
+    return Matches(rules, sales, certificates, passes)
+
+
+def _run_pass(
+    rules: Sequence[Rule], addresses: DataFrame, certificates: DataFrame, edits: Edits, all_tiers: bool, sieved: bool = False
+) -> _Pass:
+    """Try a batch of rules on distinct, unedited sale addresses and on certificates that have had their ``edits``."""
+    matcher, per_postcode = Matcher(rules), []
+    sale_values = matcher.sale_values(edits.sale_versions(addresses), ADDRESS_ID)
+    if sieved:
+        sale_values = materialize_sized(sale_values)
+        per_postcode.append(sieves(sale_values))
+    if asking := next((rule for rule in rules if rule.reads(ONE_SECOND_LINE)), None):
+        per_postcode.append(_second_lines(certificates.where(in_force_at(str(asking.number)))))
+    if per_postcode:
+        context = reduce(lambda one, other: one.join(other, "postcode"), per_postcode)
+        # Keys are much work per row, so a huge postcode is spread out again before they are computed.
+        certificates = lookup(certificates, context, ["postcode"], "inner").repartition("certificate_id")
+    values = materialize_sized(matcher.certificate_values(certificates))
+
+    hits = matcher.hits(sale_values, ADDRESS_ID, values)
+    if all_tiers:
+        return _Pass(materialize_sized(hits), values, addresses)
+    # An address itself ranks behind all its hits, of which it has at most one per rule, and is left only if it has none.
+    place = F.rank().over(Window.partitionBy(*ADDRESS_ID).orderBy(F.asc_nulls_last("tier")))
+    ranked = hits.unionByName(addresses, allowMissingColumns=True).withColumn("_place", place)
+    best = materialize_sized(ranked.where("_place = 1").drop("_place"))
+    is_hit = F.col("slot").isNotNull()
+    return _Pass(best.where(is_hit).select(*hits.columns), values, best.where(~is_hit).select(*addresses.columns))
 
 
 def link(
-    sales: DataFrame, certificates: DataFrame, rules: Iterable[Rule] = STANDARD_RULES, edits: Edits = Edits()
+    sales: DataFrame,
+    certificates: DataFrame,
+    rules: Iterable[Rule] = STANDARD_RULES,
+    edits: Edits = Edits(),
+    stored: bool = False,
 ) -> DataFrame:
     """The linked pairs of cleaned sales and certificates, with their tier and its lowest rule that accepts them."""
-    return match(sales, certificates, rules, edits).links()
+    return match(sales, certificates, rules, edits, stored=stored).links()
 
 
 def split_into_passes(rules: Sequence[Rule]) -> list[list[Rule]]:
@@ -192,22 +251,17 @@ def routed(sales: DataFrame) -> DataFrame:
 
 def with_second_line_check(certificates: DataFrame, counted: DataFrame) -> DataFrame:
     """Flag the certificates in postcodes where all ``counted`` certificates have the same add2."""
-    agreement = counted.groupBy("postcode").agg((F.min("add2") == F.max("add2")).alias(ONE_SECOND_LINE))
-    return lookup(certificates, agreement, ["postcode"])
+    return lookup(certificates, _second_lines(counted), ["postcode"])
 
 
-def _certificate_values(matcher: Matcher, certificates: DataFrame, for_sales: DataFrame | None = None) -> DataFrame:
-    asking = next((rule.number for rule in matcher.rules if rule.reads(ONE_SECOND_LINE)), None)
-    if asking is not None:
-        certificates = with_second_line_check(certificates, certificates.where(in_force_at(str(asking))))
-    return materialize_sized(matcher.certificate_values(certificates, for_sales))
+def _second_lines(certificates: DataFrame) -> DataFrame:
+    line = F.xxhash64("add2")
+    return certificates.groupBy("postcode").agg((F.min(line) == F.max(line)).alias(ONE_SECOND_LINE))
 
 
-def _lowest_tier(hits: DataFrame) -> DataFrame:
-    """An address has at most one hit per rule, which bounds the window."""
-    place = F.rank().over(Window.partitionBy(*ADDRESS_ID).orderBy("tier"))
-    return hits.withColumn("_place", place).where("_place = 1").drop("_place")
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def _batched(per_pass: Iterable[DataFrame]) -> DataFrame:
+    return _union(rows.withColumn("batch", F.lit(number)) for number, rows in enumerate(per_pass))

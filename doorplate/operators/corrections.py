@@ -7,6 +7,7 @@ one postcode depend on each other's results; each record folds over them in orde
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from doorplate.functions.text import literal, swapped, trimmed
 from doorplate.operators.cleaning import ADDRESS_LINES
 from doorplate.operators.joins import lookup
 from doorplate.operators.ordering import running_totals
-from doorplate.session import materialize, materialize_sized
+from doorplate.session import figures, materialize, materialize_sized
 
 SALE_TARGETS = ("saon", "paon")
 CERTIFICATE_TARGETS = ADDRESS_LINES
@@ -32,10 +33,16 @@ def _as_plain_text(replacement: str) -> str:
     return swapped(swapped(replacement, "\\", "\\\\"), "$", "\\$")
 
 
-def _check_patterns(edits: DataFrame, column: str, list_name: str) -> None:
+class CheckedList(NamedTuple):
+    entries: int = 0
+    checksum: int | None = None
+
+
+def _check(edits: DataFrame, column: str, list_name: str) -> CheckedList:
     """Compile every pattern now, so that a bad one stops the job at its start even if no address meets it."""
+    compiled = edits.selectExpr(f"regexp_replace('', {column}, '') AS tried", "xxhash64(to_json(struct(*))) AS entry")
     try:
-        edits.selectExpr(f"regexp_replace('', {column}, '')").write.format("noop").mode("append").save()
+        return CheckedList(**figures(compiled, entries="count(*)", checksum="bit_xor(entry)"))
     except PySparkException as error:
         if error.getCondition() != "INVALID_PARAMETER_VALUE.PATTERN":
             raise
@@ -49,16 +56,24 @@ def trim_dictionary(raw_dictionary: DataFrame) -> DataFrame:
     )
 
 
+def check_dictionary(dictionary: DataFrame) -> CheckedList:
+    return _check(dictionary, "add1", "address dictionary")
+
+
+def check_corrections(corrections: DataFrame) -> CheckedList:
+    return _check(corrections, "find_pattern", "address corrections")
+
+
 def load_dictionary(raw_dictionary: DataFrame) -> DataFrame:
     """The trimmed dictionary. Raises ValueError on an invalid pattern."""
     entries = trim_dictionary(raw_dictionary)
-    _check_patterns(entries, "add1", "address dictionary")
+    check_dictionary(entries)
     return entries
 
 
 def load_corrections(raw_corrections: DataFrame) -> DataFrame:
     """The corrections as they are, since spaces in them matter. Raises ValueError on an invalid pattern."""
-    _check_patterns(raw_corrections, "find_pattern", "address corrections")
+    check_corrections(raw_corrections)
     return raw_corrections
 
 
@@ -79,14 +94,18 @@ def respell(certificates: DataFrame, dictionary: DataFrame, into: str) -> DataFr
     return listed.withColumn(into, F.expr(respelled)).drop("_pattern", "_replacement")
 
 
-def _with_changes(records: DataFrame, corrections: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _with_changes(
+    records: DataFrame, corrections: DataFrame, fields: Sequence[str], entries: int | None = None
+) -> DataFrame:
     """Add ``_<field>_changes`` for each field: the edits that altered it, in order, with the value each left.
 
     The arrays are null in postcodes without edits, which makes those records nearly free.
     """
     edits = corrections.where(F.col("target_field").isin(*fields) & (F.col("find_pattern") != ""))
     unedited = records.selectExpr("*", *(f"CAST(NULL AS {_LOG}) AS _{field}_changes" for field in fields))
-    longest = edits.groupBy("postcode").count().agg(F.max("count")).first()[0] or 0
+    longest = entries
+    if longest is None or longest > EDITS_PER_BATCH:
+        longest = edits.groupBy("postcode").count().agg(F.max("count")).first()[0] or 0
     if longest <= EDITS_PER_BATCH:
         return _fold(unedited, edits, fields)
 
@@ -131,11 +150,13 @@ def correct(records: DataFrame, corrections: DataFrame, fields: Sequence[str], a
     return logged.selectExpr(*(f"{values.get(c, c)} AS {c}" for c in records.columns), f"{changed} AS changed")
 
 
-def versions(records: DataFrame, corrections: DataFrame | None, fields: Sequence[str], first_rule: int) -> DataFrame:
+def versions(
+    records: DataFrame, corrections: DataFrame | None, fields: Sequence[str], first_rule: int, entries: int | None = None
+) -> DataFrame:
     """One row per state of each record, valid from ``from_rule`` up to but excluding ``next_rule``.
 
     A null bound is open, so a record that no edit alters keeps its single row, with two null bounds. No edit is
-    visible before ``first_rule``.
+    visible before ``first_rule``. If the number of ``entries`` is known to be small, the list is not measured again.
     """
     if corrections is None:
         return records.selectExpr("*", "int(NULL) AS from_rule", "int(NULL) AS next_rule")
@@ -143,7 +164,7 @@ def versions(records: DataFrame, corrections: DataFrame | None, fields: Sequence
     switches = f"transform({from_rules}, rule -> greatest(rule, {first_rule}))"
     values = {field: _value_after(field, "<= from_rule") for field in fields}
     return (
-        _with_changes(records, corrections, fields)
+        _with_changes(records, corrections, fields, entries)
         .selectExpr("*", f"array(CAST(NULL AS int)) || sort_array(array_distinct({switches})) AS _switches")
         .selectExpr("*", "posexplode_outer(_switches) AS (_position, from_rule)")
         .selectExpr(

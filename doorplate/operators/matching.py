@@ -1,12 +1,16 @@
 """Evaluate hundreds of rules with one equi-join.
 
-For an ordinary address most rules give the same few key values. So each record emits one row per *distinct* value,
-with a bit for each rule that gives it. Rows of the two sides meet on the value, and a rule accepts the pair if its
-bit is set in both.
+For an ordinary address most rules give the same few key values. Equal ones are merged inside the record's row, and it
+emits one row per *distinct* value, with a bit for each rule that gives it. Rows of the two sides meet on the value, and
+a rule accepts the pair if its bit is set in both.
 
 A value travels as a 128-bit fingerprint of postcode and key, in the columns ``high`` and ``low``. That keeps rows
 small and spreads a huge postcode over the cluster like any other. The chance of even one collision among 10^14
 values is below 10^-10.
+
+Once few sales are left, most values of the certificates can match nothing. A *sieve* of fixed size per postcode, with a
+bit for each value of its sales, drops most of those before they are stored or shuffled. It never drops one that a sale
+has; in a huge postcode it merely fills up and lets all pass.
 """
 
 from __future__ import annotations
@@ -16,9 +20,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.functions.text import joined
 from doorplate.operators.corrections import in_force_at
-from doorplate.operators.joins import lookup
 from doorplate.operators.rule_keys import numbers, with_keys
 from doorplate.rules.model import GuardedKey, Rule
 
@@ -27,6 +29,10 @@ VALUE = ["high", "low"]
 # Names one set of certificates: those to which one entry of a rule gives one value.
 KEY_GROUP = [*VALUE, "rule_no", "slot"]
 
+SIEVE_WORDS = 16
+
+_SIEVE_WORD, _SIEVE_BIT = f"int(shiftright(high, 6) & {SIEVE_WORDS - 1})", "shiftleft(1L, int(high & 63))"
+
 
 def fingerprint(columns: Sequence[str], names: Sequence[str]) -> list[str]:
     """SQL for two differently seeded 64-bit hashes of non-null columns, under the two names."""
@@ -39,6 +45,17 @@ def _word(slots: Iterable[int], index: int) -> int:
     return bits - (bits >> 63 << 64)
 
 
+def _bit_union(terms: Sequence[str]) -> str:
+    """The bits of all terms, combined as a balanced tree, which keeps the expression shallow."""
+    half = len(terms) // 2
+    return f"({_bit_union(terms[:half])} | {_bit_union(terms[half:])})" if half else "".join(terms) or "0L"
+
+
+def _bits_from_slot(words: Sequence[str]) -> str:
+    cases = " ".join(f"WHEN slot < {64 * index + 64} THEN {word}" for index, word in enumerate(words))
+    return f"shiftright(CASE {cases} END, slot % 64)"
+
+
 def _join_on_value(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
     """Only ``high`` is a join key: one number sorts by radix, and both sides get a shuffle that skew can split.
 
@@ -48,6 +65,20 @@ def _join_on_value(left: DataFrame, right: DataFrame, condition: str) -> DataFra
     return left.join(theirs, F.expr(f"high = _high AND low ^ _low = 0 AND ({condition})")).drop("_high", "_low")
 
 
+def sieves(sale_values: DataFrame) -> DataFrame:
+    """Per postcode, the ``sieve`` of its sales' values."""
+    words = (F.expr(f"bit_or(if({_SIEVE_WORD} = {word}, {_SIEVE_BIT}, 0L))") for word in range(SIEVE_WORDS))
+    return sale_values.groupBy("postcode").agg(F.array(*words).alias("sieve"))
+
+
+def with_certificates(hits: DataFrame, certificate_values: DataFrame) -> DataFrame:
+    """Each hit once per certificate of its key group. Both tables may hold several batches of rules, told by ``batch``."""
+    words = [name for name in certificate_values.columns if name.startswith("bits")]
+    theirs = certificate_values.withColumnRenamed("batch", "_batch")
+    has_bit = f"batch ^ _batch = 0 AND {_bits_from_slot(words)} & 1 = 1"
+    return _join_on_value(hits, theirs, has_bit).drop("batch", "_batch", *words)
+
+
 class Matcher:
     """The joins for one batch of rules. A rule's position in the batch, its ``slot``, is also its bit."""
 
@@ -60,13 +91,17 @@ class Matcher:
             self._sale_keys.setdefault(rule.sale_side, []).append(slot)
             self._certificate_keys.setdefault(rule.certificate_side, []).append(slot)
 
-    def certificate_values(self, certificates: DataFrame, for_sales: DataFrame | None = None) -> DataFrame:
-        """The value rows of the certificates; with ``for_sales``, only on the routes those take in each postcode."""
-        if for_sales is not None:
-            certificates = lookup(certificates, self._keys_on_open_routes(for_sales), ["postcode"], "inner")
-        return self._values(certificates, ["certificate_id"], self._certificate_keys)
+    def sale_values(self, sales: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """The value rows of the sales, with their ``ids`` and postcode."""
+        return self._values(sales, ids, self._sale_keys)
 
-    def hits(self, sales: DataFrame, ids: Sequence[str], certificate_values: DataFrame) -> DataFrame:
+    def certificate_values(self, certificates: DataFrame) -> DataFrame:
+        """The value rows of the certificates; if these have a ``sieve``, only the rows that pass it."""
+        sieve = [name for name in certificates.columns if name == "sieve"]
+        values = self._values(certificates, ["certificate_id", *sieve], self._certificate_keys).drop("postcode")
+        return values.where(f"sieve[{_SIEVE_WORD}] & {_SIEVE_BIT} <> 0").drop("sieve") if sieve else values
+
+    def hits(self, sale_values: DataFrame, ids: Sequence[str], certificate_values: DataFrame) -> DataFrame:
         """One row per sale and rule that accepts any certificate: the ``ids``, slot, tier and key group.
 
         Certificates are first reduced to one row per value, so no pairs are formed however many share it. The bits
@@ -75,9 +110,9 @@ class Matcher:
         known = certificate_values.groupBy(*VALUE).agg(*(F.bit_or(word).alias(f"their_{word}") for word in self._words))
         common = [f"({word} & their_{word})" for word in self._words]
         return (
-            _join_on_value(self._values(sales, ids, self._sale_keys), known, f"{' | '.join(common)} <> 0")
+            _join_on_value(sale_values, known, f"{' | '.join(common)} <> 0")
             .selectExpr("*", f"explode({numbers(range(0, len(self.rules), 8))}) AS slot")
-            .selectExpr(*ids, *VALUE, "slot AS first_slot", f"{self._bits_from_slot(common)} & 255 AS byte")
+            .selectExpr(*ids, *VALUE, "slot AS first_slot", f"{_bits_from_slot(common)} & 255 AS byte")
             .where("byte <> 0")
             .selectExpr("*", f"explode({numbers(range(8))}) AS bit")
             .where("bit_get(byte, bit) = 1")
@@ -91,45 +126,33 @@ class Matcher:
             )
         )
 
-    def with_certificates(self, hits: DataFrame, certificate_values: DataFrame) -> DataFrame:
-        """Each hit once per certificate of its key group."""
-        has_bit = f"{self._bits_from_slot(self._words)} & 1 = 1"
-        return _join_on_value(hits, certificate_values, has_bit).drop(*self._words)
-
-    @staticmethod
-    def _bits_from_slot(words: Sequence[str]) -> str:
-        cases = " ".join(f"WHEN slot < {64 * index + 64} THEN {word}" for index, word in enumerate(words))
-        return f"shiftright(CASE {cases} END, slot % 64)"
-
-    def _keys_on_open_routes(self, sales: DataFrame) -> DataFrame:
-        """Per postcode, the positions of the certificate keys whose rules any of its sales can reach."""
-        by_route: dict[str, set[int]] = {"true": set()}
-        for position, slots in enumerate(self._certificate_keys.values()):
-            for slot in slots:
-                by_route.setdefault(self.rules[slot].route, set()).add(position)
-        lists = [f"if(bool_or({route}), {numbers(sorted(keys))}, array())" for route, keys in by_route.items()]
-        return sales.groupBy("postcode").agg(F.expr(f"array_distinct({joined(*lists)}) AS positions"))
-
-    def _values(self, records: DataFrame, ids: Sequence[str], keys: dict[GuardedKey, list[int]]) -> DataFrame:
-        """One row per record and distinct value.
-
-        Partitioning by id first spreads the work evenly, and lets equal values merge before any key is shuffled.
+    def _values(self, records: DataFrame, carried: Sequence[str], keys: dict[GuardedKey, list[int]]) -> DataFrame:
+        """One row per record and distinct value, without any shuffle.
+
+        Each key is replaced by its place among the record's distinct values. A value then takes the rules of the keys
+        that point to its place.
         """
-        positions = "positions" if "positions" in records.columns else numbers(range(len(keys)))
         in_force = {word: F.expr(self._in_force(index)) for index, word in enumerate(self._words)}
-        keep = [*ids, "postcode", *self._words, *({"positions"} & set(records.columns))]
-        rules_by_key = {
-            word: numbers((_word(slots, index) for slots in keys.values()), "bigint")
-            for index, word in enumerate(self._words)
-        }
-        bits = (f"bit_or({word} & {rules}[position]) AS {word}" for word, rules in rules_by_key.items())
+        keep = [*carried, "postcode", *self._words]
+        places = [f"array_position(distinct_keys, get(keys, {n})) AS _place{n}" for n in range(len(keys))]
+
+        def rules_at_place(index: int) -> str:
+            by_key = enumerate(_word(slots, index) for slots in keys.values())
+            return _bit_union([f"if(_place{n} = place, {rules}L, 0L)" for n, rules in by_key if rules])
+
         return (
-            with_keys(records.repartition(*ids).withColumns(in_force), keys, keep)
-            .selectExpr("*", f"explode({positions}) AS position")
-            .selectExpr("*", "keys[position] AS key")
+            with_keys(records.withColumns(in_force), keys, keep)
+            .selectExpr("*", "array_except(keys, array(string(NULL))) AS distinct_keys")
+            .selectExpr(*keep, "distinct_keys", *places)
+            .selectExpr("*", "posexplode_outer(distinct_keys) AS (earlier, key)")
             .where("key IS NOT NULL")
-            .groupBy(*ids, *map(F.expr, fingerprint(["postcode", "key"], VALUE)))
-            .agg(*map(F.expr, bits))
+            .selectExpr("*", "earlier + 1L AS place")
+            .selectExpr(
+                *carried,
+                "postcode",
+                *fingerprint(["postcode", "key"], VALUE),
+                *(f"{word} & {rules_at_place(index)} AS {word}" for index, word in enumerate(self._words)),
+            )
         )
 
     def _in_force(self, index: int) -> str:

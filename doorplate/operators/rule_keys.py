@@ -8,23 +8,29 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorplate.functions.text import all_of, joined
+from doorplate.functions.text import all_of, has, joined, without
 from doorplate.operators.joins import lookup
-from doorplate.rules.model import GuardedKey, Rule
+from doorplate.rules.model import Field, GuardedKey, Rule, Text
 from doorplate.session import materialize, tuned
 
 RULES_PER_PLAN = 1024
 
+_RARE_MARKS = "'-./"
+
 
 def tuned_for_many_keys(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for the actions that compute many keys per record.
 
     Wide projections stay out of whole-stage code generation: fused into one method they pass the size up to which
-    the JVM compiles, and run three times slower. Small partitions are not merged, since each row is much work.
+    the JVM compiles, and run three times slower. Small partitions are not merged, since each row is much work. No
+    dictionaries are built for stored fingerprints, which seldom repeat.
     """
-    return tuned(
-        spark, {"spark.sql.codegen.maxFields": "24", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k"}
-    )
+    settings = {
+        "spark.sql.codegen.maxFields": "24",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "parquet.enable.dictionary": "false",
+    }
+    return tuned(spark, settings)
 
 
 def numbers(values: Iterable[int], data_type: str = "int") -> str:
@@ -33,18 +39,30 @@ def numbers(values: Iterable[int], data_type: str = "int") -> str:
 
 
 def with_keys(records: DataFrame, keys: Iterable[GuardedKey], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and the array ``keys``, null where a guard fails. Shared pieces are computed once."""
-    shared: dict[str, str] = {}
+    """The ``keep`` columns and the array ``keys``, null where a guard fails.
+
+    Shared pieces are computed once. Many differ only in which rare marks they delete, so a field is first searched for
+    those, and if it has none all such pieces are one.
+    """
+    plain: dict[str, str] = {}
+    unmarked: dict[str, str] = {}
 
     def column(sql: str) -> str:
-        return shared.setdefault(sql, f"_shared{len(shared)}")
-
-    values = [
-        f"if({all_of(map(column, guards))}, {joined(*(column(piece.sql) for piece in key.pieces))}, NULL)"
-        for key, guards in keys
-    ]
-    pieces = records.selectExpr(*keep, *(f"{sql} AS {name}" for sql, name in shared.items()))
-    return pieces.selectExpr(*keep, f"CAST(array({', '.join(values)}) AS array<string>) AS keys")
+        return plain.setdefault(sql, f"_plain{len(plain)}")
+
+    def column_of(piece: Field | Text) -> str:
+        if isinstance(piece, Text) or not (marks := set(piece.drop) & set(_RARE_MARKS)):
+            return column(piece.sql)
+        text = column(without(piece.expression, set(piece.drop) - marks))
+        is_marked = column(" OR ".join(has(piece.expression, mark) for mark in _RARE_MARKS))
+        return unmarked.setdefault(f"if({is_marked}, {without(text, marks)}, {text})", f"_unmarked{len(unmarked)}")
+
+    values = [f"if({all_of(map(column, guards))}, {joined(*map(column_of, key.pieces))}, NULL)" for key, guards in keys]
+    return (
+        records.selectExpr(*keep, *(f"{sql} AS {name}" for sql, name in plain.items()))
+        .selectExpr("*", *(f"{sql} AS {name}" for sql, name in unmarked.items()))
+        .selectExpr(*keep, f"CAST(array({', '.join(values)}) AS array<string>) AS keys")
+    )
 
 
 def pairs_by_rule(sales: DataFrame, certificates: DataFrame, rules: Sequence[Rule]) -> DataFrame:

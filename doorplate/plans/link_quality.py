@@ -17,8 +17,8 @@ def match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of sales that get a certificate from the full cascade, by year and property type."""
     sales, certificates = cleaned(spark, data_dir)
     sales = sales.select("transaction_uid", *cascade.SALE_ADDRESS, "dateoftransfer", "sale_year")
-    sales, certificates = materialize_all(sales, certificates)
-    matches = cascade.match(sales, certificates, edits=edits(spark, data_dir))
+    sales, certificates = materialize_all(sales, certificates, sized=True)
+    matches = cascade.match(sales, certificates, edits=edits(spark, data_dir), stored=True)
     return link_reports.match_rate(in_postcodes_of(sales, certificates), matches.choices(sales, certificates))
 
 

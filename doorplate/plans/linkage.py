@@ -41,7 +41,7 @@ def own_rule_hits(spark: SparkSession, data_dir: str) -> cascade.Matches:
 
 def link_stored_tables(store: Store, address_edits: Edits, rules: Sequence[Rule] = book.STANDARD_RULES) -> DataFrame:
     """Link the store's ``sales`` and ``certificates``, and replace its ``links``. Can be rerun on its own."""
-    links = cascade.link(store.read("sales"), store.read("certificates"), rules, address_edits)
+    links = cascade.link(store.read("sales"), store.read("certificates"), rules, address_edits, stored=True)
     return store.write("links", links.withColumn("rule_no", F.col("rule_no").cast("int")))
 
 
@@ -165,5 +165,5 @@ def link_regression_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     address_edits = edits(spark, data_dir)
     edited = address_edits.dictionary.select("postcode").union(address_edits.corrections.select("postcode"))
     sales, certificates = materialize_all(*(in_postcodes_of(side, edited) for side in cleaned(spark, data_dir)))
-    runs = (partial(cascade.link, sales, certificates, edits=applied) for applied in (Edits(), address_edits))
+    runs = (partial(cascade.link, sales, certificates, edits=lists, stored=True) for lists in (Edits(), address_edits))
     return link_reports.link_changes(*concurrently(spark, *runs), sales)

@@ -54,7 +54,7 @@ from doorplate.functions.text import (
     matches,
     negated,
     swapped,
-    trimmed,
+    trimmed_at,
 )
 from doorplate.rules.model import ONE_SECOND_LINE, REGISTERED_WITH_UNIT, RESPELLED_ADD1, Field, Key, Rule, Text, key
 
@@ -62,6 +62,9 @@ SAON, PAON, STREET, LOCALITY = "saon", "paon", "street", "locality"
 ADD, ADD1, ADD2, ADD3 = "add", "add1", "add2", "add3"
 COMMA, FLAT, APARTMENT = Text(","), Text("FLAT"), Text("APARTMENT")
 
+# Sale fields without tabs, no-break spaces and other white space at the end of the key that they stand at.
+OPENING_SAON, CLOSING_STREET = trimmed_at("LEADING", SAON), trimmed_at("TRAILING", STREET)
+
 # Sale fields without the marks that certificates tend to leave out.
 BARE_SAON = Field(SAON, "/")
 BARE_PAON = Field(PAON, "'.")
@@ -103,11 +106,6 @@ def _only_a_name(text: str) -> str:
     return negated(matches(text, f"{UNIT_WORDS}|{DIGIT}"))
 
 
-def _trimmed(*pieces: str) -> str:
-    """The pieces end to end, without white space of any kind around them."""
-    return trimmed(joined(*pieces))
-
-
 def _rule(
     number: int,
     tier: int,
@@ -127,9 +125,9 @@ def _stage(route: list[str], *rules: Rule) -> tuple[Rule, ...]:
 # All sales: separator and punctuation variants.
 GENERAL = _stage(
     [],
-    _rule(1, 1, key(_trimmed(SAON, COMMA.sql, PAON, STREET)), key(ADD)),
-    _rule(2, 1, key(_trimmed(SAON, COMMA.sql, PAON, COMMA.sql, STREET)), key(ADD)),
-    _rule(3, 1, key(_trimmed(_trimmed(SAON, PAON), COMMA.sql, STREET)), key(ADD)),
+    _rule(1, 1, key(OPENING_SAON, COMMA, trimmed_at("TRAILING", joined(PAON, STREET))), key(ADD)),
+    _rule(2, 1, key(OPENING_SAON, COMMA, PAON, COMMA, CLOSING_STREET), key(ADD)),
+    _rule(3, 1, key(trimmed_at("BOTH", joined(SAON, PAON)), COMMA, CLOSING_STREET), key(ADD)),
     _rule(4, 2, key(BARE_SAON, COMMA, BARE_PAON, BARE_STREET), key(ADD, drop="'./")),
     _rule(5, 2, key(BARE_SAON, COMMA, BARE_PAON, COMMA, BARE_STREET), key(ADD, drop="'./")),
     _rule(6, 2, key(BARE_SAON, BARE_PAON, COMMA, BARE_STREET), key(ADD, drop="'./")),

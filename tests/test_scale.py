@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from doorplate.analytics.comparables import value_by_comparables
 from doorplate.analytics.link_reports import rule_yield
 from doorplate.operators import cascade, first_tier
+from doorplate.operators.choice import choose_from_links
 from doorplate.operators.joins import lookup
+from doorplate.operators.matching import Matcher, sieves
 from doorplate.operators.ordering import numbered
 from doorplate.plans import linkage, preparation, prices
-from doorplate.rules.book import GENERAL
+from doorplate.rules.book import GENERAL, UNITS
 from doorplate.rules.model import Rule, key
-from doorplate.session import tuned
-from tests.support import certificate, certificates_frame, rows, sale, sales_frame
+from doorplate.session import materialize_all, tuned
+from tests.support import DAY, certificate, certificates_frame, plan_nodes, rows, sale, sales_frame
 
 CROWD = 100_000
 AS_IF_LARGE = {
@@ -132,10 +134,79 @@ def test_filters_and_column_choices_reach_the_scans(spark, sample_dir, capsys):
         (preparation.clean_sales, 1),
         (preparation.clean_certificates, 1),
         (linkage.link_first_tier, 4),
-        (prices.priced_sales, 7),
+        (prices.priced_sales, 6),
     ],
 )
 def test_the_core_jobs_stay_in_the_jvm_and_keep_their_shuffles_few(spark, sample_dir, capsys, job, most_exchanges):
     plan = plan_of(job(spark, sample_dir), capsys)
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
     assert len(re.findall(r"^\(\d+\) (?:Broadcast)?Exchange", plan, re.MULTILINE)) <= most_exchanges
+
+
+def columns_in(details):
+    return set(re.findall(r"(\w+)#\d+", re.search(r"Input \[\d+\]: (.*)", details)[1]))
+
+
+def test_a_sale_enters_the_as_of_join_once_and_is_not_shuffled_again(spark, sample_dir):
+    with tuned(spark, AS_IF_LARGE):
+        names = [name for name, _ in plan_nodes(prices.priced_sales(spark, sample_dir))]
+    sale_side, after_join = names[: names.index("Scan", 1)], names[names.index("SortMergeJoin") + 1 :]
+    assert "Generate" not in sale_side and sale_side.count("Exchange") == 2
+    assert not re.search("Exchange|Aggregate|Sort|Join", " ".join(after_join))
+
+
+def test_the_sales_of_a_crowded_address_are_split_in_the_as_of_join(spark, one_address, capsys):
+    with tuned(spark, AS_IF_LARGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        chosen = first_tier.choose(*materialize_all(*one_address)).select("transaction_uid", "certificate_id")
+        assert chosen.toArrow().num_rows == CROWD
+    assert "skew=true" in plan_of(chosen, capsys)
+
+
+def test_links_are_resolved_by_a_hash_aggregate_and_only_ties_are_sorted(spark, sample_dir):
+    sales, certificates = materialize_all(*preparation.cleaned(spark, sample_dir), sized=True)
+    (links,) = materialize_all(first_tier.link(sales, certificates), sized=True)
+    with tuned(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        nodes = plan_nodes(choose_from_links(sales, links, certificates))
+    names = [name for name, _ in nodes]
+    by_rank, by_size = names.index("HashAggregate"), names.index("SortAggregate")
+    assert "partial_min(rank" in nodes[by_rank][1] and "struct" not in nodes[by_rank][1]
+    assert any("Join type: LeftSemi" in details for _, details in nodes[by_rank:by_size])
+    assert columns_in(nodes[by_size][1]) == {"transaction_uid", "facts"} and names.count("Scan") == 4
+
+    shuffled = [columns_in(details) for name, details in nodes if name == "Exchange"]
+    described = set(sales.columns) - {"transaction_uid", "dateoftransfer"}
+    assert [columns for columns in shuffled if columns & described] == [set(sales.columns)]
+
+
+def test_a_sale_with_very_many_tied_links_is_merged_before_its_shuffle(spark, one_address):
+    sales, certificates = one_address[0].limit(1), one_address[1].withColumn("inspectiondate", F.lit(DAY))
+    links = certificates.selectExpr("'0' AS transaction_uid", "certificate_id")
+    chosen = choose_from_links(sales, links, certificates)
+    assert rows(chosen, "certificate_id", "candidates", "outcome") == [(0, CROWD, "order")]
+    assert "Window" not in dict(plan_nodes(chosen))
+
+
+def test_copies_of_sales_are_sorted_by_one_number_and_merged_before_the_shuffle(spark, sample_dir):
+    nodes = plan_nodes(preparation.clean_sales(spark, sample_dir))
+    names = [name for name, _ in nodes]
+    content_hash = re.search(r"xxhash64\(price.* AS (\w+#\d+)", str(nodes[names.index("Sort") - 1]))[1]
+    assert all(f"Arguments: [{content_hash}" in details for name, details in nodes if name == "Sort")
+    assert "partial_min" in nodes[names.index("Exchange") - 1][1]
+
+
+def test_equal_keys_are_merged_inside_the_row(spark):
+    certificates = cascade.Edits().certificate_versions(certificates_frame(spark, [certificate(1)]))
+    values = Matcher(GENERAL).certificate_values(certificates)
+    names, bits = [name for name, _ in plan_nodes(values)], [word for (word,) in rows(values, "bits0")]
+    assert names.count("Generate") == 1 and not re.search("Exchange|Aggregate", " ".join(names))
+    assert len(bits) == 3 and sum(bits) == 2 ** len(GENERAL) - 1
+
+
+def test_a_sieve_drops_most_certificate_values_but_none_that_a_sale_has(spark, sample_dir):
+    (sales, certificates), edits, matcher = preparation.cleaned(spark, sample_dir), cascade.Edits(), Matcher(UNITS[:20])
+    certificates = edits.certificate_versions(certificates)
+    sold = matcher.sale_values(edits.sale_versions(cascade.routed(sales)), ["transaction_uid"])
+    sifting = certificates.join(sieves(sold), "postcode")
+    kept, offered = (set(rows(matcher.certificate_values(side))) for side in (sifting, certificates))
+    wanted = set(rows(sold, "high", "low"))
+    assert {value for value in offered if value[1:3] in wanted} <= kept <= offered and len(kept) < len(offered) / 2
