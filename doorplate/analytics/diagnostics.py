@@ -1,54 +1,43 @@
-"""The numbers behind a pair plot of the four metrics, before and after the quality filter, over all rows."""
+"""The numbers behind a pair plot of the four metrics, before and after the quality filter, over all rows.
+
+No sale is repeated per panel. One wide aggregate gives all ranges and correlations, and a second one counts the sales by
+their buckets in all metrics at once. Each panel is then a grouping set of those counts.
+"""
 
 from __future__ import annotations
 
-from itertools import combinations, combinations_with_replacement
+import math
+from collections.abc import Iterable, Sequence
+from itertools import combinations, combinations_with_replacement, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from doorplate.functions.numeric import is_finite, pearson
+from doorplate.functions.numeric import is_finite
 from doorplate.operators.pricing import QualityBounds
-from doorplate.session import materialize, small_frame
+from doorplate.session import small_frame
 
 METRICS = ("numberrooms", "floorper", "priceper", "tfarea")
 STAGES = ("before", "after")
 
-
-def _by_stage(measured: DataFrame, bounds: QualityBounds) -> DataFrame:
-    staged = measured.select(*METRICS, F.explode(F.lit(list(STAGES))).alias("stage"))
-    return staged.where((F.col("stage") == "before") | bounds.passed())
+_PAIRS = list(combinations_with_replacement(METRICS, 2))
 
 
 def correlations(measured: DataFrame, bounds: QualityBounds = QualityBounds()) -> DataFrame:
     """Pearson's r for each stage and pair of metrics, over the rows where both are finite. Always twelve rows."""
-    pairs = list(combinations(METRICS, 2))
-    entries = ", ".join(f"'{a}', '{b}', {a}, {b}" for a, b in pairs)
-    found = (
-        _by_stage(measured, bounds)
-        .selectExpr("stage", f"stack({len(pairs)}, {entries}) AS (metric_a, metric_b, x, y)")
-        .where(is_finite(F.col("x")) & is_finite(F.col("y")))
-        .groupBy("stage", "metric_a", "metric_b")
-        .agg(F.count("*").alias("n"), pearson("x", "y").alias("r"))
-    )
-    cells = [(stage, *pair) for stage in STAGES for pair in pairs]
-    every_cell = small_frame(measured.sparkSession, cells, "stage string, metric_a string, metric_b string")
-    return every_cell.join(found, every_cell.columns, "left").fillna({"n": 0})
-
-
-def _bucket(value: str, low: str, high: str, buckets: int) -> str:
-    return f"if({high} = {low}, 0, int(least(floor(({value} - {low}) * {buckets} / ({high} - {low})), {buckets - 1})))"
+    summary = _Summary(measured, bounds)
+    panels = [(stage, a, b) for stage in STAGES for a, b in combinations(METRICS, 2)]
+    rows = [(*panel, summary.count(*panel), summary.correlation(*panel)) for panel in panels]
+    return small_frame(measured.sparkSession, rows, "stage string, metric_a string, metric_b string, n bigint, r double")
 
 
 def histograms(measured: DataFrame, bounds: QualityBounds = QualityBounds(), buckets: int = 30) -> DataFrame:
-    """Equal-width histograms of each stage's finite values of each metric; empty buckets give no row."""
-    staged = _by_stage(materialize(measured.select(*METRICS)), bounds)
-    values = staged.unpivot("stage", list(METRICS), "metric", "value").where(is_finite(F.col("value")))
-    eight_ranges = values.groupBy("stage", "metric").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    return (
-        values.join(F.broadcast(eight_ranges), ["stage", "metric"])
-        .groupBy("stage", "metric", F.expr(_bucket("value", "low", "high", buckets)).alias("bucket"), "low", "high")
-        .agg(F.count("*").alias("records"))
+    """Equal-width histograms of each stage's finite values of each metric; empty buckets give no row.
+
+    ``measured`` is read twice, so store it first.
+    """
+    return _cells(measured, bounds, buckets, zip(METRICS, METRICS)).selectExpr(
+        "stage", "metric_a AS metric", "bucket_a AS bucket", "low_a AS low", "high_a AS high", "records"
     )
 
 
@@ -57,29 +46,90 @@ def pair_plot(measured: DataFrame, bounds: QualityBounds = QualityBounds(), buck
 
     A pair uses the rows where both are finite; empty cells give no row. ``measured`` is read twice, so store it first.
     """
-    pairs = list(combinations_with_replacement(METRICS, 2))
-    entries = ", ".join(f"'{a}', '{b}', {a}, {b}" for a, b in pairs)
-    panel = ["stage", "metric_a", "metric_b"]
-    points = (
-        _by_stage(measured, bounds)
-        .selectExpr("stage", f"stack({len(pairs)}, {entries}) AS (metric_a, metric_b, x, y)")
-        .where(is_finite(F.col("x")) & is_finite(F.col("y")))
-    )
-    twenty_panels = points.groupBy(*panel).agg(F.min("x"), F.max("x"), pearson("x", "y")).collect()
-    ranges = {(stage, a): (low, high) for stage, a, b, low, high, _ in twenty_panels if a == b}
-    described = small_frame(
-        measured.sparkSession,
-        [(stage, a, b, *ranges[stage, a], *ranges[stage, b], r) for stage, a, b, _, _, r in twenty_panels],
-        "stage string, metric_a string, metric_b string, low_a double, high_a double, low_b double, high_b double, "
-        "r double",
-    )
-    cell = [
-        F.expr(_bucket("x", "low_a", "high_a", buckets)).alias("bucket_a"),
-        F.expr(_bucket("y", "low_b", "high_b", buckets)).alias("bucket_b"),
-    ]
-    return (
-        points.join(F.broadcast(described), panel)
-        .groupBy(*described.columns, *cell)
-        .agg(F.count("*").alias("records"))
-        .select(*panel, "bucket_a", "bucket_b", "records", *described.drop(*panel).columns)
+    return _cells(measured, bounds, buckets, _PAIRS)
+
+
+def moments(measured: DataFrame, bounds: QualityBounds = QualityBounds()) -> DataFrame:
+    """At most 32 rows, by whether sales ``passed`` and by which metrics are finite: ``n``, ranges, means, covariances."""
+    of_one = (f"{figure}({metric}) AS {figure}_{metric}" for metric in METRICS for figure in ("min", "max", "avg"))
+    of_two = (f"covar_pop({a}, {b}) AS covar_{a}_{b}" for a, b in _PAIRS)
+    kinds = _finite(measured, bounds).groupBy("passed", *(F.isnull(name).alias(f"no_{name}") for name in METRICS))
+    return kinds.agg(F.count("*").alias("n"), *map(F.expr, [*of_one, *of_two]))
+
+
+def _finite(measured: DataFrame, bounds: QualityBounds) -> DataFrame:
+    values = (F.when(is_finite(F.col(name)), F.col(name).cast("double")).alias(name) for name in METRICS)
+    return measured.select(bounds.passed().alias("passed"), *values)
+
+
+class _Summary:
+    """The figures of any panel, pooled from those rows of ``moments`` that belong to it."""
+
+    def __init__(self, measured: DataFrame, bounds: QualityBounds):
+        self._kinds = sorted(moments(measured, bounds).collect())
+
+    def count(self, stage: str, a: str, b: str) -> int:
+        return sum(kind.n for kind in self._of(stage, a, b))
+
+    def range(self, stage: str, metric: str) -> tuple[float | None, float | None]:
+        return _range(self._of(stage, metric, metric), metric)
+
+    def correlation(self, stage: str, a: str, b: str) -> float | None:
+        """None if either metric is constant."""
+        kinds, n = self._of(stage, a, b), self.count(stage, a, b)
+        if any(low == high for low, high in (_range(kinds, a), _range(kinds, b))):
+            return None
+        means = {metric: sum(kind.n * kind[f"avg_{metric}"] for kind in kinds) / n for metric in (a, b)}
+
+        def pooled(x: str, y: str) -> float:
+            between = [(kind[f"avg_{x}"] - means[x]) * (kind[f"avg_{y}"] - means[y]) for kind in kinds]
+            return sum(kind.n * (kind[f"covar_{x}_{y}"] + offset) for kind, offset in zip(kinds, between))
+
+        spread = math.sqrt(pooled(a, a)) * math.sqrt(pooled(b, b))
+        return pooled(a, b) / spread if spread else None
+
+    def _of(self, stage: str, a: str, b: str) -> list[Row]:
+        in_stage = (kind for kind in self._kinds if kind.passed or stage == "before")
+        return [kind for kind in in_stage if not kind[f"no_{a}"] and not kind[f"no_{b}"]]
+
+
+def _range(kinds: Sequence[Row], metric: str) -> tuple[float | None, float | None]:
+    lows, highs = ([kind[f"{end}_{metric}"] for kind in kinds] for end in ("min", "max"))
+    return min(lows, default=None), max(highs, default=None)
+
+
+def _number(value: float | None) -> str:
+    return "double(NULL)" if value is None else f"double('{value!r}')"
+
+
+def _bucket(value: str, low: float | None, high: float | None, buckets: int) -> str:
+    scaled = "0" if low == high else f"({value} - {_number(low)}) * {buckets} / {_number(high - low)}"
+    return f"if({value} IS NULL, NULL, int(least(floor({scaled}), {buckets - 1})))"
+
+
+def _cells(measured: DataFrame, bounds: QualityBounds, buckets: int, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """The non-empty cells of each stage's panel for each of the pairs. Only bucket numbers and counts are shuffled."""
+    summary, panels = _Summary(measured, bounds), [(stage, *pair) for stage, pair in product(STAGES, pairs)]
+    axes = {
+        f"{stage}_{metric}": f"if({admitted}, {_bucket(metric, *summary.range(stage, metric), buckets)}, NULL)"
+        for stage, admitted in zip(STAGES, ("true", "passed"))
+        for metric in METRICS
+    }
+    axes_of = {(stage, a, b): sorted({f"{stage}_{a}", f"{stage}_{b}"}) for stage, a, b in panels}
+    counts = (
+        _finite(measured, bounds)
+        .groupBy(*(F.expr(bucket).alias(axis) for axis, bucket in axes.items()))
+        .count()
+        .groupingSets(list(axes_of.values()), *axes)
+        .agg(F.grouping_id().alias("left_out"), F.sum("count").alias("records"))
     )
+
+    def described(stage: str, a: str, b: str) -> str:
+        left_out = sum(1 << bit for bit, axis in enumerate(reversed(axes)) if axis not in axes_of[stage, a, b])
+        figures = map(_number, [*summary.range(stage, a), *summary.range(stage, b), summary.correlation(stage, a, b)])
+        values = [f"'{stage}'", f"'{a}'", f"'{b}'", f"{stage}_{a}", f"{stage}_{b}", "records", *figures]
+        names = "stage metric_a metric_b bucket_a bucket_b records low_a high_a low_b high_b r".split()
+        return f"WHEN {left_out} THEN struct({', '.join(map('{} AS {}'.format, values, names))})"
+
+    cell = f"CASE left_out {' '.join(described(*panel) for panel in panels)} END"
+    return counts.selectExpr(f"inline(array({cell}))").where("bucket_a IS NOT NULL AND bucket_b IS NOT NULL")

@@ -7,16 +7,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorplate.analytics import diagnostics, run_settings
+from doorplate.analytics import contests, diagnostics, run_settings
 from doorplate.analytics.run_settings import RunSettings
 from doorplate.operators import cascade, first_tier, merging, pricing
 from doorplate.operators.choice import choose_from_links
-from doorplate.operators.joins import lookup
+from doorplate.operators.joins import lookup, occurring_in
 from doorplate.operators.ordering import uniform_sample
 from doorplate.operators.pricing import QualityBounds
 from doorplate.plans.linkage import edits, link_sales_to_certificates, link_stored_tables
 from doorplate.plans.preparation import clean_certificates, cleaned
-from doorplate.session import concurrently, materialize, materialize_all
+from doorplate.session import concurrently, materialize, materialize_all, materialize_sized
 from doorplate.sources.exports import PUBLISHED_HEADERS, write_prices
 from doorplate.sources.store import Store
 from doorplate.sources.tables import read_table
@@ -55,7 +55,7 @@ def publish_stored_tables(store: Store, bounds: QualityBounds = QualityBounds())
     Returns the exported rows.
     """
     measured = pricing.measure(_stored_choices(store))
-    measured = materialize(measured.select(*PUBLISHED_HEADERS, "numberrooms", "floorper"))
+    measured = materialize_sized(measured.select(*PUBLISHED_HEADERS, "numberrooms", "floorper"))
     prices = measured.where(bounds.passed()).select(*PUBLISHED_HEADERS)
     concurrently(
         store.spark,
@@ -113,12 +113,24 @@ def traced_prices(spark: SparkSession, data_dir: str, bounds: QualityBounds = Qu
 
     Unlike the export this stores no linked pairs, so it stays linear even where one address crowds both tables.
     """
-    sales, certificates = materialize_all(*cleaned(spark, data_dir))
-    matches = cascade.match(sales, certificates, edits=edits(spark, data_dir))
+    sales, certificates = materialize_all(*cleaned(spark, data_dir), sized=True)
+    matches = cascade.match(sales, certificates, edits=edits(spark, data_dir), stored=True)
     rules = matches.first_rules().selectExpr("transaction_uid", "tier", "int(rule_no) AS first_rule")
     return pricing.price(matches.choices(sales, certificates), bounds).join(rules, "transaction_uid")
 
 
+def audit_contested_links(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, bounds: QualityBounds = QualityBounds()
+) -> DataFrame:
+    """The links of certificates that differently numbered homes claim, and whether each reaches the published prices."""
+    store, pair = Store(spark, workspace), ["transaction_uid", "certificate_id"]
+    links, sales = link_sales_to_certificates(spark, data_dir, store.root), store.read("sales")
+    contested = materialize_sized(contests.contested_links(links, sales))
+    choices = choose_from_links(sales, occurring_in(links, contested, pair[:1]), store.read("certificates"))
+    published = pricing.price(choices, bounds).selectExpr(*pair, "true AS published")
+    return contested.join(published, pair, "left").fillna({"published": False})
+
+
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate rooms, area per room, unit price and floor area, before and after the quality filter."""
     return diagnostics.correlations(pricing.measure(_choices(spark, data_dir)))
@@ -126,7 +138,8 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of rooms, area per room, unit price and floor area, before and after the quality filter."""
-    return diagnostics.histograms(pricing.measure(_choices(spark, data_dir)))
+    measured = pricing.measure(_choices(spark, data_dir)).select(*diagnostics.METRICS)
+    return diagnostics.histograms(materialize_sized(measured))
 
 
 def diagnostic_sample(spark: SparkSession, data_dir: str, size: int = 100_000) -> DataFrame:

@@ -320,6 +320,41 @@ CASES = {
         ),
         [("0", 0, None, None), ("1", 1, 1e3, 1e5), ("2", 2, 1.5e3, 1.5e5), ("3", 0, None, None), ("4", 2, 3e3, 1.5e5)],
     ),
+    "audit_contested_links": Case(
+        given(
+            [
+                flat("first", "FLAT 1", "23"),
+                flat("resold", "FLAT 1", "23", price=9_000_000),
+                flat("loose", "FLAT 12", "3"),
+                flat("one way", "FLAT 4", "56"),
+                flat("other way", "FLAT 45", "6"),
+                sale("house"),
+                sale("house again", price=1),
+            ],
+            [certificate(1, "Flat 1", "23 High Street"), certificate(2, "Flat 456, High Street"), certificate(3)],
+        ),
+        [
+            ("first", 1, 1, 1, "1 23", 2, "leading", True),
+            ("resold", 1, 1, 1, "1 23", 2, "leading", False),
+            ("loose", 1, 17, 13, "12 3", 2, "outranked", True),
+            ("one way", 2, 3, 1, "4 56", 2, "tied", True),
+            ("other way", 2, 3, 1, "45 6", 2, "tied", True),
+        ],
+    ),
+    "publication_diagnostics": Case(
+        street_of(home(1000, 50.0, 2.0), home(1000, 100.0, 4.0), home(1000, 150.0, 3.0), home(1000, 650.0, 32.0)),
+        [
+            ("after", 0, 0, 1, 2.0, 4.0, 50.0, 150.0, 0.5),
+            ("after", 29, 15, 1, 2.0, 4.0, 50.0, 150.0, 0.5),
+            ("after", 15, 29, 1, 2.0, 4.0, 50.0, 150.0, 0.5),
+            *(
+                ("before", *cell, 1, 2.0, 32.0, 50.0, 650.0, 12012.5 / (632.75 * 231875) ** 0.5)
+                for cell in ((0, 0), (2, 2), (1, 5), (29, 29))
+            ),
+        ],
+        "stage, bucket_a, bucket_b, records, low_a, high_a, low_b, high_b, r",
+        "metric_a = 'numberrooms' AND metric_b = 'tfarea'",
+    ),
     "floor_area_changes": Case(
         given([], [certificate(n, inspection_date=day(n), total_floor_area=m2) for n, m2 in enumerate([80, 88, 110])]),
         [(2, 1, HERE, day(2), day(1), 110.0, 88.0, 1.25)],
