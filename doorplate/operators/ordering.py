@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.operators.joins import lookup
-from doorplate.session import materialize, small_frame
+from doorplate.session import materialize, observed
+
+_MOST_SLICES = 1_000_000
+
+# ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
+_POSITIONS_PER_SLICE = 1 << 33
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -17,19 +22,28 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     Ranges come from a sample and could differ on recomputation, so the result is pinned by a checkpoint.
     """
+    return materialize(_sliced(rows, order))
+
+
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*order).withColumns(marks))
+    return rows.orderBy(*order).withColumns(marks)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add column ``name``, counting from 1 without gaps. ``order`` must be total for the ids to be repeatable."""
-    sliced = sorted_slices(rows, order)
-    slices = sorted(sliced.groupBy("_slice").agg(F.min("_position"), F.count("*")).collect())
-    first_ids = accumulate((size for _, _, size in slices), initial=1)
-    shifts = [(number, first_id - start) for (number, start, _), first_id in zip(slices, first_ids)]
-    one_row_per_partition = small_frame(rows.sparkSession, shifts, "_slice int, _shift bigint")
-    shifted = sliced.join(F.broadcast(one_row_per_partition), "_slice")
-    return shifted.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
+    """Add column ``name``, counting from 1 without gaps. ``order`` must be total for the ids to be repeatable.
+
+    The rows of each range are counted while they are stored, by a sketch that is exact as long as it has room for all.
+    """
+    sketch = f"approx_top_k(_slice, {_MOST_SLICES}, {_MOST_SLICES})"
+    sliced, seen = observed(_sliced(rows, order), sizes=sketch, last="max(_slice)")
+    sliced, slices = materialize(sliced), (seen.get["last"] or 0) + 1
+    if slices > _MOST_SLICES:
+        raise ValueError(f"Rows are numbered over at most {_MOST_SLICES} shuffle partitions.")
+    sizes = dict(seen.get["sizes"] or [])
+    first_ids = accumulate((sizes.get(number, 0) for number in range(slices)), initial=1)
+    first_id = f"array({', '.join(f'{first}L' for first in first_ids)})[_slice]"
+    return sliced.select(*rows.columns, F.expr(f"{first_id} + _position % {_POSITIONS_PER_SLICE}").alias(name))
 
 
 def running_totals(rows: DataFrame, group: Sequence[str], order: Column, amounts: Sequence[str]) -> DataFrame:

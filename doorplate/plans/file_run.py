@@ -9,13 +9,14 @@ publish    the linked tables -> ``match_rate``, ``diagnostics``, ``priced``, exp
 
 Each output is tagged with a digest of the inputs and settings that made it. A stage whose outputs carry the digest
 that it would produce is skipped, so a stopped run goes on where it was, and a new delivery redoes what it affects.
+Finding that out takes no Spark job: deliveries are known by their listings, and the edit lists were summed when loaded.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,15 +29,15 @@ from doorplate.operators import cascade, cleaning, pricing
 from doorplate.operators.cascade import Edits
 from doorplate.operators.choice import choose_from_links
 from doorplate.operators.cleaning import CERTIFICATE_CONTENT, SALE_CONTENT, SaleScope
-from doorplate.operators.joins import in_postcodes_of
+from doorplate.operators.joins import lookup
 from doorplate.operators.ordering import numbered
 from doorplate.operators.pricing import QualityBounds
 from doorplate.rules.book import STANDARD_RULES
 from doorplate.rules.model import Rule
-from doorplate.session import concurrently, materialize
+from doorplate.session import concurrently, materialize_sized, tuned_for_size
 from doorplate.sources import exports
 from doorplate.sources.certificate_files import LAYOUT, parse_certificates, read_folder
-from doorplate.sources.deliveries import checksum, describe_files, read_lines
+from doorplate.sources.deliveries import Listing, listing, read_lines
 from doorplate.sources.sales_file import parse_sales
 from doorplate.sources.store import Store
 
@@ -69,6 +70,13 @@ def prepare_sales(parsed: DataFrame, scope: SaleScope) -> DataFrame:
     return cleaning.conform_sales(numbered(distinct, order, "transactionid").drop("line_id"))
 
 
+def _shared_postcodes(raw_sales: DataFrame, certificates: DataFrame) -> DataFrame:
+    """The postcodes that both sides have, from one aggregate."""
+    sold = raw_sales.selectExpr("coalesce(postcode, '') AS postcode", "true AS sold")
+    sides = sold.unionByName(certificates.selectExpr("postcode", "false AS sold"))
+    return sides.groupBy("postcode").agg(F.expr("min(sold) < max(sold) AS shared")).where("shared").drop("shared")
+
+
 @dataclass(frozen=True)
 class FileRun:
     store: Store
@@ -84,29 +92,27 @@ class FileRun:
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}.")
         actions = {"combine": self._combine, "load": self._load, "link": self._link, "publish": self._publish}
-        ran = []
-        for stage in sorted(set(stages), key=STAGES.index):
-            tag = f"{self._tag_before(stage)}/{hashlib.sha256(repr(self._own_inputs(stage)).encode()).hexdigest()[:16]}"
-            if force or self._stored_tag(stage) != tag:
-                log.info("Running stage %s", stage)
-                actions[stage](tag)
-                ran.append(stage)
+        spark, paths, ran = self.store.spark, {"combine": self.certificate_folder, "load": self.sales_file}, []
+        deliveries = {stage: listing(spark, path) for stage, path in paths.items() if path and stage in stages}
+        size = sum(delivery.size for delivery in deliveries.values()) if len(deliveries) == len(paths) else None
+        with tuned_for_size(spark, size):
+            for stage in sorted(set(stages), key=STAGES.index):
+                earlier, inputs = self._tag_before(stage), repr(self._own_inputs(stage, deliveries))
+                tag = f"{earlier}/{hashlib.sha256(inputs.encode()).hexdigest()[:16]}"
+                if force or self._stored_tag(stage) != tag:
+                    log.info("Running stage %s", stage)
+                    actions[stage](tag)
+                    ran.append(stage)
         return ran
 
-    def _own_inputs(self, stage: str) -> object:
-        if stage == "combine":
-            return self._delivery(self.certificate_folder, "certificate folder")
-        if stage == "load":
-            return self._delivery(self.sales_file, "sales file"), self.scope
+    def _own_inputs(self, stage: str, deliveries: Mapping[str, Listing]) -> object:
         if stage == "link":
-            lists = ["" if rows is None else checksum(rows) for rows in (self.edits.dictionary, self.edits.corrections)]
-            return lists, self.edits.first_corrected_rule, tuple(self.rules)
-        return self.bounds
-
-    def _delivery(self, path: str | None, what: str) -> str:
-        if path is None:
-            raise ValueError(f"This stage needs the {what}.")
-        return checksum(describe_files(self.store.spark, path))
+            return self.edits.version(), tuple(self.rules)
+        if stage == "publish":
+            return self.bounds
+        if stage not in deliveries:
+            raise ValueError(f"This stage needs the {'sales file' if stage == 'load' else 'certificate folder'}.")
+        return deliveries[stage].version, self.scope if stage == "load" else None
 
     def _stored_tag(self, stage: str) -> str | None:
         """The tag that all outputs of the stage share; None if the stage was never finished."""
@@ -132,35 +138,36 @@ class FileRun:
         parsed = parse_certificates(lines, files)
         concurrently(
             store.spark,
-            lambda: store.write("file_report", files.drop(*LAYOUT), tag),
+            lambda: store.write("file_report", files.drop(*LAYOUT).coalesce(1), tag),
             lambda: store.export("extracts", partial(exports.write_extracts, parsed, files), tag),
             lambda: store.export("combined", partial(exports.write_combined, combine_certificates(parsed)), tag),
         )
 
     def _load(self, tag: str) -> None:
         spark = self.store.spark
-        parsed = parse_sales(read_lines(spark, self.sales_file))
         combined = exports.read_combined(spark, self.store.path("combined"))
-        sales, certificates, _ = concurrently(
+        parsed, certificates = concurrently(
+            spark,
+            lambda: materialize_sized(parse_sales(read_lines(spark, self.sales_file))),
+            lambda: materialize_sized(cleaning.scrub_certificates(combined)),
+        )
+        sales, shared, _ = concurrently(
             spark,
             lambda: prepare_sales(parsed, self.scope),
-            lambda: materialize(cleaning.scrub_certificates(combined)),
+            lambda: materialize_sized(_shared_postcodes(self.scope.apply(parsed), certificates)),
             lambda: self.store.write("faulty_sales", parsed.where("problem IS NOT NULL").drop("line_id"), tag),
         )
-        tables = {
-            "sales": in_postcodes_of(sales, certificates),
-            "certificates": in_postcodes_of(certificates, sales).orderBy("postcode", "id"),
-        }
-        self.store.write_all(tables, tag)
+        sales, certificates = (lookup(side, shared, ["postcode"], "left_semi") for side in (sales, certificates))
+        self.store.write_all({"sales": sales, "certificates": certificates.orderBy("postcode", "id")}, tag)
 
     def _link(self, tag: str) -> None:
-        links = cascade.link(self._read("sales"), self._read("certificates"), self.rules, self.edits)
+        links = cascade.link(self._read("sales"), self._read("certificates"), self.rules, self.edits, stored=True)
         self.store.write("links", links.toDF(*_OPERATOR_IDS, "rule_no", "tier"), tag)
 
     def _publish(self, tag: str) -> None:
         store, sales = self.store, self._read("sales")
         choices = choose_from_links(sales, self._read("links"), self._read("certificates"))
-        measured = materialize(pricing.measure(choices))
+        measured = materialize_sized(pricing.measure(choices))
         prices = measured.where(self.bounds.passed()).select(*exports.PUBLISHED_HEADERS)
         concurrently(
             store.spark,

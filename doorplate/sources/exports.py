@@ -35,7 +35,7 @@ def write_extracts(rows: DataFrame, files: DataFrame, folder: str) -> None:
     rows.select("suffix", *CERTIFICATE_FIELDS).write.partitionBy("suffix").csv(folder, **CSV_OPTIONS)
     rowless = files.where("status = 'read' AND data_lines = 0").selectExpr(SUFFIX)
     header = ",".join(CERTIFICATE_FIELDS) + "\n"
-    for number, (suffix,) in enumerate(rowless.toLocalIterator()):
+    for number, (suffix,) in enumerate(rowless.collect()):
         Files(rows.sparkSession).create_text(f"{folder}/suffix={suffix}/header-{number}.csv", header)
 
 

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class FileStatus(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
 class Files:
     def __init__(self, spark: SparkSession):
         self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -27,6 +36,18 @@ class Files:
         system, path = self._open(folder)
         return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
+    def walk(self, location: str) -> Iterator[FileStatus]:
+        """The file at the location or all files under it, without those that Spark treats as hidden. None is opened."""
+        system, path = self._open(location)
+        for status in system.listStatus(path):
+            child = status.getPath().toString()
+            if child.rpartition("/")[2].startswith((".", "_")):
+                continue
+            if status.isDirectory():
+                yield from self.walk(child)
+            else:
+                yield FileStatus(child, status.getLen(), status.getModificationTime())
+
     def read_text(self, location: str) -> str:
         system, path = self._open(location)
         stream = system.open(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from doorplate.session import fenced
 from doorplate.sources.deliveries import split_csv, with_typed_values
 from doorplate.sources.tables import SALE_FIELDS
 
@@ -12,10 +13,11 @@ def parse_sales(lines: DataFrame) -> DataFrame:
     """One typed row per non-empty line. Faulty lines stay, with nulls and their first ``problem``."""
     split = lines.where("line_text <> ''").select("line_id", split_csv("line_text", len(SALE_FIELDS)).alias("fields"))
     raw_values = {name: f"fields.f{position}" for position, name in enumerate(SALE_FIELDS)}
-    return with_typed_values(split, raw_values, SALE_FIELDS).selectExpr(
+    parsed = with_typed_values(split, raw_values, SALE_FIELDS).selectExpr(
         "line_id",
         *SALE_FIELDS,
         """CASE WHEN fields.misfit IS NOT NULL THEN 'field_count'
                 WHEN array_contains(unreadable, 'price') THEN 'price'
                 WHEN array_contains(unreadable, 'date_of_transfer') THEN 'date' END AS problem""",
     )
+    return fenced(parsed)

@@ -2,6 +2,7 @@
 
 import dataclasses
 import datetime as dt
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from doorplate.rules.book import STANDARD_RULES
 from doorplate.rules.model import with_trimmed_sale_keys
 from doorplate.session import tuned
 from doorplate.sources.certificate_files import parse_certificates, read_folder
-from doorplate.sources.deliveries import read_lines
+from doorplate.sources.deliveries import Delivery, read_lines
 from doorplate.sources.edit_lists import read_corrections_file, standard_corrections
 from doorplate.sources.files import Files
 from doorplate.sources.store import Store
@@ -142,6 +143,40 @@ def test_a_damaged_file_is_skipped_whole_and_ignored_files_are_not_opened(spark,
     assert "certificates-2 b.csv, which cannot be read" in caplog.text
 
 
+def test_good_files_are_not_scanned_again_for_every_damaged_one(spark, tmp_path, monkeypatch):
+    names, scans, lines = [f"certificates-{n:02}.csv" for n in range(30)], [], Delivery.lines
+    damaged = names[:7]
+    for name in names:
+        Files(spark).create_text(str(tmp_path / name), f"{HEADER}\nx\n")
+    for name in damaged:
+        # Corrupted on purpose: the file no longer agrees with its checksum.
+        (tmp_path / name).write_text(f"{HEADER}\ny\n")
+
+    def counted(delivery, opened):
+        scans.extend(opened := list(opened))
+        return lines(delivery, opened)
+
+    monkeypatch.setattr(Delivery, "lines", counted)
+    readable, files = read_folder(spark, str(tmp_path))
+    assert rows(files, "file_name", "data_lines") == [(name, None if name in damaged else 1) for name in names]
+    assert rows(parse_certificates(readable, files), "file_name") == [(name,) for name in names[7:]]
+    assert max(Counter(scans).values()) == 3
+
+
+def test_a_small_run_takes_few_jobs_and_gives_the_rows_of_an_adaptive_one(spark, run, monkeypatch):
+    def jobs_of_a_run(label):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", label)
+        run.run(force=True)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(label))
+
+    assert 0 < jobs_of_a_run("planned once") <= 35
+    export = exported_lines(run.store)
+    monkeypatch.setattr("doorplate.session.SMALL_INPUT_BYTES", 0)
+    assert 35 < jobs_of_a_run("adaptive") <= 80
+    assert exported_lines(run.store) == export and len(export) == 3
+
+
 def test_all_readers_pass_over_a_byte_order_mark_and_trim_only_spaces_and_tabs(spark, tmp_path):
     texts = [f"\ufeff{HEADER}", '\x0bMILL LANE \t, \t"A, ""B"", ""C""","\x0cD", E,ZZ1 1AA,House,,,75,4']
     lines = [{"line_id": n, "file_name": "certificates-1.csv", "line_text": text} for n, text in enumerate(texts)]
