@@ -1,15 +1,18 @@
-"""Keep stored tables current without rebuilding them. Every job here can be stopped anywhere and run again."""
+"""Keep stored tables current without rebuilding them. Every job here can be stopped anywhere and run again.
+
+Each table is bucketed by the column that it is looked up by, so the cost of an update follows the size of the update.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorplate.operators import cleaning, first_tier, merging, pricing
 from doorplate.operators.choice import choose_from_links
-from doorplate.operators.joins import in_postcodes_of, occurring_in
 from doorplate.plans.preparation import clean_certificates, clean_sales
 from doorplate.session import concurrently, materialize, materialize_sized
 from doorplate.sources.deliveries import checksum
@@ -18,12 +21,38 @@ from doorplate.sources.tables import read_table
 
 SALE = ["transaction_uid"]
 
+# Updates name sales by id and prices are worked out by postcode, so refreshing keeps a copy of the register by postcode.
+_BLOCKS = "register_by_postcode"
+BUCKET_BY = {
+    **dict.fromkeys(["register", "first_tier_links", "choices"], "transaction_uid"),
+    **dict.fromkeys(["sales", "certificates", "priced_sales"], "postcode"),
+    _BLOCKS: "block",
+}
+
+
+def outdated_and_pending(store: Store, register: str, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of a stored register that the updates replace, and the rows that they put there."""
+    held = materialize_sized(store.read_matching(register, updates.select(*SALE)))
+    pending = materialize_sized(merging.pending_updates(held, updates), store.spark)
+    return held.join(pending, SALE, "left_semi"), pending
+
+
+def _in_blocks(register_rows: DataFrame) -> DataFrame:
+    return register_rows.withColumn("block", F.coalesce("postcode", F.lit("")))
+
+
+def _update_register(store: Store, outdated: DataFrame, pending: DataFrame) -> None:
+    if store.exists(_BLOCKS):
+        store.exchange(_BLOCKS, _in_blocks(outdated), _in_blocks(pending), [*SALE, "block"])
+    store.upsert("register", pending, SALE)
+
 
 def merge_updates(store: Store, updates: DataFrame) -> None:
     """Merge a delivery of updates into the store's ``register``; those with an unknown status go to quarantine."""
-    pending = merging.pending_updates(store.read("register"), updates)
     concurrently(
-        store.spark, lambda: quarantine_updates(store, updates), lambda: store.upsert("register", pending, SALE)
+        store.spark,
+        lambda: quarantine_updates(store, updates),
+        lambda: _update_register(store, *outdated_and_pending(store, "register", updates)),
     )
 
 
@@ -34,7 +63,7 @@ def quarantine_updates(store: Store, updates: DataFrame) -> None:
 def merge_monthly_updates(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Merge the monthly additions, changes and deletions into the stored sales register, and return it."""
     store = Store(spark, workspace)
-    store.write_missing({"register": merging.open_register(read_table(spark, data_dir, "price_paid"))})
+    store.write_missing({"register": merging.open_register(read_table(spark, data_dir, "price_paid"))}, BUCKET_BY)
     merge_updates(store, read_table(spark, data_dir, "price_paid_updates"))
     return merging.live_sales(store.read("register"))
 
@@ -52,15 +81,16 @@ def _price_register(register: DataFrame, certificates: DataFrame) -> DataFrame:
     return pricing.price(first_tier.choose(cleaning.clean_sales(merging.live_sales(register)), certificates))
 
 
-def _price_changes(store: Store, pending: DataFrame) -> DataFrame:
+def _price_changes(store: Store, outdated: DataFrame, pending: DataFrame) -> DataFrame:
     """Copies and links never cross postcodes, so only those that a sale leaves or enters are priced again."""
-    register = store.read("register")
-    moved = register.join(pending, SALE, "left_semi").unionByName(pending)
-    touched = materialize_sized(moved.select("postcode").fillna("").distinct())
-    in_touched = F.coalesce(register["postcode"], F.lit("")) == touched["postcode"]
-    unchanged = register.join(touched, in_touched, "left_semi").join(pending, SALE, "left_anti")
-    new = _price_register(unchanged.unionByName(pending), in_postcodes_of(store.read("certificates"), touched))
-    return merging.differences(in_postcodes_of(store.read("priced_sales"), touched), new, SALE)
+    blocks = materialize_sized(_in_blocks(outdated.unionByName(pending)).select("block").distinct())
+    register, certificates, old = concurrently(
+        store.spark,
+        lambda: store.read_matching(_BLOCKS, blocks).drop("block"),
+        *(partial(store.read_matching, table, blocks.toDF("postcode")) for table in ("certificates", "priced_sales")),
+    )
+    new = _price_register(register.join(pending, SALE, "left_anti").unionByName(pending), certificates)
+    return merging.differences(old, new, SALE)
 
 
 def refresh_prices(store: Store, updates: DataFrame) -> DataFrame:
@@ -69,12 +99,14 @@ def refresh_prices(store: Store, updates: DataFrame) -> DataFrame:
     The changes are stored first, as ``price_changes``, and the register is updated last. Until then a rerun finds the
     same updates pending, and takes up the changes that were stored for them.
     """
-    pending = materialize_sized(merging.pending_updates(store.read("register"), updates))
+    store.write_missing({_BLOCKS: _in_blocks(store.read("register"))}, BUCKET_BY)
+    outdated, pending = outdated_and_pending(store, "register", updates)
     if store.tag("price_changes") != (tag := checksum(pending)):
-        store.write("price_changes", _price_changes(store, pending), tag)
+        store.write("price_changes", _price_changes(store, outdated, pending), tag)
     changes = store.read("price_changes")
-    store.upsert("priced_sales", changes.selectExpr(*SALE, "new.*", f"new IS NULL AS {DELETED}"), SALE)
-    store.upsert("register", pending, SALE)
+    old, new = (changes.where(f"{side} IS NOT NULL").select(*SALE, f"{side}.*") for side in ("old", "new"))
+    store.exchange("priced_sales", old, new, [*SALE, "postcode"])
+    _update_register(store, outdated, pending)
     return changes.selectExpr(
         *SALE,
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change",
@@ -89,8 +121,9 @@ def refresh_prices_after_updates(spark: SparkSession, data_dir: str, workspace:
     """Bring the stored unit prices up to date with the monthly sale updates, and return the changes."""
     store = Store(spark, workspace)
     register = merging.open_register(read_table(spark, data_dir, "price_paid"))
-    store.write_missing({"register": register, "certificates": clean_certificates(spark, data_dir)})
-    store.write_missing({"priced_sales": _price_register(store.read("register"), store.read("certificates"))})
+    store.write_missing({"register": register, "certificates": clean_certificates(spark, data_dir)}, BUCKET_BY)
+    priced = _price_register(store.read("register"), store.read("certificates"))
+    store.write_missing({"priced_sales": priced, _BLOCKS: _in_blocks(store.read("register"))}, BUCKET_BY)
     return refresh_prices(store, read_table(spark, data_dir, "price_paid_updates"))
 
 
@@ -99,8 +132,8 @@ def refresh_choices(store: Store, raw_release: DataFrame) -> DataFrame:
 
     Only the release is linked, and only the sales that it reaches choose again. All writes are upserts.
     """
-    sales = store.read("sales")
     release = materialize_sized(cleaning.clean_certificates(raw_release))
+    sales = store.read_matching("sales", release.select("postcode"))
     new_links = materialize_sized(first_tier.link(sales, release))
     concurrently(
         store.spark,
@@ -108,8 +141,9 @@ def refresh_choices(store: Store, raw_release: DataFrame) -> DataFrame:
         lambda: store.upsert("first_tier_links", new_links, [*SALE, "certificate_id"]),
     )
 
-    links, held = (occurring_in(store.read(table), new_links, SALE) for table in ("first_tier_links", "choices"))
-    revised = choose_from_links(sales, links, store.read("certificates")).select(*SALE, "certificate_id")
+    links, held = (store.read_matching(table, new_links.select(*SALE)) for table in ("first_tier_links", "choices"))
+    certificates = store.read_matching("certificates", release.select("postcode"))
+    revised = choose_from_links(sales, links, certificates).select(*SALE, "certificate_id")
     changes = materialize(merging.differences(held, revised, SALE))
     store.upsert("choices", changes.select(*SALE, "new.*"), SALE)
     return changes.where("NOT old.certificate_id <=> new.certificate_id").selectExpr(
@@ -128,10 +162,9 @@ def refresh_choice_for_new_certificates(
     store = Store(spark, workspace)
     raw = read_table(spark, data_dir, "certificates")
     is_new = (F.col("lodgement_date") >= lodged_from).eqNullSafe(True)
-    store.write_missing(
-        {"sales": clean_sales(spark, data_dir), "certificates": cleaning.clean_certificates(raw.where(~is_new))}
-    )
+    earlier = cleaning.clean_certificates(raw.where(~is_new))
+    store.write_missing({"sales": clean_sales(spark, data_dir), "certificates": earlier}, BUCKET_BY)
     known = store.read("sales"), store.read("certificates")
     choices = first_tier.choose(*known).select(*SALE, "certificate_id")
-    store.write_missing({"first_tier_links": first_tier.link(*known), "choices": choices})
+    store.write_missing({"first_tier_links": first_tier.link(*known), "choices": choices}, BUCKET_BY)
     return refresh_choices(store, raw.where(is_new))

@@ -3,26 +3,32 @@
 Every write goes to a new folder ``<name>/v<number>`` and ends by creating a small manifest in it. Readers follow
 the newest manifest, so they see the earlier table until the later one is complete. Nothing is ever deleted;
 folders that the newest manifest does not name can be expired by the owner of the workspace.
+
+A table may be *bucketed*: partitioned into folders by a hash of one column, such as the postcode. A job that concerns a
+few values of that column then lists and reads only their folders, however large the table has grown.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorplate.session import concurrently, new_workspace
+from doorplate.operators.joins import occurring_in
+from doorplate.session import concurrently, figures, new_workspace, small_frame
 from doorplate.sources.files import Files
 
 DELETED = "_deleted"
 MAX_CHANGE_SETS = 8
 MAX_PARTS = 64
+MIN_BUCKETS = 16
+_BUCKET = "_bucket"
 _MANIFEST = "_manifest.json"
 
 
@@ -35,17 +41,28 @@ class _Manifest:
     parts: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    bucket_by: str | None = None
+    buckets: int = 0
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(self.buckets))
+
+    def of_changes(self) -> _Manifest:
+        """The layout of the changes. One that might move a row to another bucket must be seen by readers of both."""
+        return self if self.bucket_by in self.keys else replace(self, bucket_by=None)
 
 
 class Store:
     """The tables of one workspace, which defaults to a new place in the shared folder. One writer per table.
 
     A write may carry a ``tag`` that says what it was made from; a restarted job compares tags to see what is done.
+    New bucketed tables get ``buckets`` folders, by default one per core of the cluster, and keep that number.
     """
 
-    def __init__(self, spark: SparkSession, workspace: str | None = None):
+    def __init__(self, spark: SparkSession, workspace: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = (workspace or new_workspace(spark, "workspace")).rstrip("/")
+        self.buckets = buckets or max(spark.sparkContext.defaultParallelism, MIN_BUCKETS)
         self._files = Files(spark)
 
     def exists(self, name: str) -> bool:
@@ -62,6 +79,13 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self._read(name, self._existing(name))
 
+    def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with any row of ``wanted`` in its columns. Only the buckets that can hold them are read."""
+        manifest, buckets = self._existing(name), None
+        if manifest.bucket_by in wanted.columns:
+            buckets = figures(wanted.select(manifest.bucket().alias("n")), numbers="collect_set(n)")["numbers"]
+        return occurring_in(self._read(name, manifest, buckets), wanted, wanted.columns)
+
     def export(self, name: str, write_to: Callable[[str], None], tag: str | None = None) -> str:
         """Replace a set of files of any format with what ``write_to`` puts in the folder that it is given."""
         version = self._next_version(name)
@@ -69,29 +93,39 @@ class Store:
         self._commit(name, version, _Manifest(tag, parts=[version]))
         return f"{self.root}/{name}/{version}"
 
-    def write(self, name: str, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table, and return its rows as read back."""
-        version = self._write_rows(name, rows, partition_by)
-        manifest = _Manifest(tag, rows.schema.jsonValue(), [version])
-        self._commit(name, version, manifest)
-        return self._read(name, manifest)
-
-    def write_all(self, tables: Mapping[str, DataFrame], tag: str | None = None) -> list[DataFrame]:
-        """Replace several tables side by side."""
-        return concurrently(self.spark, *(partial(self.write, name, rows, tag) for name, rows in tables.items()))
-
-    def write_missing(self, tables: Mapping[str, DataFrame]) -> None:
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        tag: str | None = None,
+        partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
+    ) -> DataFrame:
+        """Replace the table, and return its rows as read back. Later additions and changes keep its ``bucket_by``."""
+        if partition_by and bucket_by:
+            raise ValueError("A table is partitioned either by columns or by buckets.")
+        return self._replace(name, rows, _Manifest(tag, bucket_by=bucket_by, buckets=self.buckets), partition_by)
+
+    def write_all(
+        self, tables: Mapping[str, DataFrame], tag: str | None = None, bucket_by: Mapping[str, str] | None = None
+    ) -> list[DataFrame]:
+        """Replace several tables side by side. ``bucket_by`` names the column for each one that is bucketed."""
+        columns = bucket_by or {}
+        writes = (partial(self.write, name, rows, tag, (), columns.get(name)) for name, rows in tables.items())
+        return concurrently(self.spark, *writes)
+
+    def write_missing(self, tables: Mapping[str, DataFrame], bucket_by: Mapping[str, str] | None = None) -> None:
         """Create those of the tables that do not exist yet, and leave the others as they are."""
-        self.write_all({name: rows for name, rows in tables.items() if not self.exists(name)})
+        self.write_all({name: rows for name, rows in tables.items() if not self.exists(name)}, None, bucket_by)
 
     def append(self, name: str, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows to an unpartitioned table, creating it if need be. Parts that have piled up are folded into one."""
-        manifest = self._manifest(name) or _Manifest(schema=rows.schema.jsonValue())
+        """Add rows to a plain or bucketed table, creating it if need be. Parts that have piled up are folded into one."""
+        manifest = replace(self._manifest(name) or _Manifest(schema=rows.schema.jsonValue()), tag=tag)
         if len(manifest.parts) >= MAX_PARTS:
-            self.write(name, self._read(name, manifest).unionByName(rows), tag)
+            self._replace(name, self._read(name, manifest).unionByName(rows), manifest)
             return
-        version = self._write_rows(name, rows)
-        self._commit(name, version, replace(manifest, tag=tag, parts=[*manifest.parts, version]))
+        version = self._write_rows(name, rows, manifest)
+        self._commit(name, version, replace(manifest, parts=[*manifest.parts, version]))
 
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by their unique, non-null keys; rows with ``_deleted`` set are removed.
@@ -104,27 +138,58 @@ class Store:
         if manifest is None:
             self.write(name, changes.where(~F.col(DELETED)).drop(DELETED))
             return
-        version = self._write_rows(name, changes)
-        manifest = replace(manifest, keys=list(keys), changes=[*manifest.changes, version])
-        self._commit(name, version, manifest)
+        if manifest.changes and manifest.keys != list(keys):
+            manifest = self._folded(name, manifest)
+        manifest = replace(manifest, keys=list(keys))
+        version = self._write_rows(name, changes, manifest.of_changes())
+        self._commit(name, version, manifest := replace(manifest, changes=[*manifest.changes, version]))
         if len(manifest.changes) >= MAX_CHANGE_SETS:
-            self.write(name, self._read(name, manifest), manifest.tag)
+            self._folded(name, manifest)
 
-    def _read(self, name: str, manifest: _Manifest) -> DataFrame:
-        folder = f"{self.root}/{name}"
+    def exchange(self, name: str, old: DataFrame, new: DataFrame, keys: Sequence[str]) -> None:
+        """Take the ``old`` rows out and put the ``new`` ones in, as one upsert.
+
+        With the bucketed column among the keys, a row that moves leaves a deletion in the bucket that it came from.
+        """
+        gone = old.join(new, list(keys), "left_anti").withColumn(DELETED, F.lit(True))
+        self.upsert(name, new.withColumn(DELETED, F.lit(False)).unionByName(gone), keys)
+
+    def _folded(self, name: str, manifest: _Manifest) -> _Manifest:
+        self._replace(name, self._read(name, manifest), manifest)
+        return self._existing(name)
+
+    def _replace(self, name: str, rows: DataFrame, layout: _Manifest, partition_by: Sequence[str] = ()) -> DataFrame:
+        version = self._write_rows(name, rows, layout, partition_by)
+        manifest = replace(layout, schema=rows.schema.jsonValue(), parts=[version], changes=[])
+        self._commit(name, version, manifest)
+        return self._read(name, manifest)
+
+    def _read(self, name: str, manifest: _Manifest, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table; with ``buckets``, at least its rows in those."""
         schema = StructType.fromJson(manifest.schema)
-        rows = self.spark.read.schema(schema).parquet(*(f"{folder}/{part}" for part in manifest.parts))
+        rows = self._scan([f"{self.root}/{name}/{part}" for part in manifest.parts], schema, manifest, buckets)
         if manifest.changes:
-            reader = self.spark.read.schema(StructType(list(schema)).add(DELETED, "boolean"))
-            sets = [reader.parquet(f"{folder}/{part}").withColumn("_set", F.lit(part)) for part in manifest.changes]
+            marked, layout = StructType(list(schema)).add(DELETED, "boolean"), manifest.of_changes()
+            sets = {part: self._scan([f"{self.root}/{name}/{part}"], marked, layout, buckets) for part in manifest.changes}
+            changed = reduce(DataFrame.unionByName, (own.withColumn("_set", F.lit(part)) for part, own in sets.items()))
             recency = F.row_number().over(Window.partitionBy(*manifest.keys).orderBy(F.desc("_set")))
-            changed = reduce(DataFrame.unionByName, sets)
             latest = changed.withColumn("_recency", recency).where(f"_recency = 1 AND NOT {DELETED}")
             rows = rows.join(changed, manifest.keys, "left_anti").unionByName(latest.select(*schema.names))
         return rows.select(*schema.names)
 
-    def _write_rows(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _scan(self, folders: list[str], schema: StructType, layout: _Manifest, buckets: Collection[int] | None) -> DataFrame:
+        if layout.bucket_by and buckets is not None and len(buckets) < layout.buckets:
+            wanted = {f"{_BUCKET}={number}" for number in buckets}
+            folders = [f"{part}/{child}" for part in folders for child in self._files.children(part) if child in wanted]
+        if not folders:
+            return small_frame(self.spark, [], schema.toNullable().toDDL())
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=bool(layout.bucket_by))
+
+    def _write_rows(self, name: str, rows: DataFrame, layout: _Manifest, partition_by: Sequence[str] = ()) -> str:
         version = self._next_version(name)
+        if layout.bucket_by:
+            # Rebalancing gives each bucket a few large files, and spreads one that holds a huge postcode over many tasks.
+            rows, partition_by = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET), [_BUCKET]
         rows.write.parquet(f"{self.root}/{name}/{version}", partitionBy=list(partition_by) or None)
         return version
 

@@ -17,9 +17,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from doorplate.functions.addresses import ADDRESS_KEY
 from doorplate.operators import choice, cleaning, first_tier, merging, pricing
 from doorplate.operators.cleaning import CERTIFICATE_CONTENT, SALE_CONTENT, SaleScope
-from doorplate.operators.joins import in_postcodes_of, lookup
+from doorplate.operators.joins import lookup
 from doorplate.operators.pricing import QualityBounds
-from doorplate.plans.maintenance import SALE, quarantine_updates
+from doorplate.plans.maintenance import SALE, outdated_and_pending, quarantine_updates
 from doorplate.session import concurrently, materialize_sized, small_frame
 from doorplate.sources.exports import PUBLISHED_HEADERS
 from doorplate.sources.store import Store
@@ -96,8 +96,8 @@ def link_feeds(
     """Append each first-tier pair to the table ``streamed_links`` once its later half has arrived.
 
     Earlier addresses wait in two stored tables, since join state would keep a crowded address in one partition.
-    Each batch cuts them down to its own postcodes before any key is built or shuffled. The links are
-    written first: a replayed batch that still owes them finds both tables as they were.
+    Each batch reads only the buckets of its own postcodes. The links are written first: a replayed batch that still
+    owes them finds both tables as they were.
     """
     sales = cleaning.conform_sales(scope.apply(raw_sales)).select(*SALE, "postcode", "saon", "paon", "street")
     certificates = cleaning.standardise_certificates(raw_certificates).select("certificate_id", "postcode", "add")
@@ -108,7 +108,7 @@ def link_feeds(
             store.append(table, rows, tag)
 
     def link(arrivals: DataFrame, tag: str) -> None:
-        old_sales, old_certificates = (in_postcodes_of(store.read(table), arrivals) for table in sides)
+        old_sales, old_certificates = (store.read_matching(table, arrivals.select("postcode")) for table in sides)
         new_sales = arrivals.where("transaction_uid IS NOT NULL").select(*sales.columns)
         delivered = arrivals.where("certificate_id IS NOT NULL").select(*certificates.columns).distinct()
         # Finding the repeats first lets a small batch be broadcast, instead of all earlier ids being shuffled.
@@ -119,7 +119,8 @@ def link_feeds(
         append_once("arrived_sales", new_sales, tag)
         store.append("arrived_certificates", new_certificates, tag)
 
-    store.write_missing({table: small_frame(store.spark, [], side.schema.toDDL()) for table, side in sides.items()})
+    empty = {table: small_frame(store.spark, [], side.schema.toDDL()) for table, side in sides.items()}
+    store.write_missing(empty, dict.fromkeys(sides, "postcode"))
     both = sales.unionByName(certificates, allowMissingColumns=True)
     return _once_per_batch(both, store, "arrived_certificates", link)
 
@@ -132,9 +133,10 @@ def price_sales(
     bounds: QualityBounds = QualityBounds(),
 ) -> DataStreamWriter:
     """Price each new sale against the fixed, cleaned certificates, and append it to the table ``streamed_prices``."""
-    timelines = store.write("timelines", first_tier.timelines(certificates))
+    store.write_all({"timelines": first_tier.timelines(certificates)}, bucket_by={"timelines": "place"})
 
     def append(sales: DataFrame, tag: str) -> None:
+        timelines = store.read_matching("timelines", first_tier.places(sales))
         priced = pricing.price(first_tier.choose_on_timelines(sales, timelines), bounds)
         store.append("streamed_prices", priced.select(*PUBLISHED_HEADERS), tag)
 
@@ -145,15 +147,15 @@ def monitor_match_rate(
     raw_sales: DataFrame, certificates: DataFrame, store: Store, scope: SaleScope = SaleScope()
 ) -> DataStreamWriter:
     """Keep the table ``monthly_match_rate`` current: first-tier links per month of sale and property type."""
-    sizes, postcodes = store.write_all(
-        {
-            "address_sizes": first_tier.address_sizes(certificates),
-            "certified_postcodes": certificates.select("postcode").distinct(),
-        }
-    )
+    known = {
+        "address_sizes": first_tier.address_sizes(certificates),
+        "certified_postcodes": certificates.select("postcode").distinct(),
+    }
+    store.write_all(known, bucket_by=dict.fromkeys(known, "postcode"))
     table, group = "monthly_match_rate", ["month_start", "propertytype"]
 
     def add(sales: DataFrame, tag: str) -> None:
+        sizes, postcodes = (store.read_matching(name, sales.select("postcode")) for name in known)
         linkable = lookup(sales, postcodes, ["postcode"], "left_semi")
         monthly = linkable.withColumn("month_start", F.trunc("dateoftransfer", "month"))
         counts = first_tier.count_links(monthly, sizes, group)
@@ -197,17 +199,15 @@ def maintain_turnover(updates: DataFrame, raw_sales: DataFrame, store: Store) ->
         )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        held, tag = store.read(register), f"batch {batch_id}"
-        pending, _ = concurrently(
-            store.spark,
-            lambda: materialize_sized(merging.pending_updates(held, batch)),
-            lambda: quarantine_updates(store, batch),
+        (outdated, pending), _ = concurrently(
+            store.spark, lambda: outdated_and_pending(store, register, batch), lambda: quarantine_updates(store, batch)
         )
-        if store.tag("turnover") != tag:
-            change = amounts(held.join(pending, SALE, "left_semi"), -1).unionByName(amounts(pending, 1))
+        if store.tag("turnover") != (tag := f"batch {batch_id}"):
+            change = amounts(outdated, -1).unionByName(amounts(pending, 1))
             store.write("turnover", _add_to_totals(store, "turnover", change, group).where("sale_count > 0"), tag)
         store.upsert(register, pending, SALE)
 
     opening = merging.open_register(raw_sales)
-    store.write_missing({register: opening, "turnover": _add_to_totals(store, "turnover", amounts(opening, 1), group)})
+    totals = _add_to_totals(store, "turnover", amounts(opening, 1), group)
+    store.write_missing({register: opening, "turnover": totals}, {register: "transaction_uid"})
     return _writer(updates, store, "turnover").foreachBatch(apply)

@@ -11,7 +11,18 @@ from doorplate.plans.preparation import cleaned
 from doorplate.rules.book import FIRST_TIER
 from doorplate.sources.store import Store
 from doorplate.sources.tables import read_table
-from tests.support import assert_same_rows, rows, run_sql, stopping_at_upsert
+from tests.support import (
+    assert_same_rows,
+    certificate,
+    frame,
+    recording_reads,
+    rows,
+    run_sql,
+    sale,
+    stopping_at_upsert,
+    update,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -70,3 +81,19 @@ def test_linking_and_publishing_run_alone_from_stored_tables(spark, awkward_dir,
     assert_same_rows(published, run_sql(awkward_dir, definition("priced_sales")).select(published.columns))
     exported = spark.read.csv(store.path("prices"), published.schema, header=True, escape='"', nullValue="NA")
     assert_same_rows(exported.drop("county").fillna(""), published.drop("county"))
+
+
+def test_an_update_in_one_postcode_reads_one_bucket_of_each_table(spark, tmp_path_factory, store):
+    data_dir = write_tables(
+        tmp_path_factory.mktemp("homes"),
+        price_paid=[sale(str(n), postcode=f"P{n}") for n in range(40)],
+        certificates=[certificate(n, postcode=f"P{n}") for n in range(40)],
+        price_paid_updates=[update(n, str(n), "C", postcode=f"P{n + 1}", price=160_000) for n in range(10)],
+    )
+    assert maintenance.refresh_prices_after_updates(spark, data_dir, store.root).count() == 10
+    cheaper = frame(spark, "price_paid_updates", [update(99, "7", "C", month=8, postcode="P8", price=80_000)])
+    with recording_reads(reads := {}):
+        assert rows(maintenance.refresh_prices(store, cheaper)) == [("7", "update", 8, 80_000, 1000, 2000)]
+    assert set(reads) == {"register", "register_by_postcode", "certificates", "priced_sales"}
+    assert all(len(buckets) == 1 and None not in buckets for buckets in reads.values())
+    assert rows(store.read("priced_sales"), "certificate_id") == sorted((n + (n < 10),) for n in range(40))

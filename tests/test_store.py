@@ -5,7 +5,7 @@ import pytest
 
 from doorplate.session import shared_folder, small_frame
 from doorplate.sources.store import MAX_CHANGE_SETS, Store
-from tests.support import rows
+from tests.support import buckets_read, rows
 
 
 @pytest.fixture
@@ -73,3 +73,39 @@ def test_appended_parts_are_folded_without_losing_rows(spark, store, monkeypatch
         store.append("t", spark.range(number, number + 1, numPartitions=1), f"batch {number}")
     assert (rows(store.read("t")), store.tag("t")) == ([(0,), (1,), (2,), (3,)], "batch 3")
     assert len({file.rpartition("/")[0] for file in store.read("t").inputFiles()}) == 2
+
+
+def homes(spark, *entries):
+    return small_frame(spark, entries, "id int, postcode string")
+
+
+def in_postcodes(store, *postcodes):
+    return store.read_matching("t", small_frame(store.spark, [(name,) for name in postcodes], "postcode string"))
+
+
+def test_a_lookup_reads_only_its_buckets_through_appends_and_folds(spark, store, monkeypatch):
+    monkeypatch.setattr("doorplate.sources.store.MAX_PARTS", 2)
+    store.write("t", homes(spark, *((n, f"P{n % 40}") for n in range(80)), (80, None)), bucket_by="postcode")
+    reopened = Store(spark, store.root, buckets=3)
+    for added in ([100], [100, 101], [100, 101, 102]):
+        reopened.append("t", homes(spark, (added[-1], "P7"), (-1, "P8"), (-1, "P9")))
+        found = in_postcodes(reopened, "P7")
+        assert rows(found, "id") == [(n,) for n in (7, 47, *added)] and len(buckets_read(found)) == 1
+    assert len(buckets_read(store.read("t"))) > 10 and store.read("t").count() == 90
+    assert rows(in_postcodes(store, None, "unknown")) == [(80, None)] and rows(in_postcodes(store)) == []
+
+
+@pytest.mark.parametrize("keys", [["id"], ["id", "postcode"]])
+def test_a_row_that_moves_is_gone_from_its_old_bucket(spark, store, keys):
+    store.write("t", homes(spark, (1, "A"), (2, "A"), (3, "B")), bucket_by="postcode")
+    assert buckets_read(in_postcodes(store, "A")) != buckets_read(in_postcodes(store, "B"))
+    store.exchange("t", homes(spark, (1, "A")), homes(spark, (1, "B")), keys)
+    assert rows(in_postcodes(store, "A")) == [(2, "A")] and rows(in_postcodes(store, "B")) == [(1, "B"), (3, "B")]
+    assert (None in buckets_read(in_postcodes(store, "A"))) == (keys == ["id"])
+    store.upsert("t", homes(spark, (3, "A")), ["id"])
+    assert rows(in_postcodes(store, "B")) == [(1, "B")] and rows(store.read("t")) == [(1, "B"), (2, "A"), (3, "A")]
+
+
+def test_a_lookup_in_a_table_without_buckets_gives_the_same_rows(spark, store):
+    store.write("t", homes(spark, (1, "A"), (2, "B")))
+    assert rows(in_postcodes(store, "B", "B")) == [(2, "B")]

@@ -19,6 +19,7 @@ from tests.support import (
     day,
     frame,
     midnight,
+    recording_reads,
     rows,
     sale,
     stopping_at_upsert,
@@ -78,6 +79,18 @@ def test_either_feed_may_come_first(spark, tmp_path, store):
     assert rows(store.read("streamed_links")) == [("early", 2, 3), ("late", 1, 3)]
 
 
+def test_a_batch_reads_only_the_earlier_addresses_in_its_own_buckets(spark, tmp_path, store):
+    sales, certificates = Feed(spark, tmp_path, "price_paid"), Feed(spark, tmp_path, "certificates")
+    sales.deliver(*(sale(str(n), postcode=f"P{n}") for n in range(20)))
+    certificates.deliver(*(certificate(n, "Elsewhere", postcode=f"P{n}") for n in range(20)))
+    drain(queries.link_feeds(sales.stream, certificates.stream, store))
+    certificates.deliver(certificate(99, postcode="P7"))
+    with recording_reads(reads := {}):
+        drain(queries.link_feeds(sales.stream, certificates.stream, store))
+    assert [len(buckets) for buckets in reads.values()] == [1, 1]
+    assert rows(store.read("streamed_links")) == [("7", 99, 3)]
+
+
 @pytest.mark.parametrize("last_written", ["streamed_links", "arrived_sales", "arrived_certificates"])
 def test_a_stop_after_any_write_loses_and_repeats_no_link(spark, tmp_path, store, monkeypatch, last_written):
     sales, certificates = Feed(spark, tmp_path, "price_paid"), Feed(spark, tmp_path, "certificates")
