@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.text import all_of
 from doorplate.operators import timeline
-from doorplate.operators.joins import lookup
+from doorplate.operators.joins import fingerprint, lookup, on_fingerprint
 from doorplate.operators.timeline import WHOLE_PARTITION, nearest_from, nearest_until
 from doorplate.session import fenced
 
 FACTS = ["certificate_id", "inspectiondate", "lodgementdate", "tfarea", "numberrooms"]
 USABLE = "tfarea > 0 AND inspectiondate IS NOT NULL"
 
+# The fingerprint of a sale's id, which is short and of fixed width.
+SALE_ID = ["sale_high", "sale_low"]
+
 _SALE = ["transaction_uid"]
 
 # In this order, the smaller of two structs wins step 5.
@@ -44,6 +47,14 @@ _FINALISTS = [
     for extreme, sign in (("min", "-"), ("max", ""))
 ]
 
+# Steps 4 and 5 on an array of ``finalists``: the ``winner`` and the ``outcome``.
+_ROOMS_KNOWN = "forall(finalists, other -> other.numberrooms IS NOT NULL)"
+_LARGEST = f"""filter(finalists, one -> if({_ROOMS_KNOWN}, one.numberrooms = array_max(finalists.numberrooms),
+                                                            one.tfarea = array_max(finalists.tfarea)))"""
+_BY_SIZE = f"""struct(array_min({_LARGEST}) AS winner,
+                      CASE WHEN size(array_distinct({_LARGEST}.certificate_id)) > 1 THEN 'order'
+                           WHEN {_ROOMS_KNOWN} THEN 'rooms' ELSE 'area' END AS outcome)"""
+
 # Any two dates of the years 1 to 9999 are fewer than 2^22 days apart.
 _GAP_BITS = 22
 _AFTER_SALE, _UNUSABLE = 1 << 2 * _GAP_BITS, 2 << 2 * _GAP_BITS
@@ -75,15 +86,14 @@ def _best_is_shared(packed: str, low_bits: int) -> str:
 
 
 def choose(linked: DataFrame, sale_days: DataFrame) -> DataFrame:
-    """One row per linked sale: transaction_uid, the winner's facts or nulls, ``candidates`` and ``outcome``.
+    """One row per linked sale: its ``SALE_ID``, the winner's facts or nulls, ``candidates`` and ``outcome``.
 
-    ``linked`` has a row per sale and certificate, with transaction_uid and the facts; ``sale_days`` gives each sale its
+    ``linked`` has a row per sale and certificate, with the ``SALE_ID`` and the facts; ``sale_days`` gives each sale its
     dateoftransfer. ``outcome`` names the step that decided.
 
     One hash aggregate over plain numbers settles every sale whose best date rank is not shared. Only the few others look
     at their certificates again.
     """
-    linked = linked.where("transaction_uid IS NOT NULL").select(*_SALE, *FACTS)
     rank = _date_rank(_ORDERED_FACTS)
     # A whole id has no room beside a rank, but two ids differ if any of their pieces do.
     with_piece_of_id = (
@@ -99,24 +109,26 @@ def choose(linked: DataFrame, sale_days: DataFrame) -> DataFrame:
         f"{shared_dates} AS shared_dates",
         f"{shared_dates} OR {_best_is_shared('rank', _GAP_BITS)} AS shared_inspection",
     ]
-    ranked = lookup(linked, sale_days, _SALE, "inner").withColumn("rank", F.expr(rank))
-    nearest = fenced(ranked.groupBy(*_SALE).agg(*map(F.expr, aggregates)), *_SALE)
-
-    tied = nearest.where(f"shared_dates AND best_rank < {_UNUSABLE}").select(*_SALE, "dateoftransfer", "best_rank")
-    finalists = (
-        lookup(linked, tied, _SALE, "left_semi", f"{rank} - best_rank = 0")
-        .selectExpr(*_SALE, f"{_ORDERED_FACTS} AS facts")
-        .groupBy(*_SALE)
+    ranked = on_fingerprint(linked, sale_days, SALE_ID).withColumn("rank", F.expr(rank))
+    nearest = fenced(ranked.groupBy(*SALE_ID).agg(*map(F.expr, aggregates)), *SALE_ID)
+
+    tied = nearest.where(f"shared_dates AND best_rank < {_UNUSABLE}").select(*SALE_ID, "dateoftransfer", "best_rank")
+    broken = (
+        on_fingerprint(linked, tied, SALE_ID, "left_semi", f"{rank} - best_rank = 0")
+        .selectExpr(*SALE_ID, f"{_ORDERED_FACTS} AS facts")
+        .groupBy(*SALE_ID)
         .agg(F.expr(f"array({', '.join(_FINALISTS)}) AS finalists"))
+        .selectExpr(*SALE_ID, f"{_BY_SIZE} AS by_size")
     )
-    both = nearest.join(finalists, _SALE, "left")
-    return _decide(both.withColumn("finalists", F.expr(f"coalesce(finalists, array({_ORDERED_FACTS}))")), _SALE)
+    return _decide(nearest.withColumn("nearest", F.expr(_ORDERED_FACTS)).join(broken, SALE_ID, "left"), SALE_ID)
 
 
 def choose_from_links(sales: DataFrame, links: DataFrame, certificates: DataFrame) -> DataFrame:
     """Choose among the linked certificates of each linked sale. Its other columns are attached only afterwards."""
-    linked = lookup(links.select(*_SALE, "certificate_id"), certificates.select(*FACTS), ["certificate_id"], "inner")
-    return sales.join(choose(linked, sales.select(*_SALE, "dateoftransfer")), _SALE)
+    sale_id = fingerprint(["string(transaction_uid)"], SALE_ID)
+    sales, links = sales.selectExpr(*sale_id, "*"), links.selectExpr(*sale_id, "certificate_id")
+    linked = lookup(links, certificates.select(*FACTS), ["certificate_id"], "inner")
+    return sales.join(choose(linked, sales.select(*SALE_ID, "dateoftransfer")), SALE_ID).drop(*SALE_ID)
 
 
 def choose_from_groups(
@@ -190,40 +202,30 @@ def choose_among(sales: DataFrame, candidates: str) -> DataFrame:
 
     def is_shared(low_bits: int, company: str) -> str:
         as_near = f"shiftright({rank}, {low_bits}) = shiftright(best.rank, {low_bits})"
-        is_rival = f"entry.{company} > 1 OR entry.facts.certificate_id <> best.certificate_id"
+        is_rival = f"entry.{company} > 1 OR entry.facts.certificate_id <> best.facts.certificate_id"
         return f"if(best IS NULL, met[0].{company} > 1, exists(met, entry -> {as_near} AND ({is_rival})))"
 
-    best = f"array_min(transform(met, entry -> struct({rank} AS rank, entry.facts.certificate_id AS certificate_id)))"
-    narrowed = sales.selectExpr("*", f"if(size(met) > 1, {best}, NULL) AS best").selectExpr(
+    # Most sales meet a single entry, and are not ranked at all.
+    best = f"if(size(met) > 1, array_min(transform(met, entry -> struct({rank} AS rank, entry.facts AS facts))), NULL)"
+    finalists = f"if(best IS NULL, met, filter(met, entry -> {rank} = best.rank)).facts"
+    narrowed = sales.selectExpr("*", f"{best} AS best").selectExpr(
         *kept,
         f"{candidates} AS candidates",
+        "coalesce(best.facts, met[0].facts) AS nearest",
         f"{is_shared(_GAP_BITS, 'same_inspection')} AS shared_inspection",
-        f"{is_shared(0, 'same_lodgement')} AS shared_dates",
-        f"if(best IS NULL, met, filter(met, entry -> {rank} = best.rank)).facts AS finalists",
+        f"if({is_shared(0, 'same_lodgement')}, transform(array({finalists}), finalists -> {_BY_SIZE})[0], NULL) AS by_size",
     )
     return _decide(narrowed, kept)
 
 
 def _decide(sales: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """The steps in their order, given the ``finalists`` with the best date rank and whether others share their dates.
-
-    Sizes are compared only for a sale that the dates leave open.
-    """
-    rooms_known = "forall(finalists, other -> other.numberrooms IS NOT NULL)"
-    is_largest = {size: f"one.{size} = array_max(finalists.{size})" for size in ("numberrooms", "tfarea")}
-    largest = f"filter(finalists, one -> if({rooms_known}, {is_largest['numberrooms']}, {is_largest['tfarea']}))"
+    """The steps in their order. ``nearest`` has the best date rank; ``by_size`` is null unless others have it too."""
     outcome = f"""CASE WHEN candidates = 1 THEN 'single'
-                       WHEN NOT {_usable('finalists[0]')} THEN 'unusable'
+                       WHEN NOT {_usable('nearest')} THEN 'unusable'
                        WHEN NOT shared_inspection THEN 'inspection'
-                       WHEN finalists[0].lodgementdate IS NULL THEN 'no_lodgement'
-                       WHEN NOT shared_dates THEN 'lodgement'
-                       WHEN size(array_distinct({largest}.certificate_id)) > 1 THEN 'order'
-                       WHEN {rooms_known} THEN 'rooms' ELSE 'area' END"""
-    winner = f"""CASE WHEN outcome IN ('single', 'inspection', 'lodgement') THEN finalists[0]
-                      WHEN outcome IN ('rooms', 'area', 'order') THEN array_min({largest}) END"""
-    return (
-        sales.selectExpr("*", f"{outcome} AS outcome")
-        # Exploding the one winner keeps later filters from repeating its expression for every column they read.
-        .selectExpr("*", f"explode(array({winner})) AS winner")
-        .select(*kept, *(f"winner.{name}" for name in FACTS), "candidates", "outcome")
-    )
+                       WHEN nearest.lodgementdate IS NULL THEN 'no_lodgement'
+                       ELSE coalesce(by_size.outcome, 'lodgement') END"""
+    winner = f"if({outcome} IN ('unusable', 'no_lodgement'), NULL, coalesce(by_size.winner, nearest))"
+    # Exploding the one winner keeps later filters from repeating its expression for every column they read.
+    chosen = sales.selectExpr("*", f"explode(array({winner})) AS winner")
+    return chosen.selectExpr(*kept, *(f"winner.{name}" for name in FACTS), "candidates", f"{outcome} AS outcome")

@@ -27,6 +27,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn("_hash", key_hash).join(right, condition, how).drop("_hash", "_their_hash", *theirs.values())
 
 
+def fingerprint(columns: Sequence[str], names: Sequence[str]) -> list[str]:
+    """SQL for two differently seeded 64-bit hashes of non-null columns, under the two names.
+
+    The chance of even one collision among 10^14 such fingerprints is below 10^-10.
+    """
+    return [f"xxhash64({seed}, {', '.join(columns)}) AS {name}" for seed, name in enumerate(names)]
+
+
+def on_fingerprint(
+    left: DataFrame, right: DataFrame, names: Sequence[str], how: str = "inner", where: str = "true"
+) -> DataFrame:
+    """Like ``lookup``. Only the first half is a join key: one number sorts by radix, and gives both sides a shuffle."""
+    high, low = names
+    theirs = right.withColumnsRenamed({high: "_high", low: "_low"})
+    return left.join(theirs, F.expr(f"{high} = _high AND {low} ^ _low = 0 AND ({where})"), how).drop("_high", "_low")
+
+
 def occurring_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``other``, however often either side repeats them."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
