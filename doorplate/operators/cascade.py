@@ -29,8 +29,8 @@ from doorplate.operators.corrections import (
     trim_dictionary,
     versions,
 )
-from doorplate.operators.joins import lookup
-from doorplate.operators.matching import KEY_GROUP, Matcher, fingerprint, sieves, with_certificates
+from doorplate.operators.joins import fingerprint, lookup
+from doorplate.operators.matching import BLOCK, KEY_GROUP, Matcher, sieves, with_certificates
 from doorplate.operators.rule_keys import tuned_for_many_keys
 from doorplate.rules.book import FIRST_CORRECTED_RULE, STANDARD_RULES
 from doorplate.rules.model import ONE_SECOND_LINE, REGISTERED_WITH_UNIT, RESPELLED_ADD1, Rule
@@ -97,7 +97,7 @@ class _Pass(NamedTuple):
 
     address_hits: DataFrame
     certificate_values: DataFrame
-    pending: DataFrame
+    pending: DataFrame | None
 
 
 @dataclass(frozen=True)
@@ -183,44 +183,49 @@ def match(
     with tuned_for_many_keys(spark):
         if not stored:
             sales, certificates = materialize_all(sales, certificates, sized=True)
-        first_pass = partial(_run_pass, first, sales.drop("transaction_uid").distinct(), all_tiers=all_tiers)
+        addresses = sales.drop("transaction_uid").distinct()
+
+        def first_pass(seen: DataFrame, applied: Edits) -> _Pass:
+            return _settled(_try_rules(first, addresses, seen, applied, sieved=False), all_tiers, last=not later)
+
         if edits.reach(first):
-            edited = edit_certificates()
-            passes = [first_pass(edited, edits)]
+            passes = [first_pass(edited := edit_certificates(), edits)]
         else:
             unedited = Edits().certificate_versions(certificates)
             edited, *passes = concurrently(spark, edit_certificates, partial(first_pass, unedited, Edits()))
         for batch in later:
-            passes.append(_run_pass(batch, passes[-1].pending, edited, edits, all_tiers, sieved=True))
+            tried = _try_rules(batch, passes[-1].pending, edited, edits, sieved=True)
+            passes.append(_settled(tried, all_tiers, last=batch is later[-1]))
     return Matches(rules, sales, certificates, passes)
 
 
-def _run_pass(
-    rules: Sequence[Rule], addresses: DataFrame, certificates: DataFrame, edits: Edits, all_tiers: bool, sieved: bool = False
-) -> _Pass:
-    """Try a batch of rules on distinct, unedited sale addresses and on certificates that have had their ``edits``."""
-    matcher, per_postcode = Matcher(rules), []
+def _try_rules(rules: Sequence[Rule], addresses: DataFrame, certificates: DataFrame, edits: Edits, sieved: bool) -> _Pass:
+    """All hits of a batch of rules on distinct, unedited sale addresses and on certificates that had their ``edits``."""
+    matcher, per_block = Matcher(rules), []
     sale_values = matcher.sale_values(edits.sale_versions(addresses), ADDRESS_ID)
+    certificates = certificates.withColumn("block", F.expr(BLOCK))
     if sieved:
         sale_values = materialize_sized(sale_values)
-        per_postcode.append(sieves(sale_values))
+        per_block.append(sieves(sale_values))
     if asking := next((rule for rule in rules if rule.reads(ONE_SECOND_LINE)), None):
-        per_postcode.append(_second_lines(certificates.where(in_force_at(str(asking.number)))))
-    if per_postcode:
-        context = reduce(lambda one, other: one.join(other, "postcode"), per_postcode)
-        # Keys are much work per row, so a huge postcode is spread out again before they are computed.
-        certificates = lookup(certificates, context, ["postcode"], "inner").repartition("certificate_id")
+        per_block.append(_second_lines(certificates.where(in_force_at(str(asking.number))), "block"))
+    if per_block:
+        certificates = lookup(certificates, reduce(lambda a, b: a.join(b, "block"), per_block), ["block"], "inner")
     values = materialize_sized(matcher.certificate_values(certificates))
+    return _Pass(matcher.hits(sale_values, ADDRESS_ID, values), values, addresses)
+
 
-    hits = matcher.hits(sale_values, ADDRESS_ID, values)
+def _settled(tried: _Pass, all_tiers: bool, last: bool) -> _Pass:
+    """Store the hits that count. The shuffle that finds each address's lowest tier also finds those without any."""
+    hits, values, addresses = tried
     if all_tiers:
         return _Pass(materialize_sized(hits), values, addresses)
-    # An address itself ranks behind all its hits, of which it has at most one per rule, and is left only if it has none.
+    # An address itself ranks behind all its hits, of which it has at most one per rule.
+    rows = hits if last else hits.unionByName(addresses, allowMissingColumns=True)
     place = F.rank().over(Window.partitionBy(*ADDRESS_ID).orderBy(F.asc_nulls_last("tier")))
-    ranked = hits.unionByName(addresses, allowMissingColumns=True).withColumn("_place", place)
-    best = materialize_sized(ranked.where("_place = 1").drop("_place"))
-    is_hit = F.col("slot").isNotNull()
-    return _Pass(best.where(is_hit).select(*hits.columns), values, best.where(~is_hit).select(*addresses.columns))
+    best = materialize_sized(rows.withColumn("_place", place).where("_place = 1").drop("_place"))
+    pending = None if last else best.where("slot IS NULL").select(*addresses.columns)
+    return _Pass(best.where("slot IS NOT NULL").select(*hits.columns), values, pending)
 
 
 def link(
@@ -251,12 +256,12 @@ def routed(sales: DataFrame) -> DataFrame:
 
 def with_second_line_check(certificates: DataFrame, counted: DataFrame) -> DataFrame:
     """Flag the certificates in postcodes where all ``counted`` certificates have the same add2."""
-    return lookup(certificates, _second_lines(counted), ["postcode"])
+    return lookup(certificates, _second_lines(counted, "postcode"), ["postcode"])
 
 
-def _second_lines(certificates: DataFrame) -> DataFrame:
+def _second_lines(certificates: DataFrame, group: str) -> DataFrame:
     line = F.xxhash64("add2")
-    return certificates.groupBy("postcode").agg((F.min(line) == F.max(line)).alias(ONE_SECOND_LINE))
+    return certificates.groupBy(group).agg((F.min(line) == F.max(line)).alias(ONE_SECOND_LINE))
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,12 +1,15 @@
 """Evaluate hundreds of rules with one equi-join.
 
-For an ordinary address most rules give the same few key values. Equal ones are merged inside the record's row, and it
-emits one row per *distinct* value, with a bit for each rule that gives it. Rows of the two sides meet on the value, and
-a rule accepts the pair if its bit is set in both.
+For an ordinary address most rules give the same few key values. So each record emits one row per *distinct* value,
+with a bit for each rule that gives it. Rows of the two sides meet on the value, and a rule accepts the pair if its
+bit is set in both.
+
+Many keys differ only in which rare marks they delete. For a record without such marks they are merged inside its row:
+one of them is built, and stands for the rules of all. Keys that turn out equal for other reasons are merged within the
+task. Comparing all keys inside the row instead takes so much generated code that it runs slower.
 
 A value travels as a 128-bit fingerprint of postcode and key, in the columns ``high`` and ``low``. That keeps rows
-small and spreads a huge postcode over the cluster like any other. The chance of even one collision among 10^14
-values is below 10^-10.
+small and spreads a huge postcode over the cluster like any other.
 
 Once few sales are left, most values of the certificates can match nothing. A *sieve* of fixed size per postcode, with a
 bit for each value of its sales, drops most of those before they are stored or shuffled. It never drops one that a sale
@@ -21,54 +24,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.operators.corrections import in_force_at
-from doorplate.operators.rule_keys import numbers, with_keys
-from doorplate.rules.model import GuardedKey, Rule
+from doorplate.operators.joins import fingerprint, on_fingerprint
+from doorplate.operators.rule_keys import has_marks, numbers, unmarked, with_keys
+from doorplate.rules.model import GuardedKey, Key, Rule
 
 VALUE = ["high", "low"]
 
 # Names one set of certificates: those to which one entry of a rule gives one value.
 KEY_GROUP = [*VALUE, "rule_no", "slot"]
 
+BLOCK = "xxhash64(postcode)"
 SIEVE_WORDS = 16
 
 _SIEVE_WORD, _SIEVE_BIT = f"int(shiftright(high, 6) & {SIEVE_WORDS - 1})", "shiftleft(1L, int(high & 63))"
 
 
-def fingerprint(columns: Sequence[str], names: Sequence[str]) -> list[str]:
-    """SQL for two differently seeded 64-bit hashes of non-null columns, under the two names."""
-    return [f"xxhash64({seed}, {', '.join(columns)}) AS {name}" for seed, name in enumerate(names)]
-
-
 def _word(slots: Iterable[int], index: int) -> int:
     """The signed 64-bit word at ``index`` of a bit set."""
     bits = sum(1 << slot % 64 for slot in slots if slot // 64 == index)
     return bits - (bits >> 63 << 64)
 
 
-def _bit_union(terms: Sequence[str]) -> str:
-    """The bits of all terms, combined as a balanced tree, which keeps the expression shallow."""
-    half = len(terms) // 2
-    return f"({_bit_union(terms[:half])} | {_bit_union(terms[half:])})" if half else "".join(terms) or "0L"
-
-
 def _bits_from_slot(words: Sequence[str]) -> str:
     cases = " ".join(f"WHEN slot < {64 * index + 64} THEN {word}" for index, word in enumerate(words))
     return f"shiftright(CASE {cases} END, slot % 64)"
 
 
 def _join_on_value(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
-    """Only ``high`` is a join key: one number sorts by radix, and both sides get a shuffle that skew can split.
-
-    Value rows outnumber the records on which Spark bases its size estimates, hence the hint against a broadcast.
-    """
-    theirs = right.withColumnsRenamed({"high": "_high", "low": "_low"}).hint("merge")
-    return left.join(theirs, F.expr(f"high = _high AND low ^ _low = 0 AND ({condition})")).drop("_high", "_low")
+    """Value rows outnumber the records on which Spark bases its size estimates, hence the hint against a broadcast."""
+    return on_fingerprint(left, right.hint("merge"), VALUE, where=condition)
 
 
 def sieves(sale_values: DataFrame) -> DataFrame:
-    """Per postcode, the ``sieve`` of its sales' values."""
+    """Per ``block``, the ``sieve`` of its sales' values."""
     words = (F.expr(f"bit_or(if({_SIEVE_WORD} = {word}, {_SIEVE_BIT}, 0L))") for word in range(SIEVE_WORDS))
-    return sale_values.groupBy("postcode").agg(F.array(*words).alias("sieve"))
+    return sale_values.groupBy("block").agg(F.array(*words).alias("sieve"))
 
 
 def with_certificates(hits: DataFrame, certificate_values: DataFrame) -> DataFrame:
@@ -92,14 +82,12 @@ class Matcher:
             self._certificate_keys.setdefault(rule.certificate_side, []).append(slot)
 
     def sale_values(self, sales: DataFrame, ids: Sequence[str]) -> DataFrame:
-        """The value rows of the sales, with their ``ids`` and postcode."""
-        return self._values(sales, ids, self._sale_keys)
+        """The value rows of the sales, with their ``ids`` and the ``block`` of their postcode."""
+        return self._values(sales.withColumn("block", F.expr(BLOCK)), [*ids, "block"], self._sale_keys)
 
     def certificate_values(self, certificates: DataFrame) -> DataFrame:
         """The value rows of the certificates; if these have a ``sieve``, only the rows that pass it."""
-        sieve = [name for name in certificates.columns if name == "sieve"]
-        values = self._values(certificates, ["certificate_id", *sieve], self._certificate_keys).drop("postcode")
-        return values.where(f"sieve[{_SIEVE_WORD}] & {_SIEVE_BIT} <> 0").drop("sieve") if sieve else values
+        return self._values(certificates, ["certificate_id"], self._certificate_keys)
 
     def hits(self, sale_values: DataFrame, ids: Sequence[str], certificate_values: DataFrame) -> DataFrame:
         """One row per sale and rule that accepts any certificate: the ``ids``, slot, tier and key group.
@@ -126,33 +114,41 @@ class Matcher:
             )
         )
 
-    def _values(self, records: DataFrame, carried: Sequence[str], keys: dict[GuardedKey, list[int]]) -> DataFrame:
-        """One row per record and distinct value, without any shuffle.
+    def _values(self, records: DataFrame, ids: Sequence[str], keys: dict[GuardedKey, list[int]]) -> DataFrame:
+        """One row per record and distinct value.
 
-        Each key is replaced by its place among the record's distinct values. A value then takes the rules of the keys
-        that point to its place.
+        Partitioning by id first spreads the work evenly, and lets equal values merge before any key is shuffled.
         """
-        in_force = {word: F.expr(self._in_force(index)) for index, word in enumerate(self._words)}
-        keep = [*carried, "postcode", *self._words]
-        places = [f"array_position(distinct_keys, get(keys, {n})) AS _place{n}" for n in range(len(keys))]
-
-        def rules_at_place(index: int) -> str:
-            by_key = enumerate(_word(slots, index) for slots in keys.values())
-            return _bit_union([f"if(_place{n} = place, {rules}L, 0L)" for n, rules in by_key if rules])
+        rows = self._keys(records.repartition(*ids), ids, keys).selectExpr("*", *fingerprint(["postcode", "key"], VALUE))
+        if "sieve" in rows.columns:
+            rows = rows.where(f"sieve[{_SIEVE_WORD}] & {_SIEVE_BIT} <> 0")
+        return rows.groupBy(*ids, *VALUE).agg(*(F.bit_or(word).alias(word) for word in self._words))
+
+    def _keys(self, records: DataFrame, ids: Sequence[str], keys: dict[GuardedKey, list[int]]) -> DataFrame:
+        """One row per record and ``key`` that it builds, with the bits of the rules that the key stands for."""
+        twins: dict[GuardedKey, list[GuardedKey]] = {}
+        for key, guards in keys:
+            twins.setdefault((unmarked(key), guards), []).append((key, guards))
+        firsts = [first for first, *_ in twins.values()]
+        others = [other for _, *rest in twins.values() for other in rest]
+        is_marked = has_marks(key for key, _ in keys)
+        # The array ends in an empty key that tells whether the record is marked.
+        built = [*firsts, *((key, (is_marked, *guards)) for key, guards in others), (Key(()), (is_marked,))]
+        merged = [[slot for twin in group for slot in keys[twin]] for group in twins.values()]
+        slots_by_entry = [*merged, *(keys[key] for key in [*firsts, *others])]
+        entries = numbers(range(len(merged))), numbers(range(len(merged), len(slots_by_entry)))
 
+        in_force = {word: F.expr(self._in_force(index)) for index, word in enumerate(self._words)}
+        carried = [*ids, "postcode", *({"sieve"} & set(records.columns))]
+        bits = (
+            f"{word} & {numbers((_word(slots, index) for slots in slots_by_entry), 'bigint')}[entry] AS {word}"
+            for index, word in enumerate(self._words)
+        )
         return (
-            with_keys(records.withColumns(in_force), keys, keep)
-            .selectExpr("*", "array_except(keys, array(string(NULL))) AS distinct_keys")
-            .selectExpr(*keep, "distinct_keys", *places)
-            .selectExpr("*", "posexplode_outer(distinct_keys) AS (earlier, key)")
+            with_keys(records.withColumns(in_force), built, [*carried, *self._words])
+            .selectExpr("*", f"explode(if(keys[{len(keys)}] IS NULL, {', '.join(entries)})) AS entry")
+            .selectExpr(*carried, f"keys[if(entry < {len(merged)}, entry, entry - {len(merged)})] AS key", *bits)
             .where("key IS NOT NULL")
-            .selectExpr("*", "earlier + 1L AS place")
-            .selectExpr(
-                *carried,
-                "postcode",
-                *fingerprint(["postcode", "key"], VALUE),
-                *(f"{word} & {rules_at_place(index)} AS {word}" for index, word in enumerate(self._words)),
-            )
         )
 
     def _in_force(self, index: int) -> str:

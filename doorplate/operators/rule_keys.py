@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorplate.functions.text import all_of, has, joined, without
 from doorplate.operators.joins import lookup
-from doorplate.rules.model import Field, GuardedKey, Rule, Text
+from doorplate.rules.model import Field, GuardedKey, Key, Rule, Text
 from doorplate.session import materialize, tuned
 
 RULES_PER_PLAN = 1024
@@ -38,29 +39,53 @@ def numbers(values: Iterable[int], data_type: str = "int") -> str:
     return f"CAST(array({', '.join(map(str, values))}) AS array<{data_type}>)"
 
 
+def _deleted_marks(piece: Field | Text) -> set[str]:
+    return set(piece.drop) & set(_RARE_MARKS) if isinstance(piece, Field) else set()
+
+
+def unmarked(key: Key) -> Key:
+    """The key without its deletions of rare marks; the same key for a record that has none."""
+    return Key(
+        tuple(
+            replace(piece, drop="".join(sorted(set(piece.drop) - marks))) if (marks := _deleted_marks(piece)) else piece
+            for piece in key.pieces
+        )
+    )
+
+
+def has_marks(keys: Iterable[Key]) -> str:
+    """SQL for whether a rare mark stands in any text from which the keys delete one."""
+    texts = dict.fromkeys(piece.expression for key in keys for piece in key.pieces if _deleted_marks(piece))
+    together = f"concat_ws('', {', '.join(sorted(texts))})"
+    return " OR ".join(has(together, mark) for mark in _RARE_MARKS) if texts else "false"
+
+
 def with_keys(records: DataFrame, keys: Iterable[GuardedKey], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and the array ``keys``, null where a guard fails.
 
-    Shared pieces are computed once. Many differ only in which rare marks they delete, so a field is first searched for
-    those, and if it has none all such pieces are one.
+    Shared pieces are computed once, and rare marks are deleted only from the records that have any.
     """
+    keys = list(keys)
+    is_marked = has_marks(key for key, _ in keys)
     plain: dict[str, str] = {}
-    unmarked: dict[str, str] = {}
+    cleared: dict[str, str] = {}
 
     def column(sql: str) -> str:
         return plain.setdefault(sql, f"_plain{len(plain)}")
 
-    def column_of(piece: Field | Text) -> str:
-        if isinstance(piece, Text) or not (marks := set(piece.drop) & set(_RARE_MARKS)):
-            return column(piece.sql)
-        text = column(without(piece.expression, set(piece.drop) - marks))
-        is_marked = column(" OR ".join(has(piece.expression, mark) for mark in _RARE_MARKS))
-        return unmarked.setdefault(f"if({is_marked}, {without(text, marks)}, {text})", f"_unmarked{len(unmarked)}")
+    def column_of(piece: Field | Text, with_marks: Field | Text) -> str:
+        text = column(with_marks.sql)
+        if not (marks := _deleted_marks(piece)):
+            return text
+        return cleared.setdefault(f"if({column(is_marked)}, {without(text, marks)}, {text})", f"_cleared{len(cleared)}")
 
-    values = [f"if({all_of(map(column, guards))}, {joined(*map(column_of, key.pieces))}, NULL)" for key, guards in keys]
+    values = [
+        f"if({all_of(map(column, guards))}, {joined(*map(column_of, key.pieces, unmarked(key).pieces))}, NULL)"
+        for key, guards in keys
+    ]
     return (
         records.selectExpr(*keep, *(f"{sql} AS {name}" for sql, name in plain.items()))
-        .selectExpr("*", *(f"{sql} AS {name}" for sql, name in unmarked.items()))
+        .selectExpr("*", *(f"{sql} AS {name}" for sql, name in cleared.items()))
         .selectExpr(*keep, f"CAST(array({', '.join(values)}) AS array<string>) AS keys")
     )
 

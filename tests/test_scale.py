@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from doorplate.analytics.comparables import value_by_comparables
 from doorplate.analytics.link_reports import rule_yield
 from doorplate.operators import cascade, first_tier
-from doorplate.operators.choice import choose_from_links
+from doorplate.operators.choice import SALE_ID, choose_from_links
 from doorplate.operators.joins import lookup
-from doorplate.operators.matching import Matcher, sieves
+from doorplate.operators.matching import BLOCK, Matcher, sieves
 from doorplate.operators.ordering import numbered
 from doorplate.plans import linkage, preparation, prices
 from doorplate.rules.book import GENERAL, UNITS
@@ -171,11 +171,11 @@ def test_links_are_resolved_by_a_hash_aggregate_and_only_ties_are_sorted(spark,
     by_rank, by_size = names.index("HashAggregate"), names.index("SortAggregate")
     assert "partial_min(rank" in nodes[by_rank][1] and "struct" not in nodes[by_rank][1]
     assert any("Join type: LeftSemi" in details for _, details in nodes[by_rank:by_size])
-    assert columns_in(nodes[by_size][1]) == {"transaction_uid", "facts"} and names.count("Scan") == 4
+    assert columns_in(nodes[by_size][1]) == {*SALE_ID, "facts"} and names.count("Scan") == 4
 
     shuffled = [columns_in(details) for name, details in nodes if name == "Exchange"]
-    described = set(sales.columns) - {"transaction_uid", "dateoftransfer"}
-    assert [columns for columns in shuffled if columns & described] == [set(sales.columns)]
+    described = set(sales.columns) - {"dateoftransfer"}
+    assert [columns for columns in shuffled if columns & described] == [{*SALE_ID, *sales.columns}]
 
 
 def test_a_sale_with_very_many_tied_links_is_merged_before_its_shuffle(spark, one_address):
@@ -194,19 +194,21 @@ def test_copies_of_sales_are_sorted_by_one_number_and_merged_before_the_shuffle(
     assert "partial_min" in nodes[names.index("Exchange") - 1][1]
 
 
-def test_equal_keys_are_merged_inside_the_row(spark):
-    certificates = cascade.Edits().certificate_versions(certificates_frame(spark, [certificate(1)]))
-    values = Matcher(GENERAL).certificate_values(certificates)
-    names, bits = [name for name, _ in plan_nodes(values)], [word for (word,) in rows(values, "bits0")]
-    assert names.count("Generate") == 1 and not re.search("Exchange|Aggregate", " ".join(names))
-    assert len(bits) == 3 and sum(bits) == 2 ** len(GENERAL) - 1
+@pytest.mark.parametrize(("line", "keys", "values"), [("12, High Street", 5, 3), ("12, St. John's Road", 10, 6)])
+def test_keys_that_differ_in_absent_marks_are_merged_inside_the_row(spark, line, keys, values):
+    certificates = cascade.Edits().certificate_versions(certificates_frame(spark, [certificate(1, line)]))
+    matcher = Matcher(GENERAL)
+    exploded = matcher._keys(certificates, ["certificate_id"], matcher._certificate_keys)
+    for found, count in ((exploded, keys), (matcher.certificate_values(certificates), values)):
+        bits = [word for (word,) in rows(found, "bits0")]
+        assert len(bits) == count and sum(bits) == 2 ** len(GENERAL) - 1
 
 
 def test_a_sieve_drops_most_certificate_values_but_none_that_a_sale_has(spark, sample_dir):
     (sales, certificates), edits, matcher = preparation.cleaned(spark, sample_dir), cascade.Edits(), Matcher(UNITS[:20])
     certificates = edits.certificate_versions(certificates)
     sold = matcher.sale_values(edits.sale_versions(cascade.routed(sales)), ["transaction_uid"])
-    sifting = certificates.join(sieves(sold), "postcode")
+    sifting = certificates.withColumn("block", F.expr(BLOCK)).join(sieves(sold), "block")
     kept, offered = (set(rows(matcher.certificate_values(side))) for side in (sifting, certificates))
     wanted = set(rows(sold, "high", "low"))
     assert {value for value in offered if value[1:3] in wanted} <= kept <= offered and len(kept) < len(offered) / 2
