@@ -76,10 +76,13 @@ def merge_copies(records: DataFrame, content: list[str], id_column: str) -> Data
     """One row per distinct content, under the smallest of its ids. Null equals only null.
 
     Spark finds the smallest of texts or structs by sorting. A hash of the content then leads the keys, so that one number
-    settles nearly every comparison and only copies are compared column by column.
+    settles nearly every comparison. The content follows as one struct, which is moved whole and opened only for copies.
     """
-    leading = [] if isinstance(records.schema[id_column].dataType, NumericType) else [F.xxhash64(*content)]
-    return records.groupBy(*leading, *content).agg(F.min(id_column).alias(id_column)).select(id_column, *content)
+    first_id = F.min(id_column).alias(id_column)
+    if isinstance(records.schema[id_column].dataType, NumericType):
+        return records.groupBy(*content).agg(first_id).select(id_column, *content)
+    by_hash = records.groupBy(F.xxhash64(*content), F.struct(*content).alias("content"))
+    return by_hash.agg(first_id).select(id_column, "content.*")
 
 
 def find_copies(records: DataFrame, content: list[str], id_column: str) -> DataFrame:
