@@ -11,7 +11,6 @@ and get the same result. Every input row gives one output row, and other columns
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +22,8 @@ from doorplate.llm.union_find import with_root
 from doorplate.operators.joins import lookup
 
 _PLACE = ("owner", "row_key", "line_no")
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
+_PERMUTATIONS_PER_HASH = 32
 
 
 @dataclass(frozen=True)
@@ -106,36 +106,26 @@ def _with_bands(lines: DataFrame, settings: LineSettings) -> DataFrame:
     """The place and node of each line, and the keys of its ``bands``.
 
     A line is exploded into rows of a few shingles that are at once folded into running minima, all in one generated
-    loop, so that only signatures are shuffled. Each permutation flips a fixed choice of the hash's bits.
+    loop, so that only signatures are shuffled. Each permutation orders the shingles by their hash from another bit on.
+    The rows of a band start many bits apart, so that even in a short line they choose independently.
     """
-    width = 2 * settings.shingle_chars
-    last = f"greatest(length(units) - {width - 1}, 1)"
+    width, count = 2 * settings.shingle_chars, settings.bands * settings.rows
     encoded = lines.selectExpr(*_PLACE, "inline(array(struct(node, encode(line, 'UTF-16BE') AS units)))")
-    strides = encoded.withColumn("at", F.expr(f"explode(sequence(1, {last}, {2 * _SHINGLES_PER_ROW}))"))
+    strides = encoded.withColumn("last", F.expr(f"greatest(length(units) - {width - 1}, 1)")).withColumn(
+        "at", F.expr(f"explode(sequence(1, last, {2 * _SHINGLES_PER_ROW}))")
+    )
     # A stride starts one after a multiple of its length, so setting bits adds the offset without an overflow check.
-    hashes = {
-        f"hash_{i}": F.expr(f"hash(substring(units, least(at | {2 * i}, {last}), {width}))")
-        for i in range(_SHINGLES_PER_ROW)
-    }
-    minima = [
-        F.min(F.expr(_least([f"{name} ^ int({flips})" for name in hashes])))
-        for flips in _bit_flips(settings.bands * settings.rows)
-    ]
+    starts = [f"if(at | {2 * i} < last, at | {2 * i}, last)" for i in range(_SHINGLES_PER_ROW)]
+    hashes = {f"hash_{i}": F.expr(f"xxhash64(substring(units, {start}, {width}))") for i, start in enumerate(starts)}
+    minima = [F.expr(f"min(least({', '.join(_permuted(name, n) for name in hashes)}))") for n in range(count)]
     bands = [F.xxhash64(F.lit(band), *minima[band :: settings.bands]) for band in range(settings.bands)]
     return strides.withColumns(hashes).groupBy(*_PLACE, "node").agg(F.array(*bands).alias("bands"))
 
 
-def _least(terms: list[str]) -> str:
-    """The least of the terms, found in groups of four, whose comparisons the JVM can compile without branches."""
-    if len(terms) > 4:
-        return _least([_least(terms[first : first + 4]) for first in range(0, len(terms), 4)])
-    return f"least({', '.join(terms)})"
-
-
-def _bit_flips(count: int) -> list[int]:
-    """Numbers spread evenly over the 32-bit range, so that the permutations favour different shingles."""
-    step, draws = 2**32 // count, random.Random(0)
-    return [i * step + draws.randrange(step) - 2**31 for i in range(count)]
+def _permuted(hashed: str, number: int) -> str:
+    """The hash without so many leading bits. Where fewer than half would be left, it is first hashed again."""
+    seed, bits = divmod(number, _PERMUTATIONS_PER_HASH)
+    return f"shiftleft({f'xxhash64({hashed}, {seed})' if seed else hashed}, {bits})"
 
 
 def _shingling(shingle_chars: int) -> Shingling:

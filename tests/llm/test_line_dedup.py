@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -64,6 +65,15 @@ def test_nearly_all_pairs_at_the_threshold_are_found(spark, settings):
     assert sum(removed[n] == [1] for n in range(500)) >= 485 and not any(removed[n] for n in range(500, 1000))
 
 
+def test_the_recall_at_the_threshold_holds_for_lines_of_any_length(spark):
+    lengths, letters = [12, 17, 22, 37, 107, 507], "abcdefghijklmnopqrstuvwxyzé漢"
+    lines = ["".join(random.Random(f"{size} {n}").choices(letters, k=size)) for size in lengths for n in range(1000)]
+    texts = [f"{line}\n{line[: 7 + (len(line) - 7) * 4 // 5]}" for line in lines]
+    found = line_dedup.dedup_lines(documents(spark, numbered(texts))).where("removed_lines = array(1)")
+    recalled = Counter(lengths[doc_id // 1000] for (doc_id,) in collected(found, "doc_id"))
+    assert all(recalled[length] >= 970 for length in lengths), recalled
+
+
 def test_lines_are_removed_at_any_place_of_a_long_document(spark):
     places = [1, 63, 64, 127, 128, 199]
     lines = [prose(0 if n in places else n, 12) for n in range(200)]
