@@ -36,8 +36,8 @@ from doorplate.llm.corpus import Sized, sized, stored, whole_text
 from doorplate.session import tuned
 
 UNDETERMINED = "und"
-BLOCK_BYTES = 8 << 20
-NGRAMS_PER_RANGE = 4 << 20
+BLOCK_BYTES = 4 << 20
+NGRAMS_PER_RANGE = 2 << 20
 
 _LETTER, _SPACE, _PIECE_END = range(3)
 _BYTE_KINDS = np.full(256, _LETTER, np.uint8)
@@ -69,7 +69,7 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, bloc
     with tuned(spark, _LARGE_ROWS):
         blocks = stored(_blocks(docs, block_bytes).observe(seen, F.zeroifnull(F.sum("n")).alias("words")))
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranges = max(seen.get["words"] * max_words // NGRAMS_PER_RANGE, partitions)
+        ranges = max(seen.get["words"] // NGRAMS_PER_RANGE, partitions // max_words, 1)
         pointers = stored(_frequent_pointers(_sightings(blocks, max_words, ranges), min_count))
     spelled = blocks.groupBy("block").cogroup(pointers.groupBy("block"))
     counted = (
@@ -101,6 +101,8 @@ def _blocks(docs: DataFrame, size: int) -> DataFrame:
             if len(words):
                 content = sink.getvalue().to_pybytes()
                 yield pa.record_batch({"lang": texts["lang"][:1], "n": [len(words)], "content": [content]})
+        # The worker goes on to other stages, and Arrow would keep the memory of these texts for as long as it lives.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"), whole_text())
     blocks = texts.mapInArrow(gather, "lang string, n bigint, content binary")
@@ -150,27 +152,28 @@ def _unpacked(rows: pa.Table, name: str, kind: type) -> np.ndarray:
 
 
 def _sightings(blocks: DataFrame, max_words: int, ranges: int) -> DataFrame:
-    """Per block and ``range``, which the upper half of a fingerprint picks: the lower halves and their pointers."""
+    """Per block and ``range``, the lower halves of the fingerprints and their pointers.
+
+    Each length of phrase has that many ranges of its own, among which the upper half picks. Only the arrays of one length
+    are therefore held at a time.
+    """
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, lang, content in zip(batch["block"], batch["lang"], batch["content"]):
                 by_length = _verified_ngrams(_opened(content), lang.as_py(), max_words)
-                fingerprints, *pointer = map(np.concatenate, zip(*by_length))
-                order = np.argsort(fingerprints, kind="stable")
-                fingerprints = fingerprints[order]
-                in_range = ((fingerprints >> 32) * np.uint64(ranges) >> 32).view(np.int64)
-                cuts = runs(in_range)
-                columns = {"fingerprint": fingerprints.astype(np.uint32)}
-                columns |= {name: values[order] for name, values in zip(_POINTER, pointer)}
-                keys = {"block": pa.repeat(block, len(cuts) - 1), "range": in_range[cuts[:-1]]}
-                yield pa.record_batch(keys | _packed(columns, cuts))
+                for shorter, (fingerprints, *pointer) in enumerate(by_length):
+                    in_range = ((fingerprints >> 32) * np.uint64(ranges) >> 32).view(np.int64)
+                    cuts = runs(in_range)
+                    keys = {"block": pa.repeat(block, len(cuts) - 1), "range": shorter * ranges + in_range[cuts[:-1]]}
+                    columns = {"fingerprint": fingerprints.astype(np.uint32)} | dict(zip(_POINTER, pointer))
+                    yield pa.record_batch(keys | _packed(columns, cuts))
 
     return blocks.mapInArrow(sight, f"block bigint, range bigint, fingerprint binary, {_PACKED_POINTERS}")
 
 
 def _verified_ngrams(block: pa.RecordBatch, lang: str, max_words: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each length, the fingerprint and pointer of each run of occurrences that are equal word for word."""
+    """For each length, the sorted fingerprints and the pointers of occurrences that are equal word for word."""
     entries, pieces = block["word"].indices.to_numpy(), np.cumsum(block["opens_piece"].to_numpy(zero_copy_only=False))
     of_language = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
     values = extended(word_hashes(block["word"].dictionary)[0] ^ of_language, of_language)[entries]
