@@ -1,7 +1,7 @@
 """The numbers behind a pair plot of the four metrics, before and after the quality filter, over all rows.
 
-No sale is repeated per panel. One wide aggregate gives all ranges and correlations, and a second one counts the sales by
-their buckets in all metrics at once. Each panel is then a grouping set of those counts.
+No sale is repeated per panel. One wide aggregate gives all ranges and correlations, and a second one counts the sales
+by their buckets in all metrics at once. Each panel is then a grouping set of those counts.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ def correlations(measured: DataFrame, bounds: QualityBounds = QualityBounds()) -
     summary = _Summary(measured, bounds)
     panels = [(stage, a, b) for stage in STAGES for a, b in combinations(METRICS, 2)]
     rows = [(*panel, summary.count(*panel), summary.correlation(*panel)) for panel in panels]
-    return small_frame(measured.sparkSession, rows, "stage string, metric_a string, metric_b string, n bigint, r double")
+    schema = "stage string, metric_a string, metric_b string, n bigint, r double"
+    return small_frame(measured.sparkSession, rows, schema)
 
 
 def histograms(measured: DataFrame, bounds: QualityBounds = QualityBounds(), buckets: int = 30) -> DataFrame:
@@ -50,7 +51,7 @@ def pair_plot(measured: DataFrame, bounds: QualityBounds = QualityBounds(), buck
 
 
 def moments(measured: DataFrame, bounds: QualityBounds = QualityBounds()) -> DataFrame:
-    """At most 32 rows, by whether sales ``passed`` and by which metrics are finite: ``n``, ranges, means, covariances."""
+    """``n``, ranges, means and covariances by whether sales ``passed`` and which metrics are finite: up to 32 rows."""
     of_one = (f"{figure}({metric}) AS {figure}_{metric}" for metric in METRICS for figure in ("min", "max", "avg"))
     of_two = (f"covar_pop({a}, {b}) AS covar_{a}_{b}" for a, b in _PAIRS)
     kinds = _finite(measured, bounds).groupBy("passed", *(F.isnull(name).alias(f"no_{name}") for name in METRICS))

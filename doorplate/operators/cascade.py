@@ -199,8 +199,10 @@ def match(
     return Matches(rules, sales, certificates, passes)
 
 
-def _try_rules(rules: Sequence[Rule], addresses: DataFrame, certificates: DataFrame, edits: Edits, sieved: bool) -> _Pass:
-    """All hits of a batch of rules on distinct, unedited sale addresses and on certificates that had their ``edits``."""
+def _try_rules(
+    rules: Sequence[Rule], addresses: DataFrame, certificates: DataFrame, edits: Edits, sieved: bool
+) -> _Pass:
+    """All hits of a batch of rules on distinct sale addresses. Only the certificates have had their ``edits`` yet."""
     matcher, per_block = Matcher(rules), []
     sale_values = matcher.sale_values(edits.sale_versions(addresses), ADDRESS_ID)
     certificates = certificates.withColumn("block", F.expr(BLOCK))

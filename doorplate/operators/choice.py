@@ -8,11 +8,12 @@ The steps, each applied only if several candidates are left:
 4. Keep the most rooms if all have a room count, otherwise the largest area.
 5. Take the earliest lodgement, then the smallest area, then the smallest id.
 
-Steps 1 to 3 are packed into one number, the *date rank*. Of any number of certificates with equal ranks, four *finalists*
-are enough to decide steps 4 and 5. Both can be merged in any order, so a sale may have any number of candidates.
+Steps 1 to 3 are packed into one number, the *date rank*. Of any number of certificates with equal ranks, four
+*finalists* are enough to decide steps 4 and 5. Both can be merged in any order, so a sale may have any number of
+candidates.
 
-``choose`` works on linked pairs. ``timelines`` and ``choose_among`` do without pairs: a sale meets only those certificates
-of its address that can matter on its day, and chooses within its own row.
+``choose`` works on linked pairs. ``timelines`` and ``choose_among`` do without pairs: a sale meets only those
+certificates of its address that can matter on its day, and chooses within its own row.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from doorplate.functions.text import all_of
 from doorplate.operators import timeline
 from doorplate.operators.joins import fingerprint, lookup, on_fingerprint
-from doorplate.operators.timeline import WHOLE_PARTITION, nearest_from, nearest_until
+from doorplate.operators.timeline import nearest_from, nearest_until
 from doorplate.session import fenced
 
 FACTS = ["certificate_id", "inspectiondate", "lodgementdate", "tfarea", "numberrooms"]
@@ -91,8 +92,8 @@ def choose(linked: DataFrame, sale_days: DataFrame) -> DataFrame:
     ``linked`` has a row per sale and certificate, with the ``SALE_ID`` and the facts; ``sale_days`` gives each sale its
     dateoftransfer. ``outcome`` names the step that decided.
 
-    One hash aggregate over plain numbers settles every sale whose best date rank is not shared. Only the few others look
-    at their certificates again.
+    One hash aggregate over plain numbers settles every sale whose best date rank is not shared. Only the few others
+    look at their certificates again.
     """
     rank = _date_rank(_ORDERED_FACTS)
     # A whole id has no room beside a rank, but two ids differ if any of their pieces do.
@@ -168,21 +169,22 @@ def timelines(certificates: DataFrame, address: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("same_lodgement"), F.expr(f"{finalists} AS finalists"))
     )
     # The three windows ask for the same order, so one shuffle and one sort serve them all.
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     of_place = f"PARTITION BY place ORDER BY {', '.join(address)}, inspected, lodged"
     of_address = f"PARTITION BY place, {', '.join(address)} ORDER BY inspected, lodged"
     of_day = f"PARTITION BY place, {', '.join(address)}, inspected ORDER BY lodged"
-    next_inspection = f"last(next_inspected) OVER ({of_day} {WHOLE_PARTITION})"
+    next_inspection = f"last(next_inspected) OVER ({of_day} {whole})"
     entries = (
-        filings.selectExpr("*", f"count(*) OVER ({of_place} {WHOLE_PARTITION}) AS filings")
+        filings.selectExpr("*", f"count(*) OVER ({of_place} {whole}) AS filings")
         .selectExpr(
             "*",
-            f"sum(same_lodgement) OVER ({of_address} {WHOLE_PARTITION}) AS same_address",
-            f"min(inspected) OVER ({of_address} {WHOLE_PARTITION}) AS first_inspected",
+            f"sum(same_lodgement) OVER ({of_address} {whole}) AS same_address",
+            f"min(inspected) OVER ({of_address} {whole}) AS first_inspected",
             f"lead(inspected) OVER ({of_address}) AS next_inspected",
         )
         .selectExpr(
             "*",
-            f"sum(same_lodgement) OVER ({of_day} {WHOLE_PARTITION}) AS same_inspection",
+            f"sum(same_lodgement) OVER ({of_day} {whole}) AS same_inspection",
             f"greatest(nullif(inspected, first_inspected), {nearest_from('lodged', of_day)}) AS first_day",
             f"least({next_inspection} - 1, {nearest_until('lodged', of_day)}) AS last_day",
         )
@@ -208,12 +210,13 @@ def choose_among(sales: DataFrame, candidates: str) -> DataFrame:
     # Most sales meet a single entry, and are not ranked at all.
     best = f"if(size(met) > 1, array_min(transform(met, entry -> struct({rank} AS rank, entry.facts AS facts))), NULL)"
     finalists = f"if(best IS NULL, met, filter(met, entry -> {rank} = best.rank)).facts"
+    by_size = f"transform(array({finalists}), finalists -> {_BY_SIZE})[0]"
     narrowed = sales.selectExpr("*", f"{best} AS best").selectExpr(
         *kept,
         f"{candidates} AS candidates",
         "coalesce(best.facts, met[0].facts) AS nearest",
         f"{is_shared(_GAP_BITS, 'same_inspection')} AS shared_inspection",
-        f"if({is_shared(0, 'same_lodgement')}, transform(array({finalists}), finalists -> {_BY_SIZE})[0], NULL) AS by_size",
+        f"if({is_shared(0, 'same_lodgement')}, {by_size}, NULL) AS by_size",
     )
     return _decide(narrowed, kept)
 

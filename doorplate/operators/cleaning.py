@@ -75,8 +75,9 @@ class SaleScope:
 def merge_copies(records: DataFrame, content: list[str], id_column: str) -> DataFrame:
     """One row per distinct content, under the smallest of its ids. Null equals only null.
 
-    Spark finds the smallest of texts or structs by sorting. A hash of the content then leads the keys, so that one number
-    settles nearly every comparison. The content follows as one struct, which is moved whole and opened only for copies.
+    Spark finds the smallest of texts or structs by sorting. A hash of the content then leads the keys, so that one
+    number settles nearly every comparison. The content follows as one struct, which is moved whole and opened only for
+    copies.
     """
     first_id = F.min(id_column).alias(id_column)
     if isinstance(records.schema[id_column].dataType, NumericType):

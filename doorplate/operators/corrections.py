@@ -151,7 +151,11 @@ def correct(records: DataFrame, corrections: DataFrame, fields: Sequence[str], a
 
 
 def versions(
-    records: DataFrame, corrections: DataFrame | None, fields: Sequence[str], first_rule: int, entries: int | None = None
+    records: DataFrame,
+    corrections: DataFrame | None,
+    fields: Sequence[str],
+    first_rule: int,
+    entries: int | None = None,
 ) -> DataFrame:
     """One row per state of each record, valid from ``from_rule`` up to but excluding ``next_rule``.
 

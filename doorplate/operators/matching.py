@@ -62,7 +62,7 @@ def sieves(sale_values: DataFrame) -> DataFrame:
 
 
 def with_certificates(hits: DataFrame, certificate_values: DataFrame) -> DataFrame:
-    """Each hit once per certificate of its key group. Both tables may hold several batches of rules, told by ``batch``."""
+    """Each hit once per certificate of its key group. In both tables, ``batch`` numbers the batch of rules."""
     words = [name for name in certificate_values.columns if name.startswith("bits")]
     theirs = certificate_values.withColumnRenamed("batch", "_batch")
     has_bit = f"batch ^ _batch = 0 AND {_bits_from_slot(words)} & 1 = 1"
@@ -119,7 +119,8 @@ class Matcher:
 
         Partitioning by id first spreads the work evenly, and lets equal values merge before any key is shuffled.
         """
-        rows = self._keys(records.repartition(*ids), ids, keys).selectExpr("*", *fingerprint(["postcode", "key"], VALUE))
+        rows = self._keys(records.repartition(*ids), ids, keys)
+        rows = rows.selectExpr("*", *fingerprint(["postcode", "key"], VALUE))
         if "sieve" in rows.columns:
             rows = rows.where(f"sieve[{_SIEVE_WORD}] & {_SIEVE_BIT} <> 0")
         return rows.groupBy(*ids, *VALUE).agg(*(F.bit_or(word).alias(word) for word in self._words))

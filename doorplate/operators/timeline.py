@@ -1,17 +1,18 @@
 """An as-of join between sales and per-address timelines, in which each sale takes part once and meets one row.
 
-A timeline entry serves the sale days ``first_day`` to ``last_day``, counted from 1970; a null bound is open. Entries and
-sales have a ``place``, a hash that is the same for a sale and all the addresses that it may link to. One ordered sweep
-packs the entries of a place into a *page*. A long timeline gets a page per period instead, so even at an address that
-holds a large share of both tables a sale passes over a few hundred page numbers and opens one short page.
+A timeline entry serves the sale days ``first_day`` to ``last_day``, counted from 1970; a null bound is open. Entries
+and sales have a ``place``, a hash that is the same for a sale and all the addresses that it may link to. The entries of
+a place are packed into one *page*. A long timeline gets a page per period instead, so even at an address that holds a
+large share of both tables a sale passes over a few hundred page numbers and opens one short page.
 
-Sweeping over a union of sales and pages would do without the join, but would put all sales of a crowded address into one
-task. The join is shaped so that adaptive execution splits them.
+Sweeping over a union of sales and pages would do without the join, but would put all sales of a crowded address into
+one task. The join is shaped so that adaptive execution splits them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doorplate.operators.joins import lookup
 
@@ -23,7 +24,6 @@ _FIRST_DAY, _LAST_DAY = 7305, 29220
 _UNCUT = "-1L"
 
 _SALE_DAY = "unix_date(dateoftransfer)"
-WHOLE_PARTITION = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def _period(day: str) -> str:
@@ -36,18 +36,11 @@ def pages(entries: DataFrame, place_size: str = "count(*) OVER (PARTITION BY pla
     ``place_size`` is SQL for about how many entries a place has, and must be the same for all of them.
     """
     served = f"sequence({_period('entry.first_day')}, {_period(f'coalesce(entry.last_day, {_LAST_DAY})')})"
-    page = "PARTITION BY place, period ORDER BY period"
     return (
         entries.selectExpr("place", f"{place_size} AS size", "struct(* EXCEPT (place)) AS entry")
         .selectExpr("*", f"explode(if(size > {LONG_TIMELINE}, {served}, array({_UNCUT}))) AS period")
-        .selectExpr(
-            "place",
-            "period",
-            f"collect_list(entry) OVER ({page} {WHOLE_PARTITION}) AS entries",
-            f"lag(period) OVER ({page}) AS earlier",
-        )
-        .where("earlier IS NULL")
-        .drop("earlier")
+        .groupBy("place", "period")
+        .agg(F.collect_list("entry").alias("entries"))
     )
 
 

@@ -21,7 +21,8 @@ from doorplate.sources.tables import read_table
 
 SALE = ["transaction_uid"]
 
-# Updates name sales by id and prices are worked out by postcode, so refreshing keeps a copy of the register by postcode.
+# Updates name sales by id and prices are worked out by postcode, so refreshing keeps a copy of the register by
+# postcode.
 _BLOCKS = "register_by_postcode"
 BUCKET_BY = {
     **dict.fromkeys(["register", "first_tier_links", "choices"], "transaction_uid"),

@@ -122,7 +122,7 @@ def traced_prices(spark: SparkSession, data_dir: str, bounds: QualityBounds = Qu
 def audit_contested_links(
     spark: SparkSession, data_dir: str, workspace: str | None = None, bounds: QualityBounds = QualityBounds()
 ) -> DataFrame:
-    """The links of certificates that differently numbered homes claim, and whether each reaches the published prices."""
+    """The links of certificates that differently numbered homes claim, and whether each is published."""
     store, pair = Store(spark, workspace), ["transaction_uid", "certificate_id"]
     links, sales = link_sales_to_certificates(spark, data_dir, store.root), store.read("sales")
     contested = materialize_sized(contests.contested_links(links, sales))

@@ -36,17 +36,18 @@ class Files:
         system, path = self._open(folder)
         return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
-    def walk(self, location: str) -> Iterator[FileStatus]:
-        """The file at the location or all files under it, without those that Spark treats as hidden. None is opened."""
-        system, path = self._open(location)
-        for status in system.listStatus(path):
-            child = status.getPath().toString()
-            if child.rpartition("/")[2].startswith((".", "_")):
-                continue
+    def walk(self, pattern: str) -> Iterator[FileStatus]:
+        """The files that a path or pattern names or holds, without those that Spark treats as hidden."""
+        system, path = self._open(pattern)
+        if not (pending := list(system.globStatus(path) or [])):
+            raise FileNotFoundError(f"There is nothing at {pattern}.")
+        while pending:
+            status = pending.pop()
             if status.isDirectory():
-                yield from self.walk(child)
+                inside = system.listStatus(status.getPath())
+                pending += [child for child in inside if not child.getPath().getName().startswith((".", "_"))]
             else:
-                yield FileStatus(child, status.getLen(), status.getModificationTime())
+                yield FileStatus(status.getPath().toString(), status.getLen(), status.getModificationTime())
 
     def read_text(self, location: str) -> str:
         system, path = self._open(location)

@@ -80,7 +80,7 @@ class Store:
         return self._read(name, self._existing(name))
 
     def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with any row of ``wanted`` in its columns. Only the buckets that can hold them are read."""
+        """The rows that agree with any row of ``wanted`` in its columns. Only their buckets are read."""
         manifest, buckets = self._existing(name), None
         if manifest.bucket_by in wanted.columns:
             buckets = figures(wanted.select(manifest.bucket().alias("n")), numbers="collect_set(n)")["numbers"]
@@ -119,7 +119,7 @@ class Store:
         self.write_all({name: rows for name, rows in tables.items() if not self.exists(name)}, None, bucket_by)
 
     def append(self, name: str, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows to a plain or bucketed table, creating it if need be. Parts that have piled up are folded into one."""
+        """Add rows to a plain or bucketed table, creating it if need be. Piled-up parts are folded into one."""
         manifest = replace(self._manifest(name) or _Manifest(schema=rows.schema.jsonValue()), tag=tag)
         if len(manifest.parts) >= MAX_PARTS:
             self._replace(name, self._read(name, manifest).unionByName(rows), manifest)
@@ -166,18 +166,20 @@ class Store:
 
     def _read(self, name: str, manifest: _Manifest, buckets: Collection[int] | None = None) -> DataFrame:
         """The table; with ``buckets``, at least its rows in those."""
-        schema = StructType.fromJson(manifest.schema)
-        rows = self._scan([f"{self.root}/{name}/{part}" for part in manifest.parts], schema, manifest, buckets)
+        folder, schema = f"{self.root}/{name}", StructType.fromJson(manifest.schema)
+        rows = self._scan([f"{folder}/{part}" for part in manifest.parts], schema, manifest, buckets)
         if manifest.changes:
             marked, layout = StructType(list(schema)).add(DELETED, "boolean"), manifest.of_changes()
-            sets = {part: self._scan([f"{self.root}/{name}/{part}"], marked, layout, buckets) for part in manifest.changes}
+            sets = {part: self._scan([f"{folder}/{part}"], marked, layout, buckets) for part in manifest.changes}
             changed = reduce(DataFrame.unionByName, (own.withColumn("_set", F.lit(part)) for part, own in sets.items()))
             recency = F.row_number().over(Window.partitionBy(*manifest.keys).orderBy(F.desc("_set")))
             latest = changed.withColumn("_recency", recency).where(f"_recency = 1 AND NOT {DELETED}")
             rows = rows.join(changed, manifest.keys, "left_anti").unionByName(latest.select(*schema.names))
         return rows.select(*schema.names)
 
-    def _scan(self, folders: list[str], schema: StructType, layout: _Manifest, buckets: Collection[int] | None) -> DataFrame:
+    def _scan(
+        self, folders: list[str], schema: StructType, layout: _Manifest, buckets: Collection[int] | None
+    ) -> DataFrame:
         if layout.bucket_by and buckets is not None and len(buckets) < layout.buckets:
             wanted = {f"{_BUCKET}={number}" for number in buckets}
             folders = [f"{part}/{child}" for part in folders for child in self._files.children(part) if child in wanted]
@@ -188,7 +190,8 @@ class Store:
     def _write_rows(self, name: str, rows: DataFrame, layout: _Manifest, partition_by: Sequence[str] = ()) -> str:
         version = self._next_version(name)
         if layout.bucket_by:
-            # Rebalancing gives each bucket a few large files, and spreads one that holds a huge postcode over many tasks.
+            # Rebalancing gives each bucket a few large files, and spreads one that holds a huge postcode over many
+            # tasks.
             rows, partition_by = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET), [_BUCKET]
         rows.write.parquet(f"{self.root}/{name}/{version}", partitionBy=list(partition_by) or None)
         return version

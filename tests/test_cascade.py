@@ -130,8 +130,8 @@ def test_the_first_tier_ignores_white_space_around_a_sale_key_but_not_inside_it(
         sale("before unit", saon="\xa0FLAT 2"),
         sale("unit, then number", saon="FLAT 2", paon="12\t"),
     ]
-    certificates = [certificate(1), certificate(2, "Flat 2", "12 High Street"), certificate(3, "Flat 2 12, High Street")]
-    certificates.append(certificate(4, "Flat 2", "12\t, High Street"))
+    certificates = [certificate(1), certificate(2, "Flat 2", "12 High Street")]
+    certificates += [certificate(3, "Flat 2 12, High Street"), certificate(4, "Flat 2", "12\t, High Street")]
     expected = [("after street", 1, 3), ("around number", 1, 3), ("before unit", 2, 1), ("before unit", 3, 3)]
     expected += [("unit, then number", 3, 3), ("unit, then number", 4, 2)]
     assert link(spark, sales, certificates, rules=book.FIRST_TIER) == expected

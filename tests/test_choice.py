@@ -125,7 +125,7 @@ def test_packed_ranks_lose_nothing_of_extreme_ids_dates_and_sizes(spark, choose)
     sales, certificates, expected = [], [], []
     for home in range(300):
         candidates = [
-            (number ^ home << 4, rng.choice(days), rng.choice(days), rng.choice([*sizes, -1.0, None]), rng.choice(sizes))
+            (number ^ home << 4, *rng.choices(days, k=2), rng.choice([*sizes, -1.0, None]), rng.choice(sizes))
             for number in rng.sample(ids, rng.choice([2, 9]))
         ]
         certificates += [filed(number, str(home), *facts) for number, *facts in candidates]

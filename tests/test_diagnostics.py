@@ -34,6 +34,10 @@ def sales():
 
 def plain_panels(sales, buckets):
     """Per stage and pair of metrics: the number of points, their correlation, the ranges and the filled cells."""
+
+    def bucket(value, limits):
+        return min(int((value - limits[0]) * buckets / (limits[1] - limits[0])), buckets - 1)
+
     stages = {"before": sales, "after": [sale for sale in sales if sale[3] is None or sale[3] <= 100]}
     for stage, own in stages.items():
         finite = [[value if value is not None and math.isfinite(value) else None for value in sale] for sale in own]
@@ -41,10 +45,7 @@ def plain_panels(sales, buckets):
         for pair in combinations_with_replacement(range(4), 2):
             points = [point for sale in finite if None not in (point := [sale[metric] for metric in pair])]
             limits = [ranges[metric] for metric in pair]
-            cells = Counter(
-                tuple(min(int((x - low) * buckets / (high - low)), buckets - 1) for x, (low, high) in zip(point, limits))
-                for point in points
-            )
+            cells = Counter(tuple(map(bucket, point, limits)) for point in points)
             names = stage, *(METRICS[metric] for metric in pair)
             yield names, len(points), statistics.correlation(*zip(*points)), sum(limits, ()), cells
 
@@ -60,7 +61,8 @@ def test_all_three_reports_equal_working_out_each_panel_alone(spark, sales):
 
 
 def test_a_metric_that_is_constant_where_the_other_is_known_has_no_correlation(spark):
-    table = measured(spark, [(0.1, 1.0, None, 50.0), (0.1, 2.0, None, 500.0), (0.1, 4.0, None, 50.0), (9.0, *[None] * 3)])
+    constant = [(0.1, 1.0, None, 50.0), (0.1, 2.0, None, 500.0), (0.1, 4.0, None, 50.0)]
+    table = measured(spark, [*constant, (9.0, None, None, None)])
     found = diagnostics.correlations(table, SMALL_HOMES).where("stage = 'before' AND metric_a = 'numberrooms'")
     assert rows(found, "metric_b", "n", "r") == [("floorper", 3, None), ("priceper", 0, None), ("tfarea", 3, None)]
 
