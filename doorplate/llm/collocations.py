@@ -1,11 +1,12 @@
 """The phrases of each language whose words belong together most strongly.
 
-A phrase that occurs ``a`` times is cut in two, into parts that occur ``l`` and ``r`` times. The cut scores the symmetric
-conditional probability a²/(l·r) in whole millionths, and the phrase scores as its weakest cut, the earliest on a tie.
-A phrase is dropped if it is mostly a fragment of a longer one. All arithmetic is exact.
+A phrase that occurs ``a`` times is cut in two, into parts that occur ``l`` and ``r`` times. The cut scores the
+symmetric conditional probability a²/(l·r) in whole millionths, and the phrase scores as its weakest cut, the earliest
+on a tie. A phrase is dropped if it is mostly a fragment of a longer one. All arithmetic is exact.
 
-Equal scores rank by count and then by UTF-8 bytes. A language without a frequent phrase gives no rows, nor does an empty
-table. ``phrase_counts`` says how texts are split, and what happens to nulls, long texts, repeated rows and other columns.
+Equal scores rank by count and then by UTF-8 bytes. A language without a frequent phrase gives no rows, nor does an
+empty table. ``phrase_counts`` says how texts are split, and what happens to nulls, long texts, repeated rows and other
+columns.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ _THINNING = 16
 
 @dataclass(frozen=True)
 class CollocationSettings:
-    """A phrase is a fragment if a longer frequent one that contains it has ``fragment_percent`` of its count or more."""
+    """A phrase is a fragment if a longer frequent one around it has ``fragment_percent`` of its count or more."""
 
     max_words: int = 3
     min_count: int = 10

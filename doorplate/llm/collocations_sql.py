@@ -29,7 +29,8 @@ WITH pieces AS MATERIALIZED (
 ), parts AS (
     SELECT lang, unnest([head, rest]) AS phrase, a AS longer FROM cuts
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM weakest w JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
 WHERE NOT EXISTS (SELECT 1 FROM parts p WHERE p.lang = w.lang AND p.phrase = w.phrase AND 100 * longer >= 50 * a)
 QUALIFY rank <= 2000

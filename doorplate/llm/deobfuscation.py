@@ -69,10 +69,10 @@ _DOT = r" {0,3}[\[({<] ?(?:dot|\.) ?[\])}>] {0,3}| dot |_dot_"
 _DIGIT = "|".join(_DIGIT_NAMES)
 _DOT_CUES = ("dot", *"[({<")
 
-# The bare words "at" and "dot" are ordinary English. Together they count only if no determiner follows the "at", and the
-# dots lead to a common top-level domain that is not itself a word.
+# The bare words "at" and "dot" are ordinary English. Together they count only if no determiner follows the "at", and
+# the dots lead to a common top-level domain that is not itself a word.
 _DETERMINERS = "a|an|the|this|that|each|every|any|one|my|your|his|her|its|our|their"
-_COMMON_DOMAINS = "com|org|net|edu|gov|mil|int|info|biz|io|ai|co|dev|app|eu|uk|de|fr|es|nl|ch|se|pl|ru|cn|jp|br|ca|au|nz"
+_COMMON_DOMAINS = "com|org|net|edu|gov|mil|info|biz|io|ai|co|dev|app|eu|uk|de|fr|es|nl|ch|se|pl|ru|cn|jp|br|ca|au|nz"
 _TO_COMMON_DOMAIN = rf"(?!(?:{_DETERMINERS}) )(?:[a-z0-9-]++(?:{_DOT}))+(?:{_COMMON_DOMAINS})\b"
 _BARE_AT = f" at (?=[a-z0-9-]++(?! dot )(?:{_DOT})|{_TO_COMMON_DOMAIN})"
 

@@ -1,13 +1,13 @@
-"""How the filters of a corpus overlap: what each removes in every possible order, and what that costs in good documents.
+"""How the filters of a corpus overlap: what each removes in every order, and what that costs in good documents.
 
 Each text is read once, by a byte transducer, and becomes a bit per filter that it fails. What any order of the filters
 does depends only on how many documents have each combination of bits, so the orders are played out on those few counts
 and never on the documents. No text is shuffled.
 
 A null text is an empty one, a null language is the part "", and texts of any length are read whole. A value exactly on
-a limit passes. Every row counts, repeated or not. Rows with one id are not copies of each other, and a null id is neither
-smaller nor larger than another. A document has a label if any of its rows in ``labels`` has. An empty table gives no
-rows, and other columns are not read.
+a limit passes. Every row counts, repeated or not. Rows with one id are not copies of each other, and a null id is
+neither smaller nor larger than another. A document has a label if any of its rows in ``labels`` has. An empty table
+gives no rows, and other columns are not read.
 """
 
 from __future__ import annotations

@@ -79,7 +79,8 @@ def fit(points: np.ndarray, branching: int, leaf_points: int) -> KMeansTree:
     pending = [(0, points.clip(-_LARGEST, _LARGEST))]
     while pending:
         node, own = pending.pop()
-        groups = _k_means(own, min(branching, math.ceil(len(own) / leaf_points)), draws) if len(own) > leaf_points else []
+        wanted = min(branching, math.ceil(len(own) / leaf_points))
+        groups = _k_means(own, wanted, draws) if wanted > 1 else []
         if len(groups) > 1:
             children[node] = range(len(centres), len(centres) + len(groups))
             centres += [group.mean(axis=0) for group in groups]

@@ -1,16 +1,16 @@
 """Approximate nearest neighbours by inner product, through a hierarchical k-means tree with calibrated recall.
 
 The tree is fitted on a sample of bounded size, and every row is then filed under a leaf. Neighbouring leaves make up
-blocks of bounded size; a leaf too large for one, such as a group of copies, is spread over several. Each query walks the
-tree best bin first and is sent to the blocks of the leaves that it visits, where just those leaves are scored. A block
-that many queries ask for is repeated for each lot of them. How many leaves to visit is calibrated: some queries are
-answered by brute force over all rows, and the visits are widened until they find the wanted share of those answers.
+blocks of bounded size; a leaf too large for one, such as a group of copies, is spread over several. Each query walks
+the tree best bin first and is sent to the blocks of the leaves that it visits, where just those leaves are scored. A
+block that many queries ask for is repeated for each lot of them. How many leaves to visit is calibrated: some queries
+are answered by brute force over all rows, and the visits are widened until they find the wanted share of those answers.
 
 Scores are exact: the products of the given components in double precision, added from first to last. Ties go to the
-smaller ``vec_id``, and a query never finds a row with its own id. A row takes no part if its id is null, or its vector is
-null, empty, zero or has a null or non-finite component. Shorter vectors count as padded with zeros. Rows that agree in id
-and vector count once, and an id with two vectors is two queries. An empty table gives no rows, and other columns are not
-read.
+smaller ``vec_id``, and a query never finds a row with its own id. A row takes no part if its id is null, or its vector
+is null, empty, zero or has a null or non-finite component. Shorter vectors count as padded with zeros. Rows that agree
+in id and vector count once, and an id with two vectors is two queries. An empty table gives no rows, and other columns
+are not read.
 """
 
 from __future__ import annotations
@@ -83,7 +83,9 @@ class Calibration(NamedTuple):
     recall: float
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
     """Index ``vectors``, calibrate, and search for all ``queries``; both tables have ``vec_id`` and ``embedding``.
 
     Per neighbour: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, and the ``calibrated_recall`` of the search.
@@ -162,7 +164,8 @@ def search(index: Index, queries: Vectors, visits: int, settings: SearchSettings
     lots = requests.groupBy("block").agg(F.expr(f"count(*) DIV {settings.lot_queries} + 1 AS lots"))
 
     def by_lot(rows: DataFrame, lot: str) -> GroupedData:
-        return lookup(rows, lots, ["block"], "inner").withColumn("lot", F.expr(lot)).drop("lots").groupBy("block", "lot")
+        dealt = lookup(rows, lots, ["block"], "inner").withColumn("lot", F.expr(lot))
+        return dealt.drop("lots").groupBy("block", "lot")
 
     def answer(asked: pa.Table, block: pa.Table) -> pa.Table:
         return _best_in_block(asked, block, count, width)
@@ -237,8 +240,8 @@ def _best_in_block(asked: pa.Table, block: pa.Table, count: int, width: int) ->
             rows, columns, exact = _contenders(scores, points, members, count)
         order = np.lexsort((ids[columns], -exact, rows))
         best = order[places_in_runs(rows[order]) < count]
-        answers = [*some.select(_QUERY).take(rows[best]).columns, ids[columns[best]], leaves[columns[best]], exact[best]]
-        found.append(pa.table(answers, [*_QUERY, "vec_id", "leaf", "score"]))
+        answers = {"vec_id": ids[columns[best]], "leaf": leaves[columns[best]], "score": exact[best]}
+        found.append(pa.table({name: some[name].take(rows[best]) for name in _QUERY} | answers))
     return pa.concat_tables(found)
 
 

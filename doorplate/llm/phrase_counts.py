@@ -55,13 +55,15 @@ _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str
 
 
 class PhraseCounts(NamedTuple):
-    """``phrases`` has ``lang``, ``phrase``, its number of ``words`` and its ``count``; ``totals`` has each ``n`` words."""
+    """Per ``lang``: each ``phrase`` with its number of ``words`` and its ``count``, and the total of words ``n``."""
 
     phrases: Sized
     totals: DataFrame
 
 
-def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, block_bytes: int = BLOCK_BYTES) -> PhraseCounts:
+def count_phrases(
+    docs: DataFrame, max_words: int = 3, min_count: int = 10, block_bytes: int = BLOCK_BYTES
+) -> PhraseCounts:
     """Per language, all phrases of up to ``max_words`` that occur ``min_count`` times or more, overlaps included."""
     if not 1 <= max_words <= 255:
         raise ValueError("Phrases have 1 to 255 words.")
@@ -154,8 +156,8 @@ def _unpacked(rows: pa.Table, name: str, kind: type) -> np.ndarray:
 def _sightings(blocks: DataFrame, max_words: int, ranges: int) -> DataFrame:
     """Per block and ``range``, the lower halves of the fingerprints and their pointers.
 
-    Each length of phrase has that many ranges of its own, among which the upper half picks. Only the arrays of one length
-    are therefore held at a time.
+    Each length of phrase has that many ranges of its own, among which the upper half picks. Only the arrays of one
+    length are therefore held at a time.
     """
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

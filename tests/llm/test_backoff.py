@@ -22,7 +22,8 @@ def test_scores_over_many_blocks_agree_with_their_sql_definition(spark):
 
 
 def test_each_text_is_scored_as_if_only_the_others_had_been_counted(spark):
-    texts = [random.Random(n % 50).choices(f"abcdefg{n % 50}", k=1 + n % 25) for n in range(60)] + [["once", "a", "once"]]
+    texts = [random.Random(n % 50).choices(f"abcdefg{n % 50}", k=1 + n % 25) for n in range(60)]
+    texts.append(["once", "a", "once"])
 
     def score(counts, total, ngram):
         if len(ngram) == 1:

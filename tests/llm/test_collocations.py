@@ -79,7 +79,8 @@ def test_a_run_has_one_fingerprint_wherever_it_stands():
 def test_scores_stay_exact_where_products_pass_64_bits(spark):
     a = 10**14 + 1
     counts = [("en", "x", 1, a + 1), ("en", "y", 1, a), ("en", "x y", 2, a), ("en", "y y", 2, a)]
-    scored = collocations.score_phrases(small_frame(spark, counts, "lang string, phrase string, words int, count bigint"))
+    phrases = small_frame(spark, counts, "lang string, phrase string, words int, count bigint")
+    scored = collocations.score_phrases(phrases)
     assert collected(scored, "phrase", "score") == [("x y", 999_999), ("y y", 1_000_000)]
 
 

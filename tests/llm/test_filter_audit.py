@@ -15,7 +15,7 @@ from doorplate.llm.filter_audit_sql import FILTER_INTERACTIONS_SQL
 from tests.llm.support import by_sql, collected, documents, in_order, numbered, odd_records, prose, record, words_of
 
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
-PIECES = ["a", "A", "Z", "[", "É", "😀", "\x00", "\x1c", "\xa0", "|", "#", " ", "\t", "\x0b", "\r\n", "seven77", "eight888"]
+PIECES = [*"aAZ[É😀\x00\x1c\xa0|# \t\x0b", "\r\n", "seven77", "eight888"]
 
 
 def plain_counts(text):
@@ -84,7 +84,7 @@ def played_out(records, labels):
                 counts = len(left), len(removed), len(failing) - len(removed), failing.count({letter})
                 result.append((part, order, step, *counts, *(sum(n in ids for n in removed) for ids in marked)))
                 shapley[part, letter] += len(removed)
-    return in_order((part, order, step, *counts, shapley[part, order[step - 1]]) for part, order, step, *counts in result)
+    return in_order((part, order, step, *rest, shapley[part, order[step - 1]]) for part, order, step, *rest in result)
 
 
 def test_the_audit_equals_applying_the_filters_in_every_order(spark):

@@ -27,6 +27,7 @@ PLAIN_RULES = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
 }
 PIECES = ["a", "@", ".", "x.y", "1.2", ".255", ".256", "0", "4111 1111", "1111", "+1", " ", "-", "(", "😀", " one "]
+DISGUISES = [*"[]()<>{}._@ 7", "jo", "org", " at ", "AT", "dot", "One", "plus"]
 
 
 @settings(max_examples=1000, deadline=None, database=None, derandomize=True)
@@ -90,7 +91,7 @@ def test_any_mix_of_disguises_is_traced_back_to_where_it_was_planted(data, findi
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"[]()<>{}._@ 7", "jo", "org", " at ", "AT", "dot", "One", "plus"]), max_size=14).map("".join))
+@given(st.lists(st.sampled_from(DISGUISES), max_size=14).map("".join))
 def test_cues_only_save_time(text):
     always = [transducer._replace(cues=("",)) for transducer in deobfuscation.TRANSDUCERS]
     with mock.patch.object(deobfuscation, "TRANSDUCERS", always):

@@ -93,7 +93,8 @@ def plain_findings(text):
     for rank, detector in enumerate(secret_scan.DETECTORS):
         for match in re.finditer(detector.pattern, text, re.ASCII):
             if re.search(detector.check, match[0]):
-                candidates.append((match.start() + re.match(detector.lead, match[0]).end(), rank, match.end(), detector))
+                lead = re.match(detector.lead, match[0]).end()
+                candidates.append((match.start() + lead, rank, match.end(), detector))
 
     def is_hidden(start, end, detector):
         return not detector.strong and any(d.strong and s <= start and end <= e for s, _, e, d in candidates)
@@ -101,7 +102,7 @@ def plain_findings(text):
     def scope(start):
         return sum(blank.start() <= start for blank in re.finditer(r"\n[ \t\r]*\n", text))
 
-    parts = [(start, end, detector) for start, _, end, detector in sorted(candidates) if not is_hidden(start, end, detector)]
+    parts = [(start, end, kind) for start, _, end, kind in sorted(candidates) if not is_hidden(start, end, kind)]
     for start, end, detector in parts:
         near = (other for s, e, other in parts if 0 <= max(s - end, start - e) <= 300 and scope(s) == scope(start))
         linked = any((detector.role == "secret") != (other.role == "secret") for other in near)
