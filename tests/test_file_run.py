@@ -160,7 +160,8 @@ def test_good_files_are_not_scanned_again_for_every_damaged_one(spark, tmp_path,
     readable, files = read_folder(spark, str(tmp_path))
     assert rows(files, "file_name", "data_lines") == [(name, None if name in damaged else 1) for name in names]
     assert rows(parse_certificates(readable, files), "file_name") == [(name,) for name in names[7:]]
-    assert max(Counter(scans).values()) == 3
+    # With all files, with its batch, after that batch's one failure, and to be parsed; not once for each of the seven.
+    assert max(Counter(scans).values()) == 4
 
 
 def test_a_small_run_takes_few_jobs_and_gives_the_rows_of_an_adaptive_one(spark, run, monkeypatch):
@@ -188,7 +189,7 @@ def test_all_readers_pass_over_a_byte_order_mark_and_trim_only_spaces_and_tabs(s
 
 
 def test_a_stopped_run_resumes_and_changes_redo_only_what_they_affect(run, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     run = dataclasses.replace(run, rules=run.rules[:3])

@@ -189,12 +189,12 @@ def test_a_sale_with_very_many_tied_links_is_merged_before_its_shuffle(spark, on
 def test_copies_of_sales_are_sorted_by_one_number_and_merged_before_the_shuffle(spark, sample_dir):
     nodes = plan_nodes(preparation.clean_sales(spark, sample_dir))
     names = [name for name, _ in nodes]
-    content_hash = re.search(r"xxhash64\(price.* AS (\w+#\d+)", str(nodes[names.index("Sort") - 1]))[1]
+    content_hash = re.search(r"xxhash64\(price.*? AS (\w+#\d+)", str(nodes[names.index("Sort") - 1]))[1]
     assert all(f"Arguments: [{content_hash}" in details for name, details in nodes if name == "Sort")
     assert "partial_min" in nodes[names.index("Exchange") - 1][1]
 
 
-@pytest.mark.parametrize(("line", "keys", "values"), [("12, High Street", 5, 3), ("12, St. John's Road", 10, 6)])
+@pytest.mark.parametrize(("line", "keys", "values"), [("12, High Street", 4, 3), ("12, St. John's Road", 8, 6)])
 def test_keys_that_differ_in_absent_marks_are_merged_inside_the_row(spark, line, keys, values):
     certificates = cascade.Edits().certificate_versions(certificates_frame(spark, [certificate(1, line)]))
     matcher = Matcher(GENERAL)
