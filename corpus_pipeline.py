@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. Its result is
 written to the shared folder before the next one reads it, so a lost executor never costs more than part of one stage.
-All stages but the last return the columns that they were given.
+All stages but the last return the columns that they were given, whatever their names. Every stage reads texts of any
+length whole, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -14,27 +15,42 @@ from doorplate.llm.corpus import read_documents, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are not clearly in one of the corpus's languages."""
+    """Drop the documents that have no letter or are not clearly in one of the corpus's languages.
+
+    Null and empty texts have no letter. Other nulls do not matter, and repeated rows stay or go together.
+    """
     return language_id.keep_identified(docs, queries.corpus_languages(spark, sf_dir))
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar lines, and drop the documents that have no word left."""
+    """Keep the first of each group of similar lines, and drop the documents that have no word left.
+
+    A null id comes last. Rows without words stay as they are, and repeated rows are one document and all stay.
+    """
     return line_dedup.drop_duplicate_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar documents."""
+    """Keep the first of each group of similar documents.
+
+    A null id comes last, and of a repeated row one stays. Rows without words resemble no others.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets, and the identifiers and endpoints that belong to them. Every document stays."""
+    """Mask secrets, and the identifiers and endpoints that belong to them. Every row stays.
+
+    A null text stays null, and repeated rows are masked alike.
+    """
     return secret_scan.redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every document in sequences of 4,096; one row per piece."""
+    """Place the tokens of every document in sequences of 4,096; one row per piece.
+
+    A null or empty text is just its end mark, and a repeated row is packed as often as it occurs.
+    """
     return queries.packing_manifest(docs)
 
 

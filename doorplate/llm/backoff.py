@@ -15,7 +15,8 @@ The counts then return to their blocks, where word scores are summed per documen
 one partition travel as one row of packed numbers, and no count table is ever broadcast or collected.
 
 Every input row gives one output row, and repeated rows count as other documents. A text that is null or has no word has
-no perplexity and a score of 0. Other columns are not read.
+no perplexity and a score of 0. Other columns are not read. Texts of any length are read whole, and an empty table gives
+no rows.
 """
 
 from __future__ import annotations

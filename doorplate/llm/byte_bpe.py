@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with tiktoken and a local rank file.
 
-The file is read where the job is submitted and broadcast; its size is that of the vocabulary. No step shuffles.
-Every input row gives one output row, repeated or not. A null text or id list counts as empty, strings that look like
-special tokens are ordinary text, and other columns are not read.
+The file is read where the job is submitted and broadcast; its size is that of the vocabulary. No step shuffles. Every
+input row gives one output row, repeated or not. A null text or id list counts as empty, strings that look like special
+tokens are ordinary text, and other columns are not read. An empty table gives no rows.
 """
 
 from __future__ import annotations

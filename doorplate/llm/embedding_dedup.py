@@ -9,8 +9,9 @@ The result is exact on any data. How much is pruned depends on the data: directi
 are all about equally far apart, and then every pair of shards has to be multiplied.
 
 Every input row gives one output row. A vector that is null, empty, zero, or has a null or non-finite component links
-with nothing, and vectors of different lengths do not link. Repeated rows are other vectors and link with each other.
-A null ``vec_id`` never names a component, and other columns are not read.
+with nothing, and vectors of different lengths do not link. Repeated rows are other vectors and link with each other. A
+null ``vec_id`` never names a component, and other columns are not read. A cosine exactly on the threshold links, and an
+empty table gives no rows.
 """
 
 from __future__ import annotations

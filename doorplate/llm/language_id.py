@@ -3,6 +3,7 @@
 Training counts byte grams with Spark and freezes them into one context tree per language. Prediction reads nothing but
 the whole text and does not shuffle. Every input row gives one output row. A text that is null or has no letter is
 ``und`` with score 0, as is every text if nothing was learned. Ties go to the first language in alphabetical order.
+Other columns are not read and cannot clash. Texts of any length are read whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations

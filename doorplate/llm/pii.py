@@ -2,7 +2,8 @@
 
 The detectors read each text as it is, and again with its disguises undone; what only the second reading finds is mapped
 back to the characters of the source. No step shuffles, and the work is linear in the length of a text. Every input row
-gives one output row, repeated or not. A null text has no findings, and other columns are not read.
+gives one output row, repeated or not. A null text has no findings, and other columns are not read. An empty table gives
+no rows.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ beyond its quartiles, and documents are joined to the thresholds of their group.
 
 A null text has no words. A null language or source is a group like any other. Repeated rows each count and each get a
 verdict, a value equal to a threshold passes, and an empty table gives an empty result. Other columns are not read.
+Texts of any length are read whole.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ reported only beside a complementary part: a secret needs an identifier or an en
 are linked by an interval join within their scope, which is a block of text between blank lines.
 
 Every input row gives one output row, and repeated rows get the same findings. A null text has none. Other columns are
-not read. Only the places of candidates are shuffled, never their values.
+not read. Only the places of candidates are shuffled, never their values. Texts of any length are read whole, and an
+empty table gives no rows.
 """
 
 from __future__ import annotations

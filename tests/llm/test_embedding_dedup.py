@@ -45,6 +45,14 @@ def test_a_tight_cluster_is_settled_by_one_pair_of_nodes():
     assert [len(a) for a, _ in cover_tree.linked_nodes(tree, tree, 0.95)] == [1]
 
 
+def test_a_cosine_exactly_on_the_threshold_links():
+    def is_linked(cosine):
+        left, right = (cover_tree.build(np.array([point]))[0] for point in ([1, 0.0], [cosine, np.sqrt(1 - cosine**2)]))
+        return bool(list(cover_tree.linked_nodes(left, right, 0.95)))
+
+    assert is_linked(0.95) and not is_linked(np.nextafter(0.95, 0))
+
+
 def vectors(spark, ids, embeddings):
     columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(embeddings, pa.list_(pa.float64()))}
     clashing = {name: pa.array(["mine"] * len(ids), pa.string()) for name in ("node", "unit", "kept", "rank")}

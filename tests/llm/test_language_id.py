@@ -79,6 +79,13 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
     assert collected(language_id.keep_identified(documents(spark, records), model)) == as_given(in_english)
 
 
+def test_equal_code_lengths_go_to_the_first_language_in_alphabetical_order(spark):
+    text = prose(0, 80)
+    twins = language_id.train_language_model(documents(spark, [record(0, text, "zz"), record(1, text, "aa")]))
+    predicted = language_id.identify_languages(documents(spark, numbered([text])), twins)
+    assert collected(predicted) == [(0, "aa", pytest.approx(0.5))]
+
+
 def test_the_training_sample_is_bounded_and_leaves_out_no_language(labelled):
     small = language_id.train_language_model(labelled, ORDER, bytes_per_language=1000)
     assert [1000 <= tree.levels[0].totals[0] < 2000 for tree in small.trees] == [True] * 3

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 
 from doorplate.llm import quality, quantile_sketch
-from tests.llm.support import as_given, collected, documents, in_order, numbered, odd_records, prose, words_of
+from tests.llm.support import as_given, collected, documents, in_order, numbered, odd_records, prose, record, words_of
 
 
 def counts_by_hand(text):
@@ -52,3 +53,32 @@ def test_merged_sketches_give_the_quantiles_of_all_values(spark):
 
 def test_an_empty_table_gives_no_verdicts(spark):
     assert collected(quality.judge_documents(documents(spark, []))) == []
+
+
+def test_verdicts_equal_those_of_thresholds_from_sorted_values(spark):
+    def text(seed):
+        draws = random.Random(seed)
+        return prose(seed, 60).replace(" ", "# ", min(int(draws.lognormvariate(seed % 3, 1)), 59))
+
+    sources = ["web", "wiki", "forum"] * 60 + ["rare", None] * 8
+    records = [record(n, text(n), "de" if n > 190 else "en", source) for n, source in enumerate(sources)]
+    share = {row["doc_id"]: row["text"].count("#") / 60 for row in records}
+
+    def highest(row):
+        levels = ([other for other in records if all(other[k] == row[k] for k in quality.GROUP[:n])] for n in (2, 1, 0))
+        values = [share[other["doc_id"]] for other in next(level for level in levels if len(level) >= 30)]
+        q1, q3 = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+        return q3 + 3 * max(q3 - q1, 0.02)
+
+    kept = dict(collected(quality.judge_documents(documents(spark, records), quality.SIGNALS[1:2]), "doc_id", "kept"))
+    ratios = {row["doc_id"]: share[row["doc_id"]] / highest(row) for row in records}
+    beyond_sketch_error = {n: ratio < 1 for n, ratio in ratios.items() if abs(ratio - 1) > 0.02}
+    assert len(beyond_sketch_error) > 185 and 3 < sum(not verdict for verdict in beyond_sketch_error.values())
+    assert {n: kept[n] for n in beyond_sketch_error} == beyond_sketch_error
+
+
+def test_a_value_on_a_threshold_passes(spark):
+    limits = "map('symbols', named_struct('low', double(NULL), 'high', 0.25D))"
+    thresholds = spark.sql(f"SELECT 'en' AS lang, 'web' AS source, {limits} AS limits")
+    docs = documents(spark, numbered(prose(0, 60).replace(" ", "# ", symbols) for symbols in (15, 16)))
+    assert collected(quality.judge_documents(docs, thresholds=thresholds), "doc_id", "kept") == [(0, True), (1, False)]

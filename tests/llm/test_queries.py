@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pytest
 import corpus_pipeline
 from doorplate.llm import queries
 from doorplate.llm.corpus import stored
-from tests.llm.support import SCHEMA, SYLLABLES, collected, numbered, odd_records, prose, record
+from tests.llm.support import SCHEMA, SYLLABLES, collected, documents, numbered, odd_records, prose, record
 
 HEX = "0123456789abcdef" * 2
 FOOTER = prose("footer", 30)
@@ -82,3 +83,22 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, data
     assert distinct == {n: text for n, text in lines.items() if n != 103}
     assert redacted == distinct | {104: f"[REDACTED] [REDACTED] {prose('leak', 60)}"}
     assert sorted(collected(packed, "doc_id", "piece")) == [(n, 0) for n in sorted(redacted)]
+
+
+def through_stages(spark, data_dir, records):
+    docs = documents(spark, records)
+    for _, stage in corpus_pipeline.STAGES:
+        yield collected(docs := stored(stage(spark, docs, data_dir)))
+
+
+def test_the_stages_take_nulls_long_texts_repeated_rows_and_clashing_columns(spark, data_dir):
+    *unlettered, no_id, _, long, twice, _, one_id, two_texts = odd_records()
+    lettered = [no_id, long, twice, one_id, two_texts]
+    identified, lines, distinct, redacted, packed = through_stages(spark, data_dir, [*unlettered, *lettered, twice])
+    assert identified == lines == as_given([*lettered, twice]) and distinct == redacted == as_given(lettered)
+    pieces = Counter(doc_id for doc_id, *_ in packed)
+    assert pieces.pop(long["doc_id"]) > 4 and pieces == {None: 1, twice["doc_id"]: 1, one_id["doc_id"]: 2}
+
+
+def test_an_empty_table_stays_empty_through_all_stages(spark, data_dir):
+    assert list(through_stages(spark, data_dir, [])) == [[]] * 5
