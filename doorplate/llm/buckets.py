@@ -58,7 +58,7 @@ def similar_components(
     """
     shared = memberships.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     shared = sized(shared.where("pivot < last").drop("last"))
-    others = sized(memberships.join(shared.join_side(), "bucket").where("node <> pivot").distinct())
+    others = sized(shared.matching(memberships, "bucket").where("node <> pivot").distinct())
     nodes = others.rows.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     texts = stored(texts_of(sized(nodes, 2 * others.size)))
 

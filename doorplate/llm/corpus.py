@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from contextlib import suppress
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,20 @@ from doorplate.session import materialize_sized, tuned
 from doorplate.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 20_000
 TASK_ROWS = 100_000
 
 _FEW_TASKS = 10_000
+_SIEVE_BITS = 1 << 22
 
 # Intermediate tables hold hashes and texts, which seldom repeat, so building dictionaries for them is wasted work.
-_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "parquet.enable.dictionary": "false"}
+# Spark keeps the description of each finished plan in the driver's memory, and loops finish many, so it gets the short
+# one.
+_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "parquet.enable.dictionary": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +98,40 @@ class Sized(NamedTuple):
         side = self.rows.selectExpr(*columns) if columns else self.rows
         return F.broadcast(side) if self.size <= BROADCAST_ROWS else side
 
+    def matching(self, many: DataFrame, key: str) -> DataFrame:
+        """The inner join of a much larger table to this one on ``key``, a 64-bit hash.
+
+        Where this table is too large to broadcast, a sieve of half a megabyte with a bit per key is broadcast instead,
+        so that most of the rows without a partner are never shuffled. Beyond that size the sieve would be full.
+        """
+        if BROADCAST_ROWS < self.size < _SIEVE_BITS:
+            word, bit = f"int(shiftright({key} & {_SIEVE_BITS - 1}, 6)) AS _word", f"shiftleft(1L, int({key} & 63))"
+            sieve = self.rows.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+            many = many.selectExpr("*", word).join(F.broadcast(sieve), "_word").where(f"_bits & {bit} <> 0")
+        return many.drop("_word", "_bits").join(self.join_side(), key)
+
 
 def sized(frame: DataFrame, from_rows: int | None = None) -> Sized:
     """Like ``stored``, counting the rows on the way."""
     written = Observation()
     rows = stored(frame.observe(written, F.count("*").alias("size")), from_rows)
+    _release_native_memory(frame.sparkSession)
     return Sized(rows, written.get["size"])
+
+
+def _release_native_memory(spark: SparkSession) -> None:
+    """Have the driver's JVM give freed native memory back to the system, if it knows how.
+
+    A loop of many plans keeps the JVM's compiler busy, and the allocator holds on to hundreds of megabytes of its
+    scratch space. That counts against the limit of the driver's container although nothing uses it.
+    """
+    gateway = spark.sparkContext._gateway
+    jvm = gateway.jvm
+    with suppress(Py4JJavaError):
+        command = gateway.new_array(jvm.java.lang.Object, 4)
+        command[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        command[1] = "systemTrimNativeHeap"
+        # The registry's own class is closed to reflection, so its method is taken from the interface.
+        methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+        invoke = next(method for method in methods if method.getName() == "invoke")
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), command)

@@ -6,7 +6,8 @@ joins those that are similar enough. Of each component only the first line stays
 id, null counting as the largest, and there the earliest. Lines and shingles are compared by 64-bit hashes.
 
 Lines without a word always stay, and a null text stays null. Rows that agree in ``doc_id`` and text are one document
-and get the same result. Every input row gives one output row, and other columns are not read.
+and get the same result. Every input row gives one output row, and other columns are not read. Texts of any length are
+read whole, a similarity exactly on the threshold links, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -66,17 +67,18 @@ def _later_lines(docs: DataFrame, settings: LineSettings) -> Sized:
     signed, line_count = sized(settings.with_bands(_lines(keyed)))
 
     def texts_of(nodes: Sized) -> DataFrame:
-        examples = signed.join(nodes.join_side(), "node").groupBy("node").agg(F.min("row_key").alias("row_key"))
-        lines = _lines(keyed.join(sized(examples, line_count).join_side("row_key"), "row_key", "left_semi"))
-        return lines.join(nodes.join_side(), "node", "left_semi").selectExpr("node", "line AS text").distinct()
+        return nodes.matching(_lines(keyed).selectExpr("node", "line AS text"), "node").distinct()
 
     memberships = signed.select("node", F.explode("bands").alias("bucket"))
     forest = similar_components(memberships, texts_of, settings.shingling(), settings.threshold)
-    rooted = with_root(signed.drop("bands"), forest)
-    repeated = sized(rooted.groupBy("root").count().where("count > 1"), line_count)
-    copies, copy_count = sized(rooted.join(repeated.join_side("root"), "root", "left_semi"), line_count)
-    firsts = sized(copies.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first")), copy_count)
-    later = copies.join(firsts.join_side(), "root").where(F.struct(*_PLACE) > F.col("first"))
+    # A node is named twice if it has two lines, or if it has one and is linked.
+    named = signed.selectExpr("node", "node AS root")
+    if forest is not None:
+        named = named.unionByName(forest.rows.selectExpr("explode(array(node, root)) AS node", "root"))
+    repeated = named.groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("times")).where("times > 1")
+    copies, copy_count = sized(lookup(signed.drop("bands"), repeated.drop("times"), ["node"], "inner"), line_count)
+    firsts = copies.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    later = lookup(copies, firsts, ["root"], "inner").where(F.struct(*_PLACE) > F.col("first"))
     runs = later.groupBy("row_key", F.expr("line_no - line_no % 64 AS start"))
     return sized(runs.agg(F.expr("bit_or(shiftleft(1L, line_no % 64)) AS bits")), copy_count)
 

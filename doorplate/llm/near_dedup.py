@@ -6,7 +6,8 @@ batch by batch, and a candidate is dropped as soon as the posterior probability
 small. Survivors are verified on their full sets, so no link is below the threshold. Shingles are 64-bit hashes.
 
 Every input row gives one output row. A text that is null or has no word has an empty set and links with nothing.
-Repeated rows get the same result. A null ``doc_id`` never names a component, and other columns are not read.
+Repeated rows get the same result. A null ``doc_id`` never names a component, and other columns are not read. Texts of
+any length are read whole, a similarity exactly on the threshold links, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ def _components(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     def texts_of(nodes: Sized) -> DataFrame:
         asked = in_use.join(nodes.join_side(), "node")
         examples = sized(asked.groupBy("node", "sketch").agg(F.min("row_key").alias("row_key")), row_count)
-        return texts.join(examples.join_side(), "row_key").select("node", "sketch", "text").distinct()
+        return examples.matching(texts, "row_key").select("node", "sketch", "text").distinct()
 
     memberships = in_use.select("node", F.explode("bands").alias("bucket"))
     shingling = vectorised_shingling(partial(_shingle_hashes, width=settings.shingle_words))
