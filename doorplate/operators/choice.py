@@ -111,9 +111,11 @@ def choose(linked: DataFrame, sale_days: DataFrame) -> DataFrame:
         f"{shared_dates} OR {_best_is_shared('rank', _GAP_BITS)} AS shared_inspection",
     ]
     ranked = on_fingerprint(linked, sale_days, SALE_ID).withColumn("rank", F.expr(rank))
+    # Both readers of the aggregate share one computation of it.
     nearest = fenced(ranked.groupBy(*SALE_ID).agg(*map(F.expr, aggregates)), *SALE_ID)
 
     tied = nearest.where(f"shared_dates AND best_rank < {_UNUSABLE}").select(*SALE_ID, "dateoftransfer", "best_rank")
+    # As an equality the rank would become a join key, and ``linked`` could not share its shuffle with the first join.
     broken = (
         on_fingerprint(linked, tied, SALE_ID, "left_semi", f"{rank} - best_rank = 0")
         .selectExpr(*SALE_ID, f"{_ORDERED_FACTS} AS facts")
