@@ -94,3 +94,9 @@ def runs(*columns: np.ndarray) -> np.ndarray:
 def places_in_runs(column: np.ndarray) -> np.ndarray:
     """For each value, how many equal ones stand directly before it."""
     return ranges(0, np.diff(runs(column)))
+
+
+def release_freed_memory() -> None:
+    """Give back what the allocators hold in reserve. A worker outlives its task, and would keep every stage's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorplate.llm.batches import offsets_of
+from doorplate.llm.batches import offsets_of, release_freed_memory, text_slices
 from doorplate.llm.corpus import doc_id, stored, whole_row, whole_text
 from doorplate.llm.ppm import ContextTree, gram_chunks
 from doorplate.operators.joins import lookup
@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 # Code lengths are added as whole multiples of this many bits, so that sums do not depend on how rows are batched.
 _UNIT = 2.0**-28
 
+_SLICE_BYTES = 1 << 20
+
 
 class LanguageModel:
     """Frozen context trees, from a table of ``lang``, ``gram`` and ``count``."""
@@ -114,7 +116,12 @@ def keep_identified(
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))
 
-    def predict(texts: pa.Array) -> pa.Array:
-        return cloudpickle.loads(shared.value).predict(texts)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_freed_memory()
+        own_model = cloudpickle.loads(shared.value)
+        for texts in batches:
+            slices = text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
+            yield pa.concat_arrays([own_model.predict(some["text"]) for some in slices])
+        release_freed_memory()
 
     return F.arrow_udf(predict, "struct<lang_pred: string, score: double>")(whole_text()).alias("prediction")

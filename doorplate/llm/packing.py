@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.llm.batches import offsets_of, raw_bytes, text_slices
+from doorplate.llm.batches import offsets_of, raw_bytes, release_freed_memory, text_slices
 from doorplate.llm.corpus import doc_id, stored, whole_row, whole_text
 from doorplate.llm.packing_plan import plan_layouts
 from doorplate.llm.tokenizing import ID_BYTES, WordwiseTokenizer
@@ -27,7 +27,7 @@ from doorplate.session import small_frame
 
 CAPACITY = 4096
 END_ID = 1
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -60,6 +60,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY
                     "ids": [part.tobytes() for part in np.split(ids, np.cumsum(length)[:-1])],
                 }
             )
+        release_freed_memory()
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return docs.select(doc_id(), whole_text()).mapInArrow(cut, schema)
