@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.llm.buckets import Shingling, similar_components
-from doorplate.llm.corpus import WORD, Sized, doc_id, row_key, sized, stored, whole_row, whole_text, with_text
-from doorplate.llm.union_find import with_root
+from doorplate.llm.corpus import WORD, Sized, doc_id, row_key, sized, whole_row, whole_text, with_text
 from doorplate.operators.joins import lookup
 
 _PLACE = ("owner", "row_key", "line_no")
@@ -29,7 +28,7 @@ _PERMUTATIONS_PER_HASH = 32
 
 @dataclass(frozen=True)
 class LineSettings:
-    """With these defaults the bands propose 98.5% of the pairs at the threshold, and 99.98% of those at 0.9."""
+    """With these defaults the bands propose about 99% of the pairs at the threshold, in lines of any length."""
 
     threshold: float = 0.8
     shingle_chars: int = 8

@@ -1,8 +1,8 @@
 """Line signatures and similarities computed with numpy inside tasks.
 
-Pass ``NumpyLineSettings`` to the functions of ``line_dedup`` where executors may run Python. Shingles, threshold and
-recall are the same as with built-in functions, at a fraction of the processor time. The permutations differ, so the few
-pairs near the threshold that the bands miss are other ones.
+Pass ``NumpyLineSettings`` to the functions of ``line_dedup`` where executors may run Python. Shingles, bands and
+threshold are the same as with built-in functions, at half the processor time. The permutations differ, so the one or
+two in a hundred pairs at the threshold that the bands miss are other ones.
 """
 
 from __future__ import annotations

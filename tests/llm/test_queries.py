@@ -11,7 +11,7 @@ import pytest
 import corpus_pipeline
 from doorplate.llm import queries
 from doorplate.llm.corpus import stored
-from tests.llm.support import SCHEMA, SYLLABLES, collected, documents, numbered, odd_records, prose, record
+from tests.llm.support import SCHEMA, SYLLABLES, as_given, collected, documents, numbered, odd_records, prose, record
 
 HEX = "0123456789abcdef" * 2
 FOOTER = prose("footer", 30)
