@@ -22,11 +22,12 @@ _SIEVE_BITS = 1 << 22
 
 # Intermediate tables hold hashes and texts, which seldom repeat, so building dictionaries for them is wasted work.
 # Spark keeps the description of each finished plan in the driver's memory, and loops finish many, so it gets the short
-# one.
+# one. A batch of texts lies outside the heap in both the JVM and the worker, so it is kept small.
 _WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "parquet.enable.dictionary": "false",
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
 

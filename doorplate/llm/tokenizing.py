@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from doorplate.llm.batches import byte_strings, raw_bytes, split_words
 
 ID_BYTES = 4
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 24 << 20
 _PROBE = " The Café's  owner,\tÉmile,\n\nPAID 12.50 each!! Why? it'll... do. "
 
 
