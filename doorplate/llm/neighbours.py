@@ -203,7 +203,10 @@ def _requests(index: Index, queries: Vectors, visits: int, count: int, layout: p
                 yield sent.append_column("leaves", lists(leaves, cuts))
 
     schema = "query_id bigint, query_key bigint, vector binary, block bigint, leaves array<int>"
-    return _as_queries(queries).mapInArrow(route, schema)
+    # A walk is much work for so small a row, so even queries that fit one file are spread over the tasks.
+    partitions = int(queries.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(queries.size // _QUERIES_AT_ONCE + 1, partitions)
+    return _as_queries(queries).repartition(tasks, *_QUERY).mapInArrow(route, schema)
 
 
 def _brute_force(index: Index, asked: pa.Table, count: int) -> DataFrame:
