@@ -14,6 +14,12 @@ Documents are cut into blocks of a few megabytes. For each length of n-gram:
 The counts then return to their blocks, where word scores are summed per document. The n-grams that go from one block to
 one partition travel as one row of packed numbers, and no count table is ever broadcast or collected.
 
+A block deals to at most ``fan_out`` partitions. More blocks than that are merged in bundles, which deal to finer
+partitions as if they were blocks and hand the answers back. So the rows of a level grow in proportion to the corpus,
+and a group holds about one block's worth of n-grams at any size, even that of the most common word.
+
+For counts that are to be kept, inspected or used again, see ``ngram_tables``.
+
 Every input row gives one output row, and repeated rows count as other documents. A text that is null or has no word has
 no perplexity and a score of 0. Other columns are not read. Texts of any length are read whole, and an empty table gives
 no rows.
@@ -29,31 +35,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.llm.batches import byte_strings, extended, offsets_of, raw_bytes, text_slices, word_hashes
+from doorplate.llm.batches import byte_strings, offsets_of, raw_bytes, text_slices, word_hashes
 from doorplate.llm.corpus import doc_id, stored, whole_text
+from doorplate.llm.ngrams import ngram_hashes, run_offsets, stable_order
 from doorplate.session import tuned
 
 BLOCK_BYTES = 4 << 20
+FAN_OUT = 256
+
+_DEALT = "block bigint, scored boolean, partition bigint, ngrams binary, counts binary"
+_ANSWERED = "block bigint, scored boolean, partition bigint, totals binary, occurrences bigint"
 
 # Rows hold up to megabytes, so Parquet has to check its page and group sizes after each of them.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
 
 
 def score_documents(
-    docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, alpha: float = 0.4, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    corpus: DataFrame | None = None,
+    order: int = 3,
+    alpha: float = 0.4,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score ``docs`` by the counts of all of ``corpus``, or else each by the counts of all the others.
 
     Per row: ``doc_id``, ``n_words``, ``n_unknown`` (never seen), ``log10_score`` summed over the words, and
     ``perplexity``, which is low for typical or copied text and high for noise. Scores are not normalised.
+    ``block_bytes`` and ``fan_out`` change only the cost.
     """
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2.")
     blocks = _blocks(docs, block_bytes, counted=corpus is None, scored=True)
     if corpus is not None:
         blocks = blocks.unionByName(_blocks(corpus, block_bytes, counted=True, scored=False))
     with tuned(docs.sparkSession, _LARGE_ROWS):
         blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
-        partitions = max(blocks.count(), 1)
-        counts = [stored(_corpus_counts(_block_counts(blocks, n, partitions), n)) for n in range(1, order + 1)]
+        senders = max(blocks.count(), 1)
+        partitions, counts = min(senders, fan_out), []
+        for n in range(1, order + 1):
+            answered = _corpus_counts(_block_counts(blocks, n, partitions), senders, partitions, fan_out)
+            counts.append(stored(answered.withColumn("n", F.lit(n))))
     corpus_words = counts[0].agg(F.zeroifnull(F.sum("occurrences"))).first()[0]
     leave_out = corpus is None
 
@@ -84,70 +106,82 @@ def _unpacked(documents: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(documents.as_buffer()).read_next_batch()
 
 
-def _ngrams(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each run of ``n`` words within a document, and the place of its last word."""
-    ends = np.flatnonzero(np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets)) >= n - 1)
-    starts = max(len(words) - n + 1, 0)
-    return reduce(extended, (words[step : step + starts] for step in range(n)))[ends - n + 1], ends
+def _block_counts(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
+    """Per block and partition, a range of hashes, the block's distinct ``ngrams`` in order and their ``counts``."""
 
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, documents in enumerate(batch["documents"]):
+                ordered = np.sort(ngram_hashes(*word_hashes(_unpacked(documents)["text"]), n)[0])
+                runs = run_offsets(ordered)
+                counts = np.diff(runs).astype(np.int32) * batch["counted"][row].as_py()
+                yield _dealt(batch["block"][row], batch["scored"][row], ordered[runs[:-1]], counts, partitions)
 
-def _stable_order(hashes: np.ndarray) -> np.ndarray:
-    """A plain sort with each hash's place in its lowest bits gets nearly there, several times faster than argsort."""
-    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
-    nearly = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
-    return nearly[np.argsort(hashes[nearly], kind="stable")]
+    return blocks.mapInArrow(explode, _DEALT)
 
 
-def _runs(*columns: np.ndarray) -> np.ndarray:
-    """The offsets of the runs of equal rows in sorted columns."""
-    changes = np.ones(len(columns[0]) + 1, bool)
-    changes[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(changes)
+def _dealt(block: pa.Scalar, scored: pa.Scalar, ngrams: np.ndarray, counts: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Ordered n-grams as one row per range of hashes. Any multiple of ``ranges`` cuts these ranges further."""
+    partition = ((ngrams >> 32) * np.uint64(ranges) >> 32).view(np.int64)
+    cuts = run_offsets(partition)
+    return pa.record_batch(
+        {
+            "block": pa.repeat(block, len(cuts) - 1),
+            "scored": pa.repeat(scored, len(cuts) - 1),
+            "partition": partition[cuts[:-1]],
+            "ngrams": byte_strings(ngrams, cuts).cast(pa.binary()),
+            "counts": byte_strings(counts, cuts).cast(pa.binary()),
+        }
+    )
 
 
-def _block_counts(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
-    """Per block and partition, a range of hashes, the block's distinct ``ngrams`` in order and their ``counts``."""
+class _CountTable:
+    """The distinct ``ngrams`` of one group of dealt rows in order, and their summed ``counts``."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, documents in enumerate(batch["documents"]):
-                ordered = np.sort(_ngrams(*word_hashes(_unpacked(documents)["text"]), n)[0])
-                runs = _runs(ordered)
-                ngrams, counts = ordered[runs[:-1]], np.diff(runs).astype(np.int32) * batch["counted"][row].as_py()
-                partition = ((ngrams >> 32) * np.uint64(partitions) >> 32).view(np.int64)
-                cuts = _runs(partition)
-                yield pa.record_batch(
-                    {
-                        "block": pa.repeat(batch["block"][row], len(cuts) - 1),
-                        "scored": pa.repeat(batch["scored"][row], len(cuts) - 1),
-                        "partition": partition[cuts[:-1]],
-                        "ngrams": byte_strings(ngrams, cuts).cast(pa.binary()),
-                        "counts": byte_strings(counts, cuts).cast(pa.binary()),
-                    }
-                )
-
-    schema = "block bigint, scored boolean, partition bigint, ngrams binary, counts binary"
-    return blocks.mapInArrow(explode, schema)
-
-
-def _corpus_counts(block_counts: DataFrame, n: int) -> DataFrame:
+    def __init__(self, rows: pa.Table):
+        (ngrams, cuts), (counts, _) = (raw_bytes(rows[name].combine_chunks()) for name in ("ngrams", "counts"))
+        # A block's counts take four bytes each, and a bundle's eight.
+        counts = counts.view(np.int64 if len(counts) == len(ngrams) else np.int32)
+        ngrams, self._cuts = ngrams.view(np.uint64), cuts // 8
+        by_hash, self._entries = stable_order(ngrams), np.empty(len(ngrams), np.int64)
+        runs = run_offsets(ngrams[by_hash])
+        self._entries[by_hash] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+        self._senders = rows.select(["block", "scored", "partition"])
+        self._occurrences = np.diff(offsets_of(counts)[self._cuts])
+        self.ngrams, self.counts = ngrams[by_hash[runs[:-1]]], np.bincount(self._entries, counts).astype(np.int64)
+
+    def joined(self, totals: np.ndarray) -> pa.Table:
+        """Each of the rows with its share of ``totals``, which has one number per n-gram of this table."""
+        shares = byte_strings(totals[self._entries], self._cuts).cast(pa.binary())
+        return self._senders.append_column("totals", shares).append_column("occurrences", pa.array(self._occurrences))
+
+
+def _corpus_counts(dealt: DataFrame, senders: int, partitions: int, fan_out: int) -> DataFrame:
     """For each row the ``totals`` of its n-grams in the corpus, in their order, and its own ``occurrences``."""
 
     def count_and_join(rows: pa.Table) -> pa.Table:
-        (ngrams, cuts), (counts, _) = (raw_bytes(rows[name].combine_chunks()) for name in ("ngrams", "counts"))
-        ngrams, counts, cuts = ngrams.view(np.uint64), counts.view(np.int32), cuts // 8
-        by_hash, entries = _stable_order(ngrams), np.empty(len(ngrams), np.int64)
-        repeats = np.diff(_runs(ngrams[by_hash]))
-        entries[by_hash] = np.repeat(np.arange(len(repeats)), repeats)
-        count_table = np.bincount(entries, counts).astype(np.int64)
-        return (
-            rows.select(["block", "scored", "partition"])
-            .append_column("totals", byte_strings(count_table[entries], cuts).cast(pa.binary()))
-            .append_column("occurrences", pa.array(np.diff(offsets_of(counts)[cuts])))
-        )
+        table = _CountTable(rows)
+        return table.joined(table.counts)
+
+    if senders <= fan_out:
+        return dealt.groupBy("partition").applyInArrow(count_and_join, _ANSWERED)
+
+    bundles = -(-senders // fan_out)
+    cuts = min(bundles, fan_out)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        table = _CountTable(rows)
+        return pa.table(_dealt(rows["bundle"][0], pa.scalar(True), table.ngrams, table.counts, partitions * cuts))
+
+    def hand_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        totals, _ = raw_bytes(answers.sort_by("finer")["totals"].combine_chunks())
+        return _CountTable(rows).joined(totals.view(np.int64))
 
-    schema = "block bigint, scored boolean, partition bigint, totals binary, occurrences bigint"
-    return block_counts.groupBy("partition").applyInArrow(count_and_join, schema).withColumn("n", F.lit(n))
+    bundled = stored(dealt.withColumn("bundle", F.pmod(F.xxhash64("block"), F.lit(bundles))))
+    groups = bundled.groupBy("bundle", "partition")
+    answers = stored(_corpus_counts(groups.applyInArrow(merge, _DEALT), bundles, partitions * cuts, fan_out))
+    answers = answers.selectExpr("block AS bundle", f"partition DIV {cuts} AS coarse", "partition AS finer", "totals")
+    return groups.cogroup(answers.groupBy("bundle", "coarse")).applyInArrow(hand_back, _ANSWERED)
 
 
 def _scores(
@@ -159,13 +193,13 @@ def _scores(
     found = found.sort_by("partition")
 
     def counts_by_last_word(n: int) -> tuple[np.ndarray, np.ndarray]:
-        ngrams, ends = _ngrams(words, offsets, n)
-        by_hash = _stable_order(ngrams)
+        ngrams, ends = ngram_hashes(words, offsets, n)
+        by_hash = stable_order(ngrams)
         ngrams, places = ngrams[by_hash], ends[by_hash]
         totals = raw_bytes(found["totals"].filter(found["n"].to_numpy() == n).combine_chunks())[0].view(np.int64)
-        own = np.diff(_runs(ngrams, owner[places]))
+        own = np.diff(run_offsets(ngrams, owner[places]))
         counts = np.zeros(len(words), np.int64)
-        counts[places] = np.repeat(totals, np.diff(_runs(ngrams))) - leave_out * np.repeat(own, own)
+        counts[places] = np.repeat(totals, np.diff(run_offsets(ngrams))) - leave_out * np.repeat(own, own)
         return counts, ends
 
     shorter, _ = counts_by_last_word(1)

@@ -8,7 +8,7 @@ import pytest
 
 from doorplate.llm import backoff
 from doorplate.llm.backoff_sql import BACKOFF_SCORES_SQL
-from tests.llm.support import SCHEMA, collected, documents, numbered, odd_records
+from tests.llm.support import SCHEMA, collected, documents, numbered, odd_records, prose
 from tests.support import assert_same_rows
 
 
@@ -55,3 +55,9 @@ def test_a_text_is_scored_by_the_counts_of_another_corpus(spark):
 @pytest.mark.parametrize(("texts", "expected"), [([], []), ([None], [(0, 0, 0, 0.0, None)])])
 def test_a_corpus_without_words_has_no_perplexities(spark, texts, expected):
     assert collected(backoff.score_documents(documents(spark, numbered(texts)))) == expected
+
+
+def test_merging_blocks_in_bundles_over_several_levels_changes_no_score(spark):
+    docs = documents(spark, numbered([prose(n % 9, 40) for n in range(12)] + [None, "one"]))
+    direct = backoff.score_documents(docs, order=2)
+    assert collected(backoff.score_documents(docs, order=2, block_bytes=1, fan_out=3)) == collected(direct)
