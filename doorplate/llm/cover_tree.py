@@ -126,12 +126,13 @@ def summarise_links(
             np.add.at(weight_steps, stop, up_to[other_start] - up_to[other_stop])
             np.add.at(chain_steps, start + 1, 1)
             np.add.at(chain_steps, stop, -1)
-        roots = _united(roots, sides[0][0], sides[1][0])
+        roots = united(roots, sides[0][0], sides[1][0])
     after_a_sibling = np.flatnonzero(np.cumsum(chain_steps))
-    return np.cumsum(weight_steps)[:-1], _united(roots, after_a_sibling, after_a_sibling - 1)
+    return np.cumsum(weight_steps)[:-1], united(roots, after_a_sibling, after_a_sibling - 1)
 
 
-def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``roots``, which names each point's smallest companion, after joining the points ``a`` to the points ``b``."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))

@@ -2,8 +2,9 @@
 
 Copies are merged, and the distinct directions are ordered by locality and cut into shards of bounded size. Each shard
 gets a cover tree. Above the shards, Spark keeps levels of ever larger bounding balls and descends them pairwise,
-dropping pairs that their radii cannot bridge. Each remaining pair of shards is traversed in one task, which returns
-link counts and a spanning forest rather than pairs, so a dense cluster costs no more than its size per task.
+dropping pairs that their radii cannot bridge. The remaining pairs of shards are dealt to square tiles of bounded bytes.
+A tile receives each tree that it needs once, however many of its pairs use it, and returns link counts and a spanning
+forest rather than pairs, so a dense cluster costs no more than its size per tile.
 
 The result is exact on any data. How much is pruned depends on the data: directions spread evenly over many dimensions
 are all about equally far apart, and then every pair of shards has to be multiplied.
@@ -16,6 +17,7 @@ empty table gives no rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.llm import cover_tree
-from doorplate.llm.batches import lists
+from doorplate.llm.batches import lists, offsets_of
 from doorplate.llm.corpus import stored
 from doorplate.llm.cover_tree import SLACK, CoverTree
 from doorplate.llm.union_find import union, with_root
@@ -35,7 +37,9 @@ from doorplate.session import materialize
 SHARD_SIZE = 4096
 LANDMARKS = 1024
 FAN_OUT = 16
+TILE_BYTES = 64 << 20
 
+_TILE = ("dimensions", "tile_a", "tile_b")
 _TREE = (
     "dimensions int, shard bigint, node array<bigint>, copies array<bigint>, points array<double>, "
     "start array<bigint>, stop array<bigint>, radius array<double>, first_child array<bigint>, n_children array<bigint>"
@@ -50,7 +54,8 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, shard_siz
     rows = _directions(vectors)
     distinct = stored(rows.where("unit IS NOT NULL").groupBy("node", "unit").agg(F.count("*").alias("copies")))
     trees = materialize(_shards(distinct, shard_size).groupBy("dimensions", "shard").applyInArrow(_tree_row, _TREE))
-    found = stored(_traversed(stored(_shard_pairs(trees, min_cosine)), trees, min_cosine))
+    deliveries = tile_deliveries(stored(_shard_pairs(trees, min_cosine)), shard_size)
+    found = stored(_traversed(deliveries, trees, min_cosine))
 
     forest = union(found.selectExpr("node AS a", "joins AS b"))
     nodes = with_root(found.groupBy("node").agg((F.sum("partners") - 1).alias("n_links")), forest)
@@ -142,22 +147,44 @@ def _shard_pairs(trees: DataFrame, min_cosine: float) -> DataFrame:
     return pairs
 
 
-def _traversed(pairs: DataFrame, trees: DataFrame, min_cosine: float) -> DataFrame:
-    """Per pair of shards and linked ``node``: its number of ``partners``, itself too, and a node it ``joins``."""
+def tile_deliveries(pairs: DataFrame, shard_size: int, tile_bytes: int = TILE_BYTES) -> DataFrame:
+    """One row per tile and ``shard`` that its pairs need, with the shards ``against`` which it is traversed there.
+
+    A tile's points fill at most ``tile_bytes``, unless two shards alone are larger. A small table gets smaller tiles,
+    about one per core.
+    """
+    per_side = math.ceil(math.sqrt(2 * pairs.sparkSession.sparkContext.defaultParallelism))
+    even_share = pairs.agg(F.zeroifnull(F.max("b"))).first()[0] // per_side + 1
+    side = f"greatest(least({tile_bytes}L DIV ({2 * 8 * shard_size}L * dimensions), {even_share}), 1)"
+    tiled = pairs.selectExpr("*", *(f"{shard} DIV {side} AS tile_{shard}" for shard in "ab"))
+    needed = tiled.withColumn("shard", F.explode(F.array_distinct(F.array("a", "b"))))
+    return needed.groupBy(*_TILE, "shard").agg(F.expr("collect_list(if(shard = a, b, NULL)) AS against"))
+
+
+def _traversed(deliveries: DataFrame, trees: DataFrame, min_cosine: float) -> DataFrame:
+    """Per tile and linked ``node``: its number of ``partners``, itself too, and a node that it ``joins``."""
 
     def traverse(rows: pa.Table) -> pa.Table:
         def arrays(name: str) -> list[np.ndarray]:
-            return [rows[name][side].values.to_numpy() for side in (0, len(rows) - 1)]
+            return [cell.values.to_numpy() for cell in rows[name]]
 
         width = rows["dimensions"][0].as_py()
-        left, right = (CoverTree(p.reshape(-1, width), *rest) for p, *rest in zip(*map(arrays, CoverTree._fields)))
+        grove = [CoverTree(p.reshape(-1, width), *rest) for p, *rest in zip(*map(arrays, CoverTree._fields))]
         nodes, copies = np.concatenate(arrays("node")), np.concatenate(arrays("copies"))
-        partners, roots = cover_tree.summarise_links(left, right, copies, min_cosine)
-        if len(rows) == 1:
-            partners = np.maximum(partners, copies)[: len(left.points)]
+        places = np.split(np.arange(len(nodes)), offsets_of(np.array([len(tree.points) for tree in grove]))[1:-1])
+        row_of = {shard: row for row, shard in enumerate(rows["shard"].to_pylist())}
+        partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for a, against in enumerate(rows["against"].to_pylist()):
+            for b in map(row_of.get, against):
+                both = np.concatenate([places[a], places[b]])
+                counts, joins = cover_tree.summarise_links(grove[a], grove[b], copies[both], min_cosine)
+                roots = cover_tree.united(roots, both, both[joins])
+                if a == b:
+                    partners[places[a]] += np.maximum(counts, copies[both])[: len(places[a])]
+                else:
+                    partners[both] += counts
         linked = np.flatnonzero(partners)
         return pa.table({"node": nodes[linked], "partners": partners[linked], "joins": nodes[roots[linked]]})
 
-    wanted = pairs.withColumn("shard", F.explode(F.array_distinct(F.array("a", "b"))))
-    both = wanted.join(trees, ["dimensions", "shard"]).groupBy("dimensions", "a", "b")
-    return both.applyInArrow(traverse, "node bigint, partners bigint, joins bigint")
+    tiles = deliveries.join(trees.hint("merge"), ["dimensions", "shard"]).groupBy(*_TILE)
+    return tiles.applyInArrow(traverse, "node bigint, partners bigint, joins bigint")

@@ -1,8 +1,12 @@
+from collections import Counter
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from doorplate.llm import cover_tree, embedding_dedup
+from doorplate.session import small_frame
 from tests.llm.support import collected, in_order, roots_by_brute_force, smallest_ids
 
 
@@ -79,5 +83,17 @@ def test_links_and_components_over_many_shards_equal_brute_force(spark):
     assert collected(found) == in_order(expected)
 
 
+def test_tiles_cover_each_pair_of_shards_once_and_share_their_trees(spark):
+    pairs = list(combinations_with_replacement(range(120), 2))
+    given = small_frame(spark, [(64, a, b) for a, b in pairs], "dimensions int, a bigint, b bigint")
+    eight_shards = 8 * 100 * 64 * 8
+    rows = embedding_dedup.tile_deliveries(given, 100, eight_shards).collect()
+    delivered = {(row.tile_a, row.tile_b, row.shard) for row in rows}
+    assert sorted((row.shard, b) for row in rows for b in row.against) == pairs
+    assert all((row.tile_a, row.tile_b, b) in delivered for row in rows for b in row.against)
+    assert max(Counter((row.tile_a, row.tile_b) for row in rows).values()) == 8
+    assert len(rows) == 120 * 120 // 4
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert collected(embedding_dedup.find_similar_vectors(vectors(spark, [], []))) == []
