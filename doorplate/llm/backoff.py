@@ -35,9 +35,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.llm.batches import byte_strings, offsets_of, raw_bytes, text_slices, word_hashes
+from doorplate.llm.batches import byte_strings, offsets_of, raw_bytes, runs, text_slices, word_hashes
 from doorplate.llm.corpus import doc_id, stored, whole_text
-from doorplate.llm.ngrams import ngram_hashes, run_offsets, stable_order
+from doorplate.llm.ngrams import ngram_hashes, stable_order
 from doorplate.session import tuned
 
 BLOCK_BYTES = 4 << 20
@@ -113,9 +113,9 @@ def _block_counts(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
         for batch in batches:
             for row, documents in enumerate(batch["documents"]):
                 ordered = np.sort(ngram_hashes(*word_hashes(_unpacked(documents)["text"]), n)[0])
-                runs = run_offsets(ordered)
-                counts = np.diff(runs).astype(np.int32) * batch["counted"][row].as_py()
-                yield _dealt(batch["block"][row], batch["scored"][row], ordered[runs[:-1]], counts, partitions)
+                edges = runs(ordered)
+                counts = np.diff(edges).astype(np.int32) * batch["counted"][row].as_py()
+                yield _dealt(batch["block"][row], batch["scored"][row], ordered[edges[:-1]], counts, partitions)
 
     return blocks.mapInArrow(explode, _DEALT)
 
@@ -123,7 +123,7 @@ def _block_counts(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
 def _dealt(block: pa.Scalar, scored: pa.Scalar, ngrams: np.ndarray, counts: np.ndarray, ranges: int) -> pa.RecordBatch:
     """Ordered n-grams as one row per range of hashes. Any multiple of ``ranges`` cuts these ranges further."""
     partition = ((ngrams >> 32) * np.uint64(ranges) >> 32).view(np.int64)
-    cuts = run_offsets(partition)
+    cuts = runs(partition)
     return pa.record_batch(
         {
             "block": pa.repeat(block, len(cuts) - 1),
@@ -144,11 +144,11 @@ class _CountTable:
         counts = counts.view(np.int64 if len(counts) == len(ngrams) else np.int32)
         ngrams, self._cuts = ngrams.view(np.uint64), cuts // 8
         by_hash, self._entries = stable_order(ngrams), np.empty(len(ngrams), np.int64)
-        runs = run_offsets(ngrams[by_hash])
-        self._entries[by_hash] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+        edges = runs(ngrams[by_hash])
+        self._entries[by_hash] = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
         self._senders = rows.select(["block", "scored", "partition"])
         self._occurrences = np.diff(offsets_of(counts)[self._cuts])
-        self.ngrams, self.counts = ngrams[by_hash[runs[:-1]]], np.bincount(self._entries, counts).astype(np.int64)
+        self.ngrams, self.counts = ngrams[by_hash[edges[:-1]]], np.bincount(self._entries, counts).astype(np.int64)
 
     def joined(self, totals: np.ndarray) -> pa.Table:
         """Each of the rows with its share of ``totals``, which has one number per n-gram of this table."""
@@ -197,9 +197,9 @@ def _scores(
         by_hash = stable_order(ngrams)
         ngrams, places = ngrams[by_hash], ends[by_hash]
         totals = raw_bytes(found["totals"].filter(found["n"].to_numpy() == n).combine_chunks())[0].view(np.int64)
-        own = np.diff(run_offsets(ngrams, owner[places]))
+        own = np.diff(runs(ngrams, owner[places]))
         counts = np.zeros(len(words), np.int64)
-        counts[places] = np.repeat(totals, np.diff(run_offsets(ngrams))) - leave_out * np.repeat(own, own)
+        counts[places] = np.repeat(totals, np.diff(runs(ngrams))) - leave_out * np.repeat(own, own)
         return counts, ends
 
     shorter, _ = counts_by_last_word(1)

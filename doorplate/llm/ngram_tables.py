@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.llm.batches import text_slices, word_hashes
+from doorplate.llm.batches import runs, text_slices, word_hashes
 from doorplate.llm.corpus import doc_id, row_key, stored, whole_text
-from doorplate.llm.ngrams import ngram_hashes, run_offsets, stable_order
+from doorplate.llm.ngrams import ngram_hashes, stable_order
 from doorplate.operators.joins import lookup
 
 _SLICE_BYTES = 1 << 20
@@ -83,8 +83,8 @@ def _exploded(docs: DataFrame, order: int) -> DataFrame:
             for n in range(1, order + 1):
                 hashes, ends = ngram_hashes(words, offsets, n)
                 by_hash = stable_order(hashes)
-                runs = run_offsets(hashes[by_hash], owner[ends[by_hash]])
-                firsts = by_hash[runs[:-1]]
+                edges = runs(hashes[by_hash], owner[ends[by_hash]])
+                firsts = by_hash[edges[:-1]]
                 yield pa.record_batch(
                     {
                         "row_key": batch["row_key"].take(owner[ends[firsts]]),
@@ -92,7 +92,7 @@ def _exploded(docs: DataFrame, order: int) -> DataFrame:
                         "ngram": hashes[firsts].view(np.int64),
                         "context": shorter[ends[firsts] - 1],
                         "fallback": shorter[ends[firsts]],
-                        "times": np.diff(runs),
+                        "times": np.diff(edges),
                     }
                 )
                 shorter[ends] = hashes.view(np.int64)

@@ -21,10 +21,3 @@ def stable_order(hashes: np.ndarray) -> np.ndarray:
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
     nearly = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
     return nearly[np.argsort(hashes[nearly], kind="stable")]
-
-
-def run_offsets(*columns: np.ndarray) -> np.ndarray:
-    """The offsets of the runs of equal rows in sorted columns."""
-    changes = np.ones(len(columns[0]) + 1, bool)
-    changes[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(changes)
