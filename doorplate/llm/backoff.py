@@ -35,7 +35,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.llm.batches import byte_strings, offsets_of, raw_bytes, runs, text_slices, word_hashes
+from doorplate.llm.batches import (
+    byte_strings,
+    offsets_of,
+    raw_bytes,
+    release_freed_memory,
+    runs,
+    text_slices,
+    word_hashes,
+)
 from doorplate.llm.corpus import doc_id, stored, whole_text
 from doorplate.llm.ngrams import ngram_hashes, stable_order
 from doorplate.session import tuned
@@ -43,11 +51,17 @@ from doorplate.session import tuned
 BLOCK_BYTES = 4 << 20
 FAN_OUT = 256
 
+_HASHED_BYTES = 1 << 18
 _DEALT = "block bigint, scored boolean, partition bigint, ngrams binary, counts binary"
 _ANSWERED = "block bigint, scored boolean, partition bigint, totals binary, occurrences bigint"
 
-# Rows hold up to megabytes, so Parquet has to check its page and group sizes after each of them.
-_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
+# Rows hold up to megabytes, so Parquet has to check its page and group sizes after each of them. A task sorts all its
+# rows in memory before the first group is counted, so it is given only a few groups.
+_LARGE_ROWS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(16 << 20),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(24 << 20),
+}
 
 
 def score_documents(
@@ -97,6 +111,7 @@ def _blocks(docs: DataFrame, size: int, counted: bool, scored: bool) -> DataFram
             with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                 stream.write_batch(batch)
             yield pa.record_batch({"documents": [sink.getvalue().to_pybytes()]})
+        release_freed_memory()
 
     packed = docs.select(doc_id(), whole_text()).mapInArrow(pack, "documents binary")
     return packed.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
@@ -112,10 +127,12 @@ def _block_counts(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, documents in enumerate(batch["documents"]):
-                ordered = np.sort(ngram_hashes(*word_hashes(_unpacked(documents)["text"]), n)[0])
+                slices = text_slices([_unpacked(documents)], _HASHED_BYTES)
+                ordered = np.sort(np.concatenate([ngram_hashes(*word_hashes(some["text"]), n)[0] for some in slices]))
                 edges = runs(ordered)
                 counts = np.diff(edges).astype(np.int32) * batch["counted"][row].as_py()
                 yield _dealt(batch["block"][row], batch["scored"][row], ordered[edges[:-1]], counts, partitions)
+        release_freed_memory()
 
     return blocks.mapInArrow(explode, _DEALT)
 
