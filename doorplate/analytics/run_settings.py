@@ -50,7 +50,8 @@ def compare(
     sales = materialize(sales.select("transaction_uid", *cascade.SALE_ADDRESS, *facts))
 
     matches = cascade.match(sales, certificates, edits=edits)
-    chosen = matches.choices(sales.select("transaction_uid", *facts), certificates).where("certificate_id IS NOT NULL")
+    chosen = matches.choices(sales.select("transaction_uid", "postcode", *facts), certificates)
+    chosen = chosen.where("certificate_id IS NOT NULL")
     passed = _names_where({name: setting.bounds.passed() for name, setting in settings.items()})
     measured = pricing.with_ratios(chosen)
     matched = materialize(measured.select("sale_year", "settings", "priceper", passed.alias("passed")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorplate.operators.joins import occurring_in
-from doorplate.session import concurrently, figures, new_workspace, small_frame
+from doorplate.session import COMPRESSION, concurrently, figures, new_workspace, small_frame
 from doorplate.sources.files import Files
 
 DELETED = "_deleted"
@@ -193,7 +193,8 @@ class Store:
             # Rebalancing gives each bucket a few large files, and spreads one that holds a huge postcode over many
             # tasks.
             rows, partition_by = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET), [_BUCKET]
-        rows.write.parquet(f"{self.root}/{name}/{version}", partitionBy=list(partition_by) or None)
+        folder = f"{self.root}/{name}/{version}"
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression=COMPRESSION)
         return version
 
     def _versions(self, name: str) -> list[str]:
