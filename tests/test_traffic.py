@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from doorplate.models import match_scorer
-from doorplate.operators import cascade, cleaning, joins
+from doorplate.models import match_scorer, rule_mining
+from doorplate.operators import blocks, cascade, cleaning, joins
 from doorplate.plans import linkage, preparation
 from doorplate.rules.model import Rule, key
 from doorplate.session import materialize_all, tuned
@@ -51,6 +51,13 @@ def street(spark):
     return sales, certificates_frame(spark, [certificate(1, "12", "High Street"), certificate(2, "14", "High St")])
 
 
+@pytest.fixture(scope="module")
+def all_tiers(street):
+    matches = cascade.match(*street, RULES, all_tiers=True)
+    matches.members()
+    return matches
+
+
 def test_the_keys_of_ordinary_postcodes_are_not_shuffled(street, shuffles):
     assert rows(cascade.link(*street, RULES)) == [("a", 1, 1, 1), ("b", 2, 2, 2)]
     assert shuffles and not carrying(shuffles, "bits0")
@@ -80,3 +87,19 @@ def test_merging_only_possible_copies_gives_the_same_rows(spark, monkeypatch, wo
     merges = cleaning.merge_copies, cleaning.merge_rare_copies
     whole, sifted = (rows(merge(records, ["line", "area"], "uid")) for merge in merges)
     assert len(whole) == 400 and repr(sifted) == repr(whole)
+
+
+def test_more_records_get_more_tasks_and_a_crowded_postcode_is_set_apart(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "RECORDS_PER_TASK", 500)
+    monkeypatch.setattr(blocks, "_MIN_RECORDS_PER_TASK", 100)
+    for count in (6_000, 24_000):
+        records = spark.range(count).selectExpr("if(id % 3 = 0, '', string(id DIV 9)) AS postcode")
+        found = blocks.Blocks.of(records, crowded_above=100)
+        per_task = [size for (size,) in rows(found.dealt(records).groupBy(F.spark_partition_id()).count(), "count")]
+        assert max(per_task) < 750 and sum(per_task) == 2 * found.crowded(records).count() == 2 * count // 3
+
+
+def test_streets_are_told_apart_with_one_shuffle_of_the_hits(all_tiers, shuffles):
+    told_apart = rule_mining._rules_that_tell_streets_apart(all_tiers)
+    assert len(carrying(shuffles + shuffled_columns(told_apart), "high")) == 1
+    assert rows(told_apart) == [(1, 0.0), (2, 0.0)]
