@@ -20,7 +20,7 @@ from doorplate.operators.cleaning import SALE_CONTENT, SaleScope
 from doorplate.operators.joins import in_postcodes_of, lookup
 from doorplate.operators.pricing import NO_BOUNDS, QualityBounds
 from doorplate.operators.quantiles import exact_quantiles
-from doorplate.session import materialize
+from doorplate.session import materialize_all, materialize_sized
 
 
 class RunSettings(NamedTuple):
@@ -43,18 +43,18 @@ def compare(
 ) -> DataFrame:
     """Per setting and year: the linkable sales, those matched, those published, and their median unit price."""
     admitted = _names_where({name: setting.scope.admits() for name, setting in settings.items()})
-    distinct = cleaning.merge_copies(raw_sales, SALE_CONTENT, "transaction_uid").withColumn("settings", admitted)
-    certificates = materialize(certificates)
-    sales = in_postcodes_of(cleaning.conform_sales(distinct.where(F.size("settings") > 0)), certificates)
+    distinct = cleaning.merge_rare_copies(raw_sales, SALE_CONTENT, "transaction_uid").withColumn("settings", admitted)
+    sales = cleaning.conform_sales(distinct.where(F.size("settings") > 0))
     facts = ["dateoftransfer", "sale_year", "price", "settings"]
-    sales = materialize(sales.select("transaction_uid", *cascade.SALE_ADDRESS, *facts))
+    sales = sales.select("transaction_uid", *cascade.SALE_ADDRESS, *facts)
+    sales, certificates = materialize_all(sales, certificates, sized=True)
 
-    matches = cascade.match(sales, certificates, edits=edits)
+    matches = cascade.match(sales, certificates, edits=edits, stored=True)
     chosen = matches.choices(sales.select("transaction_uid", "postcode", *facts), certificates)
-    chosen = chosen.where("certificate_id IS NOT NULL")
+    chosen, sales = chosen.where("certificate_id IS NOT NULL"), in_postcodes_of(sales, certificates)
     passed = _names_where({name: setting.bounds.passed() for name, setting in settings.items()})
     measured = pricing.with_ratios(chosen)
-    matched = materialize(measured.select("sale_year", "settings", "priceper", passed.alias("passed")))
+    matched = materialize_sized(measured.select("sale_year", "settings", "priceper", passed.alias("passed")))
 
     group = ["setting", "sale_year"]
     everyone, matched = (rows.withColumn("setting", F.explode("settings")) for rows in (sales, matched))

@@ -15,7 +15,7 @@ from doorplate.operators.joins import lookup, occurring_in
 from doorplate.operators.ordering import uniform_sample
 from doorplate.operators.pricing import QualityBounds
 from doorplate.plans.linkage import edits, link_sales_to_certificates, link_stored_tables
-from doorplate.plans.preparation import clean_certificates, cleaned
+from doorplate.plans.preparation import cleaned, cleaned_for_storing
 from doorplate.session import concurrently, materialize, materialize_all, materialize_sized
 from doorplate.sources.exports import PUBLISHED_HEADERS, write_prices
 from doorplate.sources.store import Store
@@ -104,7 +104,7 @@ def compare_run_settings(
     spark: SparkSession, data_dir: str, settings: Mapping[str, RunSettings] = run_settings.ONE_CHANGE_EACH
 ) -> DataFrame:
     """How other filters and bounds would move each year's match count and median unit price."""
-    raw_sales, certificates = read_table(spark, data_dir, "price_paid"), clean_certificates(spark, data_dir)
+    raw_sales, (_, certificates) = read_table(spark, data_dir, "price_paid"), cleaned_for_storing(spark, data_dir)
     return run_settings.compare(raw_sales, certificates, edits(spark, data_dir), settings)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from doorplate.analytics import run_settings
 from doorplate.models import match_scorer, rule_mining
 from doorplate.operators import blocks, cascade, cleaning, joins
 from doorplate.plans import linkage, preparation
@@ -103,3 +104,12 @@ def test_streets_are_told_apart_with_one_shuffle_of_the_hits(all_tiers, shuffles
     told_apart = rule_mining._rules_that_tell_streets_apart(all_tiers)
     assert len(carrying(shuffles + shuffled_columns(told_apart), "high")) == 1
     assert rows(told_apart) == [(1, 0.0), (2, 0.0)]
+
+
+def test_settings_are_compared_without_shuffling_the_timelines(spark, street, shuffles, monkeypatch):
+    match = cascade.match
+    monkeypatch.setattr(cascade, "match", lambda *tables, **options: match(*tables, RULES, **options))
+    sales = frame(spark, "price_paid", [sale("a"), sale("c", paon="16"), sale("d", postcode="ZZ9 9ZZ")])
+    compared = run_settings.compare(sales, street[1], cascade.Edits(), {"default": run_settings.RunSettings()})
+    assert rows(compared, "total", "matched") == [(2, 1)]
+    assert not carrying(shuffles, "entries") and not carrying(shuffles, "met")
