@@ -16,7 +16,7 @@ from doorplate.operators.ordering import uniform_sample
 from doorplate.operators.pricing import QualityBounds
 from doorplate.plans.linkage import edits, link_sales_to_certificates, link_stored_tables
 from doorplate.plans.preparation import cleaned, cleaned_for_storing
-from doorplate.session import concurrently, materialize, materialize_all, materialize_sized
+from doorplate.session import concurrently, materialize_all, materialize_sized
 from doorplate.sources.exports import PUBLISHED_HEADERS, write_prices
 from doorplate.sources.store import Store
 from doorplate.sources.tables import read_table
@@ -88,14 +88,15 @@ def publish_with_archive(
 ) -> DataFrame:
     """Link, choose, filter and export with the certificates of an older export as well as the current ones."""
     store = Store(spark, workspace)
-    sales, current = cleaned(spark, data_dir)
+    sales, current = cleaned_for_storing(spark, data_dir)
     delivered = merging.current_certificates(read_table(spark, data_dir, "certificates"))
     archived = merging.missing_from_archive(delivered, read_table(spark, data_dir, "certificate_archive"))
     _, certificates = store.write_all({"sales": sales, "certificates": merging.with_archived(current, archived)})
     link_stored_tables(store, edits(spark, data_dir))
     records = certificates.select("certificate_id", "origin", "record_id", "inspectiondate")
     prices = lookup(pricing.price(_stored_choices(store), bounds), records, ["certificate_id"], "inner")
-    prices = materialize(prices.select("transaction_uid", "origin", "record_id", "inspectiondate", *PUBLISHED_HEADERS))
+    columns = ["transaction_uid", "origin", "record_id", "inspectiondate", *PUBLISHED_HEADERS]
+    prices = materialize_sized(prices.select(*columns))
     store.export("prices", partial(write_prices, prices))
     return prices
 

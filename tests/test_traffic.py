@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from doorplate.analytics import run_settings
 from doorplate.models import match_scorer, rule_mining
 from doorplate.operators import blocks, cascade, cleaning, joins
-from doorplate.plans import linkage, preparation
+from doorplate.plans import linkage, preparation, prices
 from doorplate.rules.model import Rule, key
 from doorplate.session import materialize_all, tuned
 from tests.support import certificate, certificates_frame, frame, plan_nodes, rows, sale, sales_frame
@@ -90,6 +90,28 @@ def test_merging_only_possible_copies_gives_the_same_rows(spark, monkeypatch, wo
     assert len(whole) == 400 and repr(sifted) == repr(whole)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        prices.publish_with_archive,
+    ],
+)
+def test_only_possible_copies_are_shuffled_on_the_way_to_the_cascade(spark, awkward_dir, monkeypatch, job):
+    frames = []
+
+    def stopping(writer, *arguments, **options):
+        frames.append(writer._df)
+        raise InterruptedError
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    with pytest.raises(InterruptedError):
+        job(spark, awkward_dir)
+    (sales,) = (stored for stored in frames if "transaction_uid" in stored.columns)
+    names = [name for name, _ in plan_nodes(sales)]
+    assert shuffled_columns(sales)[0] == {"_content", "count"}
+    assert names.index("BroadcastHashJoin") < names.index("SortAggregate")
+
+
 def test_more_records_get_more_tasks_and_a_crowded_postcode_is_set_apart(spark, monkeypatch):
     monkeypatch.setattr(blocks, "RECORDS_PER_TASK", 500)
     monkeypatch.setattr(blocks, "_MIN_RECORDS_PER_TASK", 100)
