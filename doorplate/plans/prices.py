@@ -114,10 +114,15 @@ def traced_prices(spark: SparkSession, data_dir: str, bounds: QualityBounds = Qu
 
     Unlike the export this stores no linked pairs, so it stays linear even where one address crowds both tables.
     """
-    sales, certificates = materialize_all(*cleaned(spark, data_dir), sized=True)
+    sales, certificates = materialize_all(*cleaned_for_storing(spark, data_dir), sized=True)
     matches = cascade.match(sales, certificates, edits=edits(spark, data_dir), stored=True)
-    rules = matches.first_rules().selectExpr("transaction_uid", "tier", "int(rule_no) AS first_rule")
-    return pricing.price(matches.choices(sales, certificates), bounds).join(rules, "transaction_uid")
+
+    def traced(part: cascade.Part) -> DataFrame:
+        sale = ["transaction_uid", "block"]
+        rules = part.first_rules().selectExpr(*sale, "tier", "int(rule_no) AS first_rule")
+        return pricing.price(part.choices(sales, certificates), bounds).join(rules, sale)
+
+    return matches.by_postcode(traced)
 
 
 def audit_contested_links(

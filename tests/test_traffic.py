@@ -135,3 +135,12 @@ def test_settings_are_compared_without_shuffling_the_timelines(spark, street, sh
     compared = run_settings.compare(sales, street[1], cascade.Edits(), {"default": run_settings.RunSettings()})
     assert rows(compared, "total", "matched") == [(2, 1)]
     assert not carrying(shuffles, "entries") and not carrying(shuffles, "met")
+
+
+def test_first_rules_join_the_choices_without_a_shuffle_of_either(street, all_tiers, shuffles):
+    traced = all_tiers.by_postcode(
+        lambda part: part.choices(*street).join(part.first_rules(), ["transaction_uid", "block"])
+    )
+    assert rows(traced, "transaction_uid", "certificate_id", "rule_no") == [("a", 1, 1), ("b", 2, 2)]
+    assert shuffles and not carrying(shuffles, "outcome")
+    assert not carrying(carrying(shuffles, "tier"), "transaction_uid")
