@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.operators.joins import lookup
+from doorplate.operators.joins import lookup, possibly_in
 from doorplate.session import materialize_sized
 
 ADDRESS_NUMBERS = "array_join(regexp_extract_all(saon || ' ' || paon, '[0-9]+', 0), ' ')"
@@ -22,9 +22,9 @@ def contested_links(links: DataFrame, sales: DataFrame) -> DataFrame:
     """
     numbers = sales.selectExpr("transaction_uid", f"{ADDRESS_NUMBERS} AS address_numbers")
     numbered = materialize_sized(lookup(links, numbers, ["transaction_uid"], "inner"))
-    claims = numbered.groupBy(*_CLAIM).agg(F.min("tier").alias("own_tier"))
-    contests = (
-        claims.groupBy("certificate_id", "own_tier")
+    contests = materialize_sized(
+        _claims(numbered)
+        .groupBy("certificate_id", "own_tier")
         .count()
         .groupBy("certificate_id")
         .agg(
@@ -34,9 +34,14 @@ def contested_links(links: DataFrame, sales: DataFrame) -> DataFrame:
         )
         .where("claims > 1")
     )
-    standings = lookup(claims, contests, ["certificate_id"], "inner").selectExpr(
+    numbered = possibly_in(numbered, contests, ["certificate_id"])
+    standings = lookup(_claims(numbered), contests, ["certificate_id"], "inner").selectExpr(
         *_CLAIM,
         "claims",
         "CASE WHEN own_tier > lowest_tier THEN 'outranked' WHEN leaders > 1 THEN 'tied' ELSE 'leading' END AS standing",
     )
     return lookup(numbered, standings, _CLAIM, "inner")
+
+
+def _claims(numbered: DataFrame) -> DataFrame:
+    return numbered.groupBy(*_CLAIM).agg(F.min("tier").alias("own_tier"))

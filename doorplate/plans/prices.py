@@ -11,7 +11,7 @@ from doorplate.analytics import contests, diagnostics, run_settings
 from doorplate.analytics.run_settings import RunSettings
 from doorplate.operators import cascade, first_tier, merging, pricing
 from doorplate.operators.choice import choose_from_links
-from doorplate.operators.joins import lookup, occurring_in
+from doorplate.operators.joins import lookup, occurring_in, possibly_in
 from doorplate.operators.ordering import uniform_sample
 from doorplate.operators.pricing import QualityBounds
 from doorplate.plans.linkage import edits, link_sales_to_certificates, link_stored_tables
@@ -132,6 +132,7 @@ def audit_contested_links(
     store, pair = Store(spark, workspace), ["transaction_uid", "certificate_id"]
     links, sales = link_sales_to_certificates(spark, data_dir, store.root), store.read("sales")
     contested = materialize_sized(contests.contested_links(links, sales))
+    sales, links = (possibly_in(rows, contested, pair[:1]) for rows in (sales, links))
     choices = choose_from_links(sales, occurring_in(links, contested, pair[:1]), store.read("certificates"))
     published = pricing.price(choices, bounds).selectExpr(*pair, "true AS published")
     return contested.join(published, pair, "left").fillna({"published": False})

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from doorplate.analytics import run_settings
+from doorplate.analytics import contests, run_settings
 from doorplate.models import match_scorer, rule_mining
 from doorplate.operators import blocks, cascade, cleaning, joins
 from doorplate.plans import linkage, preparation, prices
@@ -144,3 +144,10 @@ def test_first_rules_join_the_choices_without_a_shuffle_of_either(street, all_ti
     assert rows(traced, "transaction_uid", "certificate_id", "rule_no") == [("a", 1, 1), ("b", 2, 2)]
     assert shuffles and not carrying(shuffles, "outcome")
     assert not carrying(carrying(shuffles, "tier"), "transaction_uid")
+
+
+def test_uncontested_links_are_sifted_out_before_claims_are_weighed(spark, street, shuffles):
+    links = spark.sql("VALUES ('a', 1L, 1), ('b', 1L, 2), ('c', 2L, 1) AS t(transaction_uid, certificate_id, tier)")
+    contested = contests.contested_links(links, street[0])
+    assert "BroadcastHashJoin" in dict(plan_nodes(contested))
+    assert rows(contested, "transaction_uid", "standing") == [("a", "leading"), ("b", "outranked")]
