@@ -8,17 +8,18 @@ from doorplate.analytics import link_reports, rule_sets
 from doorplate.operators import cascade, first_tier
 from doorplate.operators.joins import in_postcodes_of, occurring_in
 from doorplate.plans.linkage import edits, own_rule_hits, own_rules
-from doorplate.plans.preparation import cleaned
+from doorplate.plans.preparation import cleaned, cleaned_for_storing
 from doorplate.session import materialize_all
 from doorplate.sources.tables import read_table
 
 
 def match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of sales that get a certificate from the full cascade, by year and property type."""
-    sales, certificates = cleaned(spark, data_dir)
+    sales, certificates = cleaned_for_storing(spark, data_dir)
     sales = sales.select("transaction_uid", *cascade.SALE_ADDRESS, "dateoftransfer", "sale_year")
     sales, certificates = materialize_all(sales, certificates, sized=True)
     matches = cascade.match(sales, certificates, edits=edits(spark, data_dir), stored=True)
+    sales = sales.select("transaction_uid", "postcode", "propertytype", "dateoftransfer", "sale_year")
     return link_reports.match_rate(in_postcodes_of(sales, certificates), matches.choices(sales, certificates))
 
 

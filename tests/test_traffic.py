@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from doorplate.analytics import contests, run_settings
 from doorplate.models import match_scorer, rule_mining
 from doorplate.operators import blocks, cascade, cleaning, joins
-from doorplate.plans import linkage, preparation, prices
+from doorplate.plans import link_quality, linkage, preparation, prices
 from doorplate.rules.model import Rule, key
 from doorplate.session import materialize_all, tuned
 from tests.support import certificate, certificates_frame, frame, plan_nodes, rows, sale, sales_frame
@@ -94,6 +94,7 @@ def test_merging_only_possible_copies_gives_the_same_rows(spark, monkeypatch, wo
     "job",
     [
         prices.publish_with_archive,
+        link_quality.match_rate_by_year,
     ],
 )
 def test_only_possible_copies_are_shuffled_on_the_way_to_the_cascade(spark, awkward_dir, monkeypatch, job):
