@@ -79,7 +79,7 @@ def rule_yield(matches: Matches) -> DataFrame:
 
     No links are formed. Sales that hit the same groups of certificates make one case, which is counted once.
     """
-    members = materialize(matches.members())
+    members = matches.members()
     sizes = members.groupBy(*KEY_GROUP).agg(F.count("*").alias("size"))
     cases = materialize(
         lookup(matches.weighted(matches.address_hits()), sizes, KEY_GROUP, "inner")

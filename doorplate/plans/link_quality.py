@@ -25,7 +25,7 @@ def match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the 251 rules contributes to the full cascade."""
-    return link_reports.rule_yield(cascade.match(*cleaned(spark, data_dir), edits=edits(spark, data_dir)))
+    return link_reports.rule_yield(cascade.match(*cleaned_for_storing(spark, data_dir), edits=edits(spark, data_dir)))
 
 
 def evaluate_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
