@@ -97,7 +97,8 @@ def link_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cascade with the user's own rules, read from the table ``match_rules``."""
-    return cascade.link(*cleaned(spark, data_dir), own_rules(spark, data_dir)).withColumnRenamed("rule_no", "rule_id")
+    links = cascade.link(*cleaned_for_storing(spark, data_dir), own_rules(spark, data_dir))
+    return links.withColumnRenamed("rule_no", "rule_id")
 
 
 def route_unmatched_sales(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
