@@ -114,7 +114,7 @@ def route_unmatched_sales(spark: SparkSession, data_dir: str, workspace: str | N
 
 def unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the full cascade leaves without a certificate, with the reason, for clerical follow-up."""
-    matches = cascade.match(*cleaned(spark, data_dir), edits=edits(spark, data_dir))
+    matches = cascade.match(*cleaned_for_storing(spark, data_dir), edits=edits(spark, data_dir))
     return link_reports.with_unmatched_reason(matches.unmatched(), matches.certificates)
 
 
