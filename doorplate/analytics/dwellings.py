@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from doorplate.analytics.kernels import solve_year_levels
 from doorplate.functions.addresses import ADDRESS_KEY
-from doorplate.operators.cascade import ADDRESS_ID, Matches
+from doorplate.operators.blocks import lookup_in_block
+from doorplate.operators.cascade import ADDRESS_ID, Matches, Part
 from doorplate.operators.components import component_roots
-from doorplate.operators.joins import lookup
+from doorplate.operators.joins import lookup, sifted
 from doorplate.operators.matching import KEY_GROUP
 from doorplate.operators.pricing import QualityBounds
-from doorplate.session import materialize, materialize_all
+from doorplate.session import materialize_sized
 
 
 def _successions(records: DataFrame, dwelling: Sequence[str], day: str, of_the_day: Column) -> DataFrame:
@@ -88,24 +89,30 @@ def clusters(all_tiers: Matches) -> DataFrame:
     No pairs are formed. Each key group is represented by its smallest certificate, its anchor. A record has at most
     one anchor per rule and ties these together, so the components are found among the anchors alone.
     """
-    members = materialize(all_tiers.members())
-    anchors = members.groupBy(*KEY_GROUP).agg(F.min("certificate_id").alias("anchor"))
-
-    def anchored(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-        own_anchors = lookup(rows, anchors, KEY_GROUP, "inner").select(*ids, "anchor").distinct()
-        return own_anchors.groupBy(*ids).agg(F.min("anchor").alias("node"), F.collect_list("anchor").alias("anchors"))
-
-    addresses, certificates = materialize_all(
-        anchored(all_tiers.address_hits(), ADDRESS_ID), anchored(members, ["certificate_id"])
-    )
-    ties = addresses.select("node", "anchors").union(certificates.select("node", "anchors"))
-    roots = component_roots(ties.selectExpr("node AS a", "explode(anchors) AS b"))
-
-    records = all_tiers.per_sale(addresses).selectExpr("'sale' AS side", "transaction_uid AS record_id", "node")
-    records = records.union(certificates.selectExpr("'certificate'", "string(certificate_id)", "node"))
-    dwelling_id = F.coalesce("root", "node").alias("dwelling_id")
-    placed = materialize(lookup(records, roots, ["node"]).select("side", "record_id", dwelling_id))
+    records = all_tiers.by_postcode(_anchored_records)
+    roots = component_roots(records.selectExpr("node AS a", "explode(anchors) AS b"))
+
+    # Most records keep their smallest anchor, and need not be shuffled to learn that.
+    hashed = (rows.withColumn("node_hash", F.xxhash64("node")) for rows in (records, roots))
+    movable, unmoved = sifted(*hashed, "node_hash")
+    rooted = lookup(movable, roots, ["node"]).unionByName(unmoved, allowMissingColumns=True)
+    placed = materialize_sized(rooted.select("side", "record_id", F.coalesce("root", "node").alias("dwelling_id")))
     sizes = placed.groupBy("dwelling_id").agg(
         F.expr("count_if(side = 'sale') AS sale_count"), F.expr("count_if(side = 'certificate') AS certificate_count")
     )
     return lookup(placed, sizes, ["dwelling_id"], "inner")
+
+
+def _anchored_records(part: Part) -> DataFrame:
+    """Each sale and certificate that has hits, with its ``anchors`` and the smallest of them as its ``node``."""
+    anchors = part.members().groupBy(*KEY_GROUP, "block").agg(F.min("certificate_id").alias("anchor"))
+
+    def anchored(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+        by_record = lookup_in_block(rows, anchors, KEY_GROUP).groupBy(*ids, "block")
+        return by_record.agg(F.min("anchor").alias("node"), F.collect_set("anchor").alias("anchors"))
+
+    sales = part.per_sale(anchored(part.address_hits(), ADDRESS_ID))
+    certificates = anchored(part.members(), ["certificate_id"])
+    return sales.selectExpr("'sale' AS side", "transaction_uid AS record_id", "node", "anchors").union(
+        certificates.selectExpr("'certificate'", "string(certificate_id)", "node", "anchors")
+    )

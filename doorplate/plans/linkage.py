@@ -36,7 +36,7 @@ def own_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
 
 def own_rule_hits(spark: SparkSession, data_dir: str) -> cascade.Matches:
     """Every hit of the user's rules, whatever its tier."""
-    return cascade.match(*cleaned(spark, data_dir), own_rules(spark, data_dir), all_tiers=True)
+    return cascade.match(*cleaned_for_storing(spark, data_dir), own_rules(spark, data_dir), all_tiers=True)
 
 
 def link_stored_tables(store: Store, address_edits: Edits, rules: Sequence[Rule] = book.STANDARD_RULES) -> DataFrame:

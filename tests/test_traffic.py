@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from doorplate.analytics import contests, run_settings
+from doorplate.analytics import contests, dwellings, run_settings
 from doorplate.models import match_scorer, rule_mining
 from doorplate.operators import blocks, cascade, cleaning, joins
 from doorplate.plans import link_quality, linkage, preparation, prices
@@ -157,3 +157,8 @@ def test_uncontested_links_are_sifted_out_before_claims_are_weighed(spark, stree
     contested = contests.contested_links(links, street[0])
     assert "BroadcastHashJoin" in dict(plan_nodes(contested))
     assert rows(contested, "transaction_uid", "standing") == [("a", "leading"), ("b", "outranked")]
+
+
+def test_records_find_their_anchors_in_the_task_of_their_postcode(all_tiers, shuffles):
+    assert rows(dwellings.clusters(all_tiers), "record_id", "dwelling_id") == [("1", 1), ("2", 2), ("a", 1), ("b", 2)]
+    assert shuffles and not carrying(shuffles, "anchor")
