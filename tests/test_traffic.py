@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from doorplate.analytics import contests, dwellings, run_settings
+from doorplate.analytics import contests, dwellings, rule_sets, run_settings
 from doorplate.models import match_scorer, rule_mining
 from doorplate.operators import blocks, cascade, cleaning, joins
 from doorplate.plans import link_quality, linkage, preparation, prices
@@ -162,3 +162,8 @@ def test_uncontested_links_are_sifted_out_before_claims_are_weighed(spark, stree
 def test_records_find_their_anchors_in_the_task_of_their_postcode(all_tiers, shuffles):
     assert rows(dwellings.clusters(all_tiers), "record_id", "dwelling_id") == [("1", 1), ("2", 2), ("a", 1), ("b", 2)]
     assert shuffles and not carrying(shuffles, "anchor")
+
+
+def test_ablation_weighs_hits_without_shuffling_them_again(all_tiers, shuffles):
+    assert rows(rule_sets.ablation(all_tiers)) == [(1, 1, 0, 0), (2, 2, 1, 0)]
+    assert shuffles and not carrying(shuffles, "size")
