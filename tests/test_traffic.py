@@ -167,3 +167,8 @@ def test_records_find_their_anchors_in_the_task_of_their_postcode(all_tiers, shu
 def test_ablation_weighs_hits_without_shuffling_them_again(all_tiers, shuffles):
     assert rows(rule_sets.ablation(all_tiers)) == [(1, 1, 0, 0), (2, 2, 1, 0)]
     assert shuffles and not carrying(shuffles, "size")
+
+
+def test_rules_are_gathered_per_address_in_the_task_of_its_postcode(all_tiers, shuffles):
+    assert rows(rule_sets.greedy_order(all_tiers)) == [(1, 2, 2, 2)]
+    assert shuffles and not carrying(carrying(shuffles, "address_high"), "rules")
