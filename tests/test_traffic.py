@@ -101,6 +101,7 @@ def test_merging_only_possible_copies_gives_the_same_rows(spark, monkeypatch, wo
         linkage.link_sales_to_certificates,
         linkage.unmatched_sales,
         link_quality.evaluate_cascade,
+        linkage.link_units,
     ],
 )
 def test_only_possible_copies_are_shuffled_on_the_way_to_the_cascade(spark, awkward_dir, monkeypatch, job):
