@@ -7,11 +7,13 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from doorplate.llm import queries
 from doorplate.llm.corpus import stored
 from tests.llm.support import SCHEMA, SYLLABLES, as_given, collected, documents, numbered, odd_records, prose, record
+from tests.support import plan_nodes
 
 HEX = "0123456789abcdef" * 2
 FOOTER = prose("footer", 30)
@@ -42,6 +44,19 @@ def by_id(frame):
     return {row["doc_id"]: list(row.items())[1:] for row in frame.toArrow().to_pylist()}
 
 
+def test_lines_are_deduplicated_without_python_on_the_executors(spark, data_dir, monkeypatch):
+    nodes, write = [], DataFrameWriter.parquet
+
+    def writing(writer, *arguments, **options):
+        nodes.extend(plan_nodes(writer._df))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    shortened = queries.deduplicated_lines(spark, data_dir)
+    assert nodes and not [name for name, _ in nodes + plan_nodes(shortened) if "Python" in name or "Arrow" in name]
+    assert dict(by_id(shortened)[101])["removed_lines"] == [1]
+
+
 def test_findings_are_reported_as_counts_digests_and_places(spark, data_dir):
     secrets, personal = by_id(queries.secret_scans(spark, data_dir)), by_id(queries.personal_data(spark, data_dir))
     base = "assign:0:38,hex:6:38"
