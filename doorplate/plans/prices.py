@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorplate.analytics import contests, diagnostics, run_settings
 from doorplate.analytics.run_settings import RunSettings
 from doorplate.operators import cascade, first_tier, merging, pricing
+from doorplate.operators.blocks import with_block
 from doorplate.operators.choice import choose_from_links
 from doorplate.operators.joins import lookup, occurring_in, possibly_in
 from doorplate.operators.ordering import uniform_sample
@@ -120,7 +121,7 @@ def traced_prices(spark: SparkSession, data_dir: str, bounds: QualityBounds = Qu
     def traced(part: cascade.Part) -> DataFrame:
         sale = ["transaction_uid", "block"]
         rules = part.first_rules().selectExpr(*sale, "tier", "int(rule_no) AS first_rule")
-        return pricing.price(part.choices(sales, certificates), bounds).join(rules, sale)
+        return pricing.price(part.choices(sales, certificates), bounds).transform(with_block).join(rules, sale)
 
     return matches.by_postcode(traced)
 

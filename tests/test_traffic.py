@@ -154,6 +154,13 @@ def test_first_rules_join_the_choices_without_a_shuffle_of_either(street, all_ti
     assert not carrying(carrying(shuffles, "tier"), "transaction_uid")
 
 
+def test_prices_are_traced_in_the_task_of_their_postcode(spark, awkward_dir, shuffles, monkeypatch):
+    match = cascade.match
+    monkeypatch.setattr(cascade, "match", lambda *tables, **options: match(*tables, RULES, **options))
+    assert (1, 1) in rows(prices.traced_prices(spark, awkward_dir), "tier", "first_rule")
+    assert not carrying(shuffles, "priceper") and not carrying(shuffles, "first_rule")
+
+
 def test_uncontested_links_are_sifted_out_before_claims_are_weighed(spark, street, shuffles):
     links = spark.sql("VALUES ('a', 1L, 1), ('b', 1L, 2), ('c', 2L, 1) AS t(transaction_uid, certificate_id, tier)")
     contested = contests.contested_links(links, street[0])
