@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from doorplate.functions.text import all_of
 from doorplate.operators import timeline
 from doorplate.operators.blocks import lookup_in_block
-from doorplate.operators.joins import fingerprint, lookup, on_fingerprint
+from doorplate.operators.joins import fingerprint, on_fingerprint
 from doorplate.operators.timeline import nearest_from, nearest_until
 from doorplate.session import fenced
 
@@ -94,7 +94,7 @@ def choose(linked: DataFrame, sale_days: DataFrame) -> DataFrame:
     dateoftransfer. ``outcome`` names the step that decided.
 
     One hash aggregate over plain numbers settles every sale whose best date rank is not shared. Only the few others
-    look at their certificates again.
+    look at their certificates again. All joins have the same key, so the wide aggregate is never shuffled.
     """
     rank = _date_rank(_ORDERED_FACTS)
     # A whole id has no room beside a rank, but two ids differ if any of their pieces do.
@@ -111,28 +111,31 @@ def choose(linked: DataFrame, sale_days: DataFrame) -> DataFrame:
         f"{shared_dates} AS shared_dates",
         f"{shared_dates} OR {_best_is_shared('rank', _GAP_BITS)} AS shared_inspection",
     ]
-    ranked = on_fingerprint(linked, sale_days, SALE_ID).withColumn("rank", F.expr(rank))
-    # Both readers of the aggregate share one computation of it.
+    ranked = on_fingerprint(linked, sale_days.hint("merge"), SALE_ID).withColumn("rank", F.expr(rank))
+    # Both readers of the aggregate share the shuffles that lead to it.
     nearest = fenced(ranked.groupBy(*SALE_ID).agg(*map(F.expr, aggregates)), *SALE_ID)
 
     tied = nearest.where(f"shared_dates AND best_rank < {_UNUSABLE}").select(*SALE_ID, "dateoftransfer", "best_rank")
     # As an equality the rank would become a join key, and ``linked`` could not share its shuffle with the first join.
     broken = (
-        on_fingerprint(linked, tied, SALE_ID, "left_semi", f"{rank} - best_rank = 0")
+        on_fingerprint(linked, tied.hint("merge"), SALE_ID, "left_semi", f"{rank} - best_rank = 0")
         .selectExpr(*SALE_ID, f"{_ORDERED_FACTS} AS facts")
         .groupBy(*SALE_ID)
         .agg(F.expr(f"array({', '.join(_FINALISTS)}) AS finalists"))
         .selectExpr(*SALE_ID, f"{_BY_SIZE} AS by_size")
     )
-    return _decide(nearest.withColumn("nearest", F.expr(_ORDERED_FACTS)).join(broken, SALE_ID, "left"), SALE_ID)
+    nearest = nearest.withColumn("nearest", F.expr(_ORDERED_FACTS))
+    return _decide(on_fingerprint(nearest, broken.hint("merge"), SALE_ID, "left"), SALE_ID)
 
 
 def choose_from_links(sales: DataFrame, links: DataFrame, certificates: DataFrame) -> DataFrame:
     """Choose among the linked certificates of each linked sale. Its other columns are attached only afterwards."""
     sale_id = fingerprint(["string(transaction_uid)"], SALE_ID)
     sales, links = sales.selectExpr(*sale_id, "*"), links.selectExpr(*sale_id, "certificate_id")
-    linked = lookup(links, certificates.select(*FACTS), ["certificate_id"], "inner")
-    return sales.join(choose(linked, sales.select(*SALE_ID, "dateoftransfer")), SALE_ID).drop(*SALE_ID)
+    facts = certificates.select(*FACTS).withColumnRenamed("certificate_id", "_id")
+    linked = links.join(facts, F.expr("certificate_id <=> _id")).drop("_id")
+    chosen = choose(linked, sales.select(*SALE_ID, "dateoftransfer"))
+    return on_fingerprint(sales, chosen, SALE_ID).drop(*SALE_ID)
 
 
 def choose_from_groups(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from doorplate.analytics import contests, dwellings, rule_sets, run_settings
 from doorplate.models import match_scorer, rule_mining
-from doorplate.operators import blocks, cascade, cleaning, joins
+from doorplate.operators import blocks, cascade, choice, cleaning, joins
 from doorplate.plans import link_quality, linkage, preparation, prices
 from doorplate.rules.model import Rule, key
 from doorplate.session import materialize_all, tuned
@@ -181,3 +181,11 @@ def test_ablation_weighs_hits_without_shuffling_them_again(all_tiers, shuffles):
 def test_rules_are_gathered_per_address_in_the_task_of_its_postcode(all_tiers, shuffles):
     assert rows(rule_sets.greedy_order(all_tiers)) == [(1, 2, 2, 2)]
     assert shuffles and not carrying(carrying(shuffles, "address_high"), "rules")
+
+
+def test_the_best_candidates_of_stored_links_are_not_shuffled(spark, street, shuffles):
+    links = spark.sql("VALUES ('a', 1L), ('a', 2L), ('b', 2L) AS t(transaction_uid, certificate_id)")
+    chosen = choice.choose_from_links(*materialize_all(street[0], links, street[1], sized=True))
+    shuffled = shuffled_columns(chosen)
+    assert not carrying(shuffled, "shared_inspection") and not carrying(shuffled, "_hash")
+    assert rows(chosen, "transaction_uid", "certificate_id", "outcome") == [("a", 1, "order"), ("b", 2, "single")]
