@@ -12,6 +12,7 @@ from doorplate.operators import blocks, cascade, choice, cleaning, joins
 from doorplate.plans import link_quality, linkage, preparation, prices
 from doorplate.rules.model import Rule, key
 from doorplate.session import materialize_all, tuned
+from doorplate.sources.store import Store
 from tests.support import certificate, certificates_frame, frame, plan_nodes, rows, sale, sales_frame
 
 RULES = [Rule(1, 1, key("paon", "street"), key("add", drop=",")), Rule(2, 2, key("paon"), key("add1"))]
@@ -189,3 +190,12 @@ def test_the_best_candidates_of_stored_links_are_not_shuffled(spark, street, shu
     shuffled = shuffled_columns(chosen)
     assert not carrying(shuffled, "shared_inspection") and not carrying(shuffled, "_hash")
     assert rows(chosen, "transaction_uid", "certificate_id", "outcome") == [("a", 1, "order"), ("b", 2, "single")]
+
+
+def test_diagnostics_are_stored_without_shuffling_choices_or_metrics(spark, street, shuffles):
+    store, (sales, certificates) = Store(spark), street
+    links = spark.sql("VALUES ('a', 1L), ('a', 2L), ('b', 2L) AS t(transaction_uid, certificate_id)")
+    store.write_all({"sales": sales, "certificates": certificates, "links": links})
+    prices.publish_stored_tables(store)
+    assert shuffles and not carrying(shuffles, "shared_inspection") and not carrying(shuffles, "floorper")
+    assert rows(store.read("diagnostics"), "records") == [(2,)] * 20
