@@ -6,20 +6,26 @@ address without those finds all their pairs, with one row per record on either s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.functions.text import SPACE, has, literal
 from doorplate.operators import choice, timeline
-from doorplate.operators.joins import lookup
+from doorplate.operators.blocks import Blocks, tuned_for_blocks
+from doorplate.operators.cascade import CROWDED_ABOVE
+from doorplate.operators.joins import lookup, possibly_in
 from doorplate.rules.book import FIRST_TIER
-from doorplate.session import materialize
+from doorplate.session import materialize, materialize_all
 
 # Certificates that agree in these columns link to the same sales.
 ADDRESS = ["postcode", "key"]
 
+# All that the three rules read of a sale.
+SALE_ADDRESS = ["postcode", "saon", "paon", "street"]
+
 (_CERTIFICATE_KEY,) = {rule.certificate_key for rule in FIRST_TIER}
 _SALE_KEYS = {f"_key{rule.number}": rule.sale_key.sql for rule in FIRST_TIER}
 _LOWEST_RULE = f"CASE key {' '.join(f'WHEN _key{rule.number} THEN {rule.number}' for rule in FIRST_TIER)} END"
@@ -29,9 +35,12 @@ def _place(key: str) -> Column:
     return F.expr(f"xxhash64(postcode, regexp_replace({key}, {literal(f'[,{SPACE}]')}, ''))")
 
 
+def _keyed_sales(sales: DataFrame) -> DataFrame:
+    return sales.withColumns({name: F.expr(sql) for name, sql in _SALE_KEYS.items()})
+
+
 def _placed_sales(sales: DataFrame) -> DataFrame:
-    keyed = sales.withColumns({name: F.expr(sql) for name, sql in _SALE_KEYS.items()})
-    return keyed.withColumn("place", _place(max(_SALE_KEYS)))
+    return _keyed_sales(sales).withColumn("place", _place(max(_SALE_KEYS)))
 
 
 def _placed(by_address: DataFrame) -> DataFrame:
@@ -61,8 +70,17 @@ def _as_of(sales: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def link(sales: DataFrame, certificates: DataFrame) -> DataFrame:
-    """One row per linked pair."""
-    return meet(sales, certificate_keys(certificates)).select("transaction_uid", "certificate_id", "rule_no")
+    """One row per linked pair. A sale's address is shorter than its three keys, so they are built after the join."""
+    placed = _placed_sales(sales).select("place", "transaction_uid", *SALE_ADDRESS)
+    theirs = _placed(certificate_keys(certificates)).selectExpr("place", "certificate_id", "postcode AS theirs", "key")
+    met = placed.join(theirs, "place").where("postcode <=> theirs")
+    pairs = _keyed_sales(met).selectExpr("transaction_uid", "certificate_id", f"{_LOWEST_RULE} AS rule_no")
+    return pairs.where("rule_no IS NOT NULL")
+
+
+def possibly_linked(sales: DataFrame, certificates: DataFrame) -> DataFrame:
+    """All sales that link to any of a few certificates, and hardly any others, without shuffling the sales."""
+    return possibly_in(_placed_sales(sales), _placed(certificate_keys(certificates)), ["place"]).select(*sales.columns)
 
 
 def address_sizes(certificates: DataFrame) -> DataFrame:
@@ -129,3 +147,19 @@ def choose_on_timelines(sales: DataFrame, pages: DataFrame) -> DataFrame:
 def choose(sales: DataFrame, certificates: DataFrame) -> DataFrame:
     """Link and choose in one as-of join. A sale is shuffled once for it, and nothing is aggregated afterwards."""
     return choose_on_timelines(sales, timelines(certificates))
+
+
+def choose_by_postcode(sales: DataFrame, certificates: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store and return what ``keep`` makes of the rows of ``choose``, for tables that are cheap to read again.
+
+    Each record is shuffled once, to the task of its postcode, where the timelines are built and used. Only those of
+    crowded postcodes are spread by address. Every column of ``sales`` travels, so leave out what ``keep`` ignores.
+    """
+    blocks = Blocks.of(sales, certificates, crowded_above=CROWDED_ABOVE)
+    keyed = blocks.dealt(certificate_keys(certificates).select(*ADDRESS, *choice.FACTS))
+    pages = choice.timelines(_placed(keyed), ADDRESS, timeline.PLACE_IN_BLOCK)
+    parts = [choose_on_timelines(blocks.dealt(sales), pages)]
+    if blocks.crowded_blocks is not None:
+        parts.append(choose(blocks.crowded(sales), blocks.crowded(certificates)))
+    with tuned_for_blocks(sales.sparkSession):
+        return reduce(DataFrame.union, materialize_all(*(keep(part.drop("block")) for part in parts), sized=True))

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from doorplate.operators import cleaning, first_tier, merging, pricing
 from doorplate.operators.choice import choose_from_links
-from doorplate.plans.preparation import clean_certificates, clean_sales
+from doorplate.operators.joins import possibly_in
+from doorplate.plans.preparation import clean_certificates, cleaned_for_storing
 from doorplate.session import concurrently, materialize, materialize_sized
 from doorplate.sources.deliveries import checksum
 from doorplate.sources.store import Store
 from doorplate.sources.tables import read_table
 
 SALE = ["transaction_uid"]
+_CHOOSING = [*SALE, "dateoftransfer", *first_tier.SALE_ADDRESS]
 
 # Updates name sales by id and prices are worked out by postcode, so refreshing keeps a copy of the register by
 # postcode.
@@ -134,7 +136,9 @@ def refresh_choices(store: Store, raw_release: DataFrame) -> DataFrame:
     Only the release is linked, and only the sales that it reaches choose again. All writes are upserts.
     """
     release = materialize_sized(cleaning.clean_certificates(raw_release))
-    sales = store.read_matching("sales", release.select("postcode"))
+    postcodes = materialize_sized(release.select("postcode").distinct())
+    nearby = store.read_matching("sales", postcodes).select(*_CHOOSING)
+    sales = materialize_sized(first_tier.possibly_linked(nearby, release))
     new_links = materialize_sized(first_tier.link(sales, release))
     concurrently(
         store.spark,
@@ -142,8 +146,13 @@ def refresh_choices(store: Store, raw_release: DataFrame) -> DataFrame:
         lambda: store.upsert("first_tier_links", new_links, [*SALE, "certificate_id"]),
     )
 
-    links, held = (store.read_matching(table, new_links.select(*SALE)) for table in ("first_tier_links", "choices"))
-    certificates = store.read_matching("certificates", release.select("postcode"))
+    links, held, certificates = concurrently(
+        store.spark,
+        *(partial(store.read_matching, table, new_links.select(*SALE)) for table in ("first_tier_links", "choices")),
+        lambda: store.read_matching("certificates", postcodes),
+    )
+    links = materialize_sized(links)
+    certificates = possibly_in(certificates, links, ["certificate_id"])
     revised = choose_from_links(sales, links, certificates).select(*SALE, "certificate_id")
     changes = materialize(merging.differences(held, revised, SALE))
     store.upsert("choices", changes.select(*SALE, "new.*"), SALE)
@@ -163,9 +172,12 @@ def refresh_choice_for_new_certificates(
     store = Store(spark, workspace)
     raw = read_table(spark, data_dir, "certificates")
     is_new = (F.col("lodgement_date") >= lodged_from).eqNullSafe(True)
-    earlier = cleaning.clean_certificates(raw.where(~is_new))
-    store.write_missing({"sales": clean_sales(spark, data_dir), "certificates": earlier}, BUCKET_BY)
-    known = store.read("sales"), store.read("certificates")
-    choices = first_tier.choose(*known).select(*SALE, "certificate_id")
-    store.write_missing({"first_tier_links": first_tier.link(*known), "choices": choices}, BUCKET_BY)
+    sales, _ = cleaned_for_storing(spark, data_dir)
+    earlier = cleaning.clean_certificates(raw.where(~is_new), cleaning.merge_rare_copies)
+    store.write_missing({"sales": sales, "certificates": earlier}, BUCKET_BY)
+    known = store.read("sales").select(*_CHOOSING), store.read("certificates")
+    derived = {"first_tier_links": first_tier.link(*known)}
+    if not store.exists("choices"):
+        derived["choices"] = first_tier.choose_by_postcode(*known, lambda rows: rows.select(*SALE, "certificate_id"))
+    store.write_missing(derived, BUCKET_BY)
     return refresh_choices(store, raw.where(is_new))

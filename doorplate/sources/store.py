@@ -20,14 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorplate.operators.joins import occurring_in
-from doorplate.session import COMPRESSION, concurrently, figures, new_workspace, small_frame
+from doorplate.operators.joins import absent_from, narrowed_to
+from doorplate.session import COMPRESSION, concurrently, figures, new_workspace, small_frame, tuned
 from doorplate.sources.files import Files
 
 DELETED = "_deleted"
 MAX_CHANGE_SETS = 8
 MAX_PARTS = 64
 MIN_BUCKETS = 16
+MAX_OPEN_BUCKETS = 32
 _BUCKET = "_bucket"
 _MANIFEST = "_manifest.json"
 
@@ -84,7 +85,7 @@ class Store:
         manifest, buckets = self._existing(name), None
         if manifest.bucket_by in wanted.columns:
             buckets = figures(wanted.select(manifest.bucket().alias("n")), numbers="collect_set(n)")["numbers"]
-        return occurring_in(self._read(name, manifest, buckets), wanted, wanted.columns)
+        return narrowed_to(self._read(name, manifest, buckets), wanted)
 
     def export(self, name: str, write_to: Callable[[str], None], tag: str | None = None) -> str:
         """Replace a set of files of any format with what ``write_to`` puts in the folder that it is given."""
@@ -174,7 +175,7 @@ class Store:
             changed = reduce(DataFrame.unionByName, (own.withColumn("_set", F.lit(part)) for part, own in sets.items()))
             recency = F.row_number().over(Window.partitionBy(*manifest.keys).orderBy(F.desc("_set")))
             latest = changed.withColumn("_recency", recency).where(f"_recency = 1 AND NOT {DELETED}")
-            rows = rows.join(changed, manifest.keys, "left_anti").unionByName(latest.select(*schema.names))
+            rows = absent_from(rows, changed, manifest.keys).unionByName(latest.select(*schema.names))
         return rows.select(*schema.names)
 
     def _scan(
@@ -188,13 +189,18 @@ class Store:
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=bool(layout.bucket_by))
 
     def _write_rows(self, name: str, rows: DataFrame, layout: _Manifest, partition_by: Sequence[str] = ()) -> str:
-        version = self._next_version(name)
+        version, settings = self._next_version(name), {}
         if layout.bucket_by:
-            # Rebalancing gives each bucket a few large files, and spreads one that holds a huge postcode over many
-            # tasks.
-            rows, partition_by = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET), [_BUCKET]
+            rows, partition_by = rows.withColumn(_BUCKET, layout.bucket()), [_BUCKET]
+            if layout.buckets <= MAX_OPEN_BUCKETS:
+                # Each task keeps a file open per bucket, so its rows are neither shuffled nor sorted.
+                settings = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_BUCKETS + 1)}
+            else:
+                # Rebalancing gives each bucket a few large files, and spreads a huge postcode over many tasks.
+                rows = rows.hint("rebalance", _BUCKET)
         folder = f"{self.root}/{name}/{version}"
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression=COMPRESSION)
+        with tuned(rows.sparkSession, settings):
+            rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression=COMPRESSION)
         return version
 
     def _versions(self, name: str) -> list[str]:

@@ -1,5 +1,6 @@
 """What the linkage jobs shuffle: records and results, but not the many rows in between."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 
 from doorplate.analytics import contests, dwellings, rule_sets, run_settings
 from doorplate.models import match_scorer, rule_mining
-from doorplate.operators import blocks, cascade, choice, cleaning, joins
-from doorplate.plans import link_quality, linkage, preparation, prices
+from doorplate.operators import blocks, cascade, choice, cleaning, first_tier, joins
+from doorplate.plans import link_quality, linkage, maintenance, preparation, prices
 from doorplate.rules.model import Rule, key
 from doorplate.session import materialize_all, tuned
 from doorplate.sources.store import Store
-from tests.support import certificate, certificates_frame, frame, plan_nodes, rows, sale, sales_frame
+from tests.support import certificate, certificates_frame, frame, plan_nodes, rows, sale, sales_frame, write_tables
 
 RULES = [Rule(1, 1, key("paon", "street"), key("add", drop=",")), Rule(2, 2, key("paon"), key("add1"))]
 
@@ -199,3 +200,36 @@ def test_diagnostics_are_stored_without_shuffling_choices_or_metrics(spark, stre
     prices.publish_stored_tables(store)
     assert shuffles and not carrying(shuffles, "shared_inspection") and not carrying(shuffles, "floorper")
     assert rows(store.read("diagnostics"), "records") == [(2,)] * 20
+
+
+@pytest.mark.parametrize(("buckets", "is_shuffled"), [(16, False), (64, True)])
+def test_few_buckets_are_written_without_a_shuffle(spark, shuffles, buckets, is_shuffled):
+    store, homes = Store(spark, buckets=buckets), spark.range(0, 200, 1, 2).selectExpr("id", "id % 50 AS postcode")
+    store.write("homes", homes, bucket_by="postcode")
+    assert bool(shuffles) == is_shuffled
+    assert rows(store.read_matching("homes", spark.sql("SELECT 7L AS postcode")), "id") == [(7,), (57,), (107,), (157,)]
+
+
+@pytest.mark.parametrize("words", [1, 1 << 19])
+def test_sifted_semi_and_anti_joins_are_exact_however_full_the_sieve(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIFTING_WORDS", words)
+    homes = spark.range(900).selectExpr("id", "nullif(id % 300, 3) AS k")
+    wanted = spark.range(200).selectExpr("nullif(id % 100 * 3, 3) AS k")
+    assert rows(joins.narrowed_to(homes, wanted)) == rows(homes.where("id % 3 = 0"))
+    assert rows(joins.absent_from(homes, wanted, ["k"])) == rows(homes.where("id % 3 > 0 OR k IS NULL"))
+
+
+def test_choosing_by_postcode_gives_the_same_rows_in_crowded_and_ordinary_ones(spark, awkward_dir, monkeypatch):
+    tables = materialize_all(*preparation.cleaned(spark, awkward_dir), sized=True)
+    sizes = rows(tables[0].select("postcode").union(tables[1].select("postcode")).groupBy("postcode").count(), "count")
+    monkeypatch.setattr(first_tier, "CROWDED_ABOVE", sizes[-1][0] - 1)
+    expected = rows(first_tier.choose(*tables))
+    assert expected and rows(first_tier.choose_by_postcode(*tables, lambda chosen: chosen)) == expected
+
+
+def test_a_choice_refresh_shuffles_neither_whole_tables_nor_timelines(spark, tmp_path, shuffles):
+    release = certificate(2, "14, High Street", lodgement_date=dt.date(2025, 1, 1))
+    sales = [sale("a"), sale("b", paon="14")]
+    data_dir = write_tables(tmp_path, price_paid=sales, certificates=[certificate(1), release])
+    assert rows(maintenance.refresh_choice_for_new_certificates(spark, data_dir)) == [("b", "gained", None, 2)]
+    assert shuffles and not any(carrying(shuffles, column) for column in ("_bucket", "entries", "_key1"))
