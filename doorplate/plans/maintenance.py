@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from doorplate.operators import cleaning, first_tier, merging, pricing
 from doorplate.operators.choice import choose_from_links
-from doorplate.operators.joins import possibly_in
-from doorplate.plans.preparation import clean_certificates, cleaned_for_storing
+from doorplate.operators.joins import absent_from, possibly_in
+from doorplate.plans.preparation import cleaned_for_storing
 from doorplate.session import concurrently, materialize, materialize_sized
 from doorplate.sources.deliveries import checksum
 from doorplate.sources.store import Store
@@ -81,7 +81,9 @@ def merge_certificate_archive(spark: SparkSession, data_dir: str, workspace: str
 
 
 def _price_register(register: DataFrame, certificates: DataFrame) -> DataFrame:
-    return pricing.price(first_tier.choose(cleaning.clean_sales(merging.live_sales(register)), certificates))
+    sales = cleaning.clean_sales(merging.live_sales(register), merge=cleaning.merge_rare_copies)
+    needed = [name for name in sales.columns if name in (*pricing.PRICED_COLUMNS, *first_tier.SALE_ADDRESS)]
+    return first_tier.choose_by_postcode(materialize_sized(sales.select(*needed)), certificates, pricing.price)
 
 
 def _price_changes(store: Store, outdated: DataFrame, pending: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def _price_changes(store: Store, outdated: DataFrame, pending: DataFrame) -> Dat
         lambda: store.read_matching(_BLOCKS, blocks).drop("block"),
         *(partial(store.read_matching, table, blocks.toDF("postcode")) for table in ("certificates", "priced_sales")),
     )
-    new = _price_register(register.join(pending, SALE, "left_anti").unionByName(pending), certificates)
+    new = _price_register(absent_from(register, pending, SALE).unionByName(pending), certificates)
     return merging.differences(old, new, SALE)
 
 
@@ -124,9 +126,12 @@ def refresh_prices_after_updates(spark: SparkSession, data_dir: str, workspace:
     """Bring the stored unit prices up to date with the monthly sale updates, and return the changes."""
     store = Store(spark, workspace)
     register = merging.open_register(read_table(spark, data_dir, "price_paid"))
-    store.write_missing({"register": register, "certificates": clean_certificates(spark, data_dir)}, BUCKET_BY)
-    priced = _price_register(store.read("register"), store.read("certificates"))
-    store.write_missing({"priced_sales": priced, _BLOCKS: _in_blocks(store.read("register"))}, BUCKET_BY)
+    _, certificates = cleaned_for_storing(spark, data_dir)
+    store.write_missing({"register": register, "certificates": certificates}, BUCKET_BY)
+    derived = {_BLOCKS: _in_blocks(store.read("register"))}
+    if not store.exists("priced_sales"):
+        derived["priced_sales"] = _price_register(store.read("register"), store.read("certificates"))
+    store.write_missing(derived, BUCKET_BY)
     return refresh_prices(store, read_table(spark, data_dir, "price_paid_updates"))
 
 

@@ -14,7 +14,17 @@ from doorplate.plans import link_quality, linkage, maintenance, preparation, pri
 from doorplate.rules.model import Rule, key
 from doorplate.session import materialize_all, tuned
 from doorplate.sources.store import Store
-from tests.support import certificate, certificates_frame, frame, plan_nodes, rows, sale, sales_frame, write_tables
+from tests.support import (
+    certificate,
+    certificates_frame,
+    frame,
+    plan_nodes,
+    rows,
+    sale,
+    sales_frame,
+    update,
+    write_tables,
+)
 
 RULES = [Rule(1, 1, key("paon", "street"), key("add", drop=",")), Rule(2, 2, key("paon"), key("add1"))]
 
@@ -233,3 +243,13 @@ def test_a_choice_refresh_shuffles_neither_whole_tables_nor_timelines(spark, tmp
     data_dir = write_tables(tmp_path, price_paid=sales, certificates=[certificate(1), release])
     assert rows(maintenance.refresh_choice_for_new_certificates(spark, data_dir)) == [("b", "gained", None, 2)]
     assert shuffles and not any(carrying(shuffles, column) for column in ("_bucket", "entries", "_key1"))
+
+
+def test_a_price_refresh_shuffles_no_timelines_and_brings_in_a_duplicate(spark, tmp_path, shuffles):
+    updates = [update(1, "a", "D")]
+    data_dir = write_tables(
+        tmp_path, price_paid=[sale("a"), sale("b")], certificates=[certificate(1)], price_paid_updates=updates
+    )
+    changes = maintenance.refresh_prices_after_updates(spark, data_dir)
+    assert rows(changes, "transaction_uid", "change") == [("a", "delete"), ("b", "insert")]
+    assert shuffles and not any(carrying(shuffles, column) for column in ("_bucket", "entries", "_key1"))
