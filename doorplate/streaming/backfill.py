@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -31,10 +33,14 @@ def _certificates(store: Store, data_dir: str) -> DataFrame:
 
 
 def replay(store: Store, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """The table as a stream of a few batches, each a point to resume from. Its rows are dealt out to files once."""
+    """The table as a stream of a few batches, each a point to resume from. Its rows are dealt out to files once.
+
+    The rows of each input split go in turn to one file per batch, which takes a scan per batch but no shuffle.
+    """
     rows, feed = _unchanged_table(store, data_dir, table), f"{table}_feed"
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
-    store.write_missing({feed: rows.repartition(files_per_batch * batches)})
+    turns = (rows.where(f"_metadata.row_index % {batches} = {turn}") for turn in range(batches))
+    store.write_missing({feed: reduce(DataFrame.union, turns)})
+    files_per_batch = max(len(store.read(feed).inputFiles()) // batches, 1)
     reader = store.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(store.path(feed))
 

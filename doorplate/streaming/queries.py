@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from doorplate.functions.addresses import ADDRESS_KEY
 from doorplate.operators import choice, cleaning, first_tier, merging, pricing
 from doorplate.operators.cleaning import CERTIFICATE_CONTENT, SALE_CONTENT, SaleScope
-from doorplate.operators.joins import lookup
+from doorplate.operators.joins import absent_from, lookup
 from doorplate.operators.pricing import QualityBounds
 from doorplate.plans.maintenance import SALE, outdated_and_pending, quarantine_updates
 from doorplate.session import concurrently, materialize_sized, small_frame
@@ -99,7 +99,7 @@ def link_feeds(
     Each batch reads only the buckets of its own postcodes. The links are written first: a replayed batch that still
     owes them finds both tables as they were.
     """
-    sales = cleaning.conform_sales(scope.apply(raw_sales)).select(*SALE, "postcode", "saon", "paon", "street")
+    sales = cleaning.conform_sales(scope.apply(raw_sales)).select(*SALE, *first_tier.SALE_ADDRESS)
     certificates = cleaning.standardise_certificates(raw_certificates).select("certificate_id", "postcode", "add")
     sides = {"arrived_sales": sales, "arrived_certificates": certificates}
 
@@ -108,12 +108,15 @@ def link_feeds(
             store.append(table, rows, tag)
 
     def link(arrivals: DataFrame, tag: str) -> None:
-        old_sales, old_certificates = (store.read_matching(table, arrivals.select("postcode")) for table in sides)
+        postcodes = materialize_sized(arrivals.select("postcode").distinct())
+        lookups = (partial(store.read_matching, table, postcodes) for table in sides)
+        old_sales, old_certificates = concurrently(store.spark, *lookups)
         new_sales = arrivals.where("transaction_uid IS NOT NULL").select(*sales.columns)
-        delivered = arrivals.where("certificate_id IS NOT NULL").select(*certificates.columns).distinct()
+        delivered = arrivals.where("certificate_id IS NOT NULL").select(*certificates.columns)
         # Finding the repeats first lets a small batch be broadcast, instead of all earlier ids being shuffled.
-        repeats = old_certificates.join(delivered, "certificate_id", "left_semi")
-        new_certificates = delivered.join(repeats, "certificate_id", "left_anti")
+        repeats = old_certificates.select("certificate_id").intersect(delivered.select("certificate_id").distinct())
+        unseen = absent_from(delivered, materialize_sized(repeats), ["certificate_id"])
+        new_certificates = materialize_sized(unseen.distinct())
         of_new_sales = first_tier.link(new_sales, old_certificates.unionByName(new_certificates))
         append_once("streamed_links", of_new_sales.unionByName(first_tier.link(old_sales, new_certificates)), tag)
         append_once("arrived_sales", new_sales, tag)

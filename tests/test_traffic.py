@@ -14,6 +14,7 @@ from doorplate.plans import link_quality, linkage, maintenance, preparation, pri
 from doorplate.rules.model import Rule, key
 from doorplate.session import materialize_all, tuned
 from doorplate.sources.store import Store
+from doorplate.streaming import backfill
 from tests.support import (
     certificate,
     certificates_frame,
@@ -253,3 +254,13 @@ def test_a_price_refresh_shuffles_no_timelines_and_brings_in_a_duplicate(spark,
     changes = maintenance.refresh_prices_after_updates(spark, data_dir)
     assert rows(changes, "transaction_uid", "change") == [("a", "delete"), ("b", "insert")]
     assert shuffles and not any(carrying(shuffles, column) for column in ("_bucket", "entries", "_key1"))
+
+
+def test_feeds_are_dealt_out_to_batches_and_stored_without_a_shuffle(spark, tmp_path, shuffles):
+    certificates = [certificate(1), certificate(1), certificate(2)]
+    data_dir = write_tables(tmp_path, price_paid=[sale(uid) for uid in "abc"], certificates=certificates)
+    store = Store(spark)
+    links = backfill.stream_link_both_feeds(spark, data_dir, store.root)
+    assert rows(links) == [(uid, number, 3) for uid in "abc" for number in (1, 2)]
+    assert store.tag("streamed_links") == "batch 2"
+    assert shuffles and not any(carrying(shuffles, column) for column in ("price", "address1", "_bucket", "_key1"))
