@@ -75,7 +75,8 @@ def _later_lines(docs: DataFrame, settings: LineSettings) -> Sized:
     if forest is not None:
         named = named.unionByName(forest.rows.selectExpr("explode(array(node, root)) AS node", "root"))
     repeated = named.groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("times")).where("times > 1")
-    copies, copy_count = sized(lookup(signed.drop("bands"), repeated.drop("times"), ["node"], "inner"), line_count)
+    repeated = sized(repeated.drop("times"), line_count)
+    copies, copy_count = sized(repeated.matching(signed.drop("bands"), "node"), line_count)
     firsts = copies.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first"))
     later = lookup(copies, firsts, ["root"], "inner").where(F.struct(*_PLACE) > F.col("first"))
     runs = later.groupBy("row_key", F.expr("line_no - line_no % 64 AS start"))
@@ -83,10 +84,12 @@ def _later_lines(docs: DataFrame, settings: LineSettings) -> Sized:
 
 
 def _shortened(docs: DataFrame, row: Column, settings: LineSettings) -> DataFrame:
-    later = _later_lines(docs, settings).join_side()
+    later = _later_lines(docs, settings)
     numbers = F.expr("filter(sequence(start, start + length(bin(bits)) - 1), n -> bit_get(bits, n - start) = 1)")
-    removed = later.groupBy("row_key").agg(F.flatten(F.collect_list(numbers)).alias("removed"))
-    joined = lookup(docs.select(row_key(), row.alias("row")), removed, ["row_key"])
+    removed = later.rows.groupBy("row_key").agg(F.flatten(F.collect_list(numbers)).alias("removed"))
+    # Only the documents that may lose a line are shuffled.
+    affected, whole = later.sifting(docs.select(row_key(), row.alias("row")), "row_key")
+    joined = lookup(affected, removed, ["row_key"]).unionByName(whole, allowMissingColumns=True)
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     return joined.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))).select(
         "row",

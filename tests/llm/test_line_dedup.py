@@ -83,3 +83,19 @@ def test_lines_are_removed_at_any_place_of_a_long_document(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert collected(line_dedup.drop_duplicate_lines(documents(spark, []))) == []
+
+
+def test_only_documents_that_may_lose_a_line_are_joined(spark, monkeypatch):
+    joined, lookup = [], line_dedup.lookup
+
+    def counting(rows, table, keys, *arguments):
+        if "row" in rows.columns:
+            joined.append(rows.count())
+        return lookup(rows, table, keys, *arguments)
+
+    monkeypatch.setattr(line_dedup, "lookup", counting)
+    monkeypatch.setattr("doorplate.llm.corpus.BROADCAST_ROWS", 0)
+    texts = [prose(n, 30) for n in range(50)]
+    found = line_dedup.dedup_lines(documents(spark, numbered([*texts, f"{texts[0]}!\nrest"])))
+    assert collected(found) == in_order([*((n, text, []) for n, text in enumerate(texts)), (50, "rest", [0])])
+    assert joined == [1]
