@@ -158,7 +158,7 @@ def choose_by_postcode(sales: DataFrame, certificates: DataFrame, keep: Callable
     blocks = Blocks.of(sales, certificates, crowded_above=CROWDED_ABOVE)
     keyed = blocks.dealt(certificate_keys(certificates).select(*ADDRESS, *choice.FACTS))
     pages = choice.timelines(_placed(keyed), ADDRESS, timeline.PLACE_IN_BLOCK)
-    parts = [choose_on_timelines(blocks.dealt(sales), pages)]
+    parts = [choose_on_timelines(blocks.dealt(sales).select(*sales.columns, "block"), pages)]
     if blocks.crowded_blocks is not None:
         parts.append(choose(blocks.crowded(sales), blocks.crowded(certificates)))
     with tuned_for_blocks(sales.sparkSession):
