@@ -2,7 +2,8 @@
 
 Keys, tokens and candidate pairs outnumber their records many times over, and never meet across postcodes. Records are
 therefore dealt out by ``block``, the hash of their postcode, to a number of tasks that follows their count. Joins,
-aggregates and windows with ``block`` among their keys then run where the records are.
+aggregates and windows with ``block`` among their keys then run where the records are. What later jobs read again is
+stored with a bucket per task, so that it is not dealt out a second time.
 
 A *crowded* postcode, such as a catch-all code or the blank one, would overload its task. Its records are set apart, for
 the caller to spread by finer keys.
@@ -19,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorplate.operators.joins import lookup
-from doorplate.session import fenced, materialize_sized, observed, tuned
+from doorplate.session import fenced, materialize_bucketed, materialize_sized, observed, tuned
 
 BLOCK = "xxhash64(postcode)"
 RECORDS_PER_TASK = 125_000
 _MIN_RECORDS_PER_TASK = 20_000
 
+# Spark's own limit on the buckets of a table.
+_MAX_TASKS = 100_000
+
 
 def tuned_for_blocks(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for the actions on dealt records. They change the cost and never the result.
@@ -36,6 +40,16 @@ def tuned_for_blocks(spark: SparkSession) -> AbstractContextManager[None]:
     return tuned(spark, settings)
 
 
+def tuned_for_records(spark: SparkSession, records: int) -> AbstractContextManager[None]:
+    """Settings for actions that shuffle so many records by other keys, under which their sorts need not spill.
+
+    Records take many times their shuffled size in memory, so partitions are neither too few nor merged into large ones.
+    """
+    partitions = max(records // RECORDS_PER_TASK + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    merged_up_to = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+    return tuned(spark, merged_up_to | {"spark.sql.shuffle.partitions": str(partitions)})
+
+
 def with_block(records: DataFrame) -> DataFrame:
     return records.withColumn("block", F.expr(BLOCK))
 
@@ -66,7 +80,7 @@ class Blocks:
         crowded = materialize_sized(sizes.where(is_crowded).select("block"))
         others, cores = seen.get["others"], records.sparkSession.sparkContext.defaultParallelism
         waves = others // (RECORDS_PER_TASK * cores) + 1
-        tasks = min(waves * cores, others // _MIN_RECORDS_PER_TASK + 2)
+        tasks = min(waves * cores, others // _MIN_RECORDS_PER_TASK + 2, _MAX_TASKS)
         return cls(others, tasks, crowded if seen.get["crowded"] else None)
 
     def dealt(self, records: DataFrame) -> DataFrame:
@@ -79,6 +93,10 @@ class Blocks:
         """Stored rows that were derived from dealt records, back in the task of their ``block``."""
         return fenced(rows.repartition(self.tasks, "block"), "block")
 
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """Store dealt records, or rows derived from them. Every reader finds them in the task of their ``block``."""
+        return materialize_bucketed(rows, self.tasks, "block")
+
     def crowded(self, records: DataFrame) -> DataFrame:
         """The records that ``dealt`` leaves out, with their ``block``. There must be ``crowded_blocks``."""
         return self._by_crowding(records, "left_semi")

@@ -4,8 +4,9 @@ A sale keeps all pairs of the first tier that accepts any, and certificates are
 depends on another's, so the cascade needs no join per rule. It finds every rule that hits a distinct sale address,
 keeps the lowest tier, and only then forms pairs: a loose rule that loses never multiplies rows.
 
-Only records are shuffled, by postcode, and only the hits that count are stored. The many keys in between stay in their
-task, except for those of crowded postcodes, which are spread over the cluster by their values.
+Only records are shuffled, by postcode. The certificates and the hits that count are stored as they lie in their tasks,
+so later passes shuffle nothing. The many keys in between stay in their task, except for those of crowded postcodes,
+which are spread over the cluster by their values.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from doorplate.operators.matching import KEY_GROUP, Matcher, sieves, with_certif
 from doorplate.operators.rule_keys import tuned_for_many_keys
 from doorplate.rules.book import FIRST_CORRECTED_RULE, STANDARD_RULES
 from doorplate.rules.model import ONE_SECOND_LINE, REGISTERED_WITH_UNIT, RESPELLED_ADD1, Rule
-from doorplate.session import concurrently, materialize_all, materialize_sized
+from doorplate.session import concurrently, fenced, materialize_all, materialize_sized
 
 # The leading rules settle most sales, so a short first pass spares those sales the keys of all the others.
 FIRST_PASS_RULES = 40
@@ -86,11 +87,12 @@ class Edits:
         if self.dictionary is None:
             respelled = certificates.withColumn(RESPELLED_ADD1, F.lit(None).cast("string"))
         else:
-            respelled = respell(certificates, self.dictionary, RESPELLED_ADD1).drop("entries")
+            respelled = respell(certificates, self.dictionary, RESPELLED_ADD1, _block_of(certificates)).drop("entries")
         return self._versions(respelled, CERTIFICATE_TARGETS)
 
     def _versions(self, records: DataFrame, fields: Sequence[str]) -> DataFrame:
-        return versions(records, self.corrections, fields, self.first_corrected_rule, self._checked[1].entries)
+        entries = self._checked[1].entries
+        return versions(records, self.corrections, fields, self.first_corrected_rule, entries, _block_of(records))
 
     @cached_property
     def _checked(self) -> list[CheckedList]:
@@ -111,6 +113,9 @@ class _Postcodes(NamedTuple):
     def again(self, stored: DataFrame) -> DataFrame:
         return self.blocks.dealt_again(stored) if self.dealt else stored
 
+    def stored(self, rows: DataFrame) -> DataFrame:
+        return self.blocks.stored(rows) if self.dealt else materialize_sized(rows)
+
 
 class _Pass(NamedTuple):
     """What one batch of rules found, and the certificates as those rules see them."""
@@ -133,10 +138,21 @@ class Part:
         return self._postcodes.of(self._all_sales.select("postcode", *columns, *ADDRESS_ID)).drop("postcode")
 
     def address_hits(self) -> DataFrame:
-        return self._postcodes.again(self.stored_hits)
+        # A union lines up the buckets of its tables only if it gets rows from them, not batches of columns.
+        return self._postcodes.again(_union(fenced(step.address_hits, "block") for step in self._passes))
 
     def members(self) -> DataFrame:
-        return self._postcodes.again(self.stored_members)
+        return self.stored_members
+
+    def address_links(self) -> DataFrame:
+        """No tier spans two passes, so each pass forms its own pairs, where its hits lie."""
+
+        def of(step: _Pass) -> DataFrame:
+            accepted = with_certificates(step.address_hits, self.members())
+            pairs = accepted.groupBy(*ADDRESS_ID, "block", "certificate_id", "tier")
+            return pairs.agg(F.min("rule_no").alias("rule_no")).select(*ADDRESS_ID, "certificate_id", "rule_no", "tier")
+
+        return _union(map(of, self._passes))
 
     def choices(self, sales: DataFrame, certificates: DataFrame) -> DataFrame:
         sales, certificates = map(self._postcodes.of, (sales, certificates.select("postcode", *FACTS)))
@@ -161,10 +177,10 @@ class Part:
         """Few of the certificates' values are ever hit, so they are built again instead of having been stored."""
         spark = self._all_sales.sparkSession
         with tuned_for_many_keys(spark), tuned_for_blocks(spark):
-            return materialize_sized(_union(map(self._members_in, self._passes)))
+            return self._postcodes.stored(_union(map(self._members_in, self._passes)))
 
     def _members_in(self, step: _Pass) -> DataFrame:
-        matcher, groups = step.matcher, self._postcodes.again(step.address_hits.select(*KEY_GROUP, "block"))
+        matcher, groups = step.matcher, step.address_hits.select(*KEY_GROUP, "block")
         if self._postcodes.dealt:
             values = matcher.certificate_values(step.certificates.join(sieves(groups).hint("shuffle_hash"), "block"))
         else:
@@ -209,9 +225,9 @@ class Matches:
 
     def address_links(self) -> DataFrame:
         """One row per distinct sale address and certificate, with the lowest accepting ``rule_no`` and its tier."""
-        accepted = with_certificates(self.address_hits(), self.members())
-        pairs = accepted.groupBy(*ADDRESS_ID, "certificate_id", "tier").agg(F.min("rule_no").alias("rule_no"))
-        return pairs.select(*ADDRESS_ID, "certificate_id", "rule_no", "tier")
+        # The members of both kinds of postcode are found side by side.
+        self.members()
+        return self.by_postcode(Part.address_links)
 
     def links(self) -> DataFrame:
         """The same per sale: transaction_uid, certificate_id, rule_no and tier."""
@@ -255,7 +271,8 @@ def match(
         sales, certificates = materialize_all(sales, certificates, sized=True)
 
     def match_in(postcodes: _Postcodes) -> Part:
-        passes = _passes(postcodes, sales.drop("transaction_uid"), postcodes.of(certificates), rules, edits, all_tiers)
+        own_sales, own_certificates = postcodes.of(sales.drop("transaction_uid")), postcodes.of(certificates)
+        passes = _passes(postcodes, own_sales, postcodes.stored(own_certificates), rules, edits, all_tiers)
         return Part(postcodes, _with_address_id(sales), passes)
 
     with tuned_for_many_keys(spark), tuned_for_blocks(spark):
@@ -277,7 +294,7 @@ def _passes(
     batches, passes = split_into_passes(rules), []
     for batch in batches:
         matcher, applied = Matcher(batch, postcodes.dealt), edits if edits.reach(batch) else Edits()
-        addresses = _with_address_id(postcodes.of(pending).distinct())
+        addresses = _with_address_id(pending.distinct())
         sale_values = matcher.sale_values(applied.sale_versions(addresses), ADDRESS_ID)
         seen = _as_seen_by(batch, certificates, applied, postcodes.dealt)
         certificate_values = matcher.certificate_values(seen)
@@ -285,9 +302,9 @@ def _passes(
             sale_values, certificate_values = _may_meet(sale_values, certificate_values)
         hits = matcher.hits(sale_values, [*ADDRESS_ID, "block"], certificate_values)
         if all_tiers or batch is batches[-1]:
-            hits = materialize_sized(hits if all_tiers else _lowest_tier(hits))
+            hits = postcodes.stored(hits if all_tiers else _lowest_tier(hits))
         else:
-            hits, pending = _settled(_lowest_tier(hits), addresses)
+            hits, pending = _settled(postcodes, _lowest_tier(hits), addresses)
         passes.append(_Pass(matcher, seen, hits))
     return passes
 
@@ -299,6 +316,10 @@ def _may_meet(sale_values: DataFrame, certificate_values: DataFrame) -> tuple[Da
     return sifted(sale_values, certificate_values, "high")[0], certificate_values
 
 
+def _block_of(records: DataFrame) -> str | None:
+    return "block" if "block" in records.columns else None
+
+
 def _with_address_id(sales: DataFrame) -> DataFrame:
     return sales.selectExpr("*", *fingerprint(SALE_ADDRESS, ADDRESS_ID))
 
@@ -323,12 +344,12 @@ def _lowest_tier(hits: DataFrame) -> DataFrame:
     return hits.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def _settled(hits: DataFrame, addresses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _settled(postcodes: _Postcodes, hits: DataFrame, addresses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store the hits and, in the same table, the texts of the addresses without any."""
     ids = [*ADDRESS_ID, "block"]
     pending = F.when(F.isnull("slot"), F.struct(*addresses.drop(*ids).columns)).alias("pending")
-    both = materialize_sized(addresses.join(hits.hint("merge"), ids, "left").select(*hits.columns, pending))
-    return both.where("slot IS NOT NULL").drop("pending"), both.where("slot IS NULL").select("pending.*")
+    both = postcodes.stored(addresses.join(hits.hint("merge"), ids, "left").select(*hits.columns, pending))
+    return both.where("slot IS NOT NULL").drop("pending"), both.where("slot IS NULL").select("pending.*", "block")
 
 
 def link(

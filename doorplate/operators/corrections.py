@@ -77,11 +77,11 @@ def load_corrections(raw_corrections: DataFrame) -> DataFrame:
     return raw_corrections
 
 
-def respell(certificates: DataFrame, dictionary: DataFrame, into: str) -> DataFrame:
+def respell(certificates: DataFrame, dictionary: DataFrame, into: str, hashed: str | None = None) -> DataFrame:
     """Add column ``into``, the respelled add1, and ``entries``; both are null outside the dictionary's postcodes.
 
     Of a postcode's k entries only the first is used, k times over. Established links depend on that; to apply
-    several different edits in one postcode, list them as corrections.
+    several different edits in one postcode, list them as corrections. ``hashed`` is as in ``lookup``, for the postcode.
     """
     first_entries = dictionary.groupBy("postcode").agg(
         F.count("*").alias("entries"),
@@ -90,12 +90,16 @@ def respell(certificates: DataFrame, dictionary: DataFrame, into: str) -> DataFr
     )
     respelled = """CASE WHEN _pattern = '' THEN add1 WHEN _pattern <> '' THEN
         aggregate(sequence(1, entries), add1, (line, _) -> regexp_replace(line, _pattern, _replacement)) END"""
-    listed = lookup(certificates, first_entries, ["postcode"])
+    listed = lookup(certificates, first_entries, ["postcode"], hashed=hashed)
     return listed.withColumn(into, F.expr(respelled)).drop("_pattern", "_replacement")
 
 
 def _with_changes(
-    records: DataFrame, corrections: DataFrame, fields: Sequence[str], entries: int | None = None
+    records: DataFrame,
+    corrections: DataFrame,
+    fields: Sequence[str],
+    entries: int | None = None,
+    hashed: str | None = None,
 ) -> DataFrame:
     """Add ``_<field>_changes`` for each field: the edits that altered it, in order, with the value each left.
 
@@ -107,7 +111,7 @@ def _with_changes(
     if longest is None or longest > EDITS_PER_BATCH:
         longest = edits.groupBy("postcode").count().agg(F.max("count")).first()[0] or 0
     if longest <= EDITS_PER_BATCH:
-        return _fold(unedited, edits, fields)
+        return _fold(unedited, edits, fields, hashed)
 
     order = F.struct("from_rule", "correction_id")
     placed = running_totals(edits.withColumn("edits", F.lit(1)), ["postcode"], order, ["edits"])
@@ -120,7 +124,7 @@ def _with_changes(
     return lookup(begun, long_lists, ["postcode"], "left_anti").unionByName(continued)
 
 
-def _fold(logged: DataFrame, edits: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _fold(logged: DataFrame, edits: DataFrame, fields: Sequence[str], hashed: str | None = None) -> DataFrame:
     """Extend each record's ``_<field>_changes`` by one batch of its postcode's edits."""
     edit = f"struct(from_rule, correction_id, target_field, find_pattern, {_as_plain_text('replacement')} AS text)"
     lists = edits.groupBy("postcode").agg(F.expr(f"sort_array(collect_list({edit})) AS _edits"))
@@ -134,7 +138,7 @@ def _fold(logged: DataFrame, edits: DataFrame, fields: Sequence[str]) -> DataFra
         return F.expr(f"coalesce(aggregate(_edits, {so_far}, (log, edit) -> {step}), _{field}_changes)")
 
     extended = {f"_{field}_changes": changes(field) for field in fields}
-    return lookup(logged, lists, ["postcode"]).withColumns(extended).drop("_edits")
+    return lookup(logged, lists, ["postcode"], hashed=hashed).withColumns(extended).drop("_edits")
 
 
 def _value_after(field: str, seen: str) -> str:
@@ -156,11 +160,13 @@ def versions(
     fields: Sequence[str],
     first_rule: int,
     entries: int | None = None,
+    hashed: str | None = None,
 ) -> DataFrame:
     """One row per state of each record, valid from ``from_rule`` up to but excluding ``next_rule``.
 
     A null bound is open, so a record that no edit alters keeps its single row, with two null bounds. No edit is
     visible before ``first_rule``. If the number of ``entries`` is known to be small, the list is not measured again.
+    ``hashed`` is as in ``lookup``, for the postcode.
     """
     if corrections is None:
         return records.selectExpr("*", "int(NULL) AS from_rule", "int(NULL) AS next_rule")
@@ -168,7 +174,7 @@ def versions(
     switches = f"transform({from_rules}, rule -> greatest(rule, {first_rule}))"
     values = {field: _value_after(field, "<= from_rule") for field in fields}
     return (
-        _with_changes(records, corrections, fields, entries)
+        _with_changes(records, corrections, fields, entries, hashed)
         .selectExpr("*", f"array(CAST(NULL AS int)) || sort_array(array_distinct({switches})) AS _switches")
         .selectExpr("*", "posexplode_outer(_switches) AS (_position, from_rule)")
         .selectExpr(

@@ -58,10 +58,12 @@ def sieves(sale_values: DataFrame) -> DataFrame:
 
 
 def with_certificates(hits: DataFrame, members: DataFrame) -> DataFrame:
-    """Each hit once per certificate among the ``members`` of its key group."""
-    theirs = members.withColumnsRenamed({"rule_no": "_rule_no", "slot": "_slot"}).hint("merge")
+    """Each hit once per certificate among the ``members`` of its key group; within their ``block`` if they have one."""
+    theirs = members.withColumnsRenamed({"rule_no": "_rule_no", "slot": "_slot", "block": "_block"}).hint("merge")
     same_entry = "(rule_no ^ _rule_no) | (slot ^ _slot) = 0"
-    return on_fingerprint(hits, theirs, VALUE, where=same_entry).drop("_rule_no", "_slot")
+    if "block" in members.columns:
+        same_entry += " AND block = _block"
+    return on_fingerprint(hits, theirs, VALUE, where=same_entry).drop("_rule_no", "_slot", "_block")
 
 
 class Matcher:
@@ -83,7 +85,8 @@ class Matcher:
 
     def sale_values(self, sales: DataFrame, ids: Sequence[str]) -> DataFrame:
         """The value rows of the sales, with their ``ids`` and the ``block`` of their postcode."""
-        return self._values(sales.withColumn("block", F.expr(BLOCK)), [*ids, "block"], self._sale_keys)
+        in_blocks = sales if "block" in sales.columns else sales.withColumn("block", F.expr(BLOCK))
+        return self._values(in_blocks, [*ids, "block"], self._sale_keys)
 
     def certificate_values(self, certificates: DataFrame) -> DataFrame:
         """The value rows of the certificates; if these have a ``sieve``, only the rows that pass it."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorplate.analytics import contests, diagnostics, run_settings
 from doorplate.analytics.run_settings import RunSettings
 from doorplate.operators import cascade, first_tier, merging, pricing
-from doorplate.operators.blocks import with_block
+from doorplate.operators.blocks import tuned_for_records, with_block
 from doorplate.operators.choice import choose_from_links
 from doorplate.operators.joins import lookup, occurring_in, possibly_in
 from doorplate.operators.ordering import uniform_sample
@@ -56,13 +56,14 @@ def publish_stored_tables(store: Store, bounds: QualityBounds = QualityBounds())
     Returns the exported rows.
     """
     measured = pricing.measure(_stored_choices(store))
-    measured = materialize_sized(measured.select(*PUBLISHED_HEADERS, "numberrooms", "floorper"))
-    prices = measured.where(bounds.passed()).select(*PUBLISHED_HEADERS)
-    concurrently(
-        store.spark,
-        lambda: store.export("prices", partial(write_prices, prices)),
-        lambda: store.write("diagnostics", diagnostics.pair_plot(measured, bounds)),
-    )
+    with tuned_for_records(store.spark, max(store.read(name).count() for name in ("sales", "links"))):
+        measured = materialize_sized(measured.select(*PUBLISHED_HEADERS, "numberrooms", "floorper"))
+        prices = measured.where(bounds.passed()).select(*PUBLISHED_HEADERS)
+        concurrently(
+            store.spark,
+            lambda: store.export("prices", partial(write_prices, prices)),
+            lambda: store.write("diagnostics", diagnostics.pair_plot(measured, bounds)),
+        )
     return prices
 
 

@@ -39,17 +39,22 @@ def shuffled_columns(result):
 def shuffles(spark, monkeypatch):
     """The columns of each shuffle on the way to any stored table or checkpoint."""
     seen, frames = [], type(spark.range(0))
-    write, checkpoint = DataFrameWriter.parquet, frames.checkpoint
+    write, save, checkpoint = DataFrameWriter.parquet, DataFrameWriter.saveAsTable, frames.checkpoint
 
     def writing(writer, *arguments, **options):
         seen.extend(shuffled_columns(writer._df))
         return write(writer, *arguments, **options)
 
+    def saving(writer, *arguments, **options):
+        seen.extend(shuffled_columns(writer._df))
+        return save(writer, *arguments, **options)
+
     def checkpointing(result):
         seen.extend(shuffled_columns(result))
         return checkpoint(result)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", saving)
     monkeypatch.setattr(frames, "checkpoint", checkpointing)
     with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield seen
@@ -77,6 +82,24 @@ def test_the_keys_of_ordinary_postcodes_are_not_shuffled(street, shuffles):
     assert shuffles and not carrying(shuffles, "bits0")
 
 
+def test_addresses_are_dealt_out_once_even_if_the_edits_are_too_many_to_broadcast(spark, awkward_dir, shuffles):
+    tables = materialize_all(*preparation.cleaned(spark, awkward_dir), sized=True)
+    shuffles.clear()
+    links = cascade.link(*tables, edits=linkage.edits(spark, awkward_dir), stored=True)
+    shuffled = shuffles + shuffled_columns(links)
+    # The first pass reads its one shuffle of the sales twice, and a plan lists it for each reader.
+    assert (len(carrying(shuffled, "add2")), len(carrying(shuffled, "paon"))) == (1, 2)
+    assert rows(links) and not carrying(shuffled, "high")
+
+
+def test_stored_blocks_stay_in_their_tasks_and_leave_nothing_in_the_catalog(spark):
+    records = spark.range(90).selectExpr("id", "nullif(string(id % 9), '0') AS postcode")
+    found, listed = blocks.Blocks.of(records, crowded_above=100), spark.catalog.listTables()
+    sizes = found.stored(found.dealt(records)).groupBy("block").count()
+    assert not shuffled_columns(sizes) and rows(sizes, "count") == [(10,)] * 9
+    assert spark.catalog.listTables() == listed
+
+
 def test_crowded_and_ordinary_postcodes_give_the_same_links_and_choices(spark, awkward_dir, monkeypatch):
     tables = materialize_all(*preparation.cleaned(spark, awkward_dir), sized=True)
     sizes = rows(tables[0].select("postcode").union(tables[1].select("postcode")).groupBy("postcode").count(), "count")
@@ -145,7 +168,7 @@ def test_more_records_get_more_tasks_and_a_crowded_postcode_is_set_apart(spark,
 
 def test_streets_are_told_apart_with_one_shuffle_of_the_hits(all_tiers, shuffles):
     told_apart = rule_mining._rules_that_tell_streets_apart(all_tiers)
-    assert len(carrying(shuffles + shuffled_columns(told_apart), "high")) == 1
+    assert len(carrying(shuffles + shuffled_columns(told_apart), "high")) == 0
     assert rows(told_apart) == [(1, 0.0), (2, 0.0)]
 
 
@@ -213,6 +236,17 @@ def test_diagnostics_are_stored_without_shuffling_choices_or_metrics(spark, stre
     assert rows(store.read("diagnostics"), "records") == [(2,)] * 20
 
 
+def test_more_links_are_published_in_more_partitions(spark, street, monkeypatch):
+    store, (sales, certificates), partitions = Store(spark), street, []
+    links = spark.range(40).selectExpr("'a' AS transaction_uid", "id AS certificate_id")
+    store.write_all({"sales": sales, "certificates": certificates, "links": links})
+    monkeypatch.setattr(blocks, "RECORDS_PER_TASK", 2)
+    setting = "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(prices, "write_prices", lambda *_: partitions.append(spark.conf.get(setting)))
+    prices.publish_stored_tables(store)
+    assert partitions == ["21"] and spark.conf.get(setting) == "8"
+
+
 @pytest.mark.parametrize(("buckets", "is_shuffled"), [(16, False), (64, True)])
 def test_few_buckets_are_written_without_a_shuffle(spark, shuffles, buckets, is_shuffled):
     store, homes = Store(spark, buckets=buckets), spark.range(0, 200, 1, 2).selectExpr("id", "id % 50 AS postcode")
