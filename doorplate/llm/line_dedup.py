@@ -13,6 +13,7 @@ read whole, a similarity exactly on the threshold links, and an empty table give
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,9 +88,9 @@ def _shortened(docs: DataFrame, row: Column, settings: LineSettings) -> DataFram
     later = _later_lines(docs, settings)
     numbers = F.expr("filter(sequence(start, start + length(bin(bits)) - 1), n -> bit_get(bits, n - start) = 1)")
     removed = later.rows.groupBy("row_key").agg(F.flatten(F.collect_list(numbers)).alias("removed"))
-    # Only the documents that may lose a line are shuffled.
+    # Only the documents that may lose a line are shuffled, and a hash join neither sorts nor spills them.
     affected, whole = later.sifting(docs.select(row_key(), row.alias("row")), "row_key")
-    joined = lookup(affected, removed, ["row_key"]).unionByName(whole, allowMissingColumns=True)
+    joined = lookup(affected, removed.hint("shuffle_hash"), ["row_key"]).unionByName(whole, allowMissingColumns=True)
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     return joined.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))).select(
         "row",
@@ -115,9 +116,7 @@ def _with_bands(lines: DataFrame, settings: LineSettings) -> DataFrame:
     """
     width, count = 2 * settings.shingle_chars, settings.bands * settings.rows
     encoded = lines.selectExpr(*_PLACE, "inline(array(struct(node, encode(line, 'UTF-16BE') AS units)))")
-    strides = encoded.withColumn("last", F.expr(f"greatest(length(units) - {width - 1}, 1)")).withColumn(
-        "at", F.expr(f"explode(sequence(1, last, {2 * _SHINGLES_PER_ROW}))")
-    )
+    strides = _strides(encoded, width)
     # A stride starts one after a multiple of its length, so setting bits adds the offset without an overflow check.
     starts = [f"if(at | {2 * i} < last, at | {2 * i}, last)" for i in range(_SHINGLES_PER_ROW)]
     hashes = {f"hash_{i}": F.expr(f"xxhash64(substring(units, {start}, {width}))") for i, start in enumerate(starts)}
@@ -126,6 +125,15 @@ def _with_bands(lines: DataFrame, settings: LineSettings) -> DataFrame:
     return strides.withColumns(hashes).groupBy(*_PLACE, "node").agg(F.array(*bands).alias("bands"))
 
 
+def _strides(encoded: DataFrame, width: int) -> DataFrame:
+    """A row per few shingles of the ``units``, with the byte that they start ``at`` and where the ``last`` one does."""
+    return _with_last(encoded, width).withColumn("at", F.expr(f"explode(sequence(1, last, {2 * _SHINGLES_PER_ROW}))"))
+
+
+def _with_last(encoded: DataFrame, width: int) -> DataFrame:
+    return encoded.withColumn("last", F.expr(f"greatest(length(units) - {width - 1}, 1)"))
+
+
 def _permuted(hashed: str, number: int) -> str:
     """The hash without so many leading bits. Where fewer than half would be left, it is first hashed again."""
     seed, bits = divmod(number, _PERMUTATIONS_PER_HASH)
@@ -143,4 +151,22 @@ def _shingling(shingle_chars: int) -> Shingling:
         # Binding the encoded line to a lambda variable keeps it from being encoded anew for every shingle.
         return F.transform(F.array(F.encode(line, "UTF-16BE")), of_units)[0]
 
-    return Shingling(shingles)
+    return Shingling(shingles, of_pairs=partial(_shingles_of_pairs, width=width))
+
+
+def _shingles_of_pairs(pairs: DataFrame, width: int) -> DataFrame:
+    """The shingles of both lines of each pair, hashed a stride at a time in generated code; lambdas are interpreted.
+
+    The strides are sorted while they are still text, so that their hashes are gathered as soon as they are made.
+    """
+    sides = (f"struct({side == 'a'} AS is_a, encode(text_{side}, 'UTF-16BE') AS units)" for side in "ab")
+    strides = _strides(pairs.selectExpr("a", "b", f"inline(array({', '.join(sides)}))"), width)
+    pieces = strides.selectExpr("a", "b", "is_a", f"substring(units, at, {2 * _SHINGLES_PER_ROW - 2 + width}) AS units")
+    hashes = (f"xxhash64(substring(units, {2 * i + 1}, {width}))" for i in range(_SHINGLES_PER_ROW))
+    hashed = _with_last(pieces.sortWithinPartitions("a", "b"), width).withColumn(
+        "hashes", F.expr(f"slice(array({', '.join(hashes)}), 1, shiftright(last + 1, 1))")
+    )
+    return hashed.groupBy("a", "b").agg(
+        F.expr("flatten(collect_list(hashes) FILTER (WHERE is_a)) AS of_a"),
+        F.expr("flatten(collect_list(hashes) FILTER (WHERE NOT is_a)) AS of_b"),
+    )

@@ -65,6 +65,19 @@ def test_a_crowd_of_near_copies_and_of_quotations_is_not_expanded_into_pairs(spa
     assert forest == in_order((node, 3000) for node in range(3001, 6001)) and pairs <= 2 * 6000
 
 
+def test_texts_that_share_several_buckets_are_compared_once(spark):
+    table = spark.createDataFrame(pa.table({"node": range(4), "text": [[1], [2], [3], [3]]}))
+    memberships = small_frame(spark, [(0, 0), (1, 0), (2, 0), (3, 0), (1, 1), (2, 1)], "node bigint, bucket bigint")
+    compared = []
+
+    def listing(pairs, texts):
+        compared.extend(collected(pairs))
+        return pairs
+
+    forest = similar_components(memberships, lambda nodes: table.join(nodes.rows, "node"), SETS, 0.8, listing)
+    assert collected(forest.rows) == [(3, 2)] and sorted(compared) == [(a, b) for a in range(4) for b in range(a)]
+
+
 def test_the_texts_of_a_closed_bucket_are_not_read_again(spark):
     sets = [[*range(20), 100 + node] for node in range(50)] + [[200], [300], [300]]
     table = spark.createDataFrame(pa.table({"node": range(len(sets)), "text": sets}))

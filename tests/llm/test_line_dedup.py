@@ -2,10 +2,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from doorplate.llm import line_dedup
 from doorplate.llm.line_dedup import LineSettings
 from doorplate.llm.line_dedup_numpy import NumpyLineSettings
+from doorplate.session import small_frame, tuned
 from tests.llm.support import (
     as_given,
     collected,
@@ -19,6 +21,7 @@ from tests.llm.support import (
     roots_by_brute_force,
     words_of,
 )
+from tests.support import plan_nodes
 
 both_ways = pytest.mark.parametrize("settings", [LineSettings(), NumpyLineSettings()], ids=["built_in", "numpy"])
 
@@ -99,3 +102,22 @@ def test_only_documents_that_may_lose_a_line_are_joined(spark, monkeypatch):
     found = line_dedup.dedup_lines(documents(spark, numbered([*texts, f"{texts[0]}!\nrest"])))
     assert collected(found) == in_order([*((n, text, []) for n, text in enumerate(texts)), (50, "rest", [0])])
     assert joined == [1]
+
+
+@pytest.mark.parametrize("shingle_chars", [3, 8])
+def test_pairs_get_the_shingles_of_their_lines_without_a_lambda(spark, shingle_chars):
+    lines = ["".join(random.Random(size).choices("abcé漢😀", k=size)) for size in range(1, 110)]
+    given = [(n // 2, n, line, lines[-n]) for n, line in enumerate(lines)]
+    pairs = small_frame(spark, given, "a bigint, b bigint, text_a string, text_b string")
+    shingling = LineSettings(shingle_chars=shingle_chars).shingling()
+    one_by_one = pairs.select("a", "b", *(shingling.shingles(F.col(f"text_{side}")) for side in "ab"))
+    together = shingling.of_pairs(pairs)
+    assert not any("lambda" in text for _, text in plan_nodes(together))
+    assert sorted(map(tuple, together.collect())) == sorted(map(tuple, one_by_one.collect()))
+
+
+def test_documents_are_not_sorted_to_lose_their_lines(spark):
+    found = line_dedup.dedup_lines(documents(spark, numbered(["one\ntwo", "two\nthree"])))
+    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Sort" not in dict(plan_nodes(found))
+        assert collected(found) == in_order([(0, "one\ntwo", []), (1, "three", [0])])
