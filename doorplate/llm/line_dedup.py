@@ -37,7 +37,7 @@ class LineSettings:
     rows: int = 4
 
     def with_bands(self, lines: DataFrame) -> DataFrame:
-        """The lines with the keys of their ``bands`` in place of their text."""
+        """One row per distinct ``node``, with the keys of its line's ``bands`` and how many ``times`` it occurs."""
         return _with_bands(lines, self)
 
     def shingling(self) -> Shingling:
@@ -64,20 +64,19 @@ def _later_lines(docs: DataFrame, settings: LineSettings) -> Sized:
     owner = F.coalesce(doc_id(), F.lit(2**63 - 1)).alias("owner")
     # Passing the keys through a generator has them computed once per document rather than once per line.
     keyed = docs.select(F.inline(F.array(F.struct(owner, row_key(), whole_text()))))
-    signed, line_count = sized(settings.with_bands(_lines(keyed)))
+    lines = _lines(keyed)
+    signed, node_count = sized(settings.with_bands(lines))
 
     def texts_of(nodes: Sized) -> DataFrame:
-        return nodes.matching(_lines(keyed).selectExpr("node", "line AS text"), "node").distinct()
+        return nodes.matching(lines.selectExpr("node", "line AS text"), "node").distinct()
 
     memberships = signed.select("node", F.explode("bands").alias("bucket"))
     forest = similar_components(memberships, texts_of, settings.shingling(), settings.threshold)
-    # A node is named twice if it has two lines, or if it has one and is linked.
-    named = signed.selectExpr("node", "node AS root")
+    repeated = signed.where("times > 1").selectExpr("node", "node AS root")
     if forest is not None:
-        named = named.unionByName(forest.rows.selectExpr("explode(array(node, root)) AS node", "root"))
-    repeated = named.groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("times")).where("times > 1")
-    repeated = sized(repeated.drop("times"), line_count)
-    copies, copy_count = sized(repeated.matching(signed.drop("bands"), "node"), line_count)
+        linked = forest.rows.selectExpr("explode(array(node, root)) AS node", "root")
+        repeated = repeated.unionByName(linked).groupBy("node").agg(F.min("root").alias("root"))
+    copies, copy_count = sized(sized(repeated, node_count).matching(lines.drop("line"), "node"))
     firsts = copies.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("first"))
     later = lookup(copies, firsts, ["root"], "inner").where(F.struct(*_PLACE) > F.col("first"))
     runs = later.groupBy("row_key", F.expr("line_no - line_no % 64 AS start"))
@@ -108,21 +107,45 @@ def _lines(keyed: DataFrame) -> DataFrame:
 
 
 def _with_bands(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """The place and node of each line, and the keys of its ``bands``.
+    """Each node with the keys of its ``bands``, and how many ``times`` it occurs.
 
     A line is exploded into rows of a few shingles that are at once folded into running minima, all in one generated
     loop, so that only signatures are shuffled. Each permutation orders the shingles by their hash from another bit on.
     The rows of a band start many bits apart, so that even in a short line they choose independently.
+
+    Every row starts from the minima of the line's ``opening`` shingles. Few shingles beat those, so the processor
+    predicts nearly all comparisons.
     """
-    width, count = 2 * settings.shingle_chars, settings.bands * settings.rows
-    encoded = lines.selectExpr(*_PLACE, "inline(array(struct(node, encode(line, 'UTF-16BE') AS units)))")
-    strides = _strides(encoded, width)
-    # A stride starts one after a multiple of its length, so setting bits adds the offset without an overflow check.
-    starts = [f"if(at | {2 * i} < last, at | {2 * i}, last)" for i in range(_SHINGLES_PER_ROW)]
-    hashes = {f"hash_{i}": F.expr(f"xxhash64(substring(units, {start}, {width}))") for i, start in enumerate(starts)}
-    minima = [F.expr(f"min(least({', '.join(_permuted(name, n) for name in hashes)}))") for n in range(count)]
+    width, span = 2 * settings.shingle_chars, 2 * _SHINGLES_PER_ROW
+    # No line is null, and telling Spark so leaves the checks for it out of the generated code.
+    encoded = lines.selectExpr("inline(array(struct(node, coalesce(encode(line, 'UTF-16BE'), X'') AS units)))")
+    opened = _with_opening(_with_last(encoded, width), width, settings.bands * settings.rows)
+    starts = f"sequence({span + 1}, greatest(last, {span + 1}), {span})"
+    # The last stride is moved back until it is full. A line too short for that repeats its first shingle instead.
+    strides = opened.withColumn("at", F.expr(f"explode({starts})")).selectExpr(
+        "node",
+        "opening",
+        f"at = {span + 1} AS is_first",
+        f"substring(units, greatest(least(at, last - {span - 2}), 1), {span - 2 + width}) AS stride",
+        f"if(last < {span - 1}, 1, -1) AS mask",
+    )
+    shingles = {f"shingle_{at}": F.expr(f"substring(stride, {at} & mask, {width})") for at in range(1, span, 2)}
+    permutations = _permutations([f"xxhash64({name})" for name in shingles], settings.bands * settings.rows)
+    minima = [F.expr(f"min(least(opening[{n}], {values}))") for n, values in enumerate(permutations)]
     bands = [F.xxhash64(F.lit(band), *minima[band :: settings.bands]) for band in range(settings.bands)]
-    return strides.withColumns(hashes).groupBy(*_PLACE, "node").agg(F.array(*bands).alias("bands"))
+    nodes = strides.withColumns(shingles).groupBy("node")
+    return nodes.agg(F.array(*bands).alias("bands"), F.count_if("is_first").alias("times"))
+
+
+def _with_opening(encoded: DataFrame, width: int, count: int) -> DataFrame:
+    """Add ``opening``: under each of ``count`` permutations, the minimum of the first few shingles."""
+    hashes = {
+        f"hash_{at}": F.expr(f"xxhash64(substring(units, if({at} < last, {at}, last), {width}))")
+        for at in range(1, 2 * _SHINGLES_PER_ROW, 2)
+    }
+    # Spark computes a repeated expression once, in a method of its own. In one method these are too long to compile.
+    minima = (F.expr(f"least({values}) | least({values})") for values in _permutations(list(hashes), count))
+    return encoded.withColumns(hashes).select(*encoded.columns, F.array(*minima).alias("opening"))
 
 
 def _strides(encoded: DataFrame, width: int) -> DataFrame:
@@ -134,6 +157,11 @@ def _with_last(encoded: DataFrame, width: int) -> DataFrame:
     return encoded.withColumn("last", F.expr(f"greatest(length(units) - {width - 1}, 1)"))
 
 
+def _permutations(hashes: list[str], count: int) -> list[str]:
+    """For each of ``count`` permutations, the values of all ``hashes`` as a list of arguments."""
+    return [", ".join(_permuted(hashed, number) for hashed in hashes) for number in range(count)]
+
+
 def _permuted(hashed: str, number: int) -> str:
     """The hash without so many leading bits. Where fewer than half would be left, it is first hashed again."""
     seed, bits = divmod(number, _PERMUTATIONS_PER_HASH)

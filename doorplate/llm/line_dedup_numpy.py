@@ -32,7 +32,8 @@ class NumpyLineSettings(LineSettings):
             batches = text_slices([pa.record_batch({"text": texts})], _CACHED_BYTES)
             return band_keys(np.vstack([min_hashes(*_hashes(batch["text"], width), count) for batch in batches]), rows)
 
-        return lines.withColumn("bands", F.arrow_udf(bands, "array<bigint>")("line")).drop("line")
+        signed = lines.select("node", F.arrow_udf(bands, "array<bigint>")("line").alias("bands"))
+        return signed.groupBy("node", "bands").agg(F.count("*").alias("times"))
 
     def shingling(self) -> Shingling:
         return vectorised_shingling(partial(_hashes, width=self.shingle_chars), _CACHED_BYTES)

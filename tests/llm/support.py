@@ -2,10 +2,14 @@
 
 import random
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
 
+from doorplate.session import tuned
+
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
@@ -109,3 +113,10 @@ def by_sql(sql, records, **other_tables):
         for name, table in {"documents": pa.Table.from_pylist(list(records), SCHEMA), **other_tables}.items():
             connection.register(name, table)
         return in_order(connection.sql(sql).fetchall())
+
+
+def longest_method(frame):
+    """The bytes of the longest method that Spark generates for the frame. The JVM compiles none over 8,000."""
+    with tuned(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}), redirect_stdout(StringIO()) as printed:
+        frame.select("*").explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue())))

@@ -3,11 +3,11 @@ import random
 import pyarrow as pa
 import pytest
 
-from doorplate.llm import corpus
+from doorplate.llm import buckets, corpus
 from doorplate.llm.buckets import Shingling, similar_components
 from doorplate.llm.union_find import union
-from doorplate.session import small_frame
-from tests.llm.support import collected, in_order, roots_by_brute_force
+from doorplate.session import small_frame, tuned
+from tests.llm.support import collected, in_order, longest_method, roots_by_brute_force
 
 # Here a node's text is its set itself.
 SETS = Shingling(lambda own: own)
@@ -90,3 +90,21 @@ def test_the_texts_of_a_closed_bucket_are_not_read_again(spark):
     memberships = table.selectExpr("node", "node DIV 50 AS bucket")
     forest = similar_components(memberships, lambda nodes: table.join(nodes.rows, "node"), SETS, 0.8, counting)
     assert collected(forest.rows) == as_forest([0] * 50 + [50, 51, 51]) and read == [53, 2]
+
+
+def test_profiles_count_and_map_the_shingles_shared_with_other_components(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
+    sets = [[1, 2, 70, 4097, 8], [1, 2, 8, 9, 9], [1, 2, 70, 4097, -5], [50, 51]]
+    texts = spark.createDataFrame(pa.table({"node": range(4), "text": sets}))
+    members = small_frame(spark, [(0, 0), (1, 0), (2, 2), (3, 3)], "node bigint, root bigint")
+    found = buckets._with_profiles(members, 4, texts, SETS)
+    rest = [0] * (buckets.BITMAP_WORDS - 2)
+    expected = [(0, 5, 1, [4, 64, *rest]), (1, 4, 2, [6, 0, *rest]), (2, 5, 1, [4, 64, *rest])]
+    assert collected(found, "node", "n", "own", "bitmap") == expected
+
+
+def test_the_code_that_compares_bitmaps_is_short_enough_to_be_compiled(spark):
+    schema = "bucket long, node long, root long, size long, n int, own int, bitmap array<long>, is_pivot boolean"
+    members = corpus.stored(small_frame(spark, [(0, 0, 0, 1, 2, 1, [0] * buckets.BITMAP_WORDS, True)], schema))
+    with tuned(spark, buckets._COMPILABLE | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert longest_method(buckets._pivot_pairs(members, 0.8)) <= 8000

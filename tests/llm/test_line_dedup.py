@@ -14,6 +14,7 @@ from tests.llm.support import (
     documents,
     edited,
     in_order,
+    longest_method,
     numbered,
     odd_records,
     prose,
@@ -121,3 +122,37 @@ def test_documents_are_not_sorted_to_lose_their_lines(spark):
     with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Sort" not in dict(plan_nodes(found))
         assert collected(found) == in_order([(0, "one\ntwo", []), (1, "three", [0])])
+
+
+def with_nodes(spark, lines):
+    return small_frame(spark, [(line,) for line in lines], "line string").withColumn("node", F.xxhash64("line"))
+
+
+@both_ways
+def test_a_repeated_line_enters_its_buckets_once(spark, monkeypatch, settings):
+    entered, components = [], line_dedup.similar_components
+
+    def counting(memberships, *arguments):
+        entered.append(memberships.count())
+        return components(memberships, *arguments)
+
+    monkeypatch.setattr(line_dedup, "similar_components", counting)
+    found = line_dedup.dedup_lines(documents(spark, numbered(["one\ntwo\none"] * 20)), settings)
+    assert collected(found) == in_order([(0, "one\ntwo", [2]), *((n, "", [0, 1, 2]) for n in range(1, 20))])
+    assert entered == [2 * settings.bands]
+
+
+@pytest.mark.parametrize("settings", [LineSettings(), LineSettings(shingle_chars=3, bands=11, rows=3)])
+def test_bands_hold_the_minima_of_all_shingles_at_every_length(spark, settings):
+    given = ["".join(random.Random(size).choices("abcdefgé漢", k=size)) for size in range(1, 150)] + ["😀" * 70]
+    shingles, count = settings.shingling().shingles(F.col("line")), settings.bands * settings.rows
+    values = [f"shiftleft({'h' if n < 32 else 'xxhash64(h, 1)'}, {n % 32})" for n in range(count)]
+    minima = [F.expr(f"array_min(transform(hashes, h -> {value}))") for value in values]
+    bands = F.array(*(F.xxhash64(F.lit(band), *minima[band :: settings.bands]) for band in range(settings.bands)))
+    expected = with_nodes(spark, given).withColumn("hashes", shingles).select("node", bands, F.lit(2))
+    found = settings.with_bands(with_nodes(spark, 2 * given))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_the_code_for_signatures_is_short_enough_to_be_compiled(spark):
+    assert longest_method(LineSettings().with_bands(with_nodes(spark, ["one", "two"]))) <= 8000
